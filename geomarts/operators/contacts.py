@@ -32,6 +32,27 @@ def contact_links(flat: DataFrame) -> DataFrame:
     )
 
 
+def reaction_links(flat: DataFrame) -> DataFrame:
+    """``user_a`` and ``user_b`` for each message of one that the other reacted to."""
+    event_type, reactor = F.col("event_type"), F.col("reaction_from").try_cast("bigint")
+    authors = (
+        flat.where((event_type == "message") & F.col("message_id").isNotNull())
+        .groupBy("message_id")
+        .agg(F.min("message_from").alias("author"))
+    )
+    reactions = (
+        flat.where((event_type == "reaction") & (reactor.cast("string") == F.col("reaction_from")))
+        .select("message_id", reactor.alias("reactor"))
+        .dropna()
+    )
+    ends = ("reactor", "author")
+    return (
+        lookup_join(reactions, authors, ["message_id"])
+        .where(F.col("reactor") != F.col("author"))
+        .select(F.least(*ends).alias("user_a"), F.greatest(*ends).alias("user_b"))
+    )
+
+
 def first_contact_date() -> Column:
     """The day on which the users of a link first wrote, in either direction."""
     return F.least("a_to_b.first_date", "b_to_a.first_date")

@@ -78,6 +78,23 @@ def contact_triangles(links: DataFrame) -> DataFrame:
     )
 
 
+def common_neighbours(pairs: DataFrame, ties: DataFrame) -> DataFrame:
+    """For given pairs, one row per user who is tied to both, with that user's ``degree``.
+
+    Both inputs are distinct rows of two ids, the smaller first, and are read several times.
+    """
+    edges = ties.toDF(*_ENDS)
+    degrees, ends = materialize(linked_users(edges), "degrees"), both_ways(edges)
+    directed = _towards_busier(pairs.toDF(*_ENDS), degrees)
+    return (
+        lookup_join(ends.toDF("quiet", "user_id"), directed, ["quiet"])
+        .join(ends.toDF("busy", "user_id"), ["busy", "user_id"], "left_semi")
+        .join(degrees, "user_id")
+        .select(*_ENDS, "user_id", "degree")
+        .toDF(*pairs.columns, "user_id", "degree")
+    )
+
+
 def friends_of_friends(links: DataFrame) -> DataFrame:
     """The pairs with at least two friends in common who have never written to each other.
 

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from geomarts.functions.columns import ColumnOrName
 from geomarts.sources.scratch import materialize
 
+_RANGE = ["_group", "_range"]
+
 
 def top_rows(
     rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], k: int
@@ -76,6 +78,37 @@ def with_running_total(
     return joined.select(*rows.columns, (F.col("_offset") + in_block).alias(name))
 
 
+def _sorted_ranges(
+    rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows, each with its ``_range`` of the order, and the ranges with their row counts.
+
+    A group has no more ranges than the shuffle had partitions, which bounds the window here.
+    """
+    ranged = rows.repartitionByRange(*group, *order).withColumns(
+        {"_group": F.struct(F.lit(True), *group), "_range": F.spark_partition_id()}
+    )
+    ranged = materialize(ranged, "ranges")
+    of_group = Window.partitionBy("_group")
+    ranges = (
+        ranged.groupBy(*_RANGE)
+        .agg(F.count("*").alias("_rows"))
+        .withColumn("_group_rows", F.sum("_rows").over(of_group))
+        .withColumn("_before", F.sum("_rows").over(of_group.orderBy("_range")) - F.col("_rows"))
+    )
+    return ranged, ranges
+
+
+def _position(order: Sequence[ColumnOrName]) -> Column:
+    return F.col("_before") + F.row_number().over(Window.partitionBy(*_RANGE).orderBy(*order))
+
+
+def with_position(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Add ``position``: each row's number, from 1, in the order of the whole table."""
+    ranged, ranges = _sorted_ranges(rows, [], order)
+    return ranged.join(ranges, _RANGE).select(*rows.columns, _position(order).alias("position"))
+
+
 def take_quota(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], quota: Callable[[Column], Column]
 ) -> DataFrame:
@@ -84,20 +117,13 @@ def take_quota(
     Rows are sorted into ranges, which are counted. Ranges within the quota are kept as they are,
     and only the one range in which a quota runs out is ranked. Null is a group like any other.
     """
-    ranged = rows.repartitionByRange(*group, *order).withColumn(
-        "_range", F.struct(*group, F.spark_partition_id().alias("_number"))
+    ranged, ranges = _sorted_ranges(rows, group, order)
+    limit, before = quota(F.col("_group_rows")), F.col("_before")
+    fits = before + F.col("_rows") <= limit
+    whole = ranged.join(ranges.where(fits), _RANGE, "left_semi")
+    rest = (
+        ranged.join(ranges.where(~fits & (before < limit)), _RANGE)
+        .withColumn("_position", _position(order))
+        .where(F.col("_position") <= limit)
     )
-    ranged = materialize(ranged, "ranges")
-
-    # One row per range, so there are no more of them in a group than the shuffle had partitions.
-    of_group = Window.partitionBy(*(F.col("_range")[name] for name in group))
-    before = F.sum("count").over(of_group.orderBy("_range")) - F.col("count")
-    room = quota(F.sum("count").over(of_group)) - before
-    ranges = ranged.groupBy("_range").count().select("_range", "count", room.alias("_room"))
-
-    whole = ranged.join(ranges.where(F.col("_room") >= F.col("count")), "_range", "left_semi")
-    last = ranges.where(F.col("_room").between(1, F.col("count") - 1)).drop("count")
-    place = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
-    rest = ranged.join(last, "_range").withColumn("_place", place)
-    rest = rest.where(F.col("_place") <= F.col("_room"))
     return whole.select(*rows.columns).unionByName(rest.select(*rows.columns))
