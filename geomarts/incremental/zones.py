@@ -12,8 +12,14 @@ from pyspark.sql import functions as F
 
 from geomarts.functions.clock import with_calendar
 from geomarts.incremental.messages import LATEST, delivery_label, fold_latest, fold_messages
-from geomarts.operators.events import ACTOR, EVENT_TYPES, flatten_events, with_actor
-from geomarts.operators.zones import MONTH_COUNTS, WEEK_COUNTS, ZONE_WEEK, with_month_totals
+from geomarts.operators.events import ACTOR, flatten_events, with_actor
+from geomarts.operators.zones import (
+    MONTH_COUNTS,
+    WEEK_COUNTS,
+    ZONE_WEEK,
+    week_counts,
+    with_month_totals,
+)
 from geomarts.sources.scratch import materialize
 from geomarts.sources.versioned import TableUpdate, VersionedTables
 
@@ -22,54 +28,50 @@ ACTOR_WEEKS = "actor_weeks"
 
 _WEEK = ("year", "month", "week")
 # ``week_events`` also counts other types of event, which keep a row of zeros in the mart.
-_EVENT_COUNTS = ("week_events", *(f"week_{event_type}" for event_type in EVENT_TYPES))
 _COUNTS = (*WEEK_COUNTS, "week_events")
 _ZONE_KEY = f"struct({', '.join(ZONE_WEEK)})"
 
 
-def _sums(names: tuple[str, ...]) -> list[Column]:
-    return [F.sum(name).alias(name) for name in names]
+def _summed_counts() -> list[Column]:
+    return [F.sum(name).alias(name) for name in _COUNTS]
 
 
 def _actor_weeks(acted: DataFrame) -> DataFrame:
-    by_type = [F.count_if(F.col("event_type") == t).alias(f"week_{t}") for t in EVENT_TYPES]
     return (
         with_calendar(acted)
         .groupBy(ACTOR, *_WEEK)
-        .agg(F.min("date").alias("first_date"), F.count("*").alias("week_events"), *by_type)
+        .agg(F.min("date").alias("first_date"), *week_counts(), F.count("*").alias("week_events"))
     )
 
 
-def _restated_weeks(update: TableUpdate, acted: DataFrame, moves: DataFrame) -> DataFrame:
-    """All weeks of the touched actors: the stored ones with ``sign`` -1, the new ones with 1."""
+def _fold_actor_weeks(
+    update: TableUpdate, acted: DataFrame, moves: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Upsert all weeks of the touched actors, and return them as they were and as they are."""
     recent = materialize(_actor_weeks(acted), "recent-weeks")
     moved = moves.select(F.col("user_id").cast("string").alias(ACTOR), F.struct("city").alias("to"))
-    layout = recent.withColumns({"city": F.lit(""), "week_user": F.lit(0).cast("bigint")})
+    layout = recent.withColumns({"city": F.lit(""), "registers": F.lit(False)})
     touched = recent.select(ACTOR).union(moved.select(ACTOR)).distinct()
     before = update.lookup(ACTOR_WEEKS, touched, like=layout)
 
     of_actor = Window.partitionBy(ACTOR)
-    registers = F.col("first_date") == F.min("first_date").over(of_actor)
+    city = F.when(F.col("to").isNull(), F.max("city").over(of_actor)).otherwise(F.col("to.city"))
+    first_week = F.col("first_date") == F.min("first_date").over(of_actor)
     after = (
         before.unionByName(recent, allowMissingColumns=True)
         .repartition(ACTOR)
         .groupBy(ACTOR, *_WEEK)
-        .agg(
-            F.min("first_date").alias("first_date"),
-            *_sums(_EVENT_COUNTS),
-            F.max("city").alias("city"),
-        )
-        .withColumns(
-            {
-                "city": F.max("city").over(of_actor),
-                "week_user": (registers & F.col(ACTOR).isNotNull()).cast("bigint"),
-            }
-        )
+        .agg(F.min("first_date").alias("first_date"), F.max("city").alias("city"), *_summed_counts())
         .join(moved, ACTOR, "left")
-        .withColumn("city", F.when(F.col("to").isNull(), F.col("city")).otherwise(F.col("to.city")))
+        .withColumns({"city": city, "registers": first_week & F.col(ACTOR).isNotNull()})
         .select(*layout.columns)
     )
-    return after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
+    return before, update.upsert(ACTOR_WEEKS, after, key=f"struct({ACTOR})")
+
+
+def _contribution(actor_weeks: DataFrame, sign: int) -> DataFrame:
+    counted = actor_weeks.withColumn("week_user", F.col("week_user") + F.col("registers").cast("int"))
+    return counted.select(*ZONE_WEEK, *((sign * F.col(name)).alias(name) for name in _COUNTS))
 
 
 def fold_zone_counts(update: TableUpdate, acted: DataFrame, moves: DataFrame) -> None:
@@ -77,17 +79,11 @@ def fold_zone_counts(update: TableUpdate, acted: DataFrame, moves: DataFrame) ->
 
     ``moves`` has the ``user_id`` and new ``city`` of every user whose city may have changed.
     """
-    weeks = materialize(_restated_weeks(update, acted, moves), "restated-weeks")
-    update.upsert(ACTOR_WEEKS, weeks.where("sign = 1").drop("sign"), key=f"struct({ACTOR})")
-
-    shifts = weeks.select(*ZONE_WEEK, *((F.col("sign") * F.col(c)).alias(c) for c in _COUNTS))
+    old_weeks, new_weeks = _fold_actor_weeks(update, acted, moves)
+    shifts = _contribution(new_weeks, 1).unionByName(_contribution(old_weeks, -1))
     before = update.read(MART, like=with_month_totals(shifts))
-    after = with_month_totals(
-        shifts.unionByName(before.select(*shifts.columns))
-        .groupBy(*ZONE_WEEK)
-        .agg(*_sums(_COUNTS))
-    )
-    after = materialize(after, "zone-weeks")
+    weekly = shifts.unionByName(before.select(*shifts.columns)).groupBy(*ZONE_WEEK)
+    after = materialize(with_month_totals(weekly.agg(*_summed_counts())), "zone-weeks")
     emptied = F.col("week_events") == 0
     update.upsert(MART, after.where(~emptied).subtract(before), _ZONE_KEY, after.where(emptied))
 

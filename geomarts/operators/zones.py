@@ -28,16 +28,20 @@ WEEK_COUNTS = tuple(f"week_{name}" for name in COUNTED_TYPES)
 MONTH_COUNTS = tuple(f"month_{name}" for name in COUNTED_TYPES)
 
 
+def week_counts() -> list[Column]:
+    """The aggregates that count a group's rows of each counted type."""
+    return [
+        F.count_if(F.col("event_type") == event_type).alias(f"week_{name}")
+        for name, event_type in COUNTED_TYPES.items()
+    ]
+
+
 def weekly_zone_counts(zoned: DataFrame) -> DataFrame:
     """Messages, reactions, subscriptions and registrations per city and week.
 
     A week that spans two months gives a row in each. ``zoned`` is read twice.
     """
-    counts = [
-        F.count_if(F.col("event_type") == event_type).alias(f"week_{name}")
-        for name, event_type in COUNTED_TYPES.items()
-    ]
-    return with_calendar(with_registrations(zoned)).groupBy(*ZONE_WEEK).agg(*counts)
+    return with_calendar(with_registrations(zoned)).groupBy(*ZONE_WEEK).agg(*week_counts())
 
 
 def monthly_zone_counts(zoned: DataFrame) -> DataFrame:
