@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from geomarts.operators import messages
 from geomarts.operators.messages import LOCATED_COLUMNS
+from geomarts.operators.quality import event_fingerprint
 from geomarts.sources.scratch import materialize
 from geomarts.sources.versioned import TableUpdate, VersionedTables
 
@@ -19,7 +20,7 @@ def delivery_label(events: DataFrame) -> str:
 
     Messages without an id cannot be recognised one by one, and would otherwise be added twice.
     """
-    checksum = F.sum(F.xxhash64(*events.columns).cast("decimal(38, 0)"))
+    checksum = F.sum(F.xxhash64(event_fingerprint()).cast("decimal(38, 0)"))
     rows, total = events.agg(F.count("*"), checksum).first()
     return f"delivery-{rows}-{int(total or 0) % 2**64:016x}"
 

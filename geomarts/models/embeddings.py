@@ -17,7 +17,7 @@ from geomarts.operators.skew import SaltedRows, lookup_join
 from geomarts.sources.scratch import materialize
 
 DIMENSIONS = 32
-_POWER_STEPS = 2
+_POWER_STEPS = 3
 
 
 def user_traits(subscriptions: DataFrame, links: DataFrame, located: DataFrame) -> DataFrame:
@@ -49,7 +49,11 @@ def _weighted(traits: DataFrame) -> DataFrame:
 
 
 def _whitened(vectors: DataFrame, dimensions: int) -> Column:
-    """``vector`` in an orthonormal basis of the subspace, scaled to length 1."""
+    """``vector`` with its directions halfway evened out, scaled to length 1.
+
+    Left as they are, the few strongest directions drown the rest. Evened out in full, the weakest,
+    which are mostly noise, would count as much as those.
+    """
 
     def partial_products(batches):
         gram = np.zeros((dimensions, dimensions))
@@ -64,7 +68,7 @@ def _whitened(vectors: DataFrame, dimensions: int) -> Column:
         gram.flat[entry] = product
     strengths, axes = np.linalg.eigh(gram)
     used = strengths > 1e-10 * strengths.max()
-    whitening = (axes[:, used] / np.sqrt(strengths[used])) @ axes[:, used].T
+    whitening = (axes[:, used] / strengths[used] ** 0.25) @ axes[:, used].T
 
     @F.pandas_udf("array<float>")
     def whiten(batch: pd.Series) -> pd.Series:

@@ -6,7 +6,8 @@ import datetime as dt
 import re
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from geomarts.schemas import CORE_EVENT_SCHEMA, EVENT_SCHEMA, require_event_fields
 from geomarts.sources.files import Location
@@ -32,14 +33,17 @@ def stored_days(
     return [day for day in days if (start or day) <= day <= (end or day)]
 
 
-def _folders(base: str, days: Iterable[dt.date]) -> list[str]:
-    return [f"{base}/date={day}" for day in days]
+def _scan(spark: SparkSession, reader: DataFrameReader, base: str, days: list[dt.date]) -> DataFrame:
+    if (Location(spark, base) / "_spark_metadata").exists():
+        # A stream writes here. Only a read of the whole folder heeds its log of finished files.
+        return reader.parquet(base).where(F.col("date").isin(days))
+    return reader.option("basePath", base).parquet(*(f"{base}/date={day}" for day in days))
 
 
 def _read_all_fields(spark: SparkSession, base: str, days: list[dt.date]) -> DataFrame:
     if not days:
         return empty_table(spark, EVENT_SCHEMA)
-    events = spark.read.options(basePath=base, mergeSchema=True).parquet(*_folders(base, days))
+    events = _scan(spark, spark.read.option("mergeSchema", True), base, days)
     require_event_fields(events.schema, base)
     return events
 
@@ -67,12 +71,12 @@ def read_core_events(
     This spares the pass over all file footers that ``read_events`` makes. Required fields are
     checked on the first and the last day of the range.
     """
-    folders = _folders(base, stored_days(spark, base, start, end))
-    if not folders:
+    days = stored_days(spark, base, start, end)
+    if not days:
         return empty_table(spark, CORE_EVENT_SCHEMA)
-    for folder in {folders[0], folders[-1]}:
-        require_event_fields(spark.read.option("basePath", base).parquet(folder).schema, folder)
-    return spark.read.schema(CORE_EVENT_SCHEMA).option("basePath", base).parquet(*folders)
+    for day in {days[0], days[-1]}:
+        require_event_fields(_scan(spark, spark.read, base, [day]).schema, f"{base} on {day}")
+    return _scan(spark, spark.read.schema(CORE_EVENT_SCHEMA), base, days)
 
 
 def _by_day(rows: DataFrame) -> DataFrameWriter:
