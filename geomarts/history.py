@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geomarts.operators import channels, contacts, messages, recommendations
+from geomarts.operators import channels, contacts, messages, recommendations, travel
 from geomarts.operators.events import date_span, flatten_events, with_actor
 from geomarts.schemas import require_event_fields
 from geomarts.sources.scratch import materialize
@@ -55,6 +55,16 @@ class History:
         """Every message once, with its nearest city. Not materialized."""
         return messages.events_closest_city(self.events, self.cities)
 
+    @cached_property
+    def tracks(self) -> DataFrame:
+        """Just the user, city and order of the located messages, for reading them many times."""
+        return materialize(self.located.select("user_id", "city", *messages.MESSAGE_ORDER), "tracks")
+
+    @cached_property
+    def stays(self) -> DataFrame:
+        """Each user's stays in cities."""
+        return materialize(travel.city_stays(self.tracks), "stays")
+
     @cached_property
     def latest(self) -> DataFrame:
         """Each user's latest city and position."""

@@ -55,15 +55,16 @@ def _continue_rows(recent: DataFrame, stored: DataFrame) -> DataFrame:
     """Put users' stored travel before the recent, and keep their home unless there is a newer."""
     carried = ("home_city", "home_last_day", "travel_array")
     earlier = stored.select("user_id", F.struct(*carried).alias("earlier"))
-    route = F.concat(F.coalesce("earlier.travel_array", F.array()), "travel_array")
+    old_route, new_route = F.coalesce("earlier.travel_array", F.array()), F.col("travel_array")
+    stayed = F.try_element_at(old_route, F.lit(-1)).eqNullSafe(new_route[0]).cast("int")
+    route = F.concat(old_route, F.slice(new_route, stayed + 1, F.size(new_route)))
     return (
         recent.join(earlier, "user_id", "left")
-        .withColumn("route", route)
         .withColumns(
             {
                 "home_city": F.coalesce("home_city", "earlier.home_city"),
                 "home_last_day": F.coalesce("home_last_day", "earlier.home_last_day"),
-                "travel_array": travel.without_repeats("route"),
+                "travel_array": route,
             }
         )
         .withColumn("travel_count", F.size("travel_array").cast("bigint"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, TimestampType
 
 from geomarts.functions.parsing import parse_utc_timestamp
-from geomarts.operators.skew import lookup_join
+from geomarts.operators.skew import fits_broadcast, lookup_join
 from geomarts.schemas import (
     ENVELOPE_FIELDS,
     PAYLOAD_FIELDS,
@@ -82,8 +82,15 @@ def actor_cities(latest: DataFrame) -> DataFrame:
 
 
 def attach_user_city(acted: DataFrame, latest: DataFrame) -> DataFrame:
-    """Add ``user_id`` and latest ``city`` of each row's actor; null if they were never placed."""
-    joined = lookup_join(acted, actor_cities(latest), [ACTOR], "left")
+    """Add ``user_id`` and latest ``city`` of each row's actor; null if they were never placed.
+
+    The events are only shuffled if there are too many users to broadcast.
+    """
+    users = actor_cities(latest)
+    if fits_broadcast(users):
+        joined = acted.join(F.broadcast(users), ACTOR, "left")
+    else:
+        joined = lookup_join(acted, users, [ACTOR], "left")
     return joined.select(*(F.col(f"`{name}`") for name in acted.columns), "user_id", "city")
 
 

@@ -28,14 +28,27 @@ LOCATED_COLUMNS = (
 # The order of a user's messages, nulls first. The filing day outranks the sender's clock, which
 # can be years off; id and position only settle ties.
 MESSAGE_ORDER = ("date", "message_ts", "message_id", "event_lat", "event_lon")
+# Stretches of that order: a minute of one day, or a range of the ids of messages without a time.
+MESSAGE_BLOCK = ("date", "minute", "id_range")
 # Of the copies of one message, the first in this order is kept.
 COPY_ORDER = ("distance_km", "date", "message_ts", "event_lat", "event_lon", "user_id")
 
 
-def message_block() -> Column:
-    """Cuts ``MESSAGE_ORDER`` into stretches: an hour of one day, or a range of untimed ids."""
+def in_blocks(located: DataFrame) -> DataFrame:
+    """Prepare messages for ordered work, so that no block of a user's history is large.
+
+    This adds the columns of ``MESSAGE_BLOCK``. Equal rows, which no block boundary could separate,
+    become one row with their number in ``copies``; only rows without an id can be equal.
+    """
+    has_id = F.col("message_id").isNotNull()
+    anonymous = located.where(~has_id).groupBy(*located.columns).agg(F.count("*").alias("copies"))
     untimed_ids = F.when(F.col("message_ts").isNull(), F.shiftright("message_id", 20))
-    return F.struct("date", time_slot("message_ts", 60).alias("hour"), untimed_ids.alias("ids"))
+    return (
+        located.where(has_id)
+        .withColumn("copies", F.lit(1))
+        .unionByName(anonymous)
+        .withColumns({"minute": time_slot("message_ts", 1), "id_range": untimed_ids})
+    )
 
 
 def placeable_messages(events: DataFrame) -> DataFrame:
@@ -65,7 +78,11 @@ def one_row_per_message(located: DataFrame) -> DataFrame:
     """
     has_id = F.col("message_id").isNotNull()
     kept = first_row(located.where(has_id), ["message_id"], COPY_ORDER)
-    return kept.unionByName(located.where(~has_id))
+    # Neither expression changes a value. They show the optimizer which half has the ids, so that a
+    # later filter on that reads only one half.
+    kept = kept.withColumn("message_id", F.coalesce("message_id", F.lit(0)))
+    anonymous = located.where(~has_id).withColumn("message_id", F.lit(None).cast("bigint"))
+    return kept.unionByName(anonymous)
 
 
 def events_closest_city(events: DataFrame, cities: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ sites that lie nearest to the centre beats it in this way.
 
 from __future__ import annotations
 
+import heapq
 import math
 from dataclasses import dataclass
 
@@ -29,10 +30,11 @@ from geomarts.sources.scratch import materialize
 MAX_BROADCAST_SITES = 10_000
 MAX_BROADCAST_BYTES = 64 * 2**20
 
-_TILE_DEGREES = 8
-_MIN_FINE_CELLS = 8192
+_SPLIT = 8
+_TIER_DEGREES = tuple(8 / _SPLIT**tier for tier in range(4))
 _DESCENT_DEGREES = (128, 32, 8, 2, 1 / 2, 1 / 8, 1 / 32)
 _ROW_STRIDE = 2**20
+_TIER_STRIDE = 2**40
 _MARGIN = 1e-12
 
 
@@ -61,10 +63,11 @@ def with_candidates(
     valid = valid_position(lat, lon)
     index = _broadcast_index(sites, k)
     if index is not None:
-        celled = points.withColumn("_cell", F.when(valid, index.cell(lat, lon)))
+        celled = points.withColumn("_cell", F.when(valid, index.cell(lat, lon)).otherwise(-1))
         joined = celled.join(F.broadcast(index.cells), "_cell", how)
     else:
-        celled = points.withColumn("_cell", F.when(valid, _cell(lat, lon, _DESCENT_DEGREES[-1])))
+        finest = F.expr(_cell_sql(lat, lon, _DESCENT_DEGREES[-1]))
+        celled = points.withColumn("_cell", F.when(valid, finest))
         occupied = materialize(celled.select("_cell").dropna().distinct(), "cells")
         joined = lookup_join(celled, _distributed_index(occupied, sites, k), ["_cell"], how)
 
@@ -86,9 +89,9 @@ def with_nearest(
     )
 
 
-def _cell(lat: str, lon: str, degrees: float) -> Column:
-    row, column = F.floor((F.col(lat) + 90) / degrees), F.floor((F.col(lon) + 180) / degrees)
-    return row * _ROW_STRIDE + column
+def _cell_sql(lat: str, lon: str, degrees: float) -> str:
+    row, column = f"floor((`{lat}` + 90) / {degrees}D)", f"floor((`{lon}` + 180) / {degrees}D)"
+    return f"coalesce({row} * {_ROW_STRIDE} + {column}, -1)"
 
 
 def _cell_radius(degrees: float) -> float:
@@ -96,17 +99,21 @@ def _cell_radius(degrees: float) -> float:
 
 
 @dataclass(frozen=True)
-class _TileIndex:
-    """Cell lists for the whole globe: fine cells in tiles that hold a site, else whole tiles."""
+class _TieredIndex:
+    """Cell lists for the whole globe. Where sites are dense, cells are split into finer tiers."""
 
     cells: DataFrame
-    split_tiles: list[int]
-    fine_degrees: float
+    split_cells: list[list[int]]
 
     def cell(self, lat: str, lon: str) -> Column:
-        tile = _cell(lat, lon, _TILE_DEGREES)
-        fine = _cell(lat, lon, self.fine_degrees)
-        return F.when(tile.isin(self.split_tiles), fine).otherwise(-1 - tile)
+        def finest_from(tier: int) -> str:
+            cell = _cell_sql(lat, lon, _TIER_DEGREES[tier])
+            own, split = f"{cell} + {tier * _TIER_STRIDE}", self.split_cells[tier]
+            if not split:
+                return own
+            return f"if({cell} IN ({', '.join(map(str, split))}), {finest_from(tier + 1)}, {own})"
+
+        return F.expr(finest_from(0))
 
 
 def _cell_block(row: int, column: int, rows: int, columns: int) -> np.ndarray:
@@ -121,8 +128,6 @@ def _contenders(
     centres = unit_vectors((row + 0.5) * degrees - 90, (column + 0.5) * degrees - 180)
     closeness = np.einsum("ci,si->cs", centres, vectors)
     keep = np.zeros(closeness.shape, bool)
-    if not len(names):
-        return keep
     remaining = closeness.copy()
     for _ in range(k):
         leader = remaining.argmax(axis=1)
@@ -134,7 +139,7 @@ def _contenders(
     return keep
 
 
-def _broadcast_index(sites: Sites, k: int) -> _TileIndex | None:
+def _broadcast_index(sites: Sites, k: int) -> _TieredIndex | None:
     """The cell lists of a small directory, or None if it is too large to broadcast."""
     table = sites.usable().limit(MAX_BROADCAST_SITES + 1).toArrow()
     if table.num_rows > MAX_BROADCAST_SITES:
@@ -143,37 +148,43 @@ def _broadcast_index(sites: Sites, k: int) -> _TileIndex | None:
     vectors = unit_vectors(lat, lon)
     names = table[sites.name].combine_chunks().dictionary_encode().indices.to_numpy()
 
-    tiles = _cell_block(0, 0, 180 // _TILE_DEGREES + 1, 360 // _TILE_DEGREES + 1)
-    in_tile = _contenders(tiles, _TILE_DEGREES, vectors, names, k)
-    split = np.isin(tiles, (lat + 90) // _TILE_DEGREES * _ROW_STRIDE + (lon + 180) // _TILE_DEGREES)
-    cells_per_tile = max(_MIN_FINE_CELLS, 8 * table.num_rows) / max(split.sum(), 1)
-    side = min(2 ** int(math.log(cells_per_tile, 4)), 32)
-
-    cell_at, site_at = np.nonzero(in_tile[~split])
-    cells, listed = [-1 - tiles[~split][cell_at]], [site_at]
-    for tile, mask in zip(tiles[split], in_tile[split]):
-        row, column = divmod(tile, _ROW_STRIDE)
-        fine, near = _cell_block(row * side, column * side, side, side), np.flatnonzero(mask)
-        in_cell = _contenders(fine, _TILE_DEGREES / side, vectors[near], names[near], k)
-        cell_at, site_at = np.nonzero(in_cell)
-        cells.append(fine[cell_at])
-        listed.append(near[site_at])
-
-    lists = _cell_lists(np.concatenate(cells), np.concatenate(listed), table)
-    if lists.nbytes > MAX_BROADCAST_BYTES:
+    globe = _cell_block(0, 0, int(180 / _TIER_DEGREES[0]) + 1, int(360 / _TIER_DEGREES[0]) + 1)
+    blocks = [(globe, np.arange(table.num_rows))] if table.num_rows else []
+    leaves, split_cells = {}, []
+    for tier, degrees in enumerate(_TIER_DEGREES):
+        lists = {
+            cell: near[kept]
+            for block, near in blocks
+            for cell, kept in zip(
+                block.tolist(), _contenders(block, degrees, vectors[near], names[near], k)
+            )
+        }
+        # Points gather where the sites are, so the cells worth splitting are those that hold one.
+        settled = set((lat + 90) // degrees * _ROW_STRIDE + (lon + 180) // degrees)
+        crowded = [cell for cell in lists if cell in settled and len(lists[cell]) > k + 1]
+        budget = 0 if degrees == _TIER_DEGREES[-1] else 32 + table.num_rows // 8
+        split_cells.append(heapq.nlargest(budget, crowded, key=lambda cell: len(lists[cell])))
+        blocks = [(_children(cell), lists.pop(cell)) for cell in split_cells[-1]]
+        leaves |= {cell + tier * _TIER_STRIDE: near for cell, near in lists.items()}
+
+    cells = _cell_table(leaves, table)
+    if cells.nbytes > MAX_BROADCAST_BYTES:
         return None
-    frame = sites.rows.sparkSession.createDataFrame(lists)
-    return _TileIndex(frame, tiles[split].tolist(), _TILE_DEGREES / side)
-
-
-def _cell_lists(cells: np.ndarray, listed: np.ndarray, sites: pa.Table) -> pa.Table:
-    """One row per cell, from pairs of a cell and the row number of a site."""
-    order = np.argsort(cells, kind="stable")
-    distinct, starts = np.unique(cells[order], return_index=True)
-    columns = [column.combine_chunks().take(listed[order]) for column in sites.columns]
-    entries = pa.StructArray.from_arrays(columns, sites.column_names)
-    offsets = np.append(starts, len(cells)).astype(np.int32)
-    return pa.table({"_cell": distinct, "_sites": pa.ListArray.from_arrays(offsets, entries)})
+    return _TieredIndex(sites.rows.sparkSession.createDataFrame(cells), split_cells)
+
+
+def _children(cell: int) -> np.ndarray:
+    row, column = divmod(cell, _ROW_STRIDE)
+    return _cell_block(row * _SPLIT, column * _SPLIT, _SPLIT, _SPLIT)
+
+
+def _cell_table(lists: dict[int, np.ndarray], sites: pa.Table) -> pa.Table:
+    """One row per cell with its sites, from the sites' row numbers."""
+    listed = np.concatenate([np.empty(0, np.int64), *lists.values()])
+    columns = [column.combine_chunks().take(listed) for column in sites.columns]
+    offsets = np.cumsum([0, *map(len, lists.values())], dtype=np.int32)
+    entries = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, sites.schema.names))
+    return pa.table({"_cell": pa.array(list(lists), pa.int64()), "_sites": entries})
 
 
 def _distributed_index(occupied: DataFrame, sites: Sites, k: int) -> DataFrame:

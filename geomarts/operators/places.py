@@ -49,13 +49,19 @@ def city_distances(
 
 def nearest_two_cities(points: DataFrame, cities: DataFrame) -> DataFrame:
     """Add the nearest city and the runner-up, whose distances show how clear the choice is."""
-    first, second = F.get("cities", 0), F.get("cities", 1)
-    return city_distances(points, cities, 2).select(
-        *points.columns,
-        first["city"].alias("city"),
-        first["distance_km"].alias("distance_km"),
-        second["city"].alias("second_city"),
-        second["distance_km"].alias("second_km"),
+    first, second = F.col("_first"), F.col("_second")
+    rivals = F.filter("candidates", lambda other: other["site"]["city"] != first["site"]["city"])
+    return (
+        with_candidates(points, _city_sites(cities), "lat", "lon", k=2)
+        .withColumn("_first", F.array_min("candidates"))
+        .withColumn("_second", F.array_min(rivals))
+        .select(
+            *points.columns,
+            first["site"]["city"].alias("city"),
+            first["distance_km"].alias("distance_km"),
+            second["site"]["city"].alias("second_city"),
+            second["distance_km"].alias("second_km"),
+        )
     )
 
 

@@ -35,27 +35,26 @@ def first_row(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrNam
 
 
 def with_previous(
-    rows: DataFrame, key: str, block: Column, order: Sequence[str], columns: Sequence[str]
+    rows: DataFrame, key: str, block: Sequence[str], order: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
     """Add ``previous``: a struct of ``columns`` from the key's row before, null for its first.
 
-    ``block`` must never decrease along ``order``.
+    Rows that agree in the ``block`` columns must follow each other in ``order``.
     """
     values = F.struct(*columns)
-    in_block = Window.partitionBy(key, "_block").orderBy(*order)
+    in_block = Window.partitionBy(key, *block).orderBy(*order)
     has_previous = F.col("previous").isNotNull()
     interior = has_previous & F.col("_next").isNotNull()
     # The first and last rows of a key's blocks meet in one partition. The others stay apart.
-    at_seams = Window.partitionBy(key, F.when(interior, F.col("_block"))).orderBy(
+    at_seams = Window.partitionBy(key, F.when(interior, F.hash(*block))).orderBy(
         *order, has_previous
     )
     return (
-        rows.withColumn("_block", block)
-        .withColumns(
+        rows.withColumns(
             {"previous": F.lag(values).over(in_block), "_next": F.lead(F.lit(1)).over(in_block)}
         )
         .withColumn("previous", F.coalesce("previous", F.lag(values).over(at_seams)))
-        .drop("_block", "_next")
+        .drop("_next")
     )
 
 

@@ -2,26 +2,37 @@
 
 from __future__ import annotations
 
+import collections
 import math
 from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-# Bounds the list that is collected and broadcast, at twelve bytes a key. A key that misses the
-# list holds less than a ten-thousandth of the rows, and is joined unsplit.
-MAX_HOT_KEYS = 10_000
+# Bounds the list of hot keys that is collected. A key that misses the list holds less than a
+# two-thousandth of the rows, and is joined unsplit.
+MAX_HOT_KEYS = 2000
 LOOKUP_SLICE_ROWS = 50_000
 PAIR_SLICE_ROWS = 500
+MAX_BROADCAST_BYTES = 64 * 2**20
 
 
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks over which a shuffle can spread its work."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure a table of numbers and strings, and tell whether it is small enough to broadcast."""
+    texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
+    fixed = F.lit(8 * (len(rows.columns) + 1))
+    row_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in texts), fixed)
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
 class SaltedRows:
     """A table prepared for joins on ``keys``, with the rows of each hot key cut into slices.
 
@@ -33,40 +44,37 @@ class SaltedRows:
         self.rows = rows
         self.keys = list(keys)
         self._tasks = parallelism(rows.sparkSession)
-        self._hot = self._hot_keys(slice_rows or LOOKUP_SLICE_ROWS)
-
-    def _hot_keys(self, slice_rows: int) -> DataFrame | None:
-        sizes = self.rows.groupBy(F.xxhash64(*self.keys).alias("key_hash")).count()
-        hottest = sizes.where(F.col("count") > slice_rows).orderBy(F.desc("count"))
-        hot = hottest.limit(MAX_HOT_KEYS).collect()
-        if not hot:
-            return None
-        slices = [min(math.ceil(size / slice_rows), 8 * self._tasks) for _, size in hot]
-        table = pa.table(
-            {"_key_hash": [key for key, _ in hot], "_slices": pa.array(slices, pa.int32())}
-        )
-        return F.broadcast(self.rows.sparkSession.createDataFrame(table))
-
-    def _with_slice_count(self, side: DataFrame) -> DataFrame:
         # Equal keys only hash alike if they have the same type.
-        keys = [F.col(key).cast(self.rows.schema[key].dataType) for key in self.keys]
-        hashed = side.withColumn("_key_hash", F.xxhash64(*keys))
-        return hashed.join(self._hot, "_key_hash", "left").drop("_key_hash")
+        self._key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+        self._slices = self._slices_of_key(slice_rows or LOOKUP_SLICE_ROWS)
+
+    def _slices_of_key(self, slice_rows: int) -> Column | None:
+        """The number of slices of a row's key, a power of four; None if no key is hot."""
+        sizes = self.rows.groupBy(self._key_hash).count().where(F.col("count") > slice_rows)
+        tiers = collections.defaultdict(list)
+        for key_hash, size in sizes.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect():
+            needed = min(size / slice_rows, 4 * self._tasks)
+            tiers[4 ** math.ceil(math.log(needed, 4))].append(key_hash)
+        cases = [F.when(self._key_hash.isin(keys), slices) for slices, keys in tiers.items()]
+        return F.coalesce(*cases, F.lit(1)) if cases else None
+
+    @property
+    def is_hot(self) -> Column:
+        """Whether a row's key is one of those that are cut into slices."""
+        return F.lit(False) if self._slices is None else self._slices > 1
 
     def join(self, other: DataFrame, how: str = "inner", *, fans_out: bool = False) -> DataFrame:
         """Join with ``other``; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
-        ``fans_out`` says that the join makes far more rows than it reads. The slices are then
-        kept in separate tasks, even where they are so small that Spark would merge them.
+        ``fans_out`` says that the join makes far more rows than it reads. It is then spread over
+        all tasks, even if its inputs are so small that Spark would give them to a few.
         """
-        if self._hot is None:
-            return self.rows.join(other, self.keys, how)
-        slices = F.col("_slices")
-        own = F.when(slices.isNull(), 0).otherwise(F.pmod(F.hash(*self.rows.columns), slices))
-        every = F.explode(F.sequence(F.lit(0), F.coalesce(slices, F.lit(1)) - 1))
-        left = self._with_slice_count(self.rows).withColumn("_slice", own).drop("_slices")
-        right = self._with_slice_count(other).withColumn("_slice", every).drop("_slices")
-        keys = [*self.keys, "_slice"]
+        left, right, keys = self.rows, other, self.keys
+        if self._slices is not None:
+            own = F.when(self._slices == 1, 0).otherwise(F.pmod(F.hash("*"), self._slices))
+            left = left.withColumn("_slice", own)
+            right = right.withColumn("_slice", F.explode(F.sequence(F.lit(0), self._slices - 1)))
+            keys = [*keys, "_slice"]
         if fans_out:
             left = left.repartition(self._tasks, *keys)
             right = right.repartition(self._tasks, *keys)
@@ -78,7 +86,7 @@ def lookup_join(
 ) -> DataFrame:
     """Join many rows to the few of their key, such as events to their user.
 
-    ``facts`` is read twice. Spark broadcasts the dimension if it finds it small enough.
+    ``facts`` is read twice.
     """
     return SaltedRows(facts, keys).join(dimension, how)
 

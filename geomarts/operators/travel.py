@@ -1,7 +1,7 @@
 """How users move, from the order of their located messages.
 
 One account can send a large share of all messages, so no task ever sorts a user's whole history.
-It is worked on in blocks of an hour, and only the ends of the blocks are brought together.
+It is worked on in blocks of a minute, and only the ends of the blocks are brought together.
 """
 
 from __future__ import annotations
@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geomarts.functions.clock import hours_between, time_slot
+from geomarts.functions.clock import hours_between
 from geomarts.functions.geo import distance_km, space_coordinates
-from geomarts.operators.messages import MESSAGE_ORDER, message_block
+from geomarts.operators.messages import MESSAGE_BLOCK, MESSAGE_ORDER, in_blocks
 from geomarts.operators.sequences import with_previous, with_running_total
-from geomarts.operators.skew import lookup_join
+from geomarts.operators.skew import SaltedRows, lookup_join
+from geomarts.sources.scratch import materialize
 
 LONGEST_ROUTE = 4
 STAYS_PER_BLOCK = 10_000
@@ -28,21 +29,30 @@ def _hop_km() -> Column:
 def city_changes(located: DataFrame) -> DataFrame:
     """A user's first message, and each one sent from another city than ``previous_city``."""
     return (
-        with_previous(located, "user_id", message_block(), MESSAGE_ORDER, ["city"])
+        with_previous(in_blocks(located), "user_id", MESSAGE_BLOCK, MESSAGE_ORDER, ["city"])
         .select(*located.columns, F.col("previous.city").alias("previous_city"))
         .where(~F.col("city").eqNullSafe(F.col("previous_city")))
     )
 
 
 def _runs_in_blocks(located: DataFrame) -> DataFrame:
-    """The runs of messages from one city within each block, numbered from 0 in ``run``."""
+    """The runs of messages from one city within each block, numbered from 0 in ``run``.
+
+    The history of a user who is not busy is a single block, so its runs are already whole stays.
+    """
+    busy = SaltedRows(located, ["user_id"]).is_hot
     in_block = Window.partitionBy("user_id", "block").orderBy(*MESSAGE_ORDER)
     return (
-        located.withColumn("block", message_block())
+        in_blocks(located)
+        .withColumn("block", F.struct(*(F.when(busy, F.col(c)).alias(c) for c in MESSAGE_BLOCK)))
         .withColumn("moved", F.col("city") != F.lag("city").over(in_block))
         .withColumn("run", F.count_if("moved").over(in_block))
         .groupBy("user_id", "block", "run", "city")
-        .agg(F.count("*").alias("messages"))
+        .agg(
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+            F.sum("copies").alias("messages"),
+        )
     )
 
 
@@ -50,8 +60,9 @@ def city_stays(located: DataFrame) -> DataFrame:
     """One row per stay: a run of a user's successive messages from one city, however long.
 
     Each block learns only which city came before it and how many stays, which numbers its runs.
+    ``located`` is read several times.
     """
-    runs = _runs_in_blocks(located)
+    runs = materialize(_runs_in_blocks(located), "runs")
     by_block = Window.partitionBy("user_id").orderBy("block")
     opens_stay = ~F.col("first_city").eqNullSafe(F.col("city_before"))
     stays_so_far = F.sum(F.col("moves") + opens_stay.cast("int")).over(by_block)
@@ -73,33 +84,23 @@ def city_stays(located: DataFrame) -> DataFrame:
         .groupBy("user_id", (F.col("stay_no") + F.col("run")).alias("stay_no"), "city")
         .agg(
             F.max(F.when(before != F.col("city"), before)).alias("previous_city"),
-            F.min("block.date").alias("first_date"),
-            F.max("block.date").alias("last_date"),
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
             F.sum("messages").alias("messages"),
         )
     )
 
 
-def without_repeats(cities: str) -> Column:
-    """An array column without the entries that equal the one before."""
-    return F.filter(cities, lambda city, index: ~city.eqNullSafe(F.get(cities, index - 1)))
-
-
 def travel_history(located: DataFrame) -> DataFrame:
     """Each user's cities in the order visited, as ``travel_array`` and its ``travel_count``.
 
     The first city and return visits count. Only changes of city are gathered, not messages.
     """
-    in_block = F.sort_array(F.collect_list(F.struct("run", "city")))["city"]
-    in_history = F.flatten(F.sort_array(F.collect_list(F.struct("block", "cities")))["cities"])
+    arrivals = F.sort_array(F.collect_list(F.struct(*MESSAGE_ORDER, "city")))
     return (
-        _runs_in_blocks(located)
-        .groupBy("user_id", "block")
-        .agg(in_block.alias("cities"))
+        city_changes(located)
         .groupBy("user_id")
-        .agg(in_history.alias("cities"))
-        .select("user_id", without_repeats("cities").alias("travel_array"))
-        .withColumn("travel_count", F.size("travel_array").cast("bigint"))
+        .agg(arrivals["city"].alias("travel_array"), F.count("*").alias("travel_count"))
     )
 
 
@@ -174,15 +175,16 @@ def mobility_profile(located: DataFrame) -> DataFrame:
     """How much each user writes, how far they move, and how evenly over how many cities.
 
     ``gyration_km`` is the root mean square straight-line distance of their positions from the
-    mean. It is put together from the spread within each city and that between the cities.
+    mean. It is put together from the spread within small groups and that between them, since
+    plain sums of squares would lose metres to the size of the Earth.
     """
     axes = space_coordinates(*_POSITION)
-    per_city = (
-        with_previous(located, "user_id", message_block(), MESSAGE_ORDER, _POSITION)
+    groups = (
+        with_previous(in_blocks(located), "user_id", MESSAGE_BLOCK, MESSAGE_ORDER, _POSITION)
         .withColumns({"hop": F.coalesce(_hop_km(), F.lit(0.0)), **axes})
-        .groupBy("user_id", "city")
+        .groupBy("user_id", "city", "copies")
         .agg(
-            F.count("*").alias("messages"),
+            F.sum("copies").alias("messages"),
             F.collect_set("date").alias("days"),
             F.sum("hop").alias("total_km"),
             F.max("hop").alias("longest_hop_km"),
@@ -193,20 +195,22 @@ def mobility_profile(located: DataFrame) -> DataFrame:
     of_user, share = Window.partitionBy("user_id"), F.col("share")
     off_centre = sum((F.col(axis) - F.sum(share * F.col(axis)).over(of_user)) ** 2 for axis in axes)
     gyration = F.sqrt(F.sum(share * F.col("spread")))
+    in_city = F.sum("messages").over(of_user.orderBy("city").rangeBetween(0, 0))
     return (
-        per_city.withColumn("share", F.col("messages") / F.sum("messages").over(of_user))
+        groups.withColumn("share", F.col("messages") / F.sum("messages").over(of_user))
         .withColumn("spread", F.col("spread") + off_centre)
+        .withColumn("surprise", F.log(F.sum("messages").over(of_user) / in_city))
         .groupBy("user_id")
         .agg(
             F.sum("messages").alias("messages"),
             F.size(F.array_distinct(F.flatten(F.collect_list("days"))))
             .cast("bigint")
             .alias("active_days"),
-            F.count("*").alias("city_count"),
+            F.count_distinct("city").alias("city_count"),
             F.sum("total_km").alias("total_km"),
             F.max("longest_hop_km").alias("longest_hop_km"),
             F.when(gyration < _SMALLEST_GYRATION_KM, 0.0).otherwise(gyration).alias("gyration_km"),
-            F.sum(share * F.log(1 / share)).alias("city_entropy"),
+            F.sum(share * F.col("surprise")).alias("city_entropy"),
         )
     )
 
@@ -222,7 +226,7 @@ def impossible_travel(
     order, carried = ["message_ts", "message_id", *_POSITION], ["message_ts", "city", *_POSITION]
     speed = F.col("speed_kmh")
     return (
-        with_previous(timed, "user_id", time_slot("message_ts", 60), order, carried)
+        with_previous(in_blocks(timed), "user_id", ["minute"], order, carried)
         .select(
             "user_id",
             F.col("previous.message_ts").alias("from_ts"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from geomarts.operators import homes, travel
 from geomarts.operators.events import ACTOR, attach_city_as_of
-from geomarts.operators.messages import MESSAGE_ORDER, day_end_cities
+from geomarts.operators.messages import day_end_cities
 from geomarts.plans.snapshot import read_history
 from geomarts.sources.scratch import materialize
 
@@ -35,7 +35,7 @@ def resident_visitor_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's travel history as one row per stay."""
-    return travel.city_stays(read_history(spark, data_dir).located)
+    return travel.city_stays(read_history(spark, data_dir).tracks)
 
 
 def city_flows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,16 +45,14 @@ def city_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trips_from_home(spark: SparkSession, data_dir: str) -> DataFrame:
     """Residents' trips away from their home city."""
-    located = read_history(spark, data_dir).located.select("user_id", "city", *MESSAGE_ORDER)
-    located = materialize(located, "located")
-    stays = materialize(travel.city_stays(located), "stays")
-    residents = materialize(homes.home_city(homes.city_streaks(located)), "homes")
-    return travel.trips_from_home(stays, residents)
+    history = read_history(spark, data_dir)
+    residents = materialize(homes.home_city(homes.city_streaks(history.tracks)), "homes")
+    return travel.trips_from_home(history.stays, residents)
 
 
 def frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sequences of two to four cities that many users travel."""
-    return travel.frequent_routes(materialize(city_stays(spark, data_dir), "stays"))
+    return travel.frequent_routes(read_history(spark, data_dir).stays)
 
 
 def user_mobility_profile(spark: SparkSession, data_dir: str) -> DataFrame:

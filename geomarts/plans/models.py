@@ -45,8 +45,7 @@ def channel_recommend_model(spark: SparkSession, data_dir: str, days_back: int =
 
 def next_city_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each traveller's last stay as predicted without it, beside where they really went."""
-    model = scratch_path(spark, "model")
-    stays = materialize(travel.city_stays(read_history(spark, data_dir).located), "stays")
+    stays, model = read_history(spark, data_dir).stays, scratch_path(spark, "model")
     known, hidden = next_city.hold_out_last_stays(stays)
     next_city.train_next_city(known, model)
     actual = hidden.select("user_id", F.col("city").alias("actual_city"))

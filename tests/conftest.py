@@ -9,7 +9,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from geomarts.operators import skew
 from geomarts.session import local_session
+from geomarts.sources import versioned
 from tests.exports import write_awkward_export, write_empty_export
 
 DERIVED_EXPORTS = {"awkward": write_awkward_export, "empty": write_empty_export}
@@ -21,6 +23,7 @@ def pytest_addoption(parser: pytest.Parser) -> None:
         action="append",
         help="run whole plans on this export: awkward (default), empty, or a sample such as sf0.01",
     )
+    parser.addoption("--low-limits", action="store_true", help="treat small keys as hot")
 
 
 def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
@@ -51,6 +54,17 @@ def as_on_a_cluster(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(name)
 
 
+@pytest.fixture(autouse=True)
+def low_limits(request: pytest.FixtureRequest, monkeypatch: pytest.MonkeyPatch) -> None:
+    """With ``--low-limits``, small data takes the paths that are meant for hot keys."""
+    if request.config.getoption("--low-limits", False):
+        monkeypatch.setattr(skew, "LOOKUP_SLICE_ROWS", 30)
+        monkeypatch.setattr(skew, "PAIR_SLICE_ROWS", 4)
+        monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+        monkeypatch.setattr(versioned, "MAX_FOLDERS", 2)
+        request.getfixturevalue("as_on_a_cluster")
+
+
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample exports."""

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from geomarts.history import History
-from geomarts.operators import homes, messages, recommendations, travel, zones
+from geomarts.operators import homes, messages, recommendations, skew, travel, zones
 from geomarts.operators.events import attach_user_city, flatten_events, with_actor
 from geomarts.schemas import MissingFieldsError
 from tests.support import (
@@ -51,8 +51,10 @@ def test_the_filing_day_outranks_the_clock_and_a_missing_time_loses():
     assert rows_of(latest, "act_city", "date", "message_ts") == [("B", day(2), at(2, 18))]
 
 
-def test_travel_counts_the_first_city_and_return_visits():
-    visits = [(1, 9, "A"), (2, 9, "A"), (2, 9.1, "B"), (2, 9.2, "A"), (2, 11, "A"), (9, 0, "C")]
+@pytest.mark.parametrize("busy_above", [1, 1000])
+def test_travel_counts_the_first_city_and_return_visits(monkeypatch, busy_above):
+    monkeypatch.setattr(skew, "LOOKUP_SLICE_ROWS", busy_above)
+    visits = [(1, 9, "A"), (2, 9, "A"), (2, 9.005, "B"), (2, 9.01, "A"), (2, 11, "A"), (9, 0, "C")]
     located = history(
         *(message(1, on, city, message_ts=at(on, hour)) for on, hour, city in visits), message(2, 1)
     ).located
@@ -110,7 +112,10 @@ def test_home_is_the_long_enough_streak_that_ended_last():
     )
 
 
-def test_the_actor_is_the_first_identity_and_matches_users_as_exact_text():
+@pytest.mark.parametrize("max_broadcast", [skew.MAX_BROADCAST_BYTES, 0])
+def test_the_actor_is_the_first_identity_and_matches_as_exact_text(monkeypatch, max_broadcast):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", max_broadcast)
+    monkeypatch.setattr(skew, "LOOKUP_SLICE_ROWS", 1)
     past = history(
         message(12, 1),
         message(2, 1, (None, None), user="12"),
