@@ -140,7 +140,7 @@ def validate(spark: SparkSession, args: Arguments) -> None:
 
 @_command(*_LAKE, "--to", "--fraction", "--seed")
 def sample_users(spark: SparkSession, args: Arguments) -> None:
-    """Write a small event layer with the whole histories of some users. Runs after user-activity."""
+    """Write some users' whole histories as a small event layer. Runs after user-activity."""
     lake = _lake(spark, args)
     events, latest = marts.load_events(lake), lake.read("user_last_city")
     loading.sample_users(events, latest, args.to, args.fraction, args.seed)

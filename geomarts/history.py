@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geomarts.operators import channels, contacts, messages, recommendations, travel
-from geomarts.operators.events import date_span, flatten_events, with_actor
+from geomarts.operators.events import ACTOR, attach_user_city, date_span, flatten_events, with_actor
 from geomarts.schemas import require_event_fields
 from geomarts.sources.scratch import materialize
 
@@ -58,7 +58,8 @@ class History:
     @cached_property
     def tracks(self) -> DataFrame:
         """Just the user, city and order of the located messages, for reading them many times."""
-        return materialize(self.located.select("user_id", "city", *messages.MESSAGE_ORDER), "tracks")
+        narrow = self.located.select("user_id", "city", *messages.MESSAGE_ORDER)
+        return materialize(narrow, "tracks")
 
     @cached_property
     def stays(self) -> DataFrame:
@@ -70,6 +71,11 @@ class History:
         """Each user's latest city and position."""
         return materialize(messages.latest_location(self.located), "latest")
 
+    @cached_property
+    def zoned(self) -> DataFrame:
+        """Each event's actor, date and type, with the actor's latest city. Not materialized."""
+        return attach_user_city(self.acted.select(ACTOR, "date", "event_type"), self.latest)
+
     @cached_property
     def subscriptions(self) -> DataFrame:
         """Who follows which channel."""

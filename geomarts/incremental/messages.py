@@ -20,7 +20,7 @@ def delivery_label(events: DataFrame) -> str:
 
     Messages without an id cannot be recognised one by one, and would otherwise be added twice.
     """
-    checksum = F.sum(F.xxhash64(event_fingerprint()).cast("decimal(38, 0)"))
+    checksum = F.sum(F.xxhash64(event_fingerprint(events)).cast("decimal(38, 0)"))
     rows, total = events.agg(F.count("*"), checksum).first()
     return f"delivery-{rows}-{int(total or 0) % 2**64:016x}"
 

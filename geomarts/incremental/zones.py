@@ -61,7 +61,9 @@ def _fold_actor_weeks(
         before.unionByName(recent, allowMissingColumns=True)
         .repartition(ACTOR)
         .groupBy(ACTOR, *_WEEK)
-        .agg(F.min("first_date").alias("first_date"), F.max("city").alias("city"), *_summed_counts())
+        .agg(
+            F.min("first_date").alias("first_date"), F.max("city").alias("city"), *_summed_counts()
+        )
         .join(moved, ACTOR, "left")
         .withColumns({"city": city, "registers": first_week & F.col(ACTOR).isNotNull()})
         .select(*layout.columns)
@@ -70,7 +72,8 @@ def _fold_actor_weeks(
 
 
 def _contribution(actor_weeks: DataFrame, sign: int) -> DataFrame:
-    counted = actor_weeks.withColumn("week_user", F.col("week_user") + F.col("registers").cast("int"))
+    registrations = F.col("week_user") + F.col("registers").cast("int")
+    counted = actor_weeks.withColumn("week_user", registrations)
     return counted.select(*ZONE_WEEK, *((sign * F.col(name)).alias(name) for name in _COUNTS))
 
 

@@ -14,7 +14,13 @@ from geomarts.operators.quality import OK, event_fingerprint, unseen_events, wit
 from geomarts.operators.sequences import take_quota
 from geomarts.operators.skew import lookup_join
 from geomarts.schemas import EVENT_COLUMNS
-from geomarts.sources.events import append_to_days, read_event_days, replace_days, write_days
+from geomarts.sources.events import (
+    append_to_days,
+    read_event_days,
+    read_raw_events,
+    replace_days,
+    write_days,
+)
 from geomarts.sources.scratch import materialize
 
 
@@ -29,12 +35,7 @@ def stage_events(
 
     Each delivered day replaces its folder as a whole, so loading it again changes nothing.
     """
-    events = conform_events(spark.read.parquet(raw_path, mergeSchema=True))
-    if start is not None:
-        events = events.where(F.col("date") >= start)
-    if end is not None:
-        events = events.where(F.col("date") <= end)
-    replace_days(events, events_path)
+    replace_days(conform_events(read_raw_events(spark, raw_path, start, end)), events_path)
 
 
 def merge_late_events(late: DataFrame, events_path: str) -> DataFrame:
@@ -46,7 +47,7 @@ def merge_late_events(late: DataFrame, events_path: str) -> DataFrame:
     late = conform_events(late).select(*EVENT_COLUMNS)
     days = late.agg(F.collect_set("date")).first()[0]
     stored = conform_events(read_event_days(late.sparkSession, events_path, days))
-    fresh = unseen_events(late, stored.select(event_fingerprint().alias("fingerprint")))
+    fresh = unseen_events(late, stored.select(event_fingerprint(stored)))
     fresh = materialize(fresh.drop("fingerprint"), "late-rows")
     append_to_days(fresh, events_path)
     return fresh

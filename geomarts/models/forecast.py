@@ -64,7 +64,7 @@ def forecast_messages(
 
 
 def with_outcome(forecast: DataFrame, daily: DataFrame, cutoff: dt.date) -> DataFrame:
-    """Add what happened as ``actual``, and the last week up to the cutoff, repeated, as ``naive``."""
+    """Add what happened as ``actual``, and the last known week, repeated, as ``naive``."""
     weeks_ahead = F.ceil(F.datediff("date", F.lit(cutoff)) / 7).cast("int")
     return (
         forecast.withColumn("same_weekday", F.date_sub("date", 7 * weeks_ahead))

@@ -30,7 +30,7 @@ def _strip(lon: Column) -> Column:
 
 
 def _edges(borders: DataFrame) -> DataFrame:
-    """Every edge, pointing north, so that two areas judge their common border alike."""
+    """Every edge, pointing north, so that two areas treat their common border alike."""
     ring = F.col("ring")
     sides = F.size(ring) - 1
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from geomarts.operators.events import ACTOR
 from geomarts.operators.proximity import as_other
 from geomarts.operators.sequences import take_quota, top_rows
-from geomarts.operators.skew import lookup_join, pair_join
+from geomarts.operators.skew import lookup_join, pair_join, parallelism
 from geomarts.sources.scratch import materialize
 
 TRIAL_SUBSCRIPTIONS = 2_000_000
@@ -77,6 +77,7 @@ def audience_overlap(subscriptions: DataFrame, k: int = 10) -> DataFrame:
 
     pairs = (
         follows.where(~avid)
+        .repartition(parallelism(follows.sparkSession), "user_id")
         .groupBy("user_id")
         .agg(F.collect_list("channel_id").alias("followed"))
         .select(F.explode("followed").alias("channel_id"), "followed")
@@ -119,7 +120,7 @@ def _with_avid_followers(
     shared = materialize(shared.groupBy(*kins).agg(F.count("*").alias("avid")), "kin-overlap")
 
     smallest = as_other(top_rows(channels, ["kin"], ["audience", "channel_id"], k + 1), [])
-    hopefuls = lookup_join(channels, shared.join(smallest, "other_kin"), ["kin"]).select(
+    hopefuls = pair_join(channels, shared.join(smallest, "other_kin"), ["kin"]).select(
         "channel_id", "other_channel_id", F.lit(0).alias("users")
     )
     counted = materialize(_count_common_users(pairs.unionByName(hopefuls), channels), "overlap")

@@ -113,7 +113,8 @@ def friends_of_friends(links: DataFrame) -> DataFrame:
         .select("other_id", "user_id", "favourite"),
         "other-friends",
     )
-    one, other = rest.toDF("via", "user_a", "favourite_a"), rest.toDF("via", "user_b", "favourite_b")
+    one = rest.toDF("via", "user_a", "favourite_a")
+    other = rest.toDF("via", "user_b", "favourite_b")
     knows = friends.withColumn("knows", F.lit(1))
     set_aside = F.when(F.col("favourite_a") == F.col("favourite_b"), 1).otherwise(
         F.zeroifnull("a_knows") + F.zeroifnull("b_knows")

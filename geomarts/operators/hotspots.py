@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from geomarts.functions.geo import EARTH_RADIUS_KM, distance_km, space_coordinates
 from geomarts.operators.components import connected_components
 from geomarts.operators.proximity import as_other, join_within, user_positions
-from geomarts.operators.skew import lookup_join, pair_join
+from geomarts.operators.skew import lookup_join
 from geomarts.sources.scratch import materialize
 
 # Boxes are split four ways along each axis until they hold about this many spots.
@@ -61,7 +61,7 @@ def _with_middle(boxes: DataFrame) -> DataFrame:
     )
 
 
-def _judge(meetings: DataFrame, chord_km: float) -> DataFrame:
+def _classify(meetings: DataFrame, chord_km: float) -> DataFrame:
     """Drop the boxes wholly out of a spot's reach, and mark those wholly within it."""
     gaps = [
         (F.col(f"other_low_{axis}") - F.col(axis), F.col(axis) - F.col(f"other_high_{axis}"))
@@ -69,7 +69,7 @@ def _judge(meetings: DataFrame, chord_km: float) -> DataFrame:
     ]
     nearest = F.sqrt(sum(F.greatest(below, above, F.lit(0.0)) ** 2 for below, above in gaps))
     farthest = F.sqrt(sum(F.least(below, above) ** 2 for below, above in gaps))
-    judged = meetings.where(nearest <= chord_km + _SLACK_KM).select(
+    classified = meetings.where(nearest <= chord_km + _SLACK_KM).select(
         "spot",
         "lat",
         "lon",
@@ -79,7 +79,7 @@ def _judge(meetings: DataFrame, chord_km: float) -> DataFrame:
         F.col("other_box").alias("parent"),
         (farthest <= chord_km - _SLACK_KM).alias("whole"),
     )
-    return materialize(judged, "boxes-in-reach")
+    return materialize(classified, "boxes-in-reach")
 
 
 def _users_in_reach(spots: DataFrame, radius_km: float, chord_km: float) -> DataFrame:
@@ -88,19 +88,19 @@ def _users_in_reach(spots: DataFrame, radius_km: float, chord_km: float) -> Data
     def box(depth: int) -> Column:
         return F.struct("group", *_cube(_cube_side(chord_km) / 4**depth))
 
-    def undecided(judged: DataFrame) -> DataFrame:
-        return judged.where(~F.col("whole")).drop("other_group", "other_users", "whole")
+    def undecided(classified: DataFrame) -> DataFrame:
+        return classified.where(~F.col("whole")).drop("other_group", "other_users", "whole")
 
     largest = spots.groupBy("group").count().agg(F.max("count")).first()[0] or 1
     depths = max(0, math.ceil(math.log(largest / SPOTS_PER_BOX, 16)))
 
     # A group is at most one radius across, so its middle is half a radius from any of its spots.
     groups = _with_middle(_boxes(spots, "group", box(0).alias("box")))
-    levels = [_judge(join_within(spots, groups, 1.6 * radius_km), chord_km)]
+    levels = [_classify(join_within(spots, groups, 1.6 * radius_km), chord_km)]
     for depth in range(depths):
         parts = _boxes(spots, "group", box(depth).alias("parent"), box(depth + 1).alias("box"))
         meetings = lookup_join(undecided(levels[-1]), as_other(parts, ["parent"]), ["parent"])
-        levels.append(_judge(meetings, chord_km))
+        levels.append(_classify(meetings, chord_km))
     single_spots = as_other(spots.withColumn("parent", box(depths)), ["parent"])
     measured = lookup_join(undecided(levels[-1]), single_spots, ["parent"]).where(
         distance_km("lat", "lon", "other_lat", "other_lon") <= radius_km

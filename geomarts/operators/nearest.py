@@ -183,7 +183,8 @@ def _cell_table(lists: dict[int, np.ndarray], sites: pa.Table) -> pa.Table:
     listed = np.concatenate([np.empty(0, np.int64), *lists.values()])
     columns = [column.combine_chunks().take(listed) for column in sites.columns]
     offsets = np.cumsum([0, *map(len, lists.values())], dtype=np.int32)
-    entries = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, sites.schema.names))
+    rows = pa.StructArray.from_arrays(columns, sites.schema.names)
+    entries = pa.ListArray.from_arrays(offsets, rows)
     return pa.table({"_cell": pa.array(list(lists), pa.int64()), "_sites": entries})
 
 

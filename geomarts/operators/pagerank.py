@@ -40,8 +40,9 @@ def contact_pagerank(
         .agg(F.count_if(~outgoing).alias("in_degree"), F.count_if(outgoing).alias("out_degree")),
         "degrees",
     )
+    share = (damping / F.col("out_degree")).alias("share")
     shares = lookup_join(edges, users.withColumnRenamed("user_id", "sender"), ["sender"]).select(
-        "sender", F.col("message_to").alias("user_id"), (damping / F.col("out_degree")).alias("share")
+        "sender", F.col("message_to").alias("user_id"), share
     )
     flow = SaltedRows(materialize(shares, "shares"), ["sender"])
 

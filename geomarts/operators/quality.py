@@ -20,15 +20,18 @@ _EXACT_JSON = {
 }
 
 
-def event_fingerprint() -> Column:
+def event_fingerprint(events: DataFrame) -> Column:
     """The SHA-256 digest of a whole event, so that comparing events shuffles no message texts.
 
-    Null equals null and NaN equals NaN. A null payload differs from a payload of nulls.
+    Null equals null and NaN equals NaN. A null payload differs from a payload of nulls. The order
+    of the payload's fields doesn't matter, and a field that a table lacks counts as null.
     """
+    event, names = F.col("event"), sorted(events.schema["event"].dataType.names)
+    payload = F.when(event.isNotNull(), F.struct(*(event[name].alias(name) for name in names)))
     # Adding zero turns -0.0 into 0.0, which is the same position.
     position = [(F.col(axis) + 0.0).alias(axis) for axis in ("lat", "lon")]
-    text = F.to_json(F.struct("event", "event_type", *position, "date"), _EXACT_JSON)
-    return F.unhex(F.sha2(text, 256))
+    text = F.to_json(F.struct(payload.alias("event"), "event_type", *position, "date"), _EXACT_JSON)
+    return F.unhex(F.sha2(text, 256)).alias("fingerprint")
 
 
 def unseen_events(events: DataFrame, seen: DataFrame) -> DataFrame:
@@ -37,7 +40,7 @@ def unseen_events(events: DataFrame, seen: DataFrame) -> DataFrame:
     ``seen`` may be far larger than ``events``, which are read twice: it is first cut down to the
     fingerprints in question.
     """
-    printed = events.withColumn("fingerprint", event_fingerprint())
+    printed = events.select("*", event_fingerprint(events))
     known = seen.join(printed.select("fingerprint").distinct(), "fingerprint", "left_semi")
     distinct = first_row(printed, ["fingerprint"], ["date"])
     fresh = distinct.join(known.select("fingerprint").distinct(), "fingerprint", "left_anti")
@@ -76,7 +79,7 @@ def daily_event_profile(events: DataFrame) -> DataFrame:
         "late_messages": is_message & (F.col("event.message_ts").cast("date") < F.col("date")),
     }
     distinct_rows = (
-        events.groupBy("date", event_fingerprint().alias("fingerprint"))
+        events.groupBy("date", event_fingerprint(events))
         .agg(F.count("*").alias("row_count"), *(F.count_if(c).alias(n) for n, c in flags.items()))
         .select("date", "row_count", (F.col("row_count") - 1).alias("repeated_rows"), *flags)
     )

@@ -71,7 +71,9 @@ class SaltedRows:
         """
         left, right, keys = self.rows, other, self.keys
         if self._slices is not None:
-            own = F.when(self._slices == 1, 0).otherwise(F.pmod(F.hash("*"), self._slices))
+            # The input partition parts equal rows. Unlike a random salt, it is the same on a retry.
+            salt = F.hash("*", F.spark_partition_id())
+            own = F.when(self._slices == 1, 0).otherwise(F.pmod(salt, self._slices))
             left = left.withColumn("_slice", own)
             right = right.withColumn("_slice", F.explode(F.sequence(F.lit(0), self._slices - 1)))
             keys = [*keys, "_slice"]

@@ -29,7 +29,8 @@ def user_last_city_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the stored latest locations up to date from late messages, beside the city before."""
     history, tables = read_history(spark, data_dir), scratch_tables(spark)
     messages.upsert_last_city(tables, history.events, history.cities, label="history")
-    before = tables.read(messages.LATEST).select("user_id", F.col("act_city").alias("previous_city"))
+    previous_city = F.col("act_city").alias("previous_city")
+    before = tables.read(messages.LATEST).select("user_id", previous_city)
     messages.upsert_last_city(tables, _late_events(spark, data_dir), history.cities)
     return tables.read(messages.LATEST).join(before, "user_id", "left")
 

@@ -9,7 +9,8 @@ WITH early AS (
     SELECT actor, min(date) AS since FROM early JOIN subscribed s USING (actor)
     WHERE event_type = 'reaction' AND date >= s.since GROUP BY actor
 ), wrote AS (
-    SELECT actor FROM early JOIN reacted USING (actor) WHERE event_type = 'message' AND date >= since
+    SELECT actor FROM early JOIN reacted USING (actor)
+    WHERE event_type = 'message' AND date >= since
 )
 SELECT city, count(*) AS registered,
     count(*) FILTER (user_id_unified IN (SELECT actor FROM subscribed)) AS subscribed,

@@ -3,7 +3,9 @@ WITH sized AS (
     SELECT *, count(*) OVER (PARTITION BY channel_id) AS audience FROM channel_subscriptions
 )
 SELECT channel_id,
-    row_number() OVER (PARTITION BY channel_id ORDER BY jaccard DESC, other_channel_id)::INT AS rank,
+    row_number() OVER (
+        PARTITION BY channel_id ORDER BY jaccard DESC, other_channel_id
+    )::INT AS rank,
     other_channel_id, common_users, jaccard
 FROM (
     SELECT a.channel_id, b.channel_id AS other_channel_id, count(*) AS common_users,

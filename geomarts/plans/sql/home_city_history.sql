@@ -8,6 +8,7 @@ WITH daily AS (
     FROM daily
     QUALIFY city IS DISTINCT FROM previous_home
 )
-SELECT user_id, date AS valid_from, lead(date) OVER (PARTITION BY user_id ORDER BY date) AS valid_to,
+SELECT user_id, date AS valid_from,
+    lead(date) OVER (PARTITION BY user_id ORDER BY date) AS valid_to,
     city AS home_city, previous_home
 FROM moves

@@ -2,7 +2,8 @@
 WITH split AS (
     SELECT list_transform(
         regexp_extract_all(line || ';', ' *("(?:[^"]|"")*"|[^;]*?) *;', 1),
-        lambda f: trim(if(regexp_full_match(f, '"([^"]|"")*"'), replace(f[2:-2], '""', '"'), f), ' ')
+        lambda f:
+            trim(if(regexp_full_match(f, '"([^"]|"")*"'), replace(f[2:-2], '""', '"'), f), ' ')
     ) AS fields
     FROM city_lines
     WHERE trim(line, ' ') <> '' AND line <> 'city;lat;lng'

@@ -9,7 +9,8 @@ WITH sent AS (
 SELECT user_id, min(message_ts) AS session_start, max(message_ts) AS session_end,
     count(*) AS messages
 FROM (
-    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY user_id ORDER BY message_ts) AS pauses
+    SELECT *,
+        count(*) FILTER (after_pause) OVER (PARTITION BY user_id ORDER BY message_ts) AS pauses
     FROM sent
 )
 GROUP BY user_id, pauses

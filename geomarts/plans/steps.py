@@ -9,11 +9,6 @@ from geomarts.operators import events, graph, homes, places, recommendations, tr
 from geomarts.plans.snapshot import read_history
 
 
-def _zoned(spark: SparkSession, data_dir: str) -> DataFrame:
-    history = read_history(spark, data_dir)
-    return events.attach_user_city(history.acted, history.latest)
-
-
 def message_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """All messages, with sender, time and id lifted out of the payload."""
     return events.message_events(read_history(spark, data_dir).events)
@@ -37,7 +32,8 @@ def city_distances(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     return (
         places.city_distances(messages, history.cities, k)
         .select("*", F.posexplode("cities").alias("place", "near"))
-        .select(*messages.columns, (F.col("place") + 1).alias("rank"), "near.city", "near.distance_km")
+        .withColumn("rank", F.col("place") + 1)
+        .select(*messages.columns, "rank", "near.city", "near.distance_km")
     )
 
 
@@ -63,17 +59,17 @@ def travel_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the zone mart counts: all events, and a registration per actor."""
-    return events.with_registrations(_zoned(spark, data_dir))
+    return events.with_registrations(read_history(spark, data_dir).zoned)
 
 
 def weekly_zone_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages, reactions, subscriptions and registrations per city and week."""
-    return zones.weekly_zone_counts(_zoned(spark, data_dir))
+    return zones.weekly_zone_counts(read_history(spark, data_dir).zoned)
 
 
 def monthly_zone_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages, reactions, subscriptions and registrations per city and month."""
-    return zones.monthly_zone_counts(_zoned(spark, data_dir))
+    return zones.monthly_zone_counts(read_history(spark, data_dir).zoned)
 
 
 def co_subscriber_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

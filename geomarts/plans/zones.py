@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from geomarts.operators import engagement, sketches, zones
-from geomarts.operators.events import ACTOR, attach_user_city
+from geomarts.operators.events import ACTOR
 from geomarts.operators.places import nearest_city
 from geomarts.plans.snapshot import read_history, scratch_lake
 
@@ -31,8 +31,7 @@ def zone_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events and distinct users for every combination of city, month and event type."""
-    history = read_history(spark, data_dir)
-    return zones.zone_cube(attach_user_city(history.acted, history.latest))
+    return zones.zone_cube(read_history(spark, data_dir).zoned)
 
 
 def activity_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:

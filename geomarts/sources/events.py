@@ -33,7 +33,9 @@ def stored_days(
     return [day for day in days if (start or day) <= day <= (end or day)]
 
 
-def _scan(spark: SparkSession, reader: DataFrameReader, base: str, days: list[dt.date]) -> DataFrame:
+def _scan(
+    spark: SparkSession, reader: DataFrameReader, base: str, days: list[dt.date]
+) -> DataFrame:
     if (Location(spark, base) / "_spark_metadata").exists():
         # A stream writes here. Only a read of the whole folder heeds its log of finished files.
         return reader.parquet(base).where(F.col("date").isin(days))
@@ -58,6 +60,19 @@ def read_events(
     return _read_all_fields(spark, base, stored_days(spark, base, start, end))
 
 
+def read_raw_events(
+    spark: SparkSession, path: str, start: dt.date | None = None, end: dt.date | None = None
+) -> DataFrame:
+    """Like ``read_events``, for a delivery that may also be plain Parquet with a date column."""
+    if any(map(_DAY_FOLDER.fullmatch, Location(spark, path).names())):
+        return read_events(spark, path, start, end)
+    raw, date = spark.read.parquet(path, mergeSchema=True), F.col("date")
+    require_event_fields(raw.schema, path)
+    if start is not None:
+        raw = raw.where(date >= start)
+    return raw if end is None else raw.where(date <= end)
+
+
 def read_event_days(spark: SparkSession, base: str, days: Iterable[dt.date]) -> DataFrame:
     """Like ``read_events``, for days that need not follow each other."""
     return _read_all_fields(spark, base, sorted(set(days) & set(stored_days(spark, base))))

@@ -19,11 +19,11 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
-    def _java_class(self, name: str):
+    def _java(self, name: str):
         return getattr(self.spark._jvm, name)
 
     def _resolve(self):
-        path = self._java_class("org.apache.hadoop.fs.Path")(self.path)
+        path = self._java("org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def exists(self) -> bool:
@@ -46,7 +46,13 @@ class Location:
         system, path = self._resolve()
         if not system.exists(path):
             return []
-        return sorted(status.getPath().getName() for status in system.listStatus(path))
+        # Fetched as one string "{a,b}", since entries fetched one by one cost three calls each.
+        entries = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(path))
+        if not entries:
+            return []
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(entries)
+        folder = entries[0].toString().rpartition("/")[0]
+        return sorted(f",{listing[1:-1]}".split(f",{folder}/")[1:])
 
     def make_folder(self) -> None:
         """Create this folder and its parents, unless they exist."""
@@ -80,6 +86,8 @@ class Location:
 
     def create_json(self, content: Any) -> None:
         """Create a small JSON file that readers see whole or not at all. It must not exist."""
+        if self.exists():
+            raise FileExistsError(self.path)
         draft = Location(self.spark, f"{self.path.rpartition('/')[0]}/_{uuid.uuid4().hex}.draft")
         system, path = draft._resolve()
         stream = system.create(path)

@@ -94,7 +94,8 @@ def _sort_key(row: tuple) -> tuple:
     """Exact values first, so that rounding noise in the others cannot change the order."""
     exact = [repr(value) for value in row if not isinstance(value, float)]
     numbers = [value for value in row if isinstance(value, float)]
-    return exact, [math.inf if math.isnan(value) else round(value, 7) for value in numbers], repr(row)
+    coarse = [math.inf if math.isnan(value) else round(value, 7) for value in numbers]
+    return exact, coarse, repr(row)
 
 
 def rows_of(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:

@@ -34,7 +34,8 @@ def test_the_three_jobs_run_one_after_the_other(spark, root):
     run(f"user-activity --root {root} --streak-days 2 --events {root}/events --output {root}/users")
     run(f"geo-zones --root {root} --start 2022-05-01 --end 2022-05-31")
     run(f"friend-recommend --root {root} --as-of 2022-05-03T02:00")
-    assert rows_of(spark.read.parquet(f"{root}/users"), "user_id", "home_city") == [(1, "A"), (2, None)]
+    users = spark.read.parquet(f"{root}/users")
+    assert rows_of(users, "user_id", "home_city") == [(1, "A"), (2, None)]
     pairs = spark.read.parquet(f"{root}/analytics/friend_recommend")
     assert rows_of(pairs) == [("1", "2", "A", at(3, 12), at(3, 2))]
 

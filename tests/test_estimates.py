@@ -11,7 +11,8 @@ from tests.support import assert_rows, defined, rows_of
 def assert_close_counts(pairs):
     """Nearly all estimates are within 5% or 2 of the truth, and all within 15% or 3."""
     assert all(abs(found - true) <= max(0.15 * true, 3) for found, true in pairs)
-    assert sum(abs(found - true) <= max(0.05 * true, 2) for found, true in pairs) >= 0.95 * len(pairs)
+    close = sum(abs(found - true) <= max(0.05 * true, 2) for found, true in pairs)
+    assert close >= 0.95 * len(pairs)
 
 
 def grouped(pairs, container=list) -> dict:
@@ -35,7 +36,8 @@ def test_distinct_senders_per_period(spark, export):
 
 def test_distance_quantiles(spark, export):
     located = rows_of(defined(export, "events_closest_city"), "city", "distance_km")
-    distances, found = grouped(located, sorted), rows_of(zones.distance_quantiles_approx(spark, export))
+    distances = grouped(located, sorted)
+    found = rows_of(zones.distance_quantiles_approx(spark, export))
     assert {row[0]: row[1] for row in found} == {city: len(kms) for city, kms in distances.items()}
     for city, n, *estimates in found:
         assert estimates == sorted(estimates) and math.isclose(estimates[-1], distances[city][-1])
@@ -47,10 +49,13 @@ def test_distance_quantiles(spark, export):
 
 def test_heavy_hitters(spark, export):
     acted, expected = defined(export, "acted_events"), []
-    kinds = {"sender": ("message", "message_from"), "channel": ("subscription", "subscription_channel")}
+    kinds = {
+        "sender": ("message", "message_from"),
+        "channel": ("subscription", "subscription_channel"),
+    }
     for kind, (wanted, column) in kinds.items():
-        rows = rows_of(acted, "event_type", column)
-        counts = collections.Counter(key for found, key in rows if found == wanted and key is not None)
+        ids = [key for found, key in rows_of(acted, "event_type", column) if found == wanted]
+        counts = collections.Counter(key for key in ids if key is not None)
         total = counts.total()
         expected += [(kind, key, n, total) for key, n in counts.items() if 500 * n >= total]
     assert_rows(social.heavy_hitters_approx(spark, export), expected)
@@ -87,5 +92,6 @@ def test_user_sample(spark, export):
     sizes = collections.Counter(city for _, city in histories)
     drawn = rows_of(loading.user_sample(spark, export))
     assert len(set(drawn)) == len(drawn)
-    assert collections.Counter(row[1] for row in drawn) == {c: -(-n // 10) for c, n in sizes.items()}
+    quotas = {city: math.ceil(size / 10) for city, size in sizes.items()}
+    assert collections.Counter(row[1] for row in drawn) == quotas
     assert all(row[2:] == (sizes[row[1]], histories[row[:2]]) for row in drawn)

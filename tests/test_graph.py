@@ -71,7 +71,8 @@ def test_friends_of_friends_count_hubs_in_full(hubs):
 
 def test_common_neighbours(hubs):
     around, pairs = neighbours(hubs[0]), list(itertools.combinations(range(45, 65), 2))
-    found = graph.common_neighbours(frame("a long, b long", pairs), links_of(hubs[0]).drop("two_way"))
+    ties = links_of(hubs[0]).drop("two_way")
+    found = graph.common_neighbours(frame("a long, b long", pairs), ties)
     assert_rows(found, [(a, b, c, len(around[c])) for a, b in pairs for c in around[a] & around[b]])
 
 
@@ -96,13 +97,15 @@ def test_components_join_a_long_chain_that_no_task_sees_whole(spark, hubs, monke
             expected |= dict.fromkeys(hops_from(node, around), node)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
     try:
-        assert_rows(components.connected_components(frame("a long, b long", pairs)), expected.items())
+        found = components.connected_components(frame("a long, b long", pairs))
+        assert_rows(found, expected.items())
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
 def test_cities_spread_in_waves_by_majority_then_name():
-    placed = latest({1: (0.0, 0.0), 9: (0.0, 0.0)}).union(latest({2: (0.0, 0.0), 3: (0.0, 0.0)}, "B"))
+    spot = (0.0, 0.0)
+    placed = latest({1: spot, 9: spot}, "A").union(latest({2: spot, 3: spot}, "B"))
     friends = [(4, 1), (4, 2), (4, 3), (5, 1), (5, 2), (4, 5), (6, 4), (6, 5), (7, 6), (10, 11)]
     assert_rows(
         graph.infer_cities(links_of(friends, [(8, 1)]), placed),
@@ -132,7 +135,8 @@ def assert_pagerank(found, edges):
 
 def test_pagerank_converges_on_cycles_chains_and_dead_ends(hubs):
     edges = {(a, b) for a, b in itertools.chain(*hubs) if a != b}
-    edges |= {*itertools.pairwise([50, *range(300, 311), 300]), *itertools.pairwise(range(400, 430))}
+    edges.update(itertools.pairwise([50, *range(300, 311), 300]))
+    edges.update(itertools.pairwise(range(400, 430)))
     contacts = frame("message_from long, message_to long", edges)
     assert_pagerank(pagerank.contact_pagerank(contacts), list(edges))
 

@@ -48,7 +48,8 @@ def test_a_late_copy_can_move_a_user_back_or_remove_them(tables):
     assert not messages.upsert_last_city(tables, events(*reversed(late)), cities())
 
     assert data_files(tables.root.path) == written
-    assert rows_of(tables.read(messages.LATEST), "user_id", "act_city") == [(1, "C"), (3, "A"), (4, "B")]
+    latest = tables.read(messages.LATEST)
+    assert rows_of(latest, "user_id", "act_city") == [(1, "C"), (3, "A"), (4, "B")]
     rebuilt = History(events(*stored, *late), cities()).located
     assert_rows(tables.read(messages.LOCATED), rows_of(rebuilt))
 
@@ -71,7 +72,8 @@ def test_the_rolled_mart_equals_a_rebuild_after_each_day_in_any_order(spark, tab
         assert users.add_day(tables, lake, day(on), streak_days=3)
         added.add(day(on))
         so_far = History(events(*(row for row in rows if row["date"] in added)), cities())
-        assert_rows(tables.read(users.MART), rows_of(user_activity(so_far.located, so_far.latest, 3)))
+        rebuilt = user_activity(so_far.located, so_far.latest, streak_days=3)
+        assert_rows(tables.read(users.MART), rows_of(rebuilt))
 
     assert not users.add_day(tables, lake, day(4), streak_days=3)
     assert not users.add_day(tables, lake, day(1), streak_days=3)

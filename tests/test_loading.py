@@ -70,7 +70,15 @@ def test_fingerprints_tell_apart_all_rows_that_differ():
         event("message", 1, (0.0, 0.0)),
     ]
     rows = events(*different, *different, event("message", 1, (-0.0, 0.0)))
-    assert rows.select(event_fingerprint()).distinct().count() == len(different)
+    assert rows.select(event_fingerprint(rows)).distinct().count() == len(different)
+
+
+def test_fingerprints_ignore_the_order_of_fields_and_absent_ones():
+    row = message(1, 1, message_id=7)
+    payload = "event struct<message_from: long, extra: string, message_id: long>"
+    other = frame(f"{payload}, event_type string, lat double, lon double, date date", [row])
+    prints = [rows_of(table.select(event_fingerprint(table))) for table in (events(row), other)]
+    assert prints[0] == prints[1]
 
 
 def test_late_rows_are_added_once_even_after_a_partial_merge(spark, tmp_path):

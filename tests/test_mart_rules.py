@@ -38,7 +38,8 @@ def test_copies_collapse_to_the_nearest_but_messages_without_id_all_stay():
         message(4, 1, (None, 151.0), message_id=9),
         event("Message", 1, "A", message_from=5),
     ).located
-    assert_rows(located.select("message_id", "user_id", "city"), [(7, 2, "B"), *[(None, 3, "A")] * 2])
+    kept = located.select("message_id", "user_id", "city")
+    assert_rows(kept, [(7, 2, "B"), (None, 3, "A"), (None, 3, "A")])
 
 
 def test_the_filing_day_outranks_the_clock_and_a_missing_time_loses():

@@ -62,7 +62,8 @@ def test_churn_plan(spark, export):
     assert_rows(found.drop(["score"]), [(a, d, a not in returned) for a, d in last_dates.items()])
     scored = found.to_pandas()
     assert scored.score.between(0, 1).all()
-    assert fewest_cases(scored.churned) < 10 or area_under_curve(scored.score, scored.churned) >= 0.85
+    if fewest_cases(scored.churned) >= 10:
+        assert area_under_curve(scored.score, scored.churned) >= 0.85
 
 
 def test_churn_scores_ignore_the_days_after_the_cutoff(tmp_path):
@@ -89,7 +90,8 @@ def test_friend_links_learn_from_the_past_that_reactions_lead_to_messages(tmp_pa
     def reaction(user, to, on):
         return event("reaction", on, reaction_from=str(user), message_id=to)
 
-    rows = [message(u, 1, message_id=u) for u in range(30)] + [subscription(u, 1) for u in range(30)]
+    rows = [message(u, 1, message_id=u) for u in range(30)]
+    rows += [subscription(u, 1) for u in range(30)]
     for user in range(0, 16, 2):
         rows += [reaction(user, user + 1, 5), message(user, 15, message_to=user + 1)]
     rows += [reaction(20, 21, 18), reaction(22, 23, 25), message(24, 25, message_to=25)]
@@ -159,8 +161,10 @@ def test_forecast_keeps_the_weekly_rhythm_and_ignores_a_festival_and_the_future(
     def usual(n):
         return 3000 if day(n).weekday() == 5 else 1000
 
-    series = [("A", day(n), usual(n) * (9 if n > 112 else 2 if n == 110 else 1)) for n in range(127)]
-    ahead = forecast.forecast_messages(frame("city string, date date, messages long", series), day(112))
+    surges = {110: 2} | dict.fromkeys(range(113, 127), 9)
+    series = [("A", day(n), usual(n) * surges.get(n, 1)) for n in range(127)]
+    daily = frame("city string, date date, messages long", series)
+    ahead = forecast.forecast_messages(daily, day(112))
     expected = {day(n): usual(n) for n in range(113, 127)}
     assert dict(rows_of(ahead, "date", "forecast")) == pytest.approx(expected, rel=0.08)
 
@@ -195,7 +199,8 @@ def test_learned_zones_are_settled_and_beat_the_largest_cities(spark, export):
 
 def test_segments_are_about_as_good_as_many_k_means_runs(spark, export):
     profiles = defined(export, "user_mobility_profile").to_pandas()
-    users = profiles.merge(models.mobility_segments(spark, export).toArrow().to_pandas(), on="user_id")
+    segments = models.mobility_segments(spark, export).toArrow().to_pandas()
+    users = profiles.merge(segments, on="user_id")
     assert len(users) == len(profiles) and users.segment.between(1, 5).all()
     if users.empty:
         return

@@ -51,7 +51,8 @@ positions = st.tuples(st.floats(-90, 90), st.floats(-180, 180))
 @given(st.lists(positions, min_size=20, max_size=60), st.lists(positions, min_size=1, max_size=20))
 def test_no_city_is_nearer_than_the_chosen_one(points, centres):
     directory = frame(CITY_SCHEMA, [(str(n), *centre) for n, centre in enumerate(centres)])
-    found = rows_of(places.nearest_city(frame(POINTS, points), directory), "lat", "lon", "distance_km")
+    placed = places.nearest_city(frame(POINTS, points), directory)
+    found = rows_of(placed, "lat", "lon", "distance_km")
     assert len(found) == len(points)
     for *point, km in found:
         assert km == pytest.approx(min(haversine(point, centre) for centre in centres), abs=1e-3)

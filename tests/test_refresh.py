@@ -49,7 +49,8 @@ def test_a_later_run_leaves_nothing_of_an_earlier_one_and_keeps_the_schemas(lake
 
     write_days(events(), lake.events_path)
     refresh_marts(lake, NEXT_RUN)
-    assert rows_of(refresh.run_report(lake, NEXT_RUN)) == [(name, 0, 0, 1) for name in sorted(MARTS)]
+    report = refresh.run_report(lake, NEXT_RUN)
+    assert rows_of(report) == [(name, 0, 0, 1) for name in sorted(MARTS)]
     assert [lake.read(name).dtypes for name in MARTS] == schemas
 
 

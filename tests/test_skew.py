@@ -13,6 +13,10 @@ from tests.support import assert_rows, frame, physical_plan, rows_of
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
 
+def rows_per_task(rows) -> list[int]:
+    return [size for (size,) in rows_of(rows.groupBy(F.spark_partition_id()).count(), "count")]
+
+
 @pytest.fixture(scope="module")
 def facts():
     keys = [7] * 400 + [None] * 200 + list(range(100))
@@ -37,10 +41,16 @@ def test_keys_beyond_the_hot_list_are_still_joined(facts, monkeypatch):
 def test_a_hot_key_is_spread_over_tasks(facts, fans_out):
     other = frame("key long", [(7,)])
     joined = skew.SaltedRows(facts, ["key"], slice_rows=10).join(other, fans_out=fans_out)
-    per_task = [size for (size,) in rows_of(joined.groupBy(F.spark_partition_id()).count(), "count")]
+    per_task = rows_per_task(joined)
     assert max(per_task) < sum(per_task) / 3
 
 
+def test_equal_rows_are_spread_too(spark):
+    copies = spark.range(0, 640, numPartitions=64).select((F.col("id") % 1).alias("key"))
+    joined = skew.SaltedRows(copies, ["key"], slice_rows=10).join(frame("key long", [(0,)]))
+    assert max(rows_per_task(joined)) < 640 / 3
+
+
 @pytest.fixture(scope="module")
 def steps():
     chance = random.Random(4)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from geomarts.schemas import MissingFieldsError
 from geomarts.sources.cities import ingest_raw_cities, read_cities, write_cities
 from geomarts.sources.events import read_core_events, read_events, write_days
+from geomarts.sources.files import Location
 from geomarts.sources.marts import IncompleteTableError, read_mart, write_mart
 from geomarts.sources.scratch import materialize, scratch_path
 from tests.support import CITY_SCHEMA, assert_rows, day, events, frame, message, rows_of
@@ -78,6 +79,17 @@ def test_a_mart_is_replaced_whole_and_refused_while_unfinished(spark, tmp_path):
         read_mart(spark, str(tmp_path))
 
 
+def test_listing_keeps_odd_names_and_records_are_never_overwritten(spark, tmp_path):
+    folder, names = Location(spark, str(tmp_path / "a, b")), ["1,2", "x y", "é%3A"]
+    assert folder.names() == []
+    for name in names:
+        (folder / name).create_json({"name": name})
+    with pytest.raises(FileExistsError):
+        (folder / "x y").create_json({})
+    assert folder.names() == names
+    assert (folder / "x y").read_json() == {"name": "x y"}
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -29,7 +29,8 @@ def test_upserts_and_deletes_survive_both_kinds_of_merge(tables, monkeypatch, fi
     chance, expected = random.Random(10), {key: key for key in range(first_size)}
     upsert(tables, "first", expected.items())
     for step in range(6):
-        changed, deleted = dict.fromkeys(chance.sample(range(12), 3), -step), chance.sample(range(12), 3)
+        changed = dict.fromkeys(chance.sample(range(12), 3), -step)
+        deleted = chance.sample(range(12), 3)
         upsert(tables, f"step {step}", changed.items(), deleted)
         expected = {k: v for k, v in expected.items() if k not in deleted} | changed
 
