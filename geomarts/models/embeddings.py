@@ -52,7 +52,8 @@ def _whitened(vectors: DataFrame, dimensions: int) -> Column:
     """``vector`` with its directions halfway evened out, scaled to length 1.
 
     Left as they are, the few strongest directions drown the rest. Evened out in full, the weakest,
-    which are mostly noise, would count as much as those.
+    which are mostly noise, would count as much as those. The very strongest is left out: it is
+    what all users have in common, and would make everyone look alike.
     """
 
     def partial_products(batches):
@@ -68,6 +69,8 @@ def _whitened(vectors: DataFrame, dimensions: int) -> Column:
         gram.flat[entry] = product
     strengths, axes = np.linalg.eigh(gram)
     used = strengths > 1e-10 * strengths.max()
+    if used.sum() > 1:
+        used[strengths.argmax()] = False
     whitening = (axes[:, used] / strengths[used] ** 0.25) @ axes[:, used].T
 
     @F.pandas_udf("array<float>")
