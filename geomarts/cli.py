@@ -12,11 +12,9 @@ from pyspark.sql import SparkSession
 from geomarts.functions.clock import utc_instant
 from geomarts.incremental import messages, users, zones
 from geomarts.jobs import directory, loading, marts, refresh
-from geomarts.operators.events import conform_events
 from geomarts.operators.homes import HOME_STREAK_DAYS
 from geomarts.operators.recommendations import RADIUS_KM
 from geomarts.plans.catalog import plans
-from geomarts.schemas import EVENT_COLUMNS
 from geomarts.session import job_session
 from geomarts.sources.lake import Lake
 from geomarts.sources.marts import write_mart
@@ -55,7 +53,8 @@ OPTIONS = {
     "--streak-days": {"type": int, "default": HOME_STREAK_DAYS, "help": "days that make a home"},
     "--radius-km": {"type": float, "default": RADIUS_KM, "help": "how near neighbours must be"},
     "--raw": {"required": True, "help": "the raw input"},
-    "--delivery": {"required": True, "help": "a Parquet table of new or late events"},
+    "--delivery": {"required": True, "help": "a Parquet table of late events"},
+    "--late": {"help": "a Parquet table of late events that are not among the days read"},
     "--borders": {"required": True, "help": "a Parquet table of time-zone outlines"},
     "--tables": {"required": True, "help": "the root of an incremental or streaming job's tables"},
     "--table": {"required": True, "help": "the name of one of those tables"},
@@ -170,19 +169,20 @@ def add_day(spark: SparkSession, args: Arguments) -> None:
 
 
 def _apply_delivery(spark: SparkSession, args: Arguments, job: Callable) -> None:
-    delivery = conform_events(spark.read.parquet(args.delivery)).select(*EVENT_COLUMNS)
-    job(VersionedTables(spark, args.tables), delivery, marts.load_cities(_lake(spark, args)))
+    lake = _lake(spark, args)
+    delivery = loading.load_delivery(lake, args.start, args.end, args.late)
+    job(VersionedTables(spark, args.tables), delivery, marts.load_cities(lake))
 
 
-@_command(*_LAKE, "--tables", "--delivery")
+@_command(*_LAKE, *_RANGE, "--late", "--tables")
 def upsert_messages(spark: SparkSession, args: Arguments) -> None:
-    """Upsert a delivery into the located messages and users' latest cities."""
+    """Upsert new days or late rows into the located messages and users' latest cities."""
     _apply_delivery(spark, args, messages.upsert_last_city)
 
 
-@_command(*_LAKE, "--tables", "--delivery")
+@_command(*_LAKE, *_RANGE, "--late", "--tables")
 def refresh_zones(spark: SparkSession, args: Arguments) -> None:
-    """Fold a delivery into the zone mart, restating the past weeks that it changes."""
+    """Fold new days or late rows into the zone mart, restating the past weeks that they change."""
     _apply_delivery(spark, args, zones.refresh_zone_mart)
 
 

@@ -14,6 +14,19 @@ from geomarts.sources.versioned import TableUpdate, VersionedTables
 LOCATED = "events_closest_city"
 LATEST = "user_last_city"
 
+# The columns of the latest locations, and what they are called in a message. With the id kept, a
+# new message can be weighed against the stored one without a look at the user's history.
+_LATEST_COLUMNS = {
+    "user_id": "user_id",
+    "act_city": "city",
+    "date": "date",
+    "message_ts": "message_ts",
+    "timezone": "timezone",
+    "user_lat": "event_lat",
+    "user_lon": "event_lon",
+    "_message_id": "message_id",
+}
+
 
 def delivery_label(events: DataFrame) -> str:
     """A name for a delivery that depends only on its rows, so that a repeat is recognised.
@@ -32,37 +45,35 @@ def fold_messages(update: TableUpdate, events: DataFrame, cities: DataFrame) ->
         nothing = update.read(LOCATED, like=arrivals)
         return messages.message_changes(update.upsert(LOCATED, arrivals, "message_id"), nothing)
     arrivals = materialize(arrivals, "arrivals")
-    rivals = update.lookup(LOCATED, arrivals.select("message_id").dropna())
+    ids = arrivals.select("message_id").dropna()
+    # Where ids grow with time, their range lets Parquet skip most of the history.
+    id_range = ids.agg(F.min("message_id"), F.max("message_id")).first()
+    rivals = update.lookup(LOCATED, ids, within=F.col("message_id").between(*id_range))
     changes = materialize(messages.message_changes(arrivals, rivals), "message-changes")
     update.upsert(LOCATED, changes.select(*LOCATED_COLUMNS), "message_id")
     return changes
 
 
 def fold_latest(update: TableUpdate, changes: DataFrame) -> DataFrame:
-    """Bring latest locations up to date with ``fold_messages``. Return the users looked at anew.
+    """Bring latest locations up to date with the result of ``fold_messages``.
 
-    Those are the users who gained or lost a message on or after their last day. Their last message
-    is chosen again from the stored ones, and a user who is left without any is removed.
+    Only a user whose last message was displaced has their history read, and is removed if nothing
+    is left of it. Return ``user_id`` and ``city`` of all touched users, with null for the removed.
     """
-    gained_and_lost = F.array(
-        F.struct("user_id", "date"), F.struct("replaces.user_id", "replaces.date")
-    )
-    touched = (
-        changes.select(F.inline(gained_and_lost))
-        .dropna()
-        .groupBy("user_id")
-        .agg(F.max("date").alias("changed_day"))
-    )
-    before = update.read(LATEST, like=messages.latest_location(changes))
-    unsettled = materialize(
-        touched.join(before, "user_id", "left")
-        .where(F.col("date").isNull() | (F.col("changed_day") >= F.col("date")))
-        .select("user_id"),
-        "unsettled-users",
-    )
-    histories = update.read(LOCATED).join(unsettled, "user_id", "left_semi")
-    update.upsert(LATEST, messages.latest_location(histories), key="user_id", deletes=unsettled)
-    return unsettled
+    contenders, displaced = changes.select(*_LATEST_COLUMNS.values()), None
+    if LATEST in update.tables:
+        touched = changes.select(F.explode(F.array("user_id", "replaces.user_id")).alias("user_id"))
+        stored = update.lookup(LATEST, touched.distinct()).toDF(*contenders.columns)
+        losses = changes.select("replaces.user_id", "replaces.message_id").dropna()
+        stored = stored.join(losses.withColumn("lost", F.lit(True)), losses.columns, "left")
+        stored = materialize(stored, "last-messages")
+        displaced = stored.where("lost").select("user_id")
+        for more in (stored.where("lost IS NULL"), update.read(LOCATED, among=displaced)):
+            contenders = contenders.union(more.select(*contenders.columns))
+    last = messages.last_messages(contenders).toDF(*_LATEST_COLUMNS)
+    written = update.upsert(LATEST, last, key="user_id", deletes=displaced)
+    cities = written.select("user_id", F.col("act_city").alias("city"))
+    return cities if displaced is None else cities.join(displaced, "user_id", "full")
 
 
 def upsert_closest_city(

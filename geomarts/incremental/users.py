@@ -83,7 +83,7 @@ def fold_user_activity(
     else:
         rebuilt = materialize(_users_to_rebuild(update, changes), "rebuilt-users")
         appended = changes.join(rebuilt, "user_id", "left_anti").select(*LOCATED_COLUMNS)
-        histories = update.read(LOCATED).join(rebuilt, "user_id", "left_semi")
+        histories = update.read(LOCATED, among=rebuilt)
         messages = materialize(appended.unionByName(histories), "messages")
         extended = appended.select("user_id").distinct()
         recent, open_streaks = _summarise(

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geomarts.functions.clock import with_calendar
-from geomarts.incremental.messages import LATEST, delivery_label, fold_latest, fold_messages
+from geomarts.incremental.messages import delivery_label, fold_latest, fold_messages
 from geomarts.operators.events import ACTOR, flatten_events, with_actor
 from geomarts.operators.zones import (
     MONTH_COUNTS,
@@ -27,8 +27,8 @@ MART = "geo_zones"
 ACTOR_WEEKS = "actor_weeks"
 
 _WEEK = ("year", "month", "week")
-# ``week_events`` also counts other types of event, which keep a row of zeros in the mart.
-_COUNTS = (*WEEK_COUNTS, "week_events")
+# ``_events`` also counts other types of event, which keep a row of zeros in the mart.
+_COUNTS = (*WEEK_COUNTS, "_events")
 _ZONE_KEY = f"struct({', '.join(ZONE_WEEK)})"
 
 
@@ -40,7 +40,7 @@ def _actor_weeks(acted: DataFrame) -> DataFrame:
     return (
         with_calendar(acted)
         .groupBy(ACTOR, *_WEEK)
-        .agg(F.min("date").alias("first_date"), *week_counts(), F.count("*").alias("week_events"))
+        .agg(F.min("date").alias("first_date"), *week_counts(), F.count("*").alias("_events"))
     )
 
 
@@ -87,24 +87,17 @@ def fold_zone_counts(update: TableUpdate, acted: DataFrame, moves: DataFrame) ->
     before = update.read(MART, like=with_month_totals(shifts))
     weekly = shifts.unionByName(before.select(*shifts.columns)).groupBy(*ZONE_WEEK)
     after = materialize(with_month_totals(weekly.agg(*_summed_counts())), "zone-weeks")
-    emptied = F.col("week_events") == 0
+    emptied = F.col("_events") == 0
     update.upsert(MART, after.where(~emptied).subtract(before), _ZONE_KEY, after.where(emptied))
 
 
-def read_zone_mart(tables: VersionedTables) -> DataFrame:
-    """The zone mart, with the same columns as a full rebuild gives."""
-    return tables.read(MART).select(*ZONE_WEEK, *WEEK_COUNTS, *MONTH_COUNTS)
-
-
 def refresh_zone_mart(
     tables: VersionedTables, events: DataFrame, cities: DataFrame, label: str | None = None
 ) -> bool:
     """Fold a delivery of new days and late rows into the zone mart, unless it was applied."""
 
     def change(update: TableUpdate) -> None:
-        unsettled = fold_latest(update, fold_messages(update, events, cities))
-        placed = update.lookup(LATEST, unsettled).select("user_id", F.col("act_city").alias("city"))
-        moves = unsettled.join(placed, "user_id", "left")
+        moves = fold_latest(update, fold_messages(update, events, cities))
         fold_zone_counts(update, with_actor(flatten_events(events)), moves)
 
     return tables.apply(label or delivery_label(events), change)

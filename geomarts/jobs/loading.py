@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import functools
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geomarts.jobs.marts import load_events
 from geomarts.operators.engagement import registered_actors
 from geomarts.operators.events import ACTOR, conform_events, event_actor, flatten_events, with_actor
 from geomarts.operators.quality import OK, event_fingerprint, unseen_events, with_verdict
@@ -21,6 +23,7 @@ from geomarts.sources.events import (
     replace_days,
     write_days,
 )
+from geomarts.sources.lake import Lake
 from geomarts.sources.scratch import materialize
 
 
@@ -53,13 +56,26 @@ def merge_late_events(late: DataFrame, events_path: str) -> DataFrame:
     return fresh
 
 
+def load_delivery(
+    lake: Lake, start: dt.date | None, end: dt.date | None, late_path: str | None = None
+) -> DataFrame:
+    """What an incremental job has to take in: a range of the lake's days, late rows, or both."""
+    parts = [load_events(lake, start, end)] if start or end else []
+    if late_path:
+        parts.append(conform_events(lake.spark.read.parquet(late_path)))
+    if not parts:
+        raise ValueError("a delivery needs a date range, late rows or both")
+    union = functools.partial(DataFrame.unionByName, allowMissingColumns=True)
+    return functools.reduce(union, parts).select(*EVENT_COLUMNS)
+
+
 def validate_events(events: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
     """Replace a clean table and a quarantine, and return their rows per day and verdict."""
-    judged = with_verdict(events)
-    write_days(judged.where(F.col("verdict") == OK).drop("verdict"), clean_path)
-    judged.where(F.col("verdict") != OK).write.parquet(quarantine_path, mode="overwrite")
+    checked = with_verdict(events)
+    write_days(checked.where(F.col("verdict") == OK).drop("verdict"), clean_path)
+    checked.where(F.col("verdict") != OK).write.parquet(quarantine_path, mode="overwrite")
 
-    reader = events.sparkSession.read.schema(judged.schema)
+    reader = events.sparkSession.read.schema(checked.schema)
     clean = reader.parquet(clean_path).withColumn("verdict", F.lit(OK))
     stored = clean.unionByName(reader.parquet(quarantine_path))
     return stored.groupBy("date", "verdict").agg(F.count("*").alias("row_count"))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
+from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -18,8 +20,17 @@ def fit_centres(
     if points.isEmpty():
         return np.empty((0, len(features)))
     vectors = points.select(array_to_vector(F.array(*features)).alias("features"))
-    runs = [KMeans(k=k, seed=seed, tol=tolerance, maxIter=100).fit(vectors) for seed in seeds]
-    return np.array(min(runs, key=lambda run: run.summary.trainingCost).clusterCenters())
+
+    def run(seed: int) -> tuple[float, list[list[float]]]:
+        model = KMeans(k=k, seed=seed, tol=tolerance, maxIter=100).fit(vectors)
+        return model.summary.trainingCost, [centre.tolist() for centre in model.clusterCenters()]
+
+    # A run is a long series of short jobs, so several at once use the cluster far better.
+    with ThreadPoolExecutor(len(seeds)) as pool:
+        spark = points.sparkSession
+        runs = [pool.submit(inheritable_thread_target(spark)(run), seed) for seed in seeds]
+    _, centres = min(finished.result() for finished in runs)
+    return np.array(centres)
 
 
 def squared_distances(features: Sequence[str], centres: np.ndarray) -> str:

@@ -11,7 +11,7 @@ from geomarts.models.storage import read_parameters, write_parameters
 
 SEGMENTS = 5
 FEATURES = ("messages", "active_days", "city_count", "total_km")
-_RESTARTS = 3
+_RESTARTS = 6
 _CONSTANT_BELOW = 1e-12
 
 

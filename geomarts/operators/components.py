@@ -23,28 +23,41 @@ from geomarts.sources.scratch import materialize
 BATCHES_PER_CHUNK = 100
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Bring each node's downward edges together, and replace every chunk of them by stars."""
+def _local_stars(edges: DataFrame) -> DataFrame:
+    """Replace each chunk of a task's edges by stars that connect the same nodes."""
     batches_per_chunk = BATCHES_PER_CHUNK
 
+    def stars_of(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
+        ends = [column.to_numpy() for column in pa.Table.from_batches(chunk).columns]
+        nodes, places = np.unique(np.concatenate(ends), return_inverse=True)
+        one, other = np.split(places, 2)
+        root = np.arange(len(nodes))
+        while (apart := root[one] != root[other]).any():
+            one, other = root[one[apart]], root[other[apart]]
+            np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
+            while (root != root[root]).any():
+                root = root[root]
+        leaves = nodes != nodes[root]
+        return pa.record_batch([nodes[leaves], nodes[root][leaves]], schema=chunk[0].schema)
+
     def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = iter(batches)
+        batches, carried = iter(batches), []
         while chunk := list(itertools.islice(batches, batches_per_chunk)):
-            ends = [column.to_numpy() for column in pa.Table.from_batches(chunk).columns]
-            nodes, places = np.unique(np.concatenate(ends), return_inverse=True)
-            one, other = np.split(places, 2)
-            root = np.arange(len(nodes))
-            while (apart := root[one] != root[other]).any():
-                one, other = root[one[apart]], root[other[apart]]
-                np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
-                while (root != root[root]).any():
-                    root = root[root]
-            leaves = nodes != nodes[root]
-            yield pa.record_batch({"node": nodes[leaves], "low": nodes[root][leaves]})
-
-    # Rebalancing splits a node with very many edges over tasks, which only takes an extra pass.
-    together = edges.hint("rebalance", "node").sortWithinPartitions("node")
-    return together.mapInArrow(stars, "node bigint, low bigint")
+            # The largest node's edges may go on in the next chunk, so its edge is carried over.
+            joined = stars_of(carried + chunk)
+            yield joined[:-1]
+            carried = [joined[-1:]]
+        yield from carried
+
+    return edges.mapInArrow(stars, "node bigint, low bigint")
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Leave every node with at most one edge to a smaller node.
+
+    The pass before the shuffle cuts even the busiest node down to one edge per chunk.
+    """
+    return _local_stars(_local_stars(edges).repartition("node").sortWithinPartitions("node"))
 
 
 def connected_components(pairs: DataFrame) -> DataFrame:
@@ -52,7 +65,7 @@ def connected_components(pairs: DataFrame) -> DataFrame:
 
     A node that is paired only with itself has no row.
     """
-    ends = pairs.columns
+    ends = [F.col(name).cast("bigint") for name in pairs.columns]
     edges = pairs.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("low"))
     node, neighbour = F.col("user_id"), F.col("other_id")
     while True:

@@ -1,4 +1,4 @@
-"""Where users live, judged by streaks of consecutive days with a message from one city.
+"""Where users live, told from streaks of consecutive days with a message from one city.
 
 Messages are first reduced to one row per user, city and day. Every window here is therefore
 bounded by the calendar, however much a user writes.

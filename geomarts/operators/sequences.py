@@ -35,7 +35,11 @@ def first_row(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrNam
 
 
 def with_previous(
-    rows: DataFrame, key: str, block: Sequence[str], order: Sequence[str], columns: Sequence[str]
+    rows: DataFrame,
+    key: str,
+    block: Sequence[ColumnOrName],
+    order: Sequence[str],
+    columns: Sequence[str],
 ) -> DataFrame:
     """Add ``previous``: a struct of ``columns`` from the key's row before, null for its first.
 

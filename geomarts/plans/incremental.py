@@ -50,12 +50,12 @@ def geo_zones_weekly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     history, tables = read_history(spark, data_dir), scratch_tables(spark)
     older = F.col("date") <= history.days_before_end(7)
     zones.refresh_zone_mart(tables, history.events.where(older), history.cities, label="history")
-    before = zones.read_zone_mart(tables)
+    before = tables.read(zones.MART)
     delivery = history.events.where(~older).unionByName(
         _late_events(spark, data_dir), allowMissingColumns=True
     )
     zones.refresh_zone_mart(tables, delivery, history.cities)
-    return zones.with_zone_change(zones.read_zone_mart(tables), before)
+    return zones.with_zone_change(tables.read(zones.MART), before)
 
 
 def friend_recommend_changes(spark: SparkSession, data_dir: str) -> DataFrame:

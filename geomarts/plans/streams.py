@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from geomarts.incremental.messages import LATEST, LOCATED
 from geomarts.incremental.recommendations import PAIRS
-from geomarts.incremental.zones import read_zone_mart
+from geomarts.incremental.zones import MART as ZONE_MART
 from geomarts.operators.events import conform_events
 from geomarts.operators.quality import load_report
 from geomarts.operators.zones import MONTH_COUNTS
@@ -62,7 +62,7 @@ def stream_home_city(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_geo_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone mart's weekly counts, kept current from a stream."""
     tables = _replay_with_cities(spark, data_dir, marts.start_geo_zones)
-    return read_zone_mart(tables).drop(*MONTH_COUNTS)
+    return tables.read(ZONE_MART).drop(*MONTH_COUNTS)
 
 
 def stream_friend_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,4 +85,4 @@ def stream_message_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_message_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message with its first reply within an hour, kept current from a stream."""
     stream = replay(read_history(spark, data_dir).events, conversations.start_message_replies)
-    return stream.tables.read(conversations.REPLIES).drop("slot")
+    return stream.tables.read(conversations.REPLIES)

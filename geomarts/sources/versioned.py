@@ -7,6 +7,8 @@ lets the newest row of each key win. When such folders pile up, they are merged.
 An update counts once its record ``_commits/<n>-<label>.json`` exists. That gives three things:
 the tables of one job change together, an update that stopped halfway is simply done again, and a
 label that is already recorded is never applied twice. One job writes to a root at a time.
+
+Columns whose names start with an underscore are a job's own bookkeeping, hidden from readers.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, replace
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -47,6 +49,13 @@ def _live(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("_deleted").isNull()).drop("_deleted", "v")
 
 
+def _matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal a row of ``keys`` in its columns. Nulls match."""
+    wanted = keys.toDF(*(f"_wanted_{key}" for key in keys.columns))
+    matches = [F.col(key).eqNullSafe(F.col(f"_wanted_{key}")) for key in keys.columns]
+    return rows.join(wanted, matches, "left_semi")
+
+
 class TableView:
     """The tables as one update left them."""
 
@@ -60,37 +69,50 @@ class TableView:
         reader = self.root.spark.read.schema(schema).option("basePath", base)
         return reader.parquet(*(f"{base}/v={version}" for version in table.versions))
 
-    def _newest_rows(self, name: str, table: _Table) -> DataFrame:
+    def _newest_rows(self, name: str, table: _Table, among: DataFrame | None = None) -> DataFrame:
         rows = self._all_rows(name, table)
+        wanted = rows if among is None else _matching(rows, among)
         if not table.has_overrides:
-            return rows
+            return wanted
         key, version = F.expr(table.key), F.col("v")
         changes = rows.where(version > table.versions[0])
         newest = changes.groupBy(key.alias("_key")).agg(F.max(version).alias("_newest"))
-        return rows.join(newest, (key == F.col("_key")) & (version < F.col("_newest")), "left_anti")
+        outdated = (key == F.col("_key")) & (version < F.col("_newest"))
+        return wanted.join(newest, outdated, "left_anti")
 
     def _absent(self, name: str, like: DataFrame | None) -> DataFrame:
         if like is None:
             raise IncompleteTableError(f"no table {name} has been stored under {self.root.path}")
         return empty_table(self.root.spark, like.schema)
 
-    def read(self, name: str, like: DataFrame | None = None) -> DataFrame:
-        """A whole table. Before its first write it is empty, with the columns of ``like``."""
+    def read(
+        self, name: str, like: DataFrame | None = None, among: DataFrame | None = None
+    ) -> DataFrame:
+        """A table, or its rows that match a row of ``among`` in that table's columns.
+
+        Before its first write a table is empty, with the columns of ``like``.
+        """
         if name not in self.tables:
             return self._absent(name, like)
-        return _live(self._newest_rows(name, self.tables[name]))
-
-    def lookup(self, name: str, keys: DataFrame, like: DataFrame | None = None) -> DataFrame:
-        """The rows that match a row of ``keys``, whose columns must follow from the table's key.
+        return _live(self._newest_rows(name, self.tables[name], among))
+
+    def lookup(
+        self,
+        name: str,
+        keys: DataFrame,
+        like: DataFrame | None = None,
+        within: Column | None = None,
+    ) -> DataFrame:
+        """A cheaper ``read`` of some rows, for when the columns of ``keys`` follow from the key.
 
-        Nulls match. Unlike a join with ``read``, this weighs the versions of only those rows.
+        ``within`` is a condition on the key that all wanted rows meet, such as a range. It spares
+        the join the rest of a large table.
         """
         if name not in self.tables:
             return self._absent(name, like)
         table = self.tables[name]
-        wanted = keys.toDF(*(f"_wanted_{key}" for key in keys.columns))
-        matches = [F.col(key).eqNullSafe(F.col(f"_wanted_{key}")) for key in keys.columns]
-        rows = self._all_rows(name, table).join(wanted, matches, "left_semi")
+        rows = self._all_rows(name, table)
+        rows = _matching(rows if within is None else rows.where(within), keys)
         if table.has_overrides:
             age = F.rank().over(Window.partitionBy(F.expr(table.key)).orderBy(F.desc("v")))
             rows = rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
@@ -182,7 +204,8 @@ class VersionedTables:
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
-        return self.current().read(name)
+        rows = self.current().read(name)
+        return rows.drop(*(column for column in rows.columns if column.startswith("_")))
 
     def apply(self, label: str, change: Callable[[TableUpdate], object]) -> bool:
         """Run ``change`` and record it, unless ``label`` is recorded. Tell whether it ran."""

@@ -17,6 +17,8 @@ WINDOW_SENDERS = "window_senders"
 SESSIONS = "message_sessions"
 REPLIES = "message_replies"
 
+MAX_LISTED_DAYS = 2000
+
 _MESSAGE = ["message_from", "message_to", "message_ts"]
 
 
@@ -25,6 +27,19 @@ def _timed_messages(events: DataFrame) -> DataFrame:
     return events.where((F.col("event_type") == "message") & timed)
 
 
+def _on_days_around(recent: DataFrame, ts: str, minutes: int = 0) -> Column:
+    """Whether ``ts`` falls on a day within so many minutes of a recent row's.
+
+    A list of days, unlike a range, stays short when a few clocks are years off.
+    """
+    margin, time = minutes_interval(minutes), F.col(ts)
+    around = F.sequence((time - margin).cast("date"), (time + margin).cast("date"))
+    days = recent.select(F.explode(around)).distinct().limit(MAX_LISTED_DAYS + 1).collect()
+    if len(days) > MAX_LISTED_DAYS:
+        return F.lit(True)
+    return time.cast("date").isin([day for (day,) in days])
+
+
 def fold_city_windows(
     update: TableUpdate, located: DataFrame, length: str = "24 hours", slide: str = "6 hours"
 ) -> None:
@@ -37,7 +52,8 @@ def fold_city_windows(
         "window-senders",
     )
     senders = recent.select(*sender)
-    counted = update.lookup(WINDOW_SENDERS, senders, like=senders)
+    open_days = _on_days_around(recent, "window_start")
+    counted = update.lookup(WINDOW_SENDERS, senders, like=senders, within=open_days)
     newcomers = update.append(WINDOW_SENDERS, senders.join(counted, sender, "left_anti"))
 
     gains = recent.drop("user_id").unionByName(
@@ -130,12 +146,12 @@ def _with_first_reply(slotted: DataFrame, within_minutes: int) -> DataFrame:
     A conversation is sorted slot by slot. Each message also stands in as a possible reply in its
     own slot and the one before.
     """
-    slot, ts, is_reply = F.col("slot"), F.col("message_ts"), F.col("is_reply")
+    slot, ts, is_reply = F.col("_slot"), F.col("message_ts"), F.col("is_reply")
     replies = slotted.select(
         F.col("message_to").alias("message_from"),
         F.col("message_from").alias("message_to"),
         ts,
-        F.explode(F.array(slot, slot - 1)).alias("slot"),
+        F.explode(F.array(slot, slot - 1)).alias("_slot"),
         F.lit(True).alias("is_reply"),
     )
     # At equal times a message sorts before the replies, so it only sees strictly later ones.
@@ -154,19 +170,20 @@ def fold_replies(update: TableUpdate, sent: DataFrame, within_minutes: int = 60)
 
     Only the stored messages of the same conversations in neighbouring time slots are looked at.
     """
-    slot = F.col("slot")
+    slot = F.col("_slot")
     recent = sent.distinct().withColumns(
         {
-            "slot": time_slot("message_ts", within_minutes),
+            "_slot": time_slot("message_ts", within_minutes),
             "reply_ts": F.lit(None).cast("timestamp_ntz"),
         }
     )
     recent = materialize(recent, "recent-messages")
     facing = recent.select("message_to", "message_from", F.explode(F.sequence(slot - 1, slot + 1)))
     around = recent.select("message_from", "message_to", slot).union(facing).distinct()
-    stored = update.lookup(REPLIES, around, like=recent).withColumn("stored", F.lit(True))
+    near_days = _on_days_around(recent, "message_ts", within_minutes)
+    stored = update.lookup(REPLIES, around, like=recent, within=near_days)
     known = (
-        recent.unionByName(stored, allowMissingColumns=True)
+        recent.unionByName(stored.withColumn("stored", F.lit(True)), allowMissingColumns=True)
         .groupBy(*_MESSAGE, slot)
         .agg(F.min("reply_ts").alias("reply_ts"), F.max("stored").alias("stored"))
     )

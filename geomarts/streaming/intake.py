@@ -52,8 +52,9 @@ def fold_late_deliveries(
 
     layout = late.select("date", F.lit(b"").alias("fingerprint"))
     remembered = update.read(OPEN_FINGERPRINTS, like=layout)
-    accepted = update.append(ACCEPTED, unseen_events(late.where(~too_late), remembered))
-    update.append(OPEN_FINGERPRINTS, accepted.select(*layout.columns))
+    fresh = unseen_events(late.where(~too_late), remembered)
+    accepted = update.append(ACCEPTED, fresh.withColumnRenamed("fingerprint", "_fingerprint"))
+    update.append(OPEN_FINGERPRINTS, accepted.select("date", "_fingerprint").toDF(*layout.columns))
 
     today = arrivals.agg(F.max("day")).first()[0]
     if today is not None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextlib
 import os
 from collections.abc import Iterator
 from pathlib import Path
@@ -15,6 +16,10 @@ from geomarts.sources import versioned
 from tests.exports import write_awkward_export, write_empty_export
 
 DERIVED_EXPORTS = {"awkward": write_awkward_export, "empty": write_empty_export}
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:
@@ -40,29 +45,35 @@ def spark() -> SparkSession:
     return session
 
 
+@contextlib.contextmanager
+def _cluster_settings(spark: SparkSession) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in CLUSTER_SETTINGS}
+    for name, value in CLUSTER_SETTINGS.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
 @pytest.fixture
 def as_on_a_cluster(spark: SparkSession) -> Iterator[None]:
     """Keeps small data in many tasks and joins it by shuffles, as large data would be."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with _cluster_settings(spark):
+        yield
 
 
-@pytest.fixture(autouse=True)
-def low_limits(request: pytest.FixtureRequest, monkeypatch: pytest.MonkeyPatch) -> None:
-    """With ``--low-limits``, small data takes the paths that are meant for hot keys."""
-    if request.config.getoption("--low-limits", False):
-        monkeypatch.setattr(skew, "LOOKUP_SLICE_ROWS", 30)
-        monkeypatch.setattr(skew, "PAIR_SLICE_ROWS", 4)
-        monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
-        monkeypatch.setattr(versioned, "MAX_FOLDERS", 2)
-        request.getfixturevalue("as_on_a_cluster")
+@pytest.fixture(scope="session")
+def limits(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
+    """With ``--low-limits``, whole plans take the paths that are meant for hot keys."""
+    if not request.config.getoption("--low-limits", False):
+        yield
+        return
+    with pytest.MonkeyPatch.context() as patch, _cluster_settings(spark):
+        patch.setattr(skew, "LOOKUP_SLICE_ROWS", 30)
+        patch.setattr(skew, "PAIR_SLICE_ROWS", 4)
+        patch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+        patch.setattr(versioned, "MAX_FOLDERS", 2)
+        yield
 
 
 @pytest.fixture(scope="session")
@@ -72,7 +83,7 @@ def samples() -> Path:
 
 
 @pytest.fixture(scope="session")
-def export(request: pytest.FixtureRequest, samples: Path, tmp_path_factory) -> str:
+def export(request: pytest.FixtureRequest, samples: Path, tmp_path_factory, limits) -> str:
     """The folder of the export chosen with ``--export``."""
     if request.param not in DERIVED_EXPORTS:
         return str(samples / request.param)

@@ -46,6 +46,16 @@ def test_a_streamed_table_can_be_exported(spark, root):
     assert rows_of(spark.read.parquet(f"{root}/copy")) == [(2, at(2), at(2), 1)]
 
 
+def test_the_zone_mart_takes_in_days_and_late_rows_together(spark, root):
+    events(message(3, 1)).write.parquet(f"{root}/later")
+    run(f"refresh-zones --root {root} --tables {root}/zones --end 2022-05-01 --late {root}/later")
+    run(f"export-table --tables {root}/zones --table geo_zones --to {root}/weeks")
+    assert rows_of(spark.read.parquet(f"{root}/weeks")) == [
+        ("A", 2022, 5, 17, 2, 0, 1, 2, 2, 0, 1, 2),
+        (None, 2022, 5, 17, 0, 0, 1, 1, 0, 0, 1, 1),
+    ]
+
+
 def test_a_plan_runs_by_name(spark, samples, tmp_path):
     run(f"plan channel_subscriptions --data {samples}/sf0.001 --output {tmp_path}")
     assert spark.read.parquet(str(tmp_path)).columns == ["channel_id", "user_id", "first_date"]

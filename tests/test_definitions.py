@@ -1,5 +1,7 @@
 """Every plan that has a plain SQL definition gives exactly its columns, types and rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow as pa
 import pytest
 
@@ -15,8 +17,18 @@ def column_types(table: pa.Table) -> list[tuple]:
     ]
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, export):
+    """The selected plans' results. On small data a plan mostly waits, so several run at once."""
+    selected = [item for item in request.session.items if item.module is request.module]
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(lambda n: plans()[n](spark, export).toArrow(), name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in plans() if name in defined_names()])
-def test_plan_matches_its_definition(spark, export, name):
-    actual, expected = plans()[name](spark, export).toArrow(), defined(export, name)
+def test_plan_matches_its_definition(results, export, name):
+    actual, expected = results[name].result(), defined(export, name)
     assert column_types(actual) == column_types(expected)
     assert_rows(actual, rows_of(expected))

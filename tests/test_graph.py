@@ -87,20 +87,30 @@ def test_hops_are_shortest_chains_up_to_four(hubs):
     assert_rows(graph.with_hops(pairs, links_of(*hubs)), expected)
 
 
-def test_components_join_a_long_chain_that_no_task_sees_whole(spark, hubs, monkeypatch):
+@pytest.fixture
+def edges_per_chunk(spark, monkeypatch):
+    """Sets how many edges a task sees at a time."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
     monkeypatch.setattr(components, "BATCHES_PER_CHUNK", 1)
+    yield lambda edges: spark.conf.set(setting, edges)
+    spark.conf.unset(setting)
+
+
+def test_components_meet_at_a_node_whose_edges_fall_into_different_chunks(edges_per_chunk):
+    edges_per_chunk(1)
+    found = components.connected_components(frame("a long, b long", [(9, 1), (9, 2), (9, 3)]))
+    assert_rows(found, [(1, 1), (2, 1), (3, 1), (9, 1)])
+
+
+def test_components_join_a_long_chain_that_no_task_sees_whole(hubs, edges_per_chunk):
+    edges_per_chunk(50)
     chain = random.Random(8).sample(range(1000, 3000), 1200)
     pairs = [*hubs[0], *itertools.pairwise(chain), (-5, 2**62), (5000, 5000)]
     around, expected = neighbours(pairs), {}
     for node in sorted(around):
         if node not in expected:
             expected |= dict.fromkeys(hops_from(node, around), node)
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
-    try:
-        found = components.connected_components(frame("a long, b long", pairs))
-        assert_rows(found, expected.items())
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert_rows(components.connected_components(frame("a long, b long", pairs)), expected.items())
 
 
 def test_cities_spread_in_waves_by_majority_then_name():

@@ -89,7 +89,7 @@ def test_a_move_takes_past_counts_along_and_empties_the_old_city(tables):
     assert not zones.refresh_zone_mart(tables, events(*late), cities())
 
     whole = History(events(*stored, *late), cities())
-    mart = zones.read_zone_mart(tables)
+    mart = tables.read(zones.MART)
     assert_rows(mart, rows_of(geo_zones(attach_user_city(whole.acted, whole.latest))))
     assert ("A",) not in rows_of(mart, "city")
 

@@ -1,6 +1,6 @@
 """The models on held-out events, against simple baselines, and without a look at the future.
 
-Accuracy is only judged where an export has enough cases for the verdict to mean something.
+Accuracy is only checked where an export has enough cases for the figure to mean something.
 """
 
 import collections

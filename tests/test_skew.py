@@ -59,7 +59,7 @@ def steps():
 
 def test_previous_row_is_found_across_blocks_and_ties(steps):
     rows = frame("key long, step long", steps).repartition(5)
-    found = sequences.with_previous(rows, "key", F.floor(F.col("step") / 4), ["step"], ["step"])
+    found = sequences.with_previous(rows, "key", [F.floor(F.col("step") / 4)], ["step"], ["step"])
     expected = [
         (*row, before[1] if before[0] == row[0] else None)
         for before, row in zip([(None, None), *steps], steps)

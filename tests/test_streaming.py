@@ -120,7 +120,7 @@ def test_replies_are_matched_whichever_side_arrives_first(stream, deliver):
     replies = [(1, 2, 0.5, None), (1, 2, 1.25, 1.75), (1, 2, 1.5, 1.75), (1, 2, 1.75, 2.5)]
     replies += [(2, 1, 1.75, None), (2, 1, 2.5, None)]
     assert_rows(
-        stream.tables.read(conversations.REPLIES).drop("slot"),
+        stream.tables.read(conversations.REPLIES),
         [(a, b, at(1, hour), reply and at(1, reply)) for a, b, hour, reply in replies],
     )
 
