@@ -21,7 +21,10 @@ def build_city_directory(raw_path: str, borders: DataFrame, cities_path: str) ->
 
 
 def restate_messages(lake: Lake, cities: DataFrame) -> DataFrame:
-    """Place the stored messages under a new directory, and report what moved between cities."""
+    """Place the stored messages under a new directory, and report what moved between cities.
+
+    The tables that build on the messages follow with the next daily run.
+    """
     restated = materialize(relocate_messages(lake.read("events_closest_city"), cities), "restated")
     lake.write("events_closest_city", restated.drop("old_city"))
     return restated.groupBy("old_city", F.col("city").alias("new_city")).agg(

@@ -58,8 +58,8 @@ class RunLog:
         return attempt
 
     def _outcome(self, job: str) -> dict:
-        paths = map(self.lake.mart_path, JOB_TABLES[job])
-        written = {path: completed_at(self.lake.spark, path) for path in paths}
+        lake = self.lake
+        written = {name: completed_at(lake.spark, lake.mart_path(name)) for name in JOB_TABLES[job]}
         return {"arguments": self.arguments, "written": written}
 
     def record(self, job: str, attempt: int) -> None:

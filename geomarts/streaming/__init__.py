@@ -1,6 +1,6 @@
 """Structured Streaming jobs over a folder into which event files arrive.
 
-Events can be days late and senders' clocks years off, so no job drops a row by a watermark. What a
-job has to remember lies in its own stored tables, where its size is not bounded by executor memory.
-Every job resumes after a stop without losing or doubling rows.
+Events can be days late and senders' clocks years off, so no job drops a row by a watermark. What
+grows with the events is therefore kept in stored tables, and only one row per user ever lies in
+Spark's state store. Every job resumes after a stop without losing or doubling rows.
 """

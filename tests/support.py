@@ -11,7 +11,6 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -105,16 +104,19 @@ def rows_of(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted(zip(*values), key=_sort_key)
 
 
+def _same(found, wanted) -> bool:
+    if isinstance(found, float) and isinstance(wanted, float):
+        both_nan = math.isnan(found) and math.isnan(wanted)
+        return both_nan or math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-8)
+    return found == wanted
+
+
 def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple]) -> None:
     """The same rows in any order, with floats equal up to rounding noise."""
     found, wanted = rows_of(actual), sorted(expected, key=_sort_key)
     for one, other in zip(found, wanted):
-        if one != other:
-            close = [
-                pytest.approx(v, rel=1e-9, abs=1e-8, nan_ok=True) if isinstance(v, float) else v
-                for v in other
-            ]
-            assert list(one) == close, f"found {one}, expected {other}"
+        equal = len(one) == len(other) and all(map(_same, one, other))
+        assert equal, f"found {one}, expected {other}"
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
 
 
