@@ -42,8 +42,8 @@ def fold_messages(update: TableUpdate, events: DataFrame, cities: DataFrame) ->
     """Upsert a delivery's messages by id. Return the rows written, with what each ``replaces``."""
     arrivals = messages.events_closest_city(events, cities)
     if LOCATED not in update.tables:
-        nothing = update.read(LOCATED, like=arrivals)
-        return messages.message_changes(update.upsert(LOCATED, arrivals, "message_id"), nothing)
+        first_load = update.upsert(LOCATED, arrivals, "message_id")
+        return first_load.withColumn("replaces", F.lit(None).cast(first_load.schema))
     arrivals = materialize(arrivals, "arrivals")
     ids = arrivals.select("message_id").dropna()
     # Where ids grow with time, their range lets Parquet skip most of the history.
