@@ -99,6 +99,31 @@ def test_pairs_are_withdrawn_when_users_move_or_write(stream, deliver):
     assert_rows(stream.tables.read(PAIRS), [("1", "4", "A"), ("2", "4", "A")])
 
 
+@pytest.mark.parametrize("max_listed_days", [conversations.MAX_LISTED_DAYS, 1])
+def test_a_wrong_clock_closes_no_window_and_senders_count_once(
+    stream, deliver, monkeypatch, max_listed_days
+):
+    monkeypatch.setattr(conversations, "MAX_LISTED_DAYS", max_listed_days)
+    deliver(message(1, 1, message_ts=at(1, 6)), message(2, 1, message_ts=at(400, 6)))
+    deliver(message(1, 1, message_ts=at(1, 7)), message(3, 1, message_ts=at(1, 11)))
+    conversations.start_city_windows(stream, cities()).awaitTermination()
+    counts = {1: (3, 2), 400: (1, 1)}
+    assert_rows(
+        stream.tables.read(conversations.WINDOWS),
+        [("A", at(on, hour), *counts[on]) for on in counts for hour in (-12, -6, 0, 6)],
+    )
+
+
+def test_a_reply_after_midnight_finds_the_message_of_the_day_before(stream, deliver):
+    deliver(message(1, 1, message_to=2, message_ts=at(1, 23.5)))
+    deliver(message(2, 2, message_to=1, message_ts=at(2, 0.5)))
+    conversations.start_message_replies(stream).awaitTermination()
+    assert_rows(
+        stream.tables.read(conversations.REPLIES),
+        [(1, 2, at(1, 23.5), at(2, 0.5)), (2, 1, at(2, 0.5), None)],
+    )
+
+
 def test_a_late_message_joins_two_sessions_exactly_a_gap_away(stream, deliver):
     deliver(*(message(1, 1, message_ts=at(1, hour)) for hour in (1, 2, 2.25, 5)))
     deliver(*(message(1, 9, message_ts=at(1, hour)) for hour in (0.75, 1.5, 5.51)))

@@ -51,6 +51,18 @@ def test_a_null_key_replaces_nothing_unless_it_is_in_a_struct(spark, tmp_path):
         assert_rows(tables.read("t"), expected)
 
 
+def test_reading_by_value_does_not_bring_back_replaced_rows(tables):
+    upsert(tables, "a", [(1, 5), (2, 5), (3, 5)])
+    upsert(tables, "b", [(1, 6)], deletes=[2])
+    assert_rows(tables.current().read("t", among=frame("value long", [(5,)])), [(3, 5)])
+
+
+def test_bookkeeping_columns_are_hidden_from_readers(tables):
+    tables.apply("a", lambda update: update.append("t", frame("key long, _note long", [(1, 2)])))
+    assert tables.read("t").columns == ["key"]
+    assert_rows(tables.current().read("t"), [(1, 2)])
+
+
 def test_a_label_is_applied_once(tables):
     assert upsert(tables, "late/2022-06-22 03:00", [(1, 1)])
     assert upsert(tables, "next", [(1, 2)])
