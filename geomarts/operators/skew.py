@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 # Bounds the list of hot keys that is collected. A key that misses the list holds less than a
 # two-thousandth of the rows, and is joined unsplit.
@@ -25,12 +25,22 @@ def parallelism(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure a table of numbers and strings, and tell whether it is small enough to broadcast."""
-    texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
-    fixed = F.lit(8 * (len(rows.columns) + 1))
-    row_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in texts), fixed)
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    """About the room that a value takes in one of Spark's rows."""
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), F.lit(8))
+    if isinstance(kind, ArrayType):
+        sizes = F.transform(value, lambda item: _value_bytes(item, kind.elementType))
+        return F.zeroifnull(F.aggregate(sizes, F.lit(0).cast("long"), lambda a, b: a + b)) + 24
+    if isinstance(kind, StringType | BinaryType):
+        return F.zeroifnull(F.octet_length(value)).cast("long") + 8
+    return F.lit(8)
+
+
+def fits_broadcast(rows: DataFrame, max_bytes: int | None = None) -> bool:
+    """Measure a table without maps, and tell whether it is small enough to broadcast."""
+    size = rows.agg(F.sum(_value_bytes(F.struct("*"), rows.schema))).first()[0] or 0
+    return size <= (MAX_BROADCAST_BYTES if max_bytes is None else max_bytes)
 
 
 class SaltedRows:

@@ -26,6 +26,11 @@ class Location:
         path = self._java("org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def uri(self) -> str:
+        """The full address, with the file system's scheme."""
+        system, path = self._resolve()
+        return system.makeQualified(path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         system, path = self._resolve()
@@ -84,15 +89,19 @@ class Location:
         finally:
             stream.close()
 
-    def create_json(self, content: Any) -> None:
-        """Create a small JSON file that readers see whole or not at all. It must not exist."""
+    def create(self, content: bytes) -> None:
+        """Create a small file that readers see whole or not at all. It must not exist."""
         if self.exists():
             raise FileExistsError(self.path)
         draft = Location(self.spark, f"{self.path.rpartition('/')[0]}/_{uuid.uuid4().hex}.draft")
         system, path = draft._resolve()
         stream = system.create(path)
         try:
-            stream.write(bytearray(json.dumps(content).encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         draft.move_to(self)
+
+    def create_json(self, content: Any) -> None:
+        """Create a small JSON file, as ``create`` does."""
+        self.create(json.dumps(content).encode())
