@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
 import json
 import uuid
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -72,6 +74,17 @@ class Location:
         system.deleteOnExit(path)
         return folder
 
+    @contextlib.contextmanager
+    def temporary_folder(self, prefix: str) -> Iterator[Location]:
+        """Create a folder with a new name in this one, and remove it when the block ends."""
+        folder = self / f"{prefix}-{uuid.uuid4().hex}"
+        system, path = folder._resolve()
+        system.mkdirs(path)
+        try:
+            yield folder
+        finally:
+            system.delete(path, True)
+
     def move_to(self, target: Location) -> None:
         """Give this file or folder another name, which must be free."""
         system, path = self._resolve()
@@ -80,15 +93,19 @@ class Location:
         if not system.rename(path, target._resolve()[1]):
             raise OSError(f"could not move {self.path} to {target.path}")
 
-    def read_json(self) -> Any:
-        """The content of a small JSON file."""
+    def read(self) -> bytes:
+        """The content of a small file."""
         system, path = self._resolve()
         stream = system.open(path)
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_json(self) -> Any:
+        """The content of a small JSON file."""
+        return json.loads(self.read())
+
     def create(self, content: bytes) -> None:
         """Create a small file that readers see whole or not at all. It must not exist."""
         if self.exists():

@@ -6,15 +6,20 @@ the next step from their true size.
 
 from __future__ import annotations
 
+import contextlib
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from geomarts.sources.files import Location
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _application_folders: dict[tuple[str, str], str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -28,7 +33,7 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
+def lasting_scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in this application's own scratch folder, which ends with the application."""
     shared = _shared_folder(spark)
     key = (spark.sparkContext.applicationId, shared)
@@ -37,11 +42,43 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_application_folders[key]}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path that lasts as long as the current ``scratch_scope``, or the application."""
+    if (scope := _scope_folder.get()) is None:
+        return lasting_scratch_path(spark, label)
+    return f"{scope}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextlib.contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Release the scratch tables that this thread makes in the block when the block ends."""
+    parent, _, name = lasting_scratch_path(spark, "scope").rpartition("/")
+    with Location(spark, parent).temporary_folder(name) as folder:
+        token = _scope_folder.set(folder.path)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
+
+
+@contextlib.contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files when it ends, not at some later garbage collection."""
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(_RELEASE_SHUFFLES, before)
+
+
 def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table, with its lineage cut."""
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.parquet(path)
+    with _releasing_shuffles(spark):
+        rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 
