@@ -79,9 +79,9 @@ def attach(
     return lookup_join(rows, facts, [key], how) if hot_keys else rows.join(facts, key, how)
 
 
-def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+def keep_documents(docs: DataFrame, verdicts: DataFrame, *more: Column | str) -> DataFrame:
     """One row of ``docs`` for each kept document, by stored ``doc``, ``kept`` and ``repeats``."""
-    rows, kept, repeated = packed(docs), F.col("kept"), F.col("repeats") > 1
+    rows, kept, repeated = packed(docs, *more), F.col("kept"), F.col("repeats") > 1
     result = attach(rows, verdicts.where(~kept | repeated).select("doc"), "doc", "left_anti")
     to_thin = verdicts.where(kept & repeated).select("doc")
     if not to_thin.isEmpty():

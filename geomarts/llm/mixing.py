@@ -165,5 +165,5 @@ def mix(
     """Each row of ``docs``, unchanged, as many times as ``plan_mix`` decides."""
     plan = _plan(docs, weights, scale, max_epochs, seed)
     taken = materialize(plan.where(F.col("copies") > 0).select("doc", "copies").distinct(), "mix")
-    rows = attach(packed(docs), taken, "doc")
+    rows = attach(packed(docs, "source"), taken, "doc")
     return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

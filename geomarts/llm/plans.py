@@ -2,16 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geomarts.llm import exact_dedup, mixing, quality, sharding
+from geomarts.llm import (
+    bpe,
+    exact_dedup,
+    jaccard_join,
+    licenses,
+    mixing,
+    quality,
+    sharding,
+    token_files,
+    warc,
+)
+from geomarts.llm.license_templates import FAMILY_NAMES, TEMPLATES
 from geomarts.plans.snapshot import read_table
+from geomarts.sources.scratch import scratch_path
 
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_SCALE = 1.5
 MAX_EPOCHS = 2
 SHARDS = 8
+END_ID = 2
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +36,32 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.drop("removed_lines", "clean_text")
 
 
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's token ids, and of the text that they decode to."""
+    encoded = bpe.encode(read_table(spark, data_dir, "documents"))
+    decimal_ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    digests = {"n_tokens": F.size("ids").cast("long"), "ids_sha256": F.sha2(decimal_ids, 256)}
+    decoded = bpe.decode(encoded.withColumns(digests))
+    return decoded.select("doc_id", *digests, F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the pages, and describe the record of each as it is read back."""
+    folder = scratch_path(spark, "warc")
+    warc.write_warc(read_table(spark, data_dir, "pages"), folder, dt.datetime.now(dt.timezone.utc))
+    size = F.octet_length("payload").cast("long").alias("payload_bytes")
+    records = warc.resolve_revisits(warc.read_warc(spark, folder), size)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def token_files_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the documents' ids as grammar-compressed files, and describe what is read back."""
+    folder = scratch_path(spark, "tokens")
+    token_files.write_tokens(read_table(spark, data_dir, "documents"), folder, END_ID)
+    stored = token_files.read_tokens(spark, folder)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from each document for a mix half as large again as the corpus."""
     docs = read_table(spark, data_dir, "documents")
@@ -28,6 +69,35 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and links, by five-word shingles at a similarity of 0.8 or more."""
+    return jaccard_join.similarity_classes(read_table(spark, data_dir, "documents"))
+
+
+def _label_list(matches: Column) -> Column:
+    return F.array_join(F.sort_array(F.array_distinct(matches["label"])), ",")
+
+
+def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document names a common license family, and all licenses that it matches.
+
+    ``score`` is that of its best match, and 0 without one.
+    """
+    scanned = licenses.scan_licenses(read_table(spark, data_dir, "documents"), TEMPLATES)
+    families = [TEMPLATES.index(name) for name in FAMILY_NAMES]
+    base = F.filter("matches", lambda match: match["template"].isin(families))
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["start"]).alias("first_word"),
+        F.array_max(base["start"]).alias("last_word"),
+        _label_list(base).alias("base_labels"),
+        _label_list(F.col("matches")).alias("labels"),
+        F.coalesce(F.array_max("matches.score"), F.lit(0.0)).alias("score"),
+    )
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the one that stays of all with its text."""
     copies = exact_dedup.find_copies(read_table(spark, data_dir, "documents"))
