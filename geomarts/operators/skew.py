@@ -55,7 +55,8 @@ class SaltedRows:
         self.keys = list(keys)
         self._tasks = parallelism(rows.sparkSession)
         # Equal keys only hash alike if they have the same type.
-        self._key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+        types = dict(rows.dtypes)
+        self._key_hash = F.xxhash64(*(F.col(key).cast(types[key]) for key in keys))
         self._slices = self._slices_of_key(slice_rows or LOOKUP_SLICE_ROWS)
 
     def _slices_of_key(self, slice_rows: int) -> Column | None:
