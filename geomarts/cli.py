@@ -10,8 +10,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from geomarts.functions.clock import utc_instant
-from geomarts.incremental import messages, users, zones
-from geomarts.jobs import directory, loading, marts, refresh
+from geomarts.incremental import deliveries, messages, users, zones
+from geomarts.jobs import compaction, directory, erasure, loading, marts, refresh
 from geomarts.operators.homes import HOME_STREAK_DAYS
 from geomarts.operators.recommendations import RADIUS_KM
 from geomarts.plans.catalog import plans
@@ -48,7 +48,10 @@ OPTIONS = {
     "--output": {"help": "where the result goes (for a mart, default: ROOT/analytics/NAME)"},
     "--start": {**_DAY, "help": "the first day to read (default: the earliest)"},
     "--end": {**_DAY, "help": "the last day to read (default: the latest)"},
-    "--day": {**_DAY, "required": True, "help": "the day to add"},
+    "--day": {**_DAY, "required": True, "help": "the day that the run is for"},
+    "--zone-days": {"type": int, "default": refresh.ZONE_INTERVAL_DAYS, "help": "zone interval"},
+    "--file-bytes": {"type": int, "default": compaction.TARGET_FILE_BYTES, "help": "target size"},
+    "--accounts": {"required": True, "help": "a Parquet table with the column user_id"},
     "--as-of": {"type": dt.datetime.fromisoformat, "help": "the run's UTC instant (default: now)"},
     "--streak-days": {"type": int, "default": HOME_STREAK_DAYS, "help": "days that make a home"},
     "--radius-km": {"type": float, "default": RADIUS_KM, "help": "how near neighbours must be"},
@@ -97,6 +100,19 @@ def refresh_marts(spark: SparkSession, args: Arguments) -> None:
     refresh.run_report(lake, run).show(truncate=False)
 
 
+@_command(*_LAKE, "--raw", "--streak-days", "--as-of")
+def raw_to_marts(spark: SparkSession, args: Arguments) -> None:
+    """Load raw days, set their bad rows aside, and rebuild the marts from the cleaned layer."""
+    run = refresh.DailyRun(utc_instant(args.as_of), args.streak_days)
+    refresh.raw_to_marts(_lake(spark, args), args.raw, run)
+
+
+@_command(*_LAKE, "--day", "--zone-days", "--streak-days")
+def publish_marts(spark: SparkSession, args: Arguments) -> None:
+    """Publish the daily marts, and the zone mart too if it is --zone-days old."""
+    refresh.publish_marts(_lake(spark, args), args.day, args.zone_days, args.streak_days)
+
+
 @_command(*_LAKE, *_RANGE, "--streak-days", "--output")
 def user_activity(spark: SparkSession, args: Arguments) -> None:
     """Rebuild the user mart, the located messages and users' latest cities."""
@@ -129,6 +145,20 @@ def merge_late(spark: SparkSession, args: Arguments) -> None:
     loading.merge_late_events(spark.read.parquet(args.delivery), _lake(spark, args).events_path)
 
 
+@_command(*_LAKE, *_RANGE, "--file-bytes")
+def compact_lake(spark: SparkSession, args: Arguments) -> None:
+    """Merge the small files of the event layer's days, without changing a row."""
+    events_path = _lake(spark, args).events_path
+    compaction.compact_days(spark, events_path, args.file_bytes, args.start, args.end)
+
+
+@_command(*_LAKE, "--accounts", "--streak-days", "--as-of")
+def erase_accounts(spark: SparkSession, args: Arguments) -> None:
+    """Erase accounts from the event layer, and rebuild the marts without them."""
+    run = refresh.DailyRun(utc_instant(args.as_of), args.streak_days)
+    erasure.erase_accounts(_lake(spark, args), spark.read.parquet(args.accounts), run)
+
+
 @_command(*_LAKE, *_RANGE, "--to", "--quarantine")
 def validate(spark: SparkSession, args: Arguments) -> None:
     """Split the events into a clean table and a quarantine."""
@@ -162,28 +192,29 @@ def restate_cities(spark: SparkSession, args: Arguments) -> None:
 
 @_command(*_LAKE, "--tables", "--day", "--streak-days")
 def add_day(spark: SparkSession, args: Arguments) -> None:
-    """Roll the user mart forward by a day. The first run takes in all days up to it."""
+    """Roll the user mart forward to a day, with any earlier days that it still lacks."""
     tables = VersionedTables(spark, args.tables)
-    start = args.day if tables.labels() else None
-    users.add_days(tables, _lake(spark, args), start, args.day, args.streak_days)
+    users.add_days(tables, _lake(spark, args), None, args.day, args.streak_days)
 
 
-def _apply_delivery(spark: SparkSession, args: Arguments, job: Callable) -> None:
-    lake = _lake(spark, args)
-    delivery = loading.load_delivery(lake, args.start, args.end, args.late)
-    job(VersionedTables(spark, args.tables), delivery, marts.load_cities(lake))
+def _take_in(spark: SparkSession, args: Arguments, fold: deliveries.Fold) -> VersionedTables:
+    tables = VersionedTables(spark, args.tables)
+    late = spark.read.parquet(args.late) if args.late else None
+    deliveries.take_in(tables, _lake(spark, args), fold, args.start, args.end, late)
+    return tables
 
 
 @_command(*_LAKE, *_RANGE, "--late", "--tables")
 def upsert_messages(spark: SparkSession, args: Arguments) -> None:
     """Upsert new days or late rows into the located messages and users' latest cities."""
-    _apply_delivery(spark, args, messages.upsert_last_city)
+    _take_in(spark, args, messages.fold_last_city)
 
 
-@_command(*_LAKE, *_RANGE, "--late", "--tables")
+@_command(*_LAKE, *_RANGE, "--late", "--tables", "--output")
 def refresh_zones(spark: SparkSession, args: Arguments) -> None:
-    """Fold new days or late rows into the zone mart, restating the past weeks that they change."""
-    _apply_delivery(spark, args, zones.refresh_zone_mart)
+    """Fold new days or late rows into the zone mart, and publish it beside the daily marts."""
+    tables = _take_in(spark, args, zones.fold_zone_mart)
+    _lake(spark, args, geo_zones=args.output).write(zones.MART, tables.read(zones.MART))
 
 
 @_command("job", *_LAKE, "--inbox", "--tables", "--interval", "--files-per-batch")
@@ -205,6 +236,13 @@ def export_table(spark: SparkSession, args: Arguments) -> None:
     write_mart(VersionedTables(spark, args.tables).read(args.table), args.to)
 
 
+@_command("--tables")
+def list_superseded(spark: SparkSession, args: Arguments) -> None:
+    """Print the folders that a job's tables no longer use, for the storage's retention tooling."""
+    for folder in VersionedTables(spark, args.tables).superseded():
+        print(folder)
+
+
 @_command("name", "--data", "--output")
 def plan(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made plan on an export, and store or show its result."""

@@ -13,6 +13,8 @@ from geomarts.sources.versioned import TableUpdate, VersionedTables
 
 LOCATED = "events_closest_city"
 LATEST = "user_last_city"
+# The located messages once more, narrower and laid out by sender instead of by id.
+HISTORIES = "user_messages"
 
 # The columns of the latest locations, and what they are called in a message. With the id kept, a
 # new message can be weighed against the stored one without a look at the user's history.
@@ -26,6 +28,7 @@ _LATEST_COLUMNS = {
     "user_lon": "event_lon",
     "_message_id": "message_id",
 }
+HISTORY_COLUMNS = tuple(_LATEST_COLUMNS.values())
 
 
 def delivery_label(events: DataFrame) -> str:
@@ -42,38 +45,51 @@ def fold_messages(update: TableUpdate, events: DataFrame, cities: DataFrame) ->
     """Upsert a delivery's messages by id. Return the rows written, with what each ``replaces``."""
     arrivals = messages.events_closest_city(events, cities)
     if LOCATED not in update.tables:
-        first_load = update.upsert(LOCATED, arrivals, "message_id")
+        first_load = update.upsert(LOCATED, arrivals, "message_id", layout="message_id")
         return first_load.withColumn("replaces", F.lit(None).cast(first_load.schema))
     arrivals = materialize(arrivals, "arrivals")
-    ids = arrivals.select("message_id").dropna()
-    # Where ids grow with time, their range lets Parquet skip most of the history.
-    id_range = ids.agg(F.min("message_id"), F.max("message_id")).first()
-    rivals = update.lookup(LOCATED, ids, within=F.col("message_id").between(*id_range))
+    rivals = update.lookup(LOCATED, arrivals.select("message_id").dropna())
     changes = materialize(messages.message_changes(arrivals, rivals), "message-changes")
-    update.upsert(LOCATED, changes.select(*LOCATED_COLUMNS), "message_id")
+    update.upsert(LOCATED, changes.select(*LOCATED_COLUMNS), "message_id", layout="message_id")
     return changes
 
 
+def _losses(changes: DataFrame) -> DataFrame:
+    return changes.select("replaces.user_id", "replaces.message_id").dropna()
+
+
+def fold_histories(update: TableUpdate, changes: DataFrame) -> None:
+    """Apply the result of ``fold_messages`` to the users' own histories."""
+    key = "CASE WHEN message_id IS NOT NULL THEN struct(user_id, message_id) END"
+    update.upsert(HISTORIES, changes.select(*HISTORY_COLUMNS), key, _losses(changes), "user_id")
+
+
 def fold_latest(update: TableUpdate, changes: DataFrame) -> DataFrame:
     """Bring latest locations up to date with the result of ``fold_messages``.
 
     Only a user whose last message was displaced has their history read, and is removed if nothing
-    is left of it. Return ``user_id`` and ``city`` of all touched users, with null for the removed.
+    is left of it. Return the ``user_id`` of all touched users.
     """
-    contenders, displaced = changes.select(*_LATEST_COLUMNS.values()), None
+    fold_histories(update, changes)
+    touched = changes.select(F.explode(F.array("user_id", "replaces.user_id")).alias("user_id"))
+    touched = touched.dropna().distinct()
+    contenders, displaced = changes.select(*HISTORY_COLUMNS), None
     if LATEST in update.tables:
-        touched = changes.select(F.explode(F.array("user_id", "replaces.user_id")).alias("user_id"))
-        stored = update.lookup(LATEST, touched.distinct()).toDF(*contenders.columns)
-        losses = changes.select("replaces.user_id", "replaces.message_id").dropna()
+        stored, losses = update.lookup(LATEST, touched).toDF(*HISTORY_COLUMNS), _losses(changes)
         stored = stored.join(losses.withColumn("lost", F.lit(True)), losses.columns, "left")
         stored = materialize(stored, "last-messages")
         displaced = stored.where("lost").select("user_id")
-        for more in (stored.where("lost IS NULL"), update.read(LOCATED, among=displaced)):
-            contenders = contenders.union(more.select(*contenders.columns))
+        histories = update.lookup(HISTORIES, displaced, hot_keys=True)
+        for more in (stored.where("lost IS NULL"), histories):
+            contenders = contenders.union(more.select(*HISTORY_COLUMNS))
     last = messages.last_messages(contenders).toDF(*_LATEST_COLUMNS)
-    written = update.upsert(LATEST, last, key="user_id", deletes=displaced)
-    cities = written.select("user_id", F.col("act_city").alias("city"))
-    return cities if displaced is None else cities.join(displaced, "user_id", "full")
+    update.upsert(LATEST, last, "user_id", displaced, layout="user_id")
+    return touched
+
+
+def fold_last_city(update: TableUpdate, events: DataFrame, cities: DataFrame) -> DataFrame:
+    """Fold a delivery into the located messages and the latest locations, as ``fold_latest``."""
+    return fold_latest(update, fold_messages(update, events, cities))
 
 
 def upsert_closest_city(
@@ -90,8 +106,7 @@ def upsert_last_city(
 ) -> bool:
     """Like ``upsert_closest_city``, for a root that keeps users' latest locations as well."""
     return tables.apply(
-        label or delivery_label(events),
-        lambda update: fold_latest(update, fold_messages(update, events, cities)),
+        label or delivery_label(events), lambda update: fold_last_city(update, events, cities)
     )
 
 

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geomarts.functions.grid import CELL, with_cell, with_cells_in_reach
 from geomarts.operators import recommendations
 from geomarts.operators.channels import channel_subscriptions
 from geomarts.operators.contacts import both_ways, contact_links
-from geomarts.operators.proximity import join_within
+from geomarts.operators.proximity import cell_size_km, join_within
 from geomarts.operators.recommendations import PAIR, RADIUS_KM, as_pair
+from geomarts.operators.skew import dimension_join
 from geomarts.sources.scratch import materialize
 from geomarts.sources.versioned import TableUpdate, VersionedTables
 
@@ -17,8 +19,14 @@ PAIRS = "friend_recommend"
 CHANGES = "friend_recommend_changes"
 SUBSCRIPTIONS = "subscriptions"
 LINKS = "links"
+# Users' positions by user and by grid cell, and the pairs once from each side.
+POSITIONS = "positions"
+RESIDENTS = "residents"
+PARTNERS = "partners"
 
 _PAIR_KEY = f"struct({', '.join(PAIR)})"
+_BY_USER = "xxhash64(user_id)"
+_BY_CELL = "shiftleft(cell_row, 32) + cell_col"
 
 
 def publish_edition(
@@ -43,30 +51,26 @@ def publish_edition(
     return tables.read(CHANGES).where(F.col("edition") == edition).drop("edition")
 
 
-def _add_to_set(update: TableUpdate, name: str, rows: DataFrame) -> DataFrame:
+def _add_to_set(update: TableUpdate, name: str, rows: DataFrame, layout: str) -> DataFrame:
     """Append the rows that a table lacks, and return them."""
-    return update.append(name, rows.subtract(update.lookup(name, rows, like=rows)))
+    return update.append(name, rows.subtract(update.lookup(name, rows, like=rows)), layout)
 
 
-def fold_recommendations(
-    update: TableUpdate,
-    acted: DataFrame,
-    latest: DataFrame,
-    moved: DataFrame,
-    radius_km: float = RADIUS_KM,
-) -> None:
-    """Add and withdraw pairs for a delivery of flat events.
+def _fold_positions(update: TableUpdate, moved: DataFrame, radius_km: float) -> DataFrame:
+    placed = recommendations.placed_users(moved).drop("timezone")
+    placed = with_cell(placed, "lat", "lon", cell_size_km(radius_km))
+    left = update.lookup(POSITIONS, placed.select("user_id"), like=placed).select("user_id", *CELL)
+    update.upsert(RESIDENTS, placed, f"struct(user_id, {', '.join(CELL)})", left, _BY_CELL)
+    return update.upsert(POSITIONS, placed, "user_id", layout=_BY_USER)
 
-    ``latest`` holds everyone's current location, and ``moved`` the ids of those whose location
-    just changed. Only they and the users with a new channel look for partners again.
-    """
-    followed = channel_subscriptions(acted).select("channel_id", "user_id")
-    new_follows = _add_to_set(update, SUBSCRIPTIONS, followed)
-    new_links = _add_to_set(update, LINKS, contact_links(acted).select("user_a", "user_b"))
-    seekers = moved.select(F.col("user_id").cast("string")).union(new_follows.select("user_id"))
-    seekers = seekers.distinct()
 
-    subscribers = update.read(SUBSCRIPTIONS).join(recommendations.placed_users(latest), "user_id")
+def _pairs_of(update: TableUpdate, seekers: DataFrame, radius_km: float) -> DataFrame:
+    """The pairs that these users are in now. Only their surroundings are read."""
+    spots = update.lookup(POSITIONS, seekers)
+    cells = with_cells_in_reach(spots, "lat", "lon", cell_size_km(radius_km), radius_km)
+    around = materialize(update.lookup(RESIDENTS, cells.select(*CELL).distinct()), "neighbours")
+    follows = update.lookup(SUBSCRIPTIONS, around.select("user_id"))
+    subscribers = materialize(dimension_join(follows, around.drop(*CELL), ["user_id"]), "placed")
     met = join_within(
         subscribers.join(seekers, "user_id", "left_semi"),
         subscribers,
@@ -74,15 +78,34 @@ def fold_recommendations(
         ["channel_id", "zone_id"],
         F.col("user_id") != F.col("other_user_id"),
     )
-    found = met.select(*as_pair("user_id", "other_user_id"), "zone_id").distinct()
-    found = materialize(recommendations.exclude_contacts(found, update.read(LINKS)), "found-pairs")
-
-    stored = update.read(PAIRS, like=found)
-    in_question = (
-        both_ways(stored, *PAIR)
-        .join(seekers, "user_id", "left_semi")
-        .select(*as_pair("user_id", "other_id"))
-    )
-    wrote = stored.join(new_links.select(*as_pair("user_a", "user_b")), PAIR, "left_semi")
-    withdrawn = in_question.union(wrote.select(*PAIR)).subtract(found.select(*PAIR))
-    update.upsert(PAIRS, found.subtract(stored), _PAIR_KEY, withdrawn)
+    met = materialize(met.select(*as_pair("user_id", "other_user_id"), "zone_id").distinct(), "met")
+    return met.join(update.lookup(LINKS, met.select(*PAIR)), PAIR, "left_anti")
+
+
+def fold_recommendations(
+    update: TableUpdate, acted: DataFrame, moved: DataFrame, radius_km: float = RADIUS_KM
+) -> None:
+    """Add and withdraw pairs for a delivery of flat events.
+
+    ``moved`` holds the latest locations that just changed. Only those users and the users with a
+    new channel look for partners again. The radius must stay the same for a set of tables.
+    """
+    followed = channel_subscriptions(acted).select("channel_id", "user_id")
+    new_follows = _add_to_set(update, SUBSCRIPTIONS, followed, _BY_USER)
+    wrote = contact_links(acted).select(*as_pair("user_a", "user_b"))
+    new_links = _add_to_set(update, LINKS, wrote, f"xxhash64({', '.join(PAIR)})")
+    movers = _fold_positions(update, moved, radius_km)
+    seekers = movers.select("user_id").union(new_follows.select("user_id")).distinct()
+
+    found = _pairs_of(update, seekers, radius_km)
+    of_seekers = update.lookup(PARTNERS, seekers, like=both_ways(found, *PAIR))
+    of_writers = update.lookup(PARTNERS, new_links.toDF("user_id", "other_id"), like=of_seekers)
+    stored = of_seekers.union(of_writers).select(*as_pair("user_id", "other_id"), "zone_id")
+    changes = recommendations.recommendation_changes(stored.distinct(), found, contact_links(acted))
+    changes = materialize(changes, "pair-changes")
+
+    standing = F.col("change").isin("added", "relocated")
+    added, withdrawn = changes.where(standing).drop("change"), changes.where(~standing).select(*PAIR)
+    update.upsert(PAIRS, added, _PAIR_KEY, withdrawn)
+    sides = both_ways(added, *PAIR), both_ways(withdrawn, *PAIR)
+    update.upsert(PARTNERS, sides[0], "struct(user_id, other_id)", sides[1], _BY_USER)

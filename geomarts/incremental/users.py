@@ -8,15 +8,17 @@ past a delivery changes, which a re-sent message or a day added out of order can
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from geomarts.incremental.messages import LOCATED, fold_messages
-from geomarts.jobs.marts import load_cities, load_events
+from geomarts.incremental.deliveries import take_in
+from geomarts.incremental.messages import HISTORIES, HISTORY_COLUMNS, fold_histories, fold_messages
 from geomarts.operators import homes, travel
 from geomarts.operators.homes import HOME_STREAK_DAYS
-from geomarts.operators.messages import LOCATED_COLUMNS, latest_location
+from geomarts.operators.messages import latest_location
+from geomarts.operators.skew import dimension_join
 from geomarts.operators.users import USER_ACTIVITY_COLUMNS, assemble_user_activity
 from geomarts.sources.lake import Lake
 from geomarts.sources.scratch import materialize
@@ -77,21 +79,22 @@ def fold_user_activity(
 ) -> None:
     """Fold events into the user mart. ``streak_days`` must stay the same for a set of tables."""
     changes = fold_messages(update, events, cities)
+    fold_histories(update, changes)
     if MART not in update.tables:
         rows, open_streaks = _summarise(changes, None, streak_days)
         rebuilt = None
     else:
         rebuilt = materialize(_users_to_rebuild(update, changes), "rebuilt-users")
-        appended = changes.join(rebuilt, "user_id", "left_anti").select(*LOCATED_COLUMNS)
-        histories = update.read(LOCATED, among=rebuilt)
-        messages = materialize(appended.unionByName(histories), "messages")
+        appended = dimension_join(changes, rebuilt, ["user_id"], "left_anti")
+        histories = update.lookup(HISTORIES, rebuilt, hot_keys=True)
+        messages = materialize(appended.select(*HISTORY_COLUMNS).unionByName(histories), "messages")
         extended = appended.select("user_id").distinct()
         recent, open_streaks = _summarise(
             messages, update.lookup(OPEN_STREAKS, extended), streak_days
         )
         rows = _continue_rows(recent, update.lookup(MART, extended))
-    update.upsert(MART, rows, key="user_id", deletes=rebuilt)
-    update.upsert(OPEN_STREAKS, open_streaks, key="user_id", deletes=rebuilt)
+    update.upsert(MART, rows, "user_id", rebuilt, layout="user_id")
+    update.upsert(OPEN_STREAKS, open_streaks, "user_id", rebuilt, layout="user_id")
 
 
 def add_days(
@@ -103,21 +106,11 @@ def add_days(
 ) -> bool:
     """Add an inclusive range of the lake's days to the user mart, reading no other days.
 
-    A ``start`` of None means from the beginning. Days that were all added before are skipped, and
-    a range that only partly was is refused, since its messages without an id would count twice.
+    A ``start`` of None means from the beginning. Days that were added before are skipped, and a
+    day that hasn't landed yet is taken in by the first call that finds it.
     """
-    first = start or dt.date.min
-    for label in tables.labels():
-        done_first, done_last = map(dt.date.fromisoformat, label.split("_")[1:])
-        if done_first <= first and end <= done_last:
-            return False
-        if done_first <= end and first <= done_last:
-            raise ValueError(f"the days from {done_first} to {done_last} were already added")
-
-    def change(update: TableUpdate) -> None:
-        fold_user_activity(update, load_events(lake, start, end), load_cities(lake), streak_days)
-
-    return tables.apply(f"days_{first}_{end}", change)
+    fold = functools.partial(fold_user_activity, streak_days=streak_days)
+    return take_in(tables, lake, fold, start, end)
 
 
 def add_day(

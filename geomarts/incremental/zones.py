@@ -7,17 +7,18 @@ touches out of the mart, and puts their new counts in.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geomarts.functions.clock import with_calendar
-from geomarts.incremental.messages import delivery_label, fold_latest, fold_messages
+from geomarts.incremental.messages import LATEST, delivery_label, fold_last_city
 from geomarts.operators.events import ACTOR, flatten_events, with_actor
 from geomarts.operators.zones import (
     MONTH_COUNTS,
     WEEK_COUNTS,
     ZONE_WEEK,
-    week_counts,
+    actor_weeks,
     with_month_totals,
 )
 from geomarts.sources.scratch import materialize
@@ -26,6 +27,9 @@ from geomarts.sources.versioned import TableUpdate, VersionedTables
 MART = "geo_zones"
 ACTOR_WEEKS = "actor_weeks"
 
+# Gives ``user_id`` and the current city of those among some ``user_id`` values who have one.
+CityLookup = Callable[[DataFrame], DataFrame]
+
 _WEEK = ("year", "month", "week")
 # ``_events`` also counts other types of event, which keep a row of zeros in the mart.
 _COUNTS = (*WEEK_COUNTS, "_events")
@@ -36,53 +40,47 @@ def _summed_counts() -> list[Column]:
     return [F.sum(name).alias(name) for name in _COUNTS]
 
 
-def _actor_weeks(acted: DataFrame) -> DataFrame:
-    return (
-        with_calendar(acted)
-        .groupBy(ACTOR, *_WEEK)
-        .agg(F.min("date").alias("first_date"), *week_counts(), F.count("*").alias("_events"))
-    )
-
-
 def _fold_actor_weeks(
-    update: TableUpdate, acted: DataFrame, moves: DataFrame
+    update: TableUpdate, acted: DataFrame, moved: DataFrame, cities_of: CityLookup
 ) -> tuple[DataFrame, DataFrame]:
     """Upsert all weeks of the touched actors, and return them as they were and as they are."""
-    recent = materialize(_actor_weeks(acted), "recent-weeks")
-    moved = moves.select(F.col("user_id").cast("string").alias(ACTOR), F.struct("city").alias("to"))
-    layout = recent.withColumns({"city": F.lit(""), "registers": F.lit(False)})
-    touched = recent.select(ACTOR).union(moved.select(ACTOR)).distinct()
-    before = update.lookup(ACTOR_WEEKS, touched, like=layout)
-
-    of_actor = Window.partitionBy(ACTOR)
-    city = F.when(F.col("to").isNull(), F.max("city").over(of_actor)).otherwise(F.col("to.city"))
-    first_week = F.col("first_date") == F.min("first_date").over(of_actor)
+    as_actor = F.col("user_id").cast("string").alias(ACTOR)
+    recent = materialize(actor_weeks(acted), "recent-weeks")
+    shape = recent.withColumns({"city": F.lit(""), "registers": F.lit(False)})
+    touched = recent.select(ACTOR).union(moved.select(as_actor)).distinct()
+    before = update.lookup(ACTOR_WEEKS, touched, like=shape)
+    # An actor may have been placed long before they first act, so their weeks can't tell the city.
+    users = touched.select(F.col(ACTOR).try_cast("bigint").alias("user_id")).dropna()
+    placed = cities_of(users).toDF("user_id", "city").select(as_actor, "city")
+
+    first_week = F.col("first_date") == F.min("first_date").over(Window.partitionBy(ACTOR))
     after = (
         before.unionByName(recent, allowMissingColumns=True)
         .repartition(ACTOR)
         .groupBy(ACTOR, *_WEEK)
-        .agg(
-            F.min("first_date").alias("first_date"), F.max("city").alias("city"), *_summed_counts()
-        )
-        .join(moved, ACTOR, "left")
-        .withColumns({"city": city, "registers": first_week & F.col(ACTOR).isNotNull()})
-        .select(*layout.columns)
+        .agg(F.min("first_date").alias("first_date"), *_summed_counts())
+        .join(placed, ACTOR, "left")
+        .withColumn("registers", first_week & F.col(ACTOR).isNotNull())
+        .select(*shape.columns)
     )
-    return before, update.upsert(ACTOR_WEEKS, after, key=f"struct({ACTOR})")
+    key, layout = f"struct({ACTOR})", f"xxhash64({ACTOR})"
+    return before, update.upsert(ACTOR_WEEKS, after, key, layout=layout)
 
 
-def _contribution(actor_weeks: DataFrame, sign: int) -> DataFrame:
+def _contribution(weeks: DataFrame, sign: int) -> DataFrame:
     registrations = F.col("week_user") + F.col("registers").cast("int")
-    counted = actor_weeks.withColumn("week_user", registrations)
+    counted = weeks.withColumn("week_user", registrations)
     return counted.select(*ZONE_WEEK, *((sign * F.col(name)).alias(name) for name in _COUNTS))
 
 
-def fold_zone_counts(update: TableUpdate, acted: DataFrame, moves: DataFrame) -> None:
+def fold_zone_counts(
+    update: TableUpdate, acted: DataFrame, moved: DataFrame, cities_of: CityLookup
+) -> None:
     """Fold flat events into the mart, inserting, updating and deleting only the rows that change.
 
-    ``moves`` has the ``user_id`` and new ``city`` of every user whose city may have changed.
+    ``moved`` has the ``user_id`` of every user whose city may have changed.
     """
-    old_weeks, new_weeks = _fold_actor_weeks(update, acted, moves)
+    old_weeks, new_weeks = _fold_actor_weeks(update, acted, moved, cities_of)
     shifts = _contribution(new_weeks, 1).unionByName(_contribution(old_weeks, -1))
     before = update.read(MART, like=with_month_totals(shifts))
     weekly = shifts.unionByName(before.select(*shifts.columns)).groupBy(*ZONE_WEEK)
@@ -91,16 +89,26 @@ def fold_zone_counts(update: TableUpdate, acted: DataFrame, moves: DataFrame) ->
     update.upsert(MART, after.where(~emptied).subtract(before), _ZONE_KEY, after.where(emptied))
 
 
+def fold_zone_mart(update: TableUpdate, events: DataFrame, cities: DataFrame) -> None:
+    """Fold a delivery into the zone mart, and into the latest locations that it rests on."""
+
+    def cities_of(users: DataFrame) -> DataFrame:
+        return update.lookup(LATEST, users).select("user_id", "act_city")
+
+    moved = fold_last_city(update, events, cities)
+    fold_zone_counts(update, with_actor(flatten_events(events)), moved, cities_of)
+
+
 def refresh_zone_mart(
     tables: VersionedTables, events: DataFrame, cities: DataFrame, label: str | None = None
 ) -> bool:
-    """Fold a delivery of new days and late rows into the zone mart, unless it was applied."""
+    """Fold a delivery into the zone mart, unless one with its label or rows was applied.
 
-    def change(update: TableUpdate) -> None:
-        moves = fold_latest(update, fold_messages(update, events, cities))
-        fold_zone_counts(update, with_actor(flatten_events(events)), moves)
-
-    return tables.apply(label or delivery_label(events), change)
+    All its rows count as new. For days of a lake, use ``deliveries.take_in``, which tracks each.
+    """
+    return tables.apply(
+        label or delivery_label(events), lambda update: fold_zone_mart(update, events, cities)
+    )
 
 
 def with_zone_change(after: DataFrame, before: DataFrame) -> DataFrame:

@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
-import functools
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geomarts.jobs.marts import load_events
 from geomarts.operators.engagement import registered_actors
 from geomarts.operators.events import ACTOR, conform_events, event_actor, flatten_events, with_actor
 from geomarts.operators.quality import OK, event_fingerprint, unseen_events, with_verdict
@@ -41,6 +39,18 @@ def stage_events(
     replace_days(conform_events(read_raw_events(spark, raw_path, start, end)), events_path)
 
 
+def stage_clean_events(lake: Lake, raw: DataFrame) -> None:
+    """Load raw days, with sound rows in the working layer and the others in the quarantine.
+
+    Each delivered day replaces that day in both, even in one that it has no rows for.
+    """
+    checked, sound = with_verdict(conform_events(raw)), F.col("verdict") == OK
+    days_of = [F.collect_set(F.when(which, F.col("date"))) for which in (sound, ~sound)]
+    sound_days, faulty_days = map(set, checked.agg(*days_of).first())
+    replace_days(checked.where(~sound), lake.quarantine_path, sound_days - faulty_days)
+    replace_days(checked.where(sound).drop("verdict"), lake.events_path, faulty_days - sound_days)
+
+
 def merge_late_events(late: DataFrame, events_path: str) -> DataFrame:
     """Add to the working layer the late rows that it doesn't hold yet, and return them.
 
@@ -56,19 +66,6 @@ def merge_late_events(late: DataFrame, events_path: str) -> DataFrame:
     return fresh
 
 
-def load_delivery(
-    lake: Lake, start: dt.date | None, end: dt.date | None, late_path: str | None = None
-) -> DataFrame:
-    """What an incremental job has to take in: a range of the lake's days, late rows, or both."""
-    parts = [load_events(lake, start, end)] if start or end else []
-    if late_path:
-        parts.append(conform_events(lake.spark.read.parquet(late_path)))
-    if not parts:
-        raise ValueError("a delivery needs a date range, late rows or both")
-    union = functools.partial(DataFrame.unionByName, allowMissingColumns=True)
-    return functools.reduce(union, parts).select(*EVENT_COLUMNS)
-
-
 def validate_events(events: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
     """Replace a clean table and a quarantine, and return their rows per day and verdict."""
     checked = with_verdict(events)

@@ -9,14 +9,15 @@ from __future__ import annotations
 import datetime as dt
 import functools
 import logging
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geomarts.functions.clock import utc_instant
-from geomarts.jobs import marts
+from geomarts.jobs import loading, marts
 from geomarts.operators.homes import HOME_STREAK_DAYS
+from geomarts.sources.events import read_raw_events
 from geomarts.sources.files import Location
 from geomarts.sources.lake import Lake
 from geomarts.sources.marts import completed_at
@@ -29,6 +30,9 @@ JOB_TABLES = {
     "friend_recommend": ("friend_recommend",),
 }
 MARTS = tuple(table for tables in JOB_TABLES.values() for table in tables)
+ZONE_INTERVAL_DAYS = 7
+# A day's run takes place at this time of the next morning, in UTC.
+RUN_TIME = dt.time(3)
 _CITY_COLUMNS = ("city", "act_city", "zone_id")
 
 
@@ -79,14 +83,15 @@ class RunLog:
         return max((r["attempt"] for r in records if r["outcome"] == outcome), default=None)
 
 
-def refresh_marts(lake: Lake, run: DailyRun | None = None) -> list[str]:
+def refresh_marts(lake: Lake, run: DailyRun | None = None, *, resume: bool = True) -> list[str]:
     """Bring all six tables up to date for a run, and return the jobs that this attempt ran.
 
     Inputs are checked before anything is replaced. If a job fails, the later ones don't start.
+    Without ``resume`` no job is skipped, which is right when the events have just changed.
     """
     run = run or DailyRun()
     run_log, pending = RunLog(lake, run), list(JOB_TABLES)
-    while pending and run_log.finished_by(pending[0]):
+    while resume and pending and run_log.finished_by(pending[0]):
         log.info("skipping %s, which an earlier attempt finished", pending.pop(0))
     if not pending:
         return []
@@ -105,7 +110,40 @@ def refresh_marts(lake: Lake, run: DailyRun | None = None) -> list[str]:
     return pending
 
 
-def _table_summary(lake: Lake, name: str) -> DataFrame:
+def raw_to_marts(lake: Lake, raw_path: str, run: DailyRun | None = None) -> None:
+    """The daily run through all layers: load and clean the raw days, then rebuild the marts.
+
+    Every delivered day and the directory are checked first. A quarantined row reaches no mart.
+    """
+    raw = read_raw_events(lake.spark, raw_path)
+    marts.load_cities(lake)
+    loading.stage_clean_events(lake, raw)
+    refresh_marts(lake, run, resume=False)
+
+
+def publish_marts(
+    lake: Lake,
+    day: dt.date,
+    zone_interval_days: int = ZONE_INTERVAL_DAYS,
+    streak_days: int = HOME_STREAK_DAYS,
+) -> None:
+    """Publish the tables for all events up to ``day``, but the zone mart only when it is due.
+
+    It is due unless the stored one notes a run fewer than ``zone_interval_days`` before ``day``.
+    """
+    lake = replace(lake, run_day=day)
+    events, cities = marts.load_events(lake, end=day), marts.load_cities(lake)
+    marts.build_user_activity(lake, events, cities, streak_days)
+    zones_as_of = lake.published_for("geo_zones")
+    if zones_as_of is None or (day - zones_as_of).days >= zone_interval_days:
+        marts.build_geo_zones(lake, events)
+    else:
+        marts.store_zoned_events(lake, events)
+    marts.build_friend_recommend(lake, dt.datetime.combine(day + dt.timedelta(days=1), RUN_TIME))
+
+
+def table_summary(lake: Lake, name: str) -> DataFrame:
+    """One row with a stored table's name, its rows and its cities."""
     table = lake.read(name)
     city = next(column for column in _CITY_COLUMNS if column in table.columns)
     return table.agg(
@@ -120,5 +158,5 @@ def run_report(lake: Lake, run: DailyRun) -> DataFrame:
     run_log, summaries = RunLog(lake, run), []
     for job, tables in JOB_TABLES.items():
         attempt = F.lit(run_log.finished_by(job)).cast("int")
-        summaries += [_table_summary(lake, name).withColumn("attempt", attempt) for name in tables]
+        summaries += [table_summary(lake, name).withColumn("attempt", attempt) for name in tables]
     return functools.reduce(DataFrame.unionByName, summaries)

@@ -1,7 +1,9 @@
 """Which channels each user is likely to follow next.
 
-The model is a channel's popularity plus a learned lift from each channel that the user already
-follows to the channels with the most similar audience. It is stored as two tables.
+The model is a channel's popularity plus a lift from each channel that the user already follows.
+Lifts are learned from the channels that users take up one after the other, so every subscription
+counts and the work is linear even for an account that follows everything. They are fitted under an
+L1 penalty, which leaves only those that the data supports. The model is stored as two tables.
 """
 
 from __future__ import annotations
@@ -9,34 +11,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geomarts.operators.channels import audience_overlap
 from geomarts.operators.proximity import as_other
-from geomarts.operators.sequences import top_rows, with_position
-from geomarts.operators.skew import lookup_join
+from geomarts.operators.sequences import top_rows, with_position, with_previous
+from geomarts.operators.skew import dimension_join, lookup_join
 from geomarts.sources.marts import read_mart, write_mart
+from geomarts.sources.scratch import materialize
 
-NEIGHBOURS = 30
-# Added to each audience, so that a handful of subscribers cannot claim a large lift.
-_SHRINKAGE = 5
+PENALTY = 0.002
+# Added to each channel's steps, so that a handful of subscribers cannot claim a large lift.
+_SHRINKAGE = 10
 
 
-def train_channels(known: DataFrame, path: str, neighbours: int = NEIGHBOURS) -> None:
-    """Learn from distinct rows of ``channel_id`` and ``user_id``, which are read several times."""
+def _steps(known: DataFrame) -> DataFrame:
+    """How often each two channels were taken up in succession, in either order."""
+    # Within a day the order is unknown, so each user gets an arbitrary one of their own.
+    ordered = known.withColumn("lot", F.xxhash64("user_id", "channel_id"))
+    block, order = ["first_date", F.shiftright("lot", 56)], ["first_date", "lot"]
+    moves = with_previous(ordered, "user_id", block, order, ["channel_id"]).dropna(subset="previous")
+    ends = moves.select("channel_id", F.col("previous.channel_id").alias("other_channel_id"))
+    counted = materialize(ends.groupBy(*ends.columns).count(), "steps")
+    both = counted.union(counted.select("other_channel_id", "channel_id", "count"))
+    return both.groupBy(*ends.columns).agg(F.sum("count").alias("steps"))
+
+
+def train_channels(known: DataFrame, path: str, penalty: float = PENALTY) -> None:
+    """Learn from rows of ``channel_subscriptions``, which are read several times."""
     users = max(known.select("user_id").distinct().count(), 1)
     audiences = known.groupBy("channel_id").agg(F.count("*").alias("audience"))
     ranked = with_position(audiences, [F.desc("audience"), "channel_id"])
-    channels = ranked.withColumn("popularity", F.col("audience") / users)
-    channels = write_mart(channels, f"{path}/channels")
+    write_mart(ranked.withColumn("popularity", F.col("audience") / users), f"{path}/channels")
 
-    beyond_chance = F.col("common_users") - F.col("audience") * F.col("other_popularity")
-    lifts = (
-        audience_overlap(known, neighbours)
-        .join(channels, "channel_id")
-        .join(as_other(channels, []), "other_channel_id")
-        .where(beyond_chance > 0)
-        .withColumn("lift", beyond_chance / (F.col("audience") + _SHRINKAGE))
-    )
-    write_mart(lifts.select("channel_id", "other_channel_id", "lift"), f"{path}/lifts")
+    steps = materialize(_steps(known), "steps")
+    totals = materialize(steps.groupBy("channel_id").agg(F.sum("steps").alias("total")), "totals")
+    all_steps = totals.agg(F.sum("total")).first()[0] or 1
+    paired = dimension_join(steps, totals, ["channel_id"])
+    paired = dimension_join(paired, as_other(totals, []), ["other_channel_id"])
+    beyond_chance = F.col("steps") - F.col("total") * (F.col("other_total") / all_steps)
+    # A share of a channel's steps, on the scale of popularity: subscriptions per user.
+    lift = (beyond_chance / (F.col("total") + _SHRINKAGE) - penalty) * (known.count() / users)
+    lifts = paired.select("channel_id", "other_channel_id", lift.alias("lift"))
+    write_mart(lifts.where(F.col("lift") > 0), f"{path}/lifts")
 
 
 def recommend_channels(known: DataFrame, path: str, k: int = 10) -> DataFrame:
@@ -56,14 +70,15 @@ def recommend_channels(known: DataFrame, path: str, k: int = 10) -> DataFrame:
     top_positions = F.explode(F.sequence(F.lit(1), F.col("followed") + k)).alias("position")
     popular = lookup_join(users.select("user_id", top_positions), channels, ["position"])
     # Summed as decimals, so that the order of addition cannot change who wins a tie.
-    scored = (
+    summed = (
         lifted.union(popular.select(*pair, F.lit(0.0)))
         .groupBy(*pair)
-        .agg(F.sum(F.col("lift").cast("decimal(8, 7)")).cast("double").alias("lift"))
+        .agg(F.sum(F.col("lift").cast("decimal(18, 7)")).cast("double").alias("lift"))
         .join(followed, pair, "left_anti")
-        .join(channels, "channel_id")
-        .join(users, "user_id")
-        .withColumn("score", F.col("popularity") + F.col("lift") / F.sqrt("followed"))
+    )
+    options = dimension_join(materialize(summed, "options"), channels, ["channel_id"])
+    scored = dimension_join(options, users, ["user_id"]).withColumn(
+        "score", F.col("popularity") + F.col("lift") / F.sqrt("followed")
     )
     best = top_rows(scored, ["user_id"], [F.desc("score"), "channel_id"], k)
     return best.select("user_id", "rank", "channel_id", "score")

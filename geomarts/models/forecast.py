@@ -2,21 +2,22 @@
 
 A small city has too few messages for a profile of its own, so profiles are drawn towards that of
 all cities together. The level is a median, which a festival or an outage does not move.
+Every known day counts, with a weight that halves as it ages.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geomarts.functions.clock import each_day
 from geomarts.operators.zones import fill_quiet_days
 
 HORIZON_DAYS = 14
-_PROFILE_DAYS = 112
-_LEVEL_DAYS = 42
+PROFILE_HALF_LIFE_DAYS = 84
+LEVEL_HALF_LIFE_DAYS = 14
 # The common profile weighs as much as this many of a city's own messages on each weekday.
 _PRIOR_MESSAGES = 100
 
@@ -26,14 +27,19 @@ def daily_messages(located: DataFrame) -> DataFrame:
     return located.groupBy("city", "date").agg(F.count("*").alias("messages"))
 
 
+def _weight(half_life_days: int) -> Column:
+    return F.pow(0.5, F.col("age") / half_life_days)
+
+
 def _weekday_profiles(series: DataFrame) -> DataFrame:
     of_city, of_weekday = Window.partitionBy("city"), Window.partitionBy("weekday")
     daily_mean = F.sum("seen").over(of_city) / F.sum("days").over(of_city)
     common = (F.sum("seen").over(of_weekday) + 1) / (F.sum("if_even").over(of_weekday) + 1)
     factor = (F.col("seen") + _PRIOR_MESSAGES * common) / (F.col("if_even") + _PRIOR_MESSAGES)
+    weight = _weight(PROFILE_HALF_LIFE_DAYS)
     return (
         series.groupBy("city", "weekday")
-        .agg(F.sum("messages").alias("seen"), F.count("*").alias("days"))
+        .agg(F.sum(weight * F.col("messages")).alias("seen"), F.sum(weight).alias("days"))
         .withColumn("if_even", F.col("days") * daily_mean)
         .select("city", "weekday", factor.alias("factor"))
     )
@@ -45,17 +51,17 @@ def forecast_messages(
     """A ``forecast`` per city and day after ``cutoff``, from the days up to it alone."""
     known = daily.where(F.col("date") <= cutoff)
     first = known.agg(F.min("date")).first()[0] or cutoff
-    first = max(first, cutoff - dt.timedelta(days=_PROFILE_DAYS - 1))
     series = fill_quiet_days(known, ["messages"], first, cutoff)
-    series = series.withColumn("weekday", F.weekday("date"))
+    age = F.datediff(F.lit(cutoff), "date")
+    series = series.withColumns({"weekday": F.weekday("date"), "age": age})
     profiles = _weekday_profiles(series)
+    votes = F.ceil(_weight(LEVEL_HALF_LIFE_DAYS) * 2**40)
 
     ahead = each_day(cutoff + dt.timedelta(days=1), cutoff + dt.timedelta(days=horizon_days))
     return (
-        series.where(F.datediff(F.lit(cutoff), "date") < _LEVEL_DAYS)
-        .join(profiles, ["city", "weekday"])
+        series.join(profiles, ["city", "weekday"])
         .groupBy("city")
-        .agg(F.median(F.col("messages") / F.col("factor")).alias("level"))
+        .agg(F.percentile(F.col("messages") / F.col("factor"), 0.5, votes).alias("level"))
         .withColumn("date", ahead)
         .withColumn("weekday", F.weekday("date"))
         .join(profiles, ["city", "weekday"])

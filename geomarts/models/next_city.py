@@ -1,6 +1,6 @@
 """Where a user will go next.
 
-The options are every city that the user has been to, and the one that travellers most often go
+The options are every city that the user has been to, and every one that any traveller has gone
 to from where the user is. A logistic model weighs them.
 """
 
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from geomarts.models.logistic import logistic_score, train_logistic
 from geomarts.operators.sequences import first_row
+from geomarts.operators.skew import dimension_join
 from geomarts.sources.marts import read_mart, write_mart
 from geomarts.sources.scratch import materialize
 
@@ -30,13 +31,11 @@ def hold_out_last_stays(stays: DataFrame, min_stays: int = 3) -> tuple[DataFrame
 
 def _transitions(stays: DataFrame) -> DataFrame:
     from_city = Window.partitionBy("current_city")
-    place = F.row_number().over(from_city.orderBy(F.desc("count"), "city"))
     return (
         stays.where(F.col("previous_city").isNotNull())
         .groupBy(F.col("previous_city").alias("current_city"), "city")
         .count()
         .withColumn("transition_share", F.col("count") / F.sum("count").over(from_city))
-        .withColumn("most_common", place == 1)
         .drop("count")
     )
 
@@ -54,25 +53,22 @@ def _options(stays: DataFrame, transitions: DataFrame) -> DataFrame:
         )
         .select(
             "user_id",
-            F.col("city").alias("visited_city"),
+            "city",
             F.max_by("city", "last_stay").over(of_user).alias("current_city"),
             (F.col("last_stay") == stay_count - 1).cast("double").alias("came_from"),
             (F.col("stays") / stay_count).alias("stay_share"),
             (F.col("messages") / F.sum("messages").over(of_user)).alias("message_share"),
         )
     )
-    # Staying is no option, so the row of the current city stands for the usual next one.
-    usual = transitions.where("most_common").select("current_city", F.col("city").alias("usual"))
-    here = F.col("visited_city") == F.col("current_city")
-    option = F.when(here, F.col("usual")).otherwise(F.col("visited_city")).alias("city")
-    own = [F.sum(F.when(here, 0.0).otherwise(F.col(name))).alias(name) for name in FEATURES[:-1]]
+    here = F.col("city") == F.col("current_city")
+    visited = materialize(visited, "visited")
+    whereabouts = visited.where(here).select("user_id", "current_city")
+    onward = dimension_join(whereabouts, transitions, ["current_city"])
     return (
-        visited.join(usual, "current_city", "left")
-        .groupBy("user_id", "current_city", option)
-        .agg(*own)
-        .where(F.col("city").isNotNull())
-        .join(transitions, ["current_city", "city"], "left")
-        .fillna(0.0, ["transition_share"])
+        visited.where(~here)
+        .unionByName(onward, allowMissingColumns=True)
+        .groupBy("user_id", "current_city", "city")
+        .agg(*(F.coalesce(F.max(name), F.lit(0.0)).alias(name) for name in FEATURES))
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from geomarts.operators.events import ACTOR
 from geomarts.operators.proximity import as_other
 from geomarts.operators.sequences import take_quota, top_rows
-from geomarts.operators.skew import lookup_join, pair_join, parallelism
+from geomarts.operators.skew import dimension_join, lookup_join, pair_join, parallelism
 from geomarts.sources.scratch import materialize
 
 TRIAL_SUBSCRIPTIONS = 2_000_000
@@ -58,20 +58,27 @@ def with_channel_count(subscriptions: DataFrame) -> DataFrame:
     return lookup_join(subscriptions, counts, ["user_id"])
 
 
+def channel_sets(subscriptions: DataFrame) -> DataFrame:
+    """Per user, the number of ``channels`` and ``set``, a 128-bit hash that names just those."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(name), "channel_id")).alias(name) for name in "ab"]
+    named = F.struct(*halves).alias("set")
+    return subscriptions.groupBy("user_id").agg(F.count("*").alias("channels"), named)
+
+
 def audience_overlap(subscriptions: DataFrame, k: int = 10) -> DataFrame:
     """For each channel, the ``k`` channels whose audience is most like its own, exactly.
 
-    Likeness is the Jaccard index. Channels are compared only through users who follow both, and
-    an account that follows nearly everything is counted in full without pairing all its channels.
-    ``subscriptions`` are read three times.
+    Likeness is the Jaccard index. Ordinary users pair their channels. An avid account, which could
+    pair nearly all, is instead listed in its channels' rows and counted when two of them are
+    compared. ``subscriptions`` are read three times.
     """
     avid = F.col("channels") > AVID_FOLLOWER_CHANNELS
     follows = with_channel_count(subscriptions.select("channel_id", "user_id"))
     follows = materialize(follows, "follows")
-    # Channels with the same set of avid followers are one kin, named by a 128-bit hash of the set.
-    kin = [F.bit_xor(F.when(avid, F.xxhash64(F.lit(seed), "user_id"))) for seed in (1, 2)]
+    account = F.struct("channels", F.xxhash64("user_id").alias("id"))
+    least_avid_first = F.sort_array(F.collect_list(F.when(avid, account)))["id"]
     channels = follows.groupBy("channel_id").agg(
-        F.count("*").alias("audience"), F.concat_ws("/", *kin).alias("kin")
+        F.count("*").alias("audience"), least_avid_first.alias("avid")
     )
     channels = materialize(channels, "channels")
 
@@ -85,45 +92,63 @@ def audience_overlap(subscriptions: DataFrame, k: int = 10) -> DataFrame:
         .withColumn("users", F.lit(1))
     )
     if follows.where(avid).isEmpty():
-        overlaps = _count_common_users(pairs, channels)
+        best = _best(_measured(pairs, channels), k)
     else:
-        overlaps = _with_avid_followers(pairs, follows.where(avid), channels, k)
+        best = _best_with_avid_followers(pairs, channels, k)
+    return best.select("channel_id", "rank", "other_channel_id", "common_users", "jaccard")
+
+
+def _with_jaccard(pairs: DataFrame, ordinary: Column) -> DataFrame:
+    common = (ordinary + F.size(F.array_intersect("avid", "other_avid"))).cast("bigint")
     either = F.col("audience") + F.col("other_audience") - F.col("common_users")
-    scored = overlaps.withColumn("jaccard", F.col("common_users") / either)
-    return top_rows(scored, ["channel_id"], [F.desc("jaccard"), "other_channel_id"], k).select(
-        "channel_id", "rank", "other_channel_id", "common_users", "jaccard"
+    counted = pairs.where(F.col("channel_id") != F.col("other_channel_id"))
+    return counted.withColumn("common_users", common).withColumn(
+        "jaccard", F.col("common_users") / either
     )
 
 
-def _count_common_users(pairs: DataFrame, channels: DataFrame) -> DataFrame:
-    return (
-        pairs.where(F.col("channel_id") != F.col("other_channel_id"))
-        .groupBy("channel_id", "other_channel_id")
-        .agg(F.sum("users").alias("common_users"))
-        .join(as_other(channels, []), "other_channel_id")
-        .join(channels, "channel_id")
-    )
+def _measured(pairs: DataFrame, channels: DataFrame) -> DataFrame:
+    counted = pairs.groupBy("channel_id", "other_channel_id").agg(F.sum("users").alias("users"))
+    named = dimension_join(counted, as_other(channels, []), ["other_channel_id"])
+    return _with_jaccard(dimension_join(named, channels, ["channel_id"]), F.col("users"))
 
 
-def _with_avid_followers(
-    pairs: DataFrame, avid_follows: DataFrame, channels: DataFrame, k: int
-) -> DataFrame:
-    """Count avid followers per pair of kins instead of per pair of channels.
+def _best(measured: DataFrame, k: int) -> DataFrame:
+    scores = measured.select("channel_id", "other_channel_id", "common_users", "jaccard")
+    return top_rows(scores, ["channel_id"], [F.desc("jaccard"), "other_channel_id"], k)
 
-    Where a channel shares nothing but avid followers with the channels of a kin, the index is
-    highest for the smallest audiences. So only the kin's ``k + 1`` smallest can make its list.
+
+def _best_with_avid_followers(pairs: DataFrame, channels: DataFrame, k: int) -> DataFrame:
+    """Set each channel a bar from cheap candidates, then look for what avid followers lift over it.
+
+    Of channels with the same avid followers, only the ``k + 1`` smallest can make a list through
+    those alone. Neighbours in the order of their avid followers are the cheap candidates.
     """
-    kins = ["kin", "other_kin"]
-    members = avid_follows.join(channels, "channel_id").select("user_id", "kin").distinct()
-    members = materialize(members, "kin-followers")
-    shared = pair_join(members, as_other(members, ["user_id"]), ["user_id"])
-    shared = materialize(shared.groupBy(*kins).agg(F.count("*").alias("avid")), "kin-overlap")
-
-    smallest = as_other(top_rows(channels, ["kin"], ["audience", "channel_id"], k + 1), [])
-    hopefuls = pair_join(channels, shared.join(smallest, "other_kin"), ["kin"]).select(
-        "channel_id", "other_channel_id", F.lit(0).alias("users")
-    )
-    counted = materialize(_count_common_users(pairs.unionByName(hopefuls), channels), "overlap")
-    return lookup_join(counted, shared, kins, "left").withColumn(
-        "common_users", F.col("common_users") + F.coalesce("avid", F.lit(0))
-    )
+    followed = channels.where(F.size("avid") > 0)
+    offered = top_rows(followed, ["avid"], ["audience", "channel_id"], k + 1).drop("rank")
+    ranged = offered.repartitionByRange("avid").withColumn("stretch", F.spark_partition_id())
+    ranged = materialize(ranged, "offered")
+    around = Window.partitionBy("stretch").orderBy("avid", "channel_id").rowsBetween(-2 * k, 2 * k)
+    neighbours = ranged.withColumn("around", F.collect_list("channel_id").over(around))
+    neighbours = neighbours.select("channel_id", F.explode("around"), F.lit(0))
+    so_far = materialize(_best(_measured(pairs.union(neighbours), channels), k), "best-so-far")
+
+    bars = so_far.where(F.col("rank") == k).select("channel_id", F.col("jaccard").alias("bar"))
+    seekers = followed.join(bars, "channel_id", "left").fillna({"bar": 0.0})
+    found = so_far.unionByName(_best(_over_the_bar(seekers, ranged.drop("stretch")), k))
+    # Leaving out ordinary users can only lower a pair, and with them it has had its chance above.
+    most = [F.max(name).alias(name) for name in ("common_users", "jaccard")]
+    return _best(found.groupBy("channel_id", "other_channel_id").agg(*most), k)
+
+
+def _over_the_bar(seekers: DataFrame, offered: DataFrame) -> DataFrame:
+    """The pairs that reach the seeker's ``bar`` by avid followers alone, each once.
+
+    That takes at least ``bar * audience`` of them, so one must be among the seeker's first few.
+    """
+    needed = F.greatest(F.lit(1), F.ceil(F.col("bar") * F.col("audience") - 1e-9))
+    prefix = F.slice("avid", 1, F.greatest(F.lit(0), F.size("avid") - needed + 1).cast("int"))
+    theirs = as_other(offered.withColumn("follower", F.explode("avid")), ["follower"])
+    met = pair_join(seekers.withColumn("follower", F.explode(prefix)), theirs, ["follower"])
+    first_meeting = F.array_intersect("avid", "other_avid")[0] == F.col("follower")
+    return _with_jaccard(met.where(first_meeting), F.lit(0)).where(F.col("jaccard") >= F.col("bar"))

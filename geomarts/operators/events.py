@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, TimestampType
 
 from geomarts.functions.parsing import parse_utc_timestamp
-from geomarts.operators.skew import fits_broadcast, lookup_join
+from geomarts.operators.skew import dimension_join, lookup_join
 from geomarts.schemas import (
     ENVELOPE_FIELDS,
     PAYLOAD_FIELDS,
@@ -60,8 +60,15 @@ def message_events(events: DataFrame) -> DataFrame:
 
 
 def flatten_events(events: DataFrame) -> DataFrame:
-    """Make a column of every payload field, known or not."""
-    return events.select("event_type", "date", "lat", "lon", "event.*")
+    """Make a column of every payload field, known or not.
+
+    A field named like a column of the flat table itself gets the prefix ``payload_``.
+    """
+    envelope = ("event_type", "date", "lat", "lon")
+    taken = {*envelope, ACTOR, "user_id", "city"}
+    fields = events.schema["event"].dataType.names
+    names = [f"payload_{name}" if name.lower() in taken else name for name in fields]
+    return events.select(*envelope, "event.*").toDF(*envelope, *names)
 
 
 def event_actor(prefix: str = "event.") -> Column:
@@ -86,11 +93,7 @@ def attach_user_city(acted: DataFrame, latest: DataFrame) -> DataFrame:
 
     The events are only shuffled if there are too many users to broadcast.
     """
-    users = actor_cities(latest)
-    if fits_broadcast(users):
-        joined = acted.join(F.broadcast(users), ACTOR, "left")
-    else:
-        joined = lookup_join(acted, users, [ACTOR], "left")
+    joined = dimension_join(acted, actor_cities(latest), [ACTOR], "left")
     return joined.select(*(F.col(f"`{name}`") for name in acted.columns), "user_id", "city")
 
 

@@ -16,7 +16,7 @@ from geomarts.operators.components import connected_components
 from geomarts.operators.contacts import both_ways, friendships, linked_users
 from geomarts.operators.recommendations import PAIR
 from geomarts.operators.sequences import first_row
-from geomarts.operators.skew import SaltedRows, lookup_join, pair_join
+from geomarts.operators.skew import SaltedRows, dimension_join, lookup_join, pair_join
 from geomarts.sources.scratch import materialize, scratch_path
 
 _ENDS = ["user_a", "user_b"]
@@ -86,10 +86,11 @@ def common_neighbours(pairs: DataFrame, ties: DataFrame) -> DataFrame:
     edges = ties.toDF(*_ENDS)
     degrees, ends = materialize(linked_users(edges), "degrees"), both_ways(edges)
     directed = _towards_busier(pairs.toDF(*_ENDS), degrees)
+    # A hub is common to most pairs, so its degree is looked up per tie and not per pair.
+    neighbours = dimension_join(ends.toDF("quiet", "user_id"), degrees, ["user_id"])
     return (
-        lookup_join(ends.toDF("quiet", "user_id"), directed, ["quiet"])
+        lookup_join(neighbours, directed, ["quiet"])
         .join(ends.toDF("busy", "user_id"), ["busy", "user_id"], "left_semi")
-        .join(degrees, "user_id")
         .select(*_ENDS, "user_id", "degree")
         .toDF(*pairs.columns, "user_id", "degree")
     )

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import functools
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from geomarts.functions.geo import EARTH_RADIUS_KM, distance_km, space_coordinates
 from geomarts.operators.components import connected_components
 from geomarts.operators.proximity import as_other, join_within, user_positions
-from geomarts.operators.skew import lookup_join
+from geomarts.operators.skew import dimension_join, lookup_join
 from geomarts.sources.scratch import materialize
 
 # Boxes are split four ways along each axis until they hold about this many spots.
@@ -30,21 +31,22 @@ def _cube(side_km: float) -> list[Column]:
     return [F.floor(F.col(axis) / side_km).alias(f"cube_{axis}") for axis in _AXES]
 
 
-def _spots(users: DataFrame, side_km: float, min_near: int) -> DataFrame:
+def _spots(users: DataFrame, side_km: float, min_near: int, keys: Sequence[str] = ()) -> DataFrame:
     """The occupied positions with their users and group. Both are named by their smallest id."""
     spots = (
-        users.groupBy("lat", "lon")
+        users.groupBy(*keys, "lat", "lon")
         .agg(F.count("*").alias("users"), F.min("user_id").alias("spot"))
         .withColumns(space_coordinates("lat", "lon"))
-        .withColumn("cube", F.struct(*_cube(side_km)))
+        .withColumn("cube", F.struct(*keys, *_cube(side_km)))
     )
     full_cubes = (
         spots.groupBy("cube")
         .agg(F.sum("users").alias("inside"), F.min("spot").alias("first_spot"))
         .where(F.col("inside") > min_near)
     )
+    group = F.coalesce("first_spot", "spot").alias("group")
     return lookup_join(spots, full_cubes, ["cube"], "left").select(
-        "spot", "lat", "lon", *_AXES, "users", F.coalesce("first_spot", "spot").alias("group")
+        *keys, "spot", "lat", "lon", *_AXES, "users", group
     )
 
 
@@ -82,8 +84,9 @@ def _classify(meetings: DataFrame, chord_km: float) -> DataFrame:
     return materialize(classified, "boxes-in-reach")
 
 
-def _users_in_reach(spots: DataFrame, radius_km: float, chord_km: float) -> DataFrame:
+def _users_in_reach(spots: DataFrame, radius_km: float, keys: Sequence[str] = ()) -> DataFrame:
     """Rows of ``spot``, ``other_group`` and ``other_users`` that count each near user once."""
+    chord_km = _chord_km(radius_km)
 
     def box(depth: int) -> Column:
         return F.struct("group", *_cube(_cube_side(chord_km) / 4**depth))
@@ -95,8 +98,8 @@ def _users_in_reach(spots: DataFrame, radius_km: float, chord_km: float) -> Data
     depths = max(0, math.ceil(math.log(largest / SPOTS_PER_BOX, 16)))
 
     # A group is at most one radius across, so its middle is half a radius from any of its spots.
-    groups = _with_middle(_boxes(spots, "group", box(0).alias("box")))
-    levels = [_classify(join_within(spots, groups, 1.6 * radius_km), chord_km)]
+    groups = _with_middle(_boxes(spots, *keys, "group", box(0).alias("box")))
+    levels = [_classify(join_within(spots, groups, 1.6 * radius_km, keys), chord_km)]
     for depth in range(depths):
         parts = _boxes(spots, "group", box(depth).alias("parent"), box(depth + 1).alias("box"))
         meetings = lookup_join(undecided(levels[-1]), as_other(parts, ["parent"]), ["parent"])
@@ -114,6 +117,20 @@ def _cube_side(chord_km: float) -> float:
     return (chord_km - _SLACK_KM) / math.sqrt(3)
 
 
+def _chord_km(radius_km: float) -> float:
+    if not 0 < radius_km <= 1000:
+        raise ValueError(f"the radius must be above 0 and at most 1000 km: {radius_km}")
+    return 2 * EARTH_RADIUS_KM * math.sin(radius_km / (2 * EARTH_RADIUS_KM))
+
+
+def count_near_pairs(users: DataFrame, radius_km: float, keys: Sequence[str]) -> DataFrame:
+    """For each value of ``keys``, the number of ``pairs`` of its users within the radius."""
+    spots = materialize(_spots(users, _cube_side(_chord_km(radius_km)), 0, keys), "spots")
+    in_reach = _users_in_reach(spots, radius_km, keys).groupBy("spot")
+    counted = in_reach.agg(F.sum("other_users").alias("near")).join(spots, "spot")
+    return counted.groupBy(*keys).agg(F.expr("sum(users * (near - 1)) div 2").alias("pairs"))
+
+
 def user_hotspots(latest: DataFrame, radius_km: float = 1.0, min_near: int = 4) -> DataFrame:
     """Each user's number of near users, their ``role`` and their ``hotspot_id``.
 
@@ -121,15 +138,12 @@ def user_hotspots(latest: DataFrame, radius_km: float = 1.0, min_near: int = 4)
     form a hotspot, named by its smallest core id. A ``border`` user joins the smallest hotspot
     that has a core user near; the rest are ``noise``. ``latest`` is read several times.
     """
-    if not 0 < radius_km <= 1000:
-        raise ValueError(f"the radius must be above 0 and at most 1000 km: {radius_km}")
-    chord_km = 2 * EARTH_RADIUS_KM * math.sin(radius_km / (2 * EARTH_RADIUS_KM))
     users = user_positions(latest)
-    spots = materialize(_spots(users, _cube_side(chord_km), min_near), "spots")
+    spots = materialize(_spots(users, _cube_side(_chord_km(radius_km)), min_near), "spots")
 
     # Only so many cubes fit into one spot's reach, which bounds the set of its near groups.
     surroundings = materialize(
-        _users_in_reach(spots, radius_km, chord_km)
+        _users_in_reach(spots, radius_km)
         .groupBy("spot")
         .agg(
             (F.sum("other_users") - 1).alias("near_users"),
@@ -140,13 +154,12 @@ def user_hotspots(latest: DataFrame, radius_km: float = 1.0, min_near: int = 4)
     )
     is_core = F.col("near_users") >= min_near
     core_groups = surroundings.where(is_core & (F.col("spot") == F.col("group")))
-    near_cores = surroundings.withColumn("node", F.explode("near_groups")).join(
-        core_groups.select(F.col("group").alias("node")), "node", "left_semi"
-    )
+    near_groups = surroundings.withColumn("node", F.explode("near_groups")).drop("near_groups")
+    cores = core_groups.select(F.col("group").alias("node"))
+    near_cores = dimension_join(near_groups, cores, ["node"], "left_semi")
+    chains = connected_components(near_cores.where(is_core).select("group", "node"))
     hotspots = (
-        near_cores.join(
-            connected_components(near_cores.where(is_core).select("group", "node")), "node", "left"
-        )
+        dimension_join(near_cores, chains, ["node"], "left")
         .groupBy("spot")
         .agg(F.min(F.coalesce("component", "node")).alias("hotspot_id"))
     )

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import heapq
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +46,13 @@ class Sites:
     name: str
     lat: str
     lon: str
+    _indexes: dict[int, _TieredIndex | None] = field(default_factory=dict, init=False, repr=False)
+
+    def broadcast_index(self, k: int) -> _TieredIndex | None:
+        """The cell lists for ``k`` names, built once; None if they are too large to broadcast."""
+        if k not in self._indexes:
+            self._indexes[k] = _broadcast_index(self, k)
+        return self._indexes[k]
 
     def usable(self) -> DataFrame:
         """The rows that have a name and a valid position."""
@@ -61,7 +68,7 @@ def with_candidates(
     if no site is usable; ``how="inner"`` drops those points instead.
     """
     valid = valid_position(lat, lon)
-    index = _broadcast_index(sites, k)
+    index = sites.broadcast_index(k)
     if index is not None:
         celled = points.withColumn("_cell", F.when(valid, index.cell(lat, lon)).otherwise(-1))
         joined = celled.join(F.broadcast(index.cells), "_cell", how)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,9 @@ from geomarts.operators.nearest import Sites, with_candidates, with_nearest
 from geomarts.schemas import CITY_FIELDS
 
 
+@functools.lru_cache(maxsize=8)
 def _city_sites(cities: DataFrame) -> Sites:
+    """The same sites for the same DataFrame, so that a stream builds their index only once."""
     return Sites(cities.select(*CITY_FIELDS), "city", "city_lat", "city_lon")
 
 

@@ -28,7 +28,8 @@ def as_other(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.toDF(*(name if name in keys else f"other_{name}" for name in rows.columns))
 
 
-def _cell_size_km(radius_km: float) -> float:
+def cell_size_km(radius_km: float) -> float:
+    """The size of grid cell that suits a search radius."""
     if not radius_km >= 0:
         raise ValueError(f"the radius must not be negative: {radius_km}")
     return max(2 * radius_km, _ONE_METRE)
@@ -57,7 +58,7 @@ def join_within(
     of ``others`` prefixed ``other_``. ``condition`` is tested before the distance. Only
     neighbouring grid cells meet, and crowded cells are split over tasks. ``others`` is read twice.
     """
-    size, keys = _cell_size_km(radius_km), [*keys, *CELL]
+    size, keys = cell_size_km(radius_km), [*keys, *CELL]
     placed = as_other(with_cell(others, "lat", "lon", size), keys)
     candidates = pair_join(placed, with_cells_in_reach(points, "lat", "lon", size, radius_km), keys)
     return _within(candidates if condition is None else candidates.where(condition), radius_km)
@@ -140,7 +141,7 @@ def co_presence(located: DataFrame, radius_km: float = 1.0, minutes: int = 60) -
         "sightings",
     )
     user, other, ts, other_ts = map(F.col, ("user_id", "other_user_id", "ts", "other_ts"))
-    size, keys, until = _cell_size_km(radius_km), ["slot", *CELL], ts + minutes_interval(minutes)
+    size, keys, until = cell_size_km(radius_km), ["slot", *CELL], ts + minutes_interval(minutes)
     slot_minutes = max(2 * minutes, 1)
     own_slot = time_slot(ts, slot_minutes)
 
@@ -150,11 +151,12 @@ def co_presence(located: DataFrame, radius_km: float = 1.0, minutes: int = 60) -
         sightings.withColumn("slot", slots_ahead), "lat", "lon", size, radius_km
     )
     about = placed.select(*keys, other).distinct()
-    in_company = pair_join(about, looking_ahead, keys).where(user != other)
+    in_company = pair_join(about, looking_ahead, keys, lopsided=True).where(user != other)
+    in_company = materialize(in_company, "in-company")
     follows = other_ts.between(ts, until) & ((ts < other_ts) | (user < other))
-    candidates = pair_join(placed, in_company, [*keys, "other_user_id"]).where(follows)
+    candidates = pair_join(placed, in_company, [*keys, "other_user_id"], lopsided=True)
     return (
-        _within(candidates, radius_km)
+        _within(candidates.where(follows), radius_km)
         .groupBy(F.least(user, other).alias("user_a"), F.greatest(user, other).alias("user_b"))
         .agg(
             F.sum(F.col("messages") * F.col("other_messages")).alias("encounters"),

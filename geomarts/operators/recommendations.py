@@ -15,11 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geomarts.functions.clock import with_processing_time
-from geomarts.functions.geo import distance_km, whole_metres
+from geomarts.functions.geo import distance_km
 from geomarts.operators.channels import channel_subscriptions
-from geomarts.operators.contacts import both_ways, contact_links, first_contact_date
+from geomarts.operators.contacts import contact_links
 from geomarts.operators.proximity import as_other, join_within
-from geomarts.operators.sequences import top_rows
 from geomarts.sources.scratch import materialize
 
 RADIUS_KM = 1.0
@@ -62,6 +61,15 @@ def co_subscriber_pairs(
     return pairs.select(*PAIR, "channel_id", "zone_id", "timezone", "distance_km")
 
 
+def sharing_pairs(
+    subscriptions: DataFrame, latest: DataFrame, radius_km: float = RADIUS_KM
+) -> DataFrame:
+    """``co_subscriber_pairs`` with one row per pair, and its number of ``shared_channels``."""
+    per_channel = co_subscriber_pairs(subscriptions, latest, radius_km)
+    pairs = per_channel.groupBy(*PAIR, "zone_id", "timezone", "distance_km")
+    return pairs.agg(F.count("*").alias("shared_channels"))
+
+
 def same_city_pairs(pairs: DataFrame, latest: DataFrame) -> DataFrame:
     """Of candidate pairs from any source, those in one city, with ``zone_id`` and distance."""
     users = placed_users(latest)
@@ -84,10 +92,7 @@ def recommended_pairs(
     subscriptions: DataFrame, links: DataFrame, latest: DataFrame, radius_km: float = RADIUS_KM
 ) -> DataFrame:
     """One row per recommended pair, with its city, distance and number of shared channels."""
-    per_channel = exclude_contacts(co_subscriber_pairs(subscriptions, latest, radius_km), links)
-    return per_channel.groupBy(*PAIR, "zone_id", "timezone", "distance_km").agg(
-        F.count("*").alias("shared_channels")
-    )
+    return exclude_contacts(sharing_pairs(subscriptions, latest, radius_km), links)
 
 
 def friend_recommend(
@@ -111,45 +116,6 @@ def friend_recommend(
     return stamped.select(*PAIR, *reason, "zone_id", "local_time", "processed_dttm")
 
 
-def ranked_suggestions(recommended: DataFrame, k: int = 10) -> DataFrame:
-    """Each user's ``k`` best candidates among ``recommended_pairs``: by channels, then nearness."""
-    measured = recommended.select(
-        *(F.col(user).cast("bigint") for user in PAIR),
-        "shared_channels",
-        whole_metres("distance_km").cast("int").alias("distance_m"),
-    )
-    candidates = both_ways(measured, *PAIR).withColumnRenamed("other_id", "candidate_id")
-    order = [F.desc("shared_channels"), "distance_m", "candidate_id"]
-    return top_rows(candidates, ["user_id"], order, k).select(
-        "user_id", "rank", "candidate_id", "shared_channels", "distance_m"
-    )
-
-
-def backtest(nearby: DataFrame, sharing: DataFrame, links: DataFrame, cutoff: dt.date) -> DataFrame:
-    """Per city, how many pairs recommended at ``cutoff`` have since written, against a control.
-
-    ``nearby`` and ``sharing`` are ``nearby_pairs`` and ``co_subscriber_pairs`` as of the cutoff,
-    and ``links`` are today's. Of the neighbours who had not written by then, those who shared a
-    channel were recommended, and the others are the control.
-    """
-    began = links.select(*as_pair("user_a", "user_b"), first_contact_date().alias("began"))
-    recommended = sharing.select(*PAIR).distinct().withColumn("chosen", F.lit(True))
-    chosen, converted = F.col("chosen").isNotNull(), F.col("began").isNotNull()
-    return (
-        nearby.join(recommended, PAIR, "left")
-        .join(began, PAIR, "left")
-        .where(~converted | (F.col("began") > F.lit(cutoff)))
-        .groupBy("zone_id")
-        .agg(
-            F.count_if(chosen).alias("recommended"),
-            F.count_if(chosen & converted).alias("recommended_converted"),
-            F.count_if(~chosen).alias("control"),
-            F.count_if(~chosen & converted).alias("control_converted"),
-        )
-        .withColumn("conversion_rate", F.try_divide("recommended_converted", "recommended"))
-    )
-
-
 def recommendation_changes(old: DataFrame, new: DataFrame, links: DataFrame) -> DataFrame:
     """What differs between two editions of the pairs, as ``change``.
 

@@ -1,50 +1,53 @@
-"""Users anywhere who follow largely the same channels.
+"""Users anywhere who follow largely the same channels, found exactly at any size of set.
 
-Ordinary users are matched exactly, by prefix filtering (Bayardo, Ma and Srikant, 2007): with
-channels ordered from rare to popular, two similar sets must share two of their first channels.
-The popular channels, which would pair everyone, thus hardly ever make a candidate. Users with too
-many channels to hold in a row are matched by MinHash instead. Every candidate is then measured
-exactly.
+A set is dealt into parts of a few dozen channels by their hash; most sets have just one part. If two
+sets are alike, then so are their parts of at least one number, since a ratio of sums can't exceed
+all the single ratios. Parts meet by prefix filtering (Bayardo, Ma and Srikant, 2007): with channels
+ordered from rare to popular, two similar parts must share two of their first channels. The popular
+channels, which would pair everyone, thus hardly ever make a candidate.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geomarts.operators.channels import with_channel_count
+from geomarts.operators.channels import channel_sets
 from geomarts.operators.proximity import as_other
 from geomarts.operators.recommendations import as_pair
 from geomarts.operators.skew import lookup_join, pair_join
 from geomarts.sources.scratch import materialize
 
-MAX_LISTED_CHANNELS = 64
-_HASHES_PER_BAND = 3
-_MISS_CHANCE = 0.01
+CHANNELS_PER_PART = 32
+_PART = ["parts", "part"]
 
 
 def similar_subscribers(
     subscriptions: DataFrame, min_shared: int = 3, min_jaccard: float = 0.5
 ) -> DataFrame:
-    """The pairs of users whose channel sets are alike, with ``shared_channels`` and ``jaccard``.
+    """All pairs of users whose channel sets are alike, with ``shared_channels`` and ``jaccard``.
 
-    A pair can only be missed if a user in it follows more than ``MAX_LISTED_CHANNELS`` channels
-    and their sets differ, and then with a chance of at most 1%. ``subscriptions`` are read
-    several times.
+    Equal sets are compared once, however many users have them. ``subscriptions`` are read several
+    times.
     """
     if min_shared < 2 or not 0 < min_jaccard < 1:
         raise ValueError("min_shared must be at least 2, and min_jaccard between 0 and 1")
-    channels = F.col("channels")
-    follows = with_channel_count(subscriptions.select("channel_id", "user_id"))
-    follows = materialize(follows.where(channels >= min_shared), "follows")
+    follows = subscriptions.select("channel_id", "user_id")
+    users = materialize(channel_sets(follows).where(F.col("channels") >= min_shared), "sets")
+    parts = materialize(_parts(follows, users, min_jaccard), "set-parts")
+    candidates = materialize(_candidates(parts, min_shared, min_jaccard), "candidates")
 
-    pairs = _listed_pairs(follows.where(channels <= MAX_LISTED_CHANNELS), min_shared, min_jaccard)
-    if not follows.where(channels > MAX_LISTED_CHANNELS).isEmpty():
-        large = follows.where(channels > MAX_LISTED_CHANNELS * min_jaccard)
-        pairs = pairs.unionByName(_minhash_pairs(large, min_shared, min_jaccard))
-    return pairs
+    theirs = as_other(parts, _PART)
+    measured = (
+        pair_join(candidates, parts, ["set", "parts"])
+        .join(theirs, ["other_set", *_PART])
+        .groupBy("set", "other_set", "channels", "other_channels")
+        .agg(F.sum(F.size(F.array_intersect("listed", "other_listed"))).alias("shared_channels"))
+    )
+    halves = pair_join(users, _alike(measured, min_shared, min_jaccard), ["set", "channels"])
+    pairs = pair_join(as_other(users, []), halves, ["other_set", "other_channels"])
+    ordered = pairs.where(F.col("user_id") < F.col("other_user_id"))
+    return ordered.select(*as_pair("user_id", "other_user_id"), "shared_channels", "jaccard")
 
 
 def _alike(measured: DataFrame, min_shared: int, min_jaccard: float) -> DataFrame:
@@ -55,66 +58,48 @@ def _alike(measured: DataFrame, min_shared: int, min_jaccard: float) -> DataFram
     return scored.where((shared >= min_shared) & (F.col("jaccard") >= min_jaccard))
 
 
-def _as_result(pairs: DataFrame) -> DataFrame:
-    return pairs.select(*as_pair("user_id", "other_user_id"), "shared_channels", "jaccard")
+def _halvings(channels: Column) -> Column:
+    return F.greatest(F.lit(0), F.ceil(F.log2(channels / CHANNELS_PER_PART))).cast("int")
 
 
-def _listed_pairs(follows: DataFrame, min_shared: int, min_jaccard: float) -> DataFrame:
-    """Compare distinct sets once, however many users have them, and then name their users."""
-    audiences = follows.groupBy("channel_id").agg(F.count("*").alias("audience"))
-    rarest_first = F.sort_array(F.collect_list(F.struct("audience", "channel_id")))["channel_id"]
-    users = lookup_join(follows, audiences, ["channel_id"]).groupBy("user_id")
-    users = materialize(users.agg(rarest_first.alias("set")), "channel-sets")
+def _parts(follows: DataFrame, users: DataFrame, min_jaccard: float) -> DataFrame:
+    """Each distinct set's parts, rarest channel first.
 
+    Two sets are compared in as many parts as the smaller has, so a set is also dealt into those
+    fewer parts that a partner can have.
+    """
+    delegates = users.groupBy("set", "channels").agg(F.min("user_id").alias("user_id"))
+    audiences = follows.groupBy("channel_id").agg(F.count("*").alias("audience"))
+    rows = lookup_join(lookup_join(follows, audiences, ["channel_id"]), delegates, ["user_id"])
     size = F.col("channels")
-    must_share = F.greatest(F.lit(min_shared), F.ceil(size * min_jaccard - 1e-9)).cast("int")
-    prefix = F.slice("set", 1, size - must_share + 2)
-    keys = ["rarest", "next_rarest"]
-    signed = (
-        users.select("set", F.size("set").alias("channels"))
-        .distinct()
-        .select("set", size, F.posexplode(prefix).alias("place", "rarest"))
-        .withColumn("next_rarest", F.explode(F.slice(prefix, F.col("place") + 2, size)))
-        .drop("place")
-    )
-    common = F.col("common")
-    # Two sets can meet under many signatures. Only that of their two rarest common channels counts.
-    measured = (
-        pair_join(signed, as_other(signed, keys), keys)
-        .withColumn("common", F.array_intersect("set", "other_set"))
-        .where(F.slice(common, 1, 2) == F.array(*keys))
-        .withColumn("shared_channels", F.size(common).cast("bigint"))
+    halvings = F.sequence(_halvings(size * min_jaccard - 1e-9), _halvings(size))
+    rarest_first = F.sort_array(F.collect_list(F.struct("audience", "channel_id")))["channel_id"]
+    return (
+        rows.withColumn("parts", F.explode(F.transform(halvings, lambda n: F.pow(2, n).cast("int"))))
+        .groupBy("set", size, "parts", F.pmod(F.hash("channel_id"), "parts").alias("part"))
+        .agg(rarest_first.alias("listed"))
     )
-    halves = pair_join(users, _alike(measured, min_shared, min_jaccard), ["set"])
-    pairs = pair_join(as_other(users, []), halves, ["other_set"])
-    return _as_result(pairs.where(F.col("user_id") < F.col("other_user_id")))
-
-
-def _minhash_pairs(follows: DataFrame, min_shared: int, min_jaccard: float) -> DataFrame:
-    """The pairs with a user too large to list. Sets stay rows, and are intersected by joins."""
-    bands = math.ceil(math.log(_MISS_CHANCE) / math.log1p(-(min_jaccard**_HASHES_PER_BAND)))
 
-    def minhash(row: int) -> Column:
-        return F.min(F.xxhash64("band", F.lit(row), "channel_id"))
 
-    keys = ["band", "signature"]
-    signed = materialize(
-        follows.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .groupBy("user_id", "channels", "band")
-        .agg(F.xxhash64(*map(minhash, range(_HASHES_PER_BAND))).alias("signature")),
-        "minhashes",
-    )
-    candidates = (
-        pair_join(signed, as_other(signed, keys), keys)
-        .where(F.col("user_id") < F.col("other_user_id"))
-        .where(F.greatest("channels", "other_channels") > MAX_LISTED_CHANNELS)
-        .select("user_id", "other_user_id")
-        .distinct()
+def _candidates(parts: DataFrame, min_shared: int, min_jaccard: float) -> DataFrame:
+    """The pairs of sets that could be alike if they agreed in all parts but the one they met in."""
+    size = F.size("listed")
+    elsewhere = F.col("channels") - size
+    must_share = F.greatest(min_shared - elsewhere, F.ceil(size * min_jaccard - 1e-9)).cast("int")
+    prefix = F.slice("listed", 1, size - must_share + 2)
+    # Where one shared channel can be enough, a channel is also paired with itself.
+    followers = F.slice(prefix, F.col("place") + F.least(must_share, F.lit(2)), size)
+    keys = [*_PART, "rarest", "next_rarest"]
+    signed = (
+        parts.select("*", F.posexplode(prefix).alias("place", "rarest"))
+        .withColumn("next_rarest", F.explode(followers))
+        .withColumn("elsewhere", elsewhere)
+        .drop("place")
     )
-    measured = (
-        pair_join(follows, candidates, ["user_id"])
-        .join(as_other(follows, ["channel_id"]), ["other_user_id", "channel_id"])
-        .groupBy("user_id", "other_user_id", "channels", "other_channels")
-        .agg(F.count("*").alias("shared_channels"))
+    common = F.size(F.array_intersect("listed", "other_listed"))
+    at_best = pair_join(signed, as_other(signed, keys), keys).withColumn(
+        "shared_channels", common + F.least("elsewhere", "other_elsewhere")
     )
-    return _as_result(_alike(measured, min_shared, min_jaccard))
+    of_smaller = F.col("parts") == F.pow(2, _halvings(F.least("channels", "other_channels")))
+    hopeful = _alike(at_best.where(of_smaller), min_shared, min_jaccard)
+    return hopeful.select("set", "other_set", "parts").distinct()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geomarts.operators.skew import SaltedRows, parallelism
 from geomarts.sources.scratch import materialize
 
 # HyperLogLog precision: 2**bits registers, for standard errors of 0.8% and 1.2%.
@@ -88,7 +89,8 @@ def co_subscriber_reach(subscriptions: DataFrame) -> DataFrame:
 
     ``pair_rows`` is what listing those pairs channel by channel would take. The sketches of the
     largest channels are broadcast and attached after the shuffle, since they are both the biggest
-    and the most often needed. ``subscriptions`` are read twice.
+    and the most often needed. The channels of a very avid user are merged in slices first, and
+    only such users' sketches enter the last shuffle. ``subscriptions`` are read three times.
     """
     sketches = subscriptions.groupBy("channel_id").agg(
         (F.count("*") - 1).alias("others"),
@@ -101,15 +103,26 @@ def co_subscriber_reach(subscriptions: DataFrame) -> DataFrame:
         {"others": "large_others", "sketch": "large_sketch"}
     )
     others, sketch = F.coalesce("others", "large_others"), F.coalesce("sketch", "large_sketch")
-    estimate = F.hll_sketch_estimate(F.hll_union_agg(sketch)) - 1
-    return (
+    is_avid = SaltedRows(subscriptions, ["user_id"]).is_hot
+    slices = F.lit(4 * parallelism(subscriptions.sparkSession))
+    in_slices = (
         subscriptions.join(sketches.join(largest, "channel_id", "left_anti"), "channel_id", "left")
-        .repartition("user_id")
+        .withColumn("slice", F.when(is_avid, F.pmod(F.hash("channel_id"), slices)))
+        .repartition("user_id", "slice")
         .join(F.broadcast(large), "channel_id", "left")
-        .groupBy("user_id")
+        .groupBy("user_id", "slice")
         .agg(
             F.count("*").alias("channels"),
             F.sum(others).alias("pair_rows"),
-            F.least(F.greatest(estimate, F.max(others)), F.sum(others)).alias("reach"),
+            F.max(others).alias("at_least"),
+            F.hll_union_agg(sketch).alias("merged"),
         )
+        .withColumn("estimate", F.hll_sketch_estimate("merged"))
+        .withColumn("merged", F.when(is_avid, F.col("merged")))
+    )
+    estimate = F.greatest(F.max("estimate"), F.hll_sketch_estimate(F.hll_union_agg("merged"))) - 1
+    return in_slices.groupBy("user_id").agg(
+        F.sum("channels").alias("channels"),
+        F.sum("pair_rows").alias("pair_rows"),
+        F.least(F.greatest(estimate, F.max("at_least")), F.sum("pair_rows")).alias("reach"),
     )

@@ -69,29 +69,49 @@ class SaltedRows:
         cases = [F.when(self._key_hash.isin(keys), slices) for slices, keys in tiers.items()]
         return F.coalesce(*cases, F.lit(1)) if cases else None
 
+    @property
+    def has_hot_keys(self) -> bool:
+        """Whether any key is cut into slices."""
+        return self._slices is not None
+
     @property
     def is_hot(self) -> Column:
         """Whether a row's key is one of those that are cut into slices."""
         return F.lit(False) if self._slices is None else self._slices > 1
 
-    def join(self, other: DataFrame, how: str = "inner", *, fans_out: bool = False) -> DataFrame:
+    def _sliced(
+        self, rows: DataFrame, other: DataFrame, name: str
+    ) -> tuple[DataFrame, DataFrame, list[str]]:
+        """Deal ``rows`` to their key's slices, and repeat ``other`` for each; also the added key."""
+        if self._slices is None:
+            return rows, other, []
+        # The input partition parts equal rows. Unlike a random salt, it is the same on a retry.
+        salt = F.hash("*", F.spark_partition_id())
+        own = F.when(self._slices == 1, 0).otherwise(F.pmod(salt, self._slices))
+        each = F.explode(F.sequence(F.lit(0), self._slices - 1))
+        return rows.withColumn(name, own), other.withColumn(name, each), [name]
+
+    def join(
+        self, other: DataFrame | SaltedRows, how: str = "inner", *, fans_out: bool = False
+    ) -> DataFrame:
         """Join with ``other``; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
+        In an inner join ``other`` may be salted as well, so that its hot keys are also cut.
         ``fans_out`` says that the join makes far more rows than it reads. It is then spread over
         all tasks, even if its inputs are so small that Spark would give them to a few.
         """
-        left, right, keys = self.rows, other, self.keys
-        if self._slices is not None:
-            # The input partition parts equal rows. Unlike a random salt, it is the same on a retry.
-            salt = F.hash("*", F.spark_partition_id())
-            own = F.when(self._slices == 1, 0).otherwise(F.pmod(salt, self._slices))
-            left = left.withColumn("_slice", own)
-            right = right.withColumn("_slice", F.explode(F.sequence(F.lit(0), self._slices - 1)))
-            keys = [*keys, "_slice"]
+        both = isinstance(other, SaltedRows)
+        if both and how != "inner":
+            raise ValueError("only an inner join can be salted on both sides")
+        left, right, salts = self._sliced(self.rows, other.rows if both else other, "_slice")
+        if both:
+            right, left, more = other._sliced(right, left, "_other_slice")
+            salts += more
+        keys = [*self.keys, *salts]
         if fans_out:
             left = left.repartition(self._tasks, *keys)
             right = right.repartition(self._tasks, *keys)
-        return left.join(right, keys, how).drop("_slice")
+        return left.join(right, keys, how).drop(*salts)
 
 
 def lookup_join(
@@ -104,9 +124,22 @@ def lookup_join(
     return SaltedRows(facts, keys).join(dimension, how)
 
 
-def pair_join(crowd: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+def dimension_join(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A ``lookup_join`` that leaves the facts unshuffled if ``dimension`` measures small enough."""
+    if fits_broadcast(dimension):
+        return facts.join(F.broadcast(dimension), list(keys), how)
+    return lookup_join(facts, dimension, keys, how)
+
+
+def pair_join(
+    crowd: DataFrame, others: DataFrame, keys: Sequence[str], *, lopsided: bool = False
+) -> DataFrame:
     """Join many rows to many, spreading the pairs of a crowded key over many tasks.
 
-    ``crowd`` is read twice.
+    ``crowd`` is read twice. ``lopsided`` says that a key can be huge among ``others`` while it is
+    small in ``crowd``; they are then measured too.
     """
-    return SaltedRows(crowd, keys, PAIR_SLICE_ROWS).join(others, fans_out=True)
+    partner = SaltedRows(others, keys) if lopsided else others
+    return SaltedRows(crowd, keys, PAIR_SLICE_ROWS).join(partner, fans_out=True)

@@ -26,13 +26,23 @@ def _hop_km() -> Column:
     return distance_km("previous.event_lat", "previous.event_lon", *_POSITION)
 
 
+def _arrivals(messages: DataFrame, *block: str) -> DataFrame:
+    in_order = Window.partitionBy("user_id", *block).orderBy(*MESSAGE_ORDER)
+    compared = messages.withColumn("previous_city", F.lag("city").over(in_order))
+    return compared.where(~F.col("city").eqNullSafe(F.col("previous_city")))
+
+
 def city_changes(located: DataFrame) -> DataFrame:
-    """A user's first message, and each one sent from another city than ``previous_city``."""
-    return (
-        with_previous(in_blocks(located), "user_id", MESSAGE_BLOCK, MESSAGE_ORDER, ["city"])
-        .select(*located.columns, F.col("previous.city").alias("previous_city"))
-        .where(~F.col("city").eqNullSafe(F.col("previous_city")))
-    )
+    """A user's first message, and each one sent from another city than ``previous_city``.
+
+    Messages are shuffled once. Those of a busy user are first cut down to the changes within each
+    block. ``located`` is read several times.
+    """
+    users = SaltedRows(located, ["user_id"])
+    if users.has_hot_keys:
+        thinned = _arrivals(in_blocks(located.where(users.is_hot)), *MESSAGE_BLOCK)
+        located = located.where(~users.is_hot).union(thinned.select(*located.columns))
+    return _arrivals(located)
 
 
 def _runs_in_blocks(located: DataFrame) -> DataFrame:

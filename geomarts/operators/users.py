@@ -38,7 +38,7 @@ def user_activity(
 ) -> DataFrame:
     """Each user's current city, home city, travel history and the local time they last wrote.
 
-    ``latest`` is ``messages.latest_location`` of ``located``, which is read twice.
+    ``latest`` is ``messages.latest_location`` of ``located``, which is read several times.
     """
     homes = home_city(city_streaks(located), streak_days)
     return assemble_user_activity(latest, homes, travel_history(located))

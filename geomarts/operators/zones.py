@@ -8,12 +8,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geomarts.functions.clock import each_day, with_calendar, with_local_time
 from geomarts.functions.geo import valid_position
-from geomarts.operators.events import ACTOR, with_registrations
+from geomarts.operators.events import ACTOR
 
 ZONE_MONTH = ("city", "year", "month")
 ZONE_WEEK = (*ZONE_MONTH, "week")
@@ -36,12 +36,25 @@ def week_counts() -> list[Column]:
     ]
 
 
+def actor_weeks(acted: DataFrame, *keys: str) -> DataFrame:
+    """Per actor and week: the ``first_date``, the counts, and ``_events`` of any type."""
+    weeks = with_calendar(acted).groupBy(ACTOR, *keys, "year", "month", "week")
+    totals = F.min("date").alias("first_date"), *week_counts(), F.count("*").alias("_events")
+    return weeks.agg(*totals)
+
+
 def weekly_zone_counts(zoned: DataFrame) -> DataFrame:
     """Messages, reactions, subscriptions and registrations per city and week.
 
-    A week that spans two months gives a row in each. ``zoned`` is read twice.
+    A week that spans two months gives a row in each. Actors register as in
+    ``events.registrations``, which is found from their weeks, so ``zoned`` is read once.
     """
-    return with_calendar(with_registrations(zoned)).groupBy(*ZONE_WEEK).agg(*week_counts())
+    actor = F.col(ACTOR)
+    in_order = Window.partitionBy(actor).orderBy("first_date", F.asc_nulls_last("city"))
+    registers = actor.isNotNull() & (F.row_number().over(in_order) == 1)
+    weeks = actor_weeks(zoned, "city")
+    counted = weeks.withColumn("week_user", F.col("week_user") + registers.cast("int"))
+    return counted.groupBy(*ZONE_WEEK).agg(*(F.sum(name).alias(name) for name in WEEK_COUNTS))
 
 
 def monthly_zone_counts(zoned: DataFrame) -> DataFrame:

@@ -7,11 +7,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geomarts.jobs import loading
+from geomarts.jobs import compaction, erasure, loading
 from geomarts.operators import events, quality
 from geomarts.plans.snapshot import read_history, read_table, scratch_lake, table_path
-from geomarts.sources.events import read_core_events, read_events
-from geomarts.sources.scratch import scratch_path
+from geomarts.sources.events import append_to_days, read_core_events, read_events
+from geomarts.sources.scratch import materialize, scratch_path
+
+
+def _per_day(rows: DataFrame, name: str) -> DataFrame:
+    return rows.groupBy("date").agg(F.count("*").alias(name))
 
 
 def read_event_window(
@@ -37,14 +41,10 @@ def late_events_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     before = read_history(spark, data_dir).events
     lake = scratch_lake(spark, before)
     added = loading.merge_late_events(read_table(spark, data_dir, "late_events"), lake.events_path)
-
-    def per_day(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("date").agg(F.count("*").alias(name))
-
     return (
-        per_day(before, "rows_before")
-        .join(per_day(added, "rows_added"), "date", "full")
-        .join(per_day(read_core_events(spark, lake.events_path), "rows_after"), "date", "full")
+        _per_day(before, "rows_before")
+        .join(_per_day(added, "rows_added"), "date", "full")
+        .join(_per_day(read_core_events(spark, lake.events_path), "rows_after"), "date", "full")
         .fillna(0)
     )
 
@@ -68,3 +68,34 @@ def user_sample(
     history = read_history(spark, data_dir)
     sample_path = scratch_lake(spark).events_path
     return loading.sample_users(history.events, history.latest, sample_path, fraction, seed)
+
+
+def compact_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a lake by one delivery per day of arrival, compact it, and report each day's files."""
+    history, late = read_history(spark, data_dir), read_table(spark, data_dir, "late_events")
+    path = scratch_lake(spark, history.events).events_path
+    arrival = F.col("received_at").cast("date")
+    for day in sorted(late.agg(F.collect_set(arrival)).first()[0]):
+        append_to_days(late.where(arrival == day).drop("received_at"), path)
+    before = materialize(compaction.day_files(spark, path), "files")
+    compaction.compact_days(spark, path)
+
+    arrivals = history.events.select("date", F.lit(None)).union(late.select("date", arrival))
+    after = compaction.day_files(spark, path).select("date", F.col("files").alias("files_after"))
+    return (
+        _per_day(arrivals.distinct(), "deliveries")
+        .join(_per_day(read_core_events(spark, path), "row_count"), "date")
+        .join(before.toDF("date", "bytes_before", "files_before"), "date")
+        .join(after, "date")
+    )
+
+
+def erase_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the accounts that moderators closed from a lake, and report each day's losses."""
+    history = read_history(spark, data_dir)
+    everyone = history.events.unionByName(read_table(spark, data_dir, "unverified_events"))
+    lake = scratch_lake(spark, everyone, history.cities)
+    closed = erasure.closed_accounts(read_table(spark, data_dir, "account_reviews"))
+    report = erasure.erase_accounts(lake, closed)
+    after = _per_day(read_core_events(spark, lake.events_path), "rows_after")
+    return report.join(after, "date", "left").fillna(0)

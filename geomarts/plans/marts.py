@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import contextlib
 import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from geomarts.jobs import marts, refresh
-from geomarts.plans.snapshot import read_history, scratch_lake
+from geomarts.jobs import loading, marts, refresh
+from geomarts.plans.snapshot import read_history, scratch_lake, table_path
+from geomarts.sources.events import read_core_events
 from geomarts.sources.files import Location
 from geomarts.sources.lake import Lake
+from geomarts.sources.scratch import empty_table, materialize
 
 # A fixed instant for the runs, so that the plans give the same rows every time.
 RUN_INSTANT = dt.datetime(2022, 6, 22, 3, 0)
@@ -65,6 +69,38 @@ def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.run_report(lake, run).drop("attempt")
 
 
+def publish_marts_on_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish eight days back, yesterday and today, with weekly zones, and report after each."""
+    history, reports = read_history(spark, data_dir), []
+    lake = scratch_lake(spark, history.events, history.cities)
+    for day in map(history.days_before_end, (8, 1, 0) if history.span[1] else ()):
+        refresh.publish_marts(lake, day)
+        summaries = [
+            refresh.table_summary(lake, name).select(
+                F.lit(day).alias("run_day"), "*", F.lit(lake.published_for(name)).alias("as_of")
+            )
+            for name in refresh.MARTS
+        ]
+        reports.append(materialize(functools.reduce(DataFrame.union, summaries), "published"))
+    columns = "run_day date, table_name string, row_count long, city_count long, as_of date"
+    return functools.reduce(DataFrame.union, reports, empty_table(spark, columns))
+
+
+def raw_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run raw days through a cleaned lake into the marts, and report what each layer holds."""
+    history = read_history(spark, data_dir)
+    lake = scratch_lake(spark, cities=history.cities)
+    loading.stage_clean_events(lake, history.events)
+    run = refresh.DailyRun(RUN_INSTANT + dt.timedelta(weeks=1))
+    refresh.raw_to_marts(lake, table_path(data_dir, "raw_events"), run)
+
+    report = refresh.run_report(lake, run).drop("attempt")
+    for name, path in {"events": lake.events_path, "quarantine": lake.quarantine_path}.items():
+        size = read_core_events(spark, path).agg(F.lit(name), F.count("*"), F.lit(None))
+        report = report.union(size)
+    return report
+
+
 class _DrillStop(Exception):
     """The planned stop of a restart drill."""
 

@@ -4,7 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from geomarts.operators import channels, hotspots, proximity, recommendations, similarity, sketches
+from geomarts.operators import (
+    channels,
+    crowds,
+    hotspots,
+    proximity,
+    reactions,
+    recommendations,
+    similarity,
+    sketches,
+)
 from geomarts.plans.snapshot import read_history
 
 
@@ -76,7 +85,8 @@ def friend_recommend_per_channel(spark: SparkSession, data_dir: str) -> DataFram
 
 def friend_recommend_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's ten best friend suggestions."""
-    return recommendations.ranked_suggestions(read_history(spark, data_dir).recommended)
+    history = read_history(spark, data_dir)
+    return crowds.ranked_suggestions(history.subscriptions, history.links, history.latest)
 
 
 def recommendation_backtest(spark: SparkSession, data_dir: str, days_back: int = 56) -> DataFrame:
@@ -84,8 +94,10 @@ def recommendation_backtest(spark: SparkSession, data_dir: str, days_back: int =
     history = read_history(spark, data_dir)
     cutoff = history.days_before_end(days_back)
     past = history.until(cutoff)
-    sharing = recommendations.co_subscriber_pairs(
-        channels.channel_subscriptions(past.acted), past.latest
-    )
-    nearby = recommendations.nearby_pairs(past.latest)
-    return recommendations.backtest(nearby, sharing, history.links, cutoff)
+    return crowds.backtest(past.subscriptions, history.links, past.latest, cutoff)
+
+
+def message_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many people reacted to each message, how soon and from how far away."""
+    history = read_history(spark, data_dir)
+    return reactions.message_engagement(history.tracks, history.acted, history.latest)

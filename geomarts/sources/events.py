@@ -6,11 +6,13 @@ import datetime as dt
 import re
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from geomarts.schemas import CORE_EVENT_SCHEMA, EVENT_SCHEMA, require_event_fields
 from geomarts.sources.files import Location
+from geomarts.sources.footers import file_per_schema
 from geomarts.sources.scratch import empty_table
 
 _DAY_FOLDER = re.compile(r"date=(\d{4}-\d\d-\d\d)")
@@ -33,21 +35,35 @@ def stored_days(
     return [day for day in days if (start or day) <= day <= (end or day)]
 
 
+def _has_stream_log(spark: SparkSession, base: str) -> bool:
+    """Whether Spark's file sink writes here. Readers then see only the files that it logged."""
+    return (Location(spark, base) / "_spark_metadata").exists()
+
+
 def _scan(
-    spark: SparkSession, reader: DataFrameReader, base: str, days: list[dt.date]
+    spark: SparkSession, schema: StructType | str, base: str, days: list[dt.date]
 ) -> DataFrame:
-    if (Location(spark, base) / "_spark_metadata").exists():
-        # A stream writes here. Only a read of the whole folder heeds its log of finished files.
+    reader = spark.read.schema(schema)
+    if _has_stream_log(spark, base):
         return reader.parquet(base).where(F.col("date").isin(days))
     return reader.option("basePath", base).parquet(*(f"{base}/date={day}" for day in days))
 
 
+def _checked_files(events: DataFrame) -> list[str]:
+    """One file of each schema under a scan. Raises, naming the day, if one lacks a field."""
+    files = file_per_schema(events)
+    for file in files:
+        schema, day = events.sparkSession.read.parquet(file).schema, _DAY_FOLDER.search(file)
+        require_event_fields(StructType([*schema]).add("date", "date") if day else schema, file)
+    return files
+
+
 def _read_all_fields(spark: SparkSession, base: str, days: list[dt.date]) -> DataFrame:
-    if not days:
+    files = days and _checked_files(_scan(spark, CORE_EVENT_SCHEMA, base, days))
+    if not files:
         return empty_table(spark, EVENT_SCHEMA)
-    events = _scan(spark, spark.read.option("mergeSchema", True), base, days)
-    require_event_fields(events.schema, base)
-    return events
+    merged = spark.read.parquet(*files, mergeSchema=True).withColumn("date", F.current_date())
+    return _scan(spark, merged.schema, base, days)
 
 
 def read_events(
@@ -55,7 +71,8 @@ def read_events(
 ) -> DataFrame:
     """The events of an inclusive date range, with every payload field that any of its days has.
 
-    Folders outside the range are neither listed nor opened. Missing days are no error.
+    Folders outside the range are neither listed nor opened. Missing days are no error, but a day
+    that lacks a required field is.
     """
     return _read_all_fields(spark, base, stored_days(spark, base, start, end))
 
@@ -67,7 +84,7 @@ def read_raw_events(
     if any(map(_DAY_FOLDER.fullmatch, Location(spark, path).names())):
         return read_events(spark, path, start, end)
     raw, date = spark.read.parquet(path, mergeSchema=True), F.col("date")
-    require_event_fields(raw.schema, path)
+    _checked_files(raw)
     if start is not None:
         raw = raw.where(date >= start)
     return raw if end is None else raw.where(date <= end)
@@ -75,40 +92,71 @@ def read_raw_events(
 
 def read_event_days(spark: SparkSession, base: str, days: Iterable[dt.date]) -> DataFrame:
     """Like ``read_events``, for days that need not follow each other."""
-    return _read_all_fields(spark, base, sorted(set(days) & set(stored_days(spark, base))))
+    wanted = set(days)
+    stored = stored_days(spark, base) if wanted else []
+    return _read_all_fields(spark, base, [day for day in stored if day in wanted])
 
 
 def read_core_events(
     spark: SparkSession, base: str, start: dt.date | None = None, end: dt.date | None = None
 ) -> DataFrame:
-    """The events of an inclusive date range under the declared schema, without extra fields.
-
-    This spares the pass over all file footers that ``read_events`` makes. Required fields are
-    checked on the first and the last day of the range.
-    """
+    """Like ``read_events``, under the declared schema and so without extra fields."""
     days = stored_days(spark, base, start, end)
     if not days:
         return empty_table(spark, CORE_EVENT_SCHEMA)
-    for day in {days[0], days[-1]}:
-        require_event_fields(_scan(spark, spark.read, base, [day]).schema, f"{base} on {day}")
-    return _scan(spark, spark.read.schema(CORE_EVENT_SCHEMA), base, days)
+    events = _scan(spark, CORE_EVENT_SCHEMA, base, days)
+    _checked_files(events)
+    return events
 
 
-def _by_day(rows: DataFrame) -> DataFrameWriter:
+def require_plain_table(spark: SparkSession, base: str) -> None:
+    """Refuse to write where a stream's log would hide the new files from every reader."""
+    if _has_stream_log(spark, base):
+        raise FileExistsError(f"{base} belongs to a streaming file sink; copy it to a new folder")
+
+
+def _by_day(rows: DataFrame, base: str, rebalance: bool = True) -> DataFrameWriter:
+    require_plain_table(rows.sparkSession, base)
+    restore_days(rows.sparkSession, base)
     # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
-    return rows.hint("rebalance", "date").write.partitionBy("date")
+    return (rows.hint("rebalance", "date") if rebalance else rows).write.partitionBy("date")
 
 
 def write_days(rows: DataFrame, base: str) -> None:
     """Replace the whole table at ``base`` with ``rows``, in day folders."""
-    _by_day(rows).option("partitionOverwriteMode", "static").parquet(base, mode="overwrite")
+    _by_day(rows, base).option("partitionOverwriteMode", "static").parquet(base, mode="overwrite")
+
+
+def replace_days(
+    rows: DataFrame, base: str, emptied: Iterable[dt.date] = (), rebalance: bool = True
+) -> None:
+    """Replace the days that occur in ``rows``, which may be computed from those very days.
+
+    The days in ``emptied`` are replaced by tables without rows. Other folders stay untouched.
+    Without ``rebalance``, each partition of ``rows`` writes one file per day that it has.
+    """
+    writer = _by_day(rows, base, rebalance).option("partitionOverwriteMode", "dynamic")
+    writer.parquet(base, mode="overwrite")
+    for day in set(emptied) & set(stored_days(rows.sparkSession, base)):
+        nothing = empty_table(rows.sparkSession, rows.drop("date").schema)
+        nothing.write.parquet(f"{base}/date={day}", mode="overwrite")
 
 
-def replace_days(rows: DataFrame, base: str) -> None:
-    """Replace the days that occur in ``rows``, leaving other folders untouched."""
-    _by_day(rows).option("partitionOverwriteMode", "dynamic").parquet(base, mode="overwrite")
+def restore_days(spark: SparkSession, base: str) -> None:
+    """Put in place any day whose replacement stopped after the old folder had gone.
+
+    Spark writes all new days to a hidden folder and marks that finished. Only then does it swap
+    them in, one at a time, so a day that is missing from the table is whole in that folder.
+    """
+    table = Location(spark, base)
+    names = table.names()
+    for staging in (table / name for name in names if name.startswith(".spark-staging-")):
+        waiting = staging.names()
+        for day in filter(_DAY_FOLDER.fullmatch, waiting if "_SUCCESS" in waiting else []):
+            if not (table / day).exists():
+                (staging / day).move_to(table / day)
 
 
 def append_to_days(rows: DataFrame, base: str) -> None:
     """Add ``rows`` to their day folders as new files, leaving existing files untouched."""
-    _by_day(rows).parquet(base, mode="append")
+    _by_day(rows, base).parquet(base, mode="append")

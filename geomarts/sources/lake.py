@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from geomarts.sources.files import Location
 from geomarts.sources.marts import read_mart, write_mart
 
 
@@ -15,17 +17,24 @@ class Lake:
     """A root folder with ``events/``, ``cities/`` and one folder per mart under ``analytics/``.
 
     ``paths`` puts single inputs or marts elsewhere, as in ``{"events": "s3a://raw/events"}``.
+    ``run_day``, if given, is noted with every mart that is written.
     """
 
     spark: SparkSession
     root: str
     paths: Mapping[str, str] = field(default_factory=dict)
+    run_day: dt.date | None = None
 
     @property
     def events_path(self) -> str:
         """The working layer of events, in day folders."""
         return self.paths.get("events", f"{self.root}/events")
 
+    @property
+    def quarantine_path(self) -> str:
+        """The rows that were kept out of the working layer, in day folders."""
+        return self.paths.get("quarantine", f"{self.root}/quarantine")
+
     @property
     def cities_path(self) -> str:
         """The city directory: a CSV file, or a folder of them."""
@@ -41,4 +50,15 @@ class Lake:
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a mart and return it as read back."""
-        return write_mart(rows, self.mart_path(name))
+        stored = write_mart(rows, self.mart_path(name))
+        if self.run_day:
+            self._day_note(name).create_json(str(self.run_day))
+        return stored
+
+    def published_for(self, name: str) -> dt.date | None:
+        """The day of the run that last wrote a mart; None if it is absent or has no such note."""
+        note = self._day_note(name)
+        return dt.date.fromisoformat(note.read_json()) if note.exists() else None
+
+    def _day_note(self, name: str) -> Location:
+        return Location(self.spark, self.mart_path(name)) / "_run_day.json"

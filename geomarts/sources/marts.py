@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from geomarts.sources.files import Location
+from geomarts.sources.scratch import materialize, scratch_scope
 
 
 class IncompleteTableError(FileNotFoundError):
@@ -24,7 +25,20 @@ def read_mart(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_mart(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` and return it as read back."""
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.parquet(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Replace the table at ``path`` and return it as read back.
+
+    A finished table is not touched until all of its successor is computed and stored in scratch
+    space, so a job that fails leaves it readable. Only the final copy takes it out of service.
+    """
+    spark = rows.sparkSession
+
+    def overwrite(content: DataFrame) -> None:
+        writer = content.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(path, mode="overwrite")
+
+    if completed_at(spark, path) is None:
+        overwrite(rows)
+    else:
+        with scratch_scope(spark):
+            overwrite(materialize(rows, "next-edition"))
+    return spark.read.schema(rows.schema).parquet(path)

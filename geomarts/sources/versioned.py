@@ -4,17 +4,19 @@ Parquet cannot be changed in place, and rewriting a large table for each small d
 much. So an update writes only its changed rows, to a new folder ``<table>/v=<n>``, and a reader
 lets the newest row of each key win. When such folders pile up, they are merged.
 
-An update counts once its record ``_commits/<n>-<label>.json`` exists. That gives three things:
+An update counts once its record under ``_commits`` exists. That gives three things:
 the tables of one job change together, an update that stopped halfway is simply done again, and a
 label that is already recorded is never applied twice. One job writes to a root at a time.
 
+A table that is looked up has a ``layout`` (see ``sources.layout``), which must follow from its key.
+
 Columns whose names start with an underscore are a job's own bookkeeping, hidden from readers.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import asdict, dataclass, replace
 from urllib.parse import quote, unquote
 
@@ -22,13 +24,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from geomarts.operators.skew import dimension_join
 from geomarts.sources.files import Location
+from geomarts.sources.layout import laid_out, near
 from geomarts.sources.marts import IncompleteTableError
-from geomarts.sources.scratch import empty_table
+from geomarts.sources.scratch import empty_table, scratch_scope
 
 MAX_FOLDERS = 16
+# Records are kept in folders of this many, so that finding the newest never lists them all.
+RECORDS_PER_FOLDER = 1000
 
-_COMMIT = re.compile(r"\d+-(.*)\.json")
+_COMMIT = re.compile(r"(\d+)-(.*)\.json")
 _FOLDER = re.compile(r"v=(\d+)")
 
 
@@ -39,6 +45,8 @@ class _Table:
     key: str | None
     schema: dict
     versions: list[int]
+    layout: str | None = None
+    buckets: int = 1
 
     @property
     def has_overrides(self) -> bool:
@@ -46,7 +54,7 @@ class _Table:
 
 
 def _live(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("_deleted").isNull()).drop("_deleted", "v")
+    return rows.where(F.col("_deleted").isNull()).drop("_deleted", "_place", "_bucket", "v")
 
 
 def _matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -57,64 +65,66 @@ def _matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 class TableView:
-    """The tables as one update left them."""
+    """The tables as one update left them, with the ``notes`` that the job keeps beside them."""
 
-    def __init__(self, root: Location, tables: Mapping[str, _Table]):
+    def __init__(self, root: Location, record: Mapping):
         self.root = root
-        self.tables = dict(tables)
+        self.tables = {name: _Table(**table) for name, table in record.get("tables", {}).items()}
+        self.notes = dict(record.get("notes", {}))
 
     def _all_rows(self, name: str, table: _Table) -> DataFrame:
         base = (self.root / name).path
         schema = StructType.fromJson(table.schema).add("_deleted", "boolean").add("v", "long")
+        if table.layout:
+            schema = schema.add("_place", "long").add("_bucket", "integer")
         reader = self.root.spark.read.schema(schema).option("basePath", base)
         return reader.parquet(*(f"{base}/v={version}" for version in table.versions))
 
-    def _newest_rows(self, name: str, table: _Table, among: DataFrame | None = None) -> DataFrame:
+    def _newest_rows(self, name: str, table: _Table) -> DataFrame:
         rows = self._all_rows(name, table)
-        wanted = rows if among is None else _matching(rows, among)
         if not table.has_overrides:
-            return wanted
+            return rows
         key, version = F.expr(table.key), F.col("v")
         changes = rows.where(version > table.versions[0])
         newest = changes.groupBy(key.alias("_key")).agg(F.max(version).alias("_newest"))
         outdated = (key == F.col("_key")) & (version < F.col("_newest"))
-        return wanted.join(newest, outdated, "left_anti")
+        keyed = rows.where(key.isNotNull()).join(newest, outdated, "left_anti")
+        return keyed.unionByName(rows.where(key.isNull()))
 
     def _absent(self, name: str, like: DataFrame | None) -> DataFrame:
         if like is None:
             raise IncompleteTableError(f"no table {name} has been stored under {self.root.path}")
         return empty_table(self.root.spark, like.schema)
 
-    def read(
-        self, name: str, like: DataFrame | None = None, among: DataFrame | None = None
-    ) -> DataFrame:
-        """A table, or its rows that match a row of ``among`` in that table's columns.
-
-        Before its first write a table is empty, with the columns of ``like``.
-        """
+    def read(self, name: str, like: DataFrame | None = None) -> DataFrame:
+        """A whole table. Before its first write it is empty, with the columns of ``like``."""
         if name not in self.tables:
             return self._absent(name, like)
-        return _live(self._newest_rows(name, self.tables[name], among))
+        return _live(self._newest_rows(name, self.tables[name]))
 
     def lookup(
-        self,
-        name: str,
-        keys: DataFrame,
-        like: DataFrame | None = None,
-        within: Column | None = None,
+        self, name: str, keys: DataFrame, like: DataFrame | None = None, *, hot_keys: bool = False
     ) -> DataFrame:
-        """A cheaper ``read`` of some rows, for when the columns of ``keys`` follow from the key.
+        """The rows that equal a row of ``keys``, whose columns must follow from the table's key.
 
-        ``within`` is a condition on the key that all wanted rows meet, such as a range. It spares
-        the join the rest of a large table.
+        Only the parts of the table in which its layout puts them are read, and ``keys`` are read
+        twice. ``hot_keys`` is for keys that are never null and may each match very many rows.
         """
         if name not in self.tables:
             return self._absent(name, like)
         table = self.tables[name]
         rows = self._all_rows(name, table)
-        rows = _matching(rows if within is None else rows.where(within), keys)
+        if table.layout:
+            rows = rows.where(near(keys, table.layout, table.buckets))
+        if hot_keys:
+            rows = dimension_join(rows, keys, keys.columns, "left_semi").select(*rows.columns)
+        else:
+            rows = _matching(rows, keys)
         if table.has_overrides:
-            age = F.rank().over(Window.partitionBy(F.expr(table.key)).orderBy(F.desc("v")))
+            key = F.expr(table.key)
+            # Rows with a null key are not each other's rivals.
+            rivals = Window.partitionBy(key, F.when(key.isNull(), F.struct("v", F.hash("*"))))
+            age = F.rank().over(rivals.orderBy(F.desc("v")))
             rows = rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
         return _live(rows)
 
@@ -125,44 +135,58 @@ class TableUpdate(TableView):
     Each write returns its ``rows`` as stored, which are cheap to read again.
     """
 
+    def __init__(self, root: Location, record: Mapping, buckets: int):
+        super().__init__(root, record)
+        self._buckets = buckets
+
     def upsert(
-        self, name: str, rows: DataFrame, key: str, deletes: DataFrame | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        key: str,
+        deletes: DataFrame | None = None,
+        layout: str | None = None,
     ) -> DataFrame:
         """Let ``rows`` replace the stored rows with their keys, and remove the keys in ``deletes``.
 
         ``key`` is an SQL expression. A null key replaces nothing; ``struct(a, b)`` makes a key of
         several columns, in which nulls are equal. A key in both ``rows`` and ``deletes`` stays.
         """
-        return self._add(name, rows, key, deletes)
+        return self._add(name, rows, key, deletes, layout)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, layout: str | None = None) -> DataFrame:
         """Add rows to a table that has no key."""
-        return self._add(name, rows, None, None)
+        return self._add(name, rows, None, None, layout)
 
     def overwrite(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace all rows of a stored table. ``rows`` may be computed from it."""
-        self.tables[name] = replace(self.tables[name], versions=[self._store(name, rows)])
+        self.tables[name] = self._store(name, self.tables[name], rows)
         return self.read(name)
 
-    def _versions(self, name: str) -> list[int]:
-        return self.tables[name].versions if name in self.tables else []
-
-    def _store(self, name: str, rows: DataFrame) -> int:
-        version = max(self._versions(name), default=-1) + 1
+    def _store(self, name: str, table: _Table, rows: DataFrame) -> _Table:
+        """Write the table's next folder, and return the table as if it had only that one."""
+        version = max(table.versions, default=-1) + 1
+        writer = laid_out(rows, table.layout, table.buckets) if table.layout else rows.write
         # No record names this folder yet, so all it can hold is the remains of a stopped update.
-        rows.write.parquet((self.root / name / f"v={version}").path, mode="overwrite")
-        return version
+        writer.parquet((self.root / name / f"v={version}").path, mode="overwrite")
+        return replace(table, versions=[version])
 
     def _add(
-        self, name: str, rows: DataFrame, key: str | None, deletes: DataFrame | None
+        self,
+        name: str,
+        rows: DataFrame,
+        key: str | None,
+        deletes: DataFrame | None,
+        layout: str | None,
     ) -> DataFrame:
-        earlier, schema = self._versions(name), rows.schema.jsonValue()
-        if earlier and deletes is not None:
+        table = self.tables.get(name) or _Table(key, {}, [], layout, self._buckets)
+        table = replace(table, schema=rows.schema.jsonValue())
+        if table.versions and deletes is not None:
             marked = deletes.withColumn("_deleted", F.lit(True))
             rows = rows.unionByName(marked, allowMissingColumns=True)
-        added = _Table(key, schema, [self._store(name, rows)])
-        self.tables[name] = replace(added, versions=earlier + added.versions)
-        if len(earlier) >= MAX_FOLDERS:
+        added = self._store(name, table, rows)
+        self.tables[name] = replace(added, versions=table.versions + added.versions)
+        if len(table.versions) >= MAX_FOLDERS:
             self._merge_folders(name)
         return _live(self._all_rows(name, added))
 
@@ -174,48 +198,63 @@ class TableUpdate(TableView):
             self.overwrite(name, self.read(name))
         else:
             merged = self._newest_rows(name, replace(table, versions=table.versions[1:])).drop("v")
-            versions = [table.versions[0], self._store(name, merged)]
+            versions = table.versions[:1] + self._store(name, table, merged).versions
             self.tables[name] = replace(table, versions=versions)
 
 
 class VersionedTables:
-    """The tables of one incremental job, under one root folder."""
+    """The tables of one incremental job, under one root folder.
 
-    def __init__(self, spark: SparkSession, root: str):
+    A laid-out table keeps the ``buckets`` of its first write; the default is one per core.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.root = Location(spark, root)
-        self._commits = self.root / "_commits"
+        self._buckets = buckets or spark.sparkContext.defaultParallelism
+
+    def _record(self, number: int, label: str) -> Location:
+        folder = self.root / "_commits" / f"{number // RECORDS_PER_FOLDER:07d}"
+        return folder / f"{number:010d}-{quote(label, safe='')}.json"
 
-    def _records(self) -> dict[str, str]:
-        """File names by label, oldest first."""
-        matches = map(_COMMIT.fullmatch, self._commits.names())
-        return {unquote(match[1]): match[0] for match in matches if match}
+    def _updates(self) -> Iterator[tuple[int, str]]:
+        """The number and label of each recorded update, newest first."""
+        for folder in reversed((self.root / "_commits").names()):
+            matches = map(_COMMIT.fullmatch, reversed((self.root / "_commits" / folder).names()))
+            yield from ((int(match[1]), unquote(match[2])) for match in matches if match)
 
-    def _tables(self, record: str | None) -> dict[str, _Table]:
-        content = (self._commits / record).read_json() if record else {}
-        return {name: _Table(**table) for name, table in content.items()}
+    def _newest(self) -> tuple[int, str | None, dict]:
+        number, label = next(self._updates(), (-1, None))
+        return number, label, {} if label is None else self._record(number, label).read_json()
 
     def labels(self) -> list[str]:
         """The labels of all recorded updates, oldest first."""
-        return list(self._records())
+        return [label for _, label in sorted(self._updates())]
 
     def current(self) -> TableView:
         """The tables as they are now. The view does not follow later updates."""
-        return TableView(self.root, self._tables(max(self._records().values(), default=None)))
+        return TableView(self.root, self._newest()[2])
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
         rows = self.current().read(name)
         return rows.drop(*(column for column in rows.columns if column.startswith("_")))
 
-    def apply(self, label: str, change: Callable[[TableUpdate], object]) -> bool:
-        """Run ``change`` and record it, unless ``label`` is recorded. Tell whether it ran."""
-        records = self._records()
-        if label in records:
+    def apply(
+        self, label: str, change: Callable[[TableUpdate], object], *, in_order: bool = False
+    ) -> bool:
+        """Run ``change`` and record it, unless ``label`` is recorded. Tell whether it ran.
+
+        ``in_order`` says that only the newest label can come again, as with a stream's batches.
+        The scratch tables of the change are released when it ends.
+        """
+        number, newest, record = self._newest()
+        if label in ([newest] if in_order else self.labels()):
             return False
-        update = TableUpdate(self.root, self._tables(max(records.values(), default=None)))
-        change(update)
-        record = self._commits / f"{len(records):010d}-{quote(label, safe='')}.json"
-        record.create_json({name: asdict(table) for name, table in update.tables.items()})
+        update = TableUpdate(self.root, record, self._buckets)
+        with scratch_scope(self.root.spark):
+            change(update)
+        tables = {name: asdict(table) for name, table in update.tables.items()}
+        self._record(number + 1, label).create_json({"tables": tables, "notes": update.notes})
         return True
 
     def superseded(self) -> list[str]:

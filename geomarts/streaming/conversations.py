@@ -17,8 +17,7 @@ WINDOW_SENDERS = "window_senders"
 SESSIONS = "message_sessions"
 REPLIES = "message_replies"
 
-MAX_LISTED_DAYS = 2000
-
+_BY_WINDOW_DAY = "unix_date(CAST(window_start AS date))"
 _MESSAGE = ["message_from", "message_to", "message_ts"]
 
 
@@ -27,19 +26,6 @@ def _timed_messages(events: DataFrame) -> DataFrame:
     return events.where((F.col("event_type") == "message") & timed)
 
 
-def _on_days_around(recent: DataFrame, ts: str, minutes: int = 0) -> Column:
-    """Whether ``ts`` falls on a day within so many minutes of a recent row's.
-
-    A list of days, unlike a range, stays short when a few clocks are years off.
-    """
-    margin, time = minutes_interval(minutes), F.col(ts)
-    around = F.sequence((time - margin).cast("date"), (time + margin).cast("date"))
-    days = recent.select(F.explode(around)).distinct().limit(MAX_LISTED_DAYS + 1).collect()
-    if len(days) > MAX_LISTED_DAYS:
-        return F.lit(True)
-    return time.cast("date").isin([day for (day,) in days])
-
-
 def fold_city_windows(
     update: TableUpdate, located: DataFrame, length: str = "24 hours", slide: str = "6 hours"
 ) -> None:
@@ -52,9 +38,9 @@ def fold_city_windows(
         "window-senders",
     )
     senders = recent.select(*sender)
-    open_days = _on_days_around(recent, "window_start")
-    counted = update.lookup(WINDOW_SENDERS, senders, like=senders, within=open_days)
-    newcomers = update.append(WINDOW_SENDERS, senders.join(counted, sender, "left_anti"))
+    counted = update.lookup(WINDOW_SENDERS, senders, like=senders)
+    newcomers = senders.join(counted, sender, "left_anti")
+    newcomers = update.append(WINDOW_SENDERS, newcomers, _BY_WINDOW_DAY)
 
     gains = recent.drop("user_id").unionByName(
         newcomers.select(*window, F.lit(1).cast("bigint").alias("senders")),
@@ -63,7 +49,7 @@ def fold_city_windows(
     before = update.lookup(WINDOWS, recent.select(*window).distinct(), like=gains)
     totals = [F.sum(count).alias(count) for count in ("messages", "senders")]
     after = gains.unionByName(before).groupBy(*window).agg(*totals)
-    update.upsert(WINDOWS, after, key="struct(city, window_start)")
+    update.upsert(WINDOWS, after, "struct(city, window_start)", layout=_BY_WINDOW_DAY)
 
 
 def start_city_windows(
@@ -129,6 +115,7 @@ def fold_sessions(update: TableUpdate, sent: DataFrame, gap_minutes: int = 30) -
         changed.select(*pieces.columns),
         key="struct(user_id, session_start)",
         deletes=absorbed.toDF("user_id", "session_start"),
+        layout="user_id",
     )
 
 
@@ -180,8 +167,7 @@ def fold_replies(update: TableUpdate, sent: DataFrame, within_minutes: int = 60)
     recent = materialize(recent, "recent-messages")
     facing = recent.select("message_to", "message_from", F.explode(F.sequence(slot - 1, slot + 1)))
     around = recent.select("message_from", "message_to", slot).union(facing).distinct()
-    near_days = _on_days_around(recent, "message_ts", within_minutes)
-    stored = update.lookup(REPLIES, around, like=recent, within=near_days)
+    stored = update.lookup(REPLIES, around, like=recent)
     known = (
         recent.unionByName(stored.withColumn("stored", F.lit(True)), allowMissingColumns=True)
         .groupBy(*_MESSAGE, slot)
@@ -193,7 +179,7 @@ def fold_replies(update: TableUpdate, sent: DataFrame, within_minutes: int = 60)
         .where(F.col("stored").isNull() | ~reply.eqNullSafe(F.col("reply_ts")))
         .select(*_MESSAGE, slot, reply.alias("reply_ts"))
     )
-    update.upsert(REPLIES, changed, key=f"struct({', '.join(_MESSAGE)})")
+    update.upsert(REPLIES, changed, f"struct({', '.join(_MESSAGE)})", layout="_slot")
 
 
 def start_message_replies(stream: Stream, within_minutes: int = 60) -> StreamingQuery:

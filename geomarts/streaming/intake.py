@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 from geomarts.operators.events import conform_events
 from geomarts.operators.quality import unseen_events
 from geomarts.schemas import LATE_EVENT_SCHEMA, RAW_EVENT_SCHEMA
+from geomarts.sources.events import require_plain_table, restore_days, stored_days, write_days
+from geomarts.sources.files import Location
 from geomarts.sources.versioned import TableUpdate, VersionedTables
 from geomarts.streaming.runtime import Stream
 
@@ -22,16 +24,37 @@ ARRIVALS = "arrivals"
 OPEN_FINGERPRINTS = "open_fingerprints"
 
 
+def _append_once(batch: DataFrame, number: int, table: Location, incoming: Location) -> None:
+    """Write a batch out of sight, note that it is whole, and move its files into their days.
+
+    If Spark hands the batch over again, only the files that are still waiting are moved.
+    """
+    whole = incoming / f"_batch-{number}.json"
+    if not whole.exists():
+        write_days(batch, incoming.path)
+        whole.create_json(number)
+    restore_days(table.spark, table.path)
+    for day in (f"date={day}" for day in stored_days(table.spark, incoming.path)):
+        (table / day).make_folder()
+        for name in (incoming / day).names():
+            (incoming / day / name).move_to(table / day / name)
+
+
 def start_staging(
     stream: Stream, events_path: str, schema: StructType | str = RAW_EVENT_SCHEMA
 ) -> StreamingQuery:
-    """Append raw events, conformed, to the day folders under ``events_path``.
+    """Append raw events, conformed and each exactly once, to the days under ``events_path``.
 
-    Spark logs the files of each finished batch in that folder, and readers see only those. So
-    this job must be the folder's only writer.
+    The folder stays a plain table, which may hold earlier days and take batch loads as well.
     """
-    writer = stream.writer(conform_events(stream.events(schema)))
-    return writer.format("parquet").partitionBy("date").start(events_path)
+    require_plain_table(stream.spark, events_path)
+    table = Location(stream.spark, events_path)
+    table.make_folder()
+
+    def on_batch(batch: DataFrame, number: int) -> None:
+        _append_once(batch, number, table, table / f"_incoming-{stream.query_id()}")
+
+    return stream.writer(conform_events(stream.events(schema))).foreachBatch(on_batch).start()
 
 
 def fold_late_deliveries(

@@ -18,6 +18,7 @@ from geomarts.operators import homes, messages
 from geomarts.operators.events import flatten_events, with_actor
 from geomarts.operators.messages import MESSAGE_ORDER
 from geomarts.operators.recommendations import RADIUS_KM
+from geomarts.sources.scratch import materialize
 from geomarts.sources.versioned import TableUpdate
 from geomarts.streaming.runtime import Stream
 
@@ -60,7 +61,8 @@ def start_home_city(
         days = homes.as_day_spans(homes.user_city_days(messages.locate_messages(batch, cities)))
         writers = messages.placeable_messages(batch).select("user_id").distinct()
         known = update.lookup(STREAKS, writers, like=days).select(*days.columns)
-        streaks = update.upsert(STREAKS, homes.merge_streaks(days.union(known)), key="user_id")
+        merged = homes.merge_streaks(days.union(known))
+        streaks = update.upsert(STREAKS, merged, "user_id", layout="user_id")
         update.upsert(HOMES, homes.home_city(streaks, streak_days), key="user_id")
 
     return stream.start(stream.events().where(F.col("event_type") == "message"), fold)
@@ -68,21 +70,25 @@ def start_home_city(
 
 def _fold_last_messages(update: TableUpdate, batch: DataFrame, cities: DataFrame) -> DataFrame:
     """Upsert and return the batch's messages that are now their sender's last."""
-    newest = messages.last_messages(messages.placeable_messages(batch))
+    newest = materialize(messages.last_messages(messages.placeable_messages(batch)), "newest")
     order = F.struct(*MESSAGE_ORDER)
-    stored = update.read(LAST_MESSAGES, like=newest).select("user_id", order.alias("stored"))
-    later = newest.join(stored, "user_id", "left").where(
+    stored = update.lookup(LAST_MESSAGES, newest.select("user_id"), like=newest)
+    later = newest.join(stored.select("user_id", order.alias("stored")), "user_id", "left").where(
         F.col("stored").isNull() | (order > F.col("stored"))
     )
-    return update.upsert(LAST_MESSAGES, messages.place_messages(later, cities), key="user_id")
+    placed = messages.place_messages(later, cities)
+    return update.upsert(LAST_MESSAGES, placed, "user_id", layout="user_id")
 
 
 def start_geo_zones(stream: Stream, cities: DataFrame) -> StreamingQuery:
     """Keep ``geo_zones`` current. Counts follow a user to their new city."""
 
     def fold(update: TableUpdate, batch: DataFrame) -> None:
-        moves = _fold_last_messages(update, batch, cities)
-        fold_zone_counts(update, with_actor(flatten_events(batch)), moves)
+        def cities_of(users: DataFrame) -> DataFrame:
+            return update.lookup(LAST_MESSAGES, users).select("user_id", "city")
+
+        moved = _fold_last_messages(update, batch, cities)
+        fold_zone_counts(update, with_actor(flatten_events(batch)), moved, cities_of)
 
     return stream.start(stream.events(), fold)
 
@@ -93,8 +99,7 @@ def start_friend_recommend(
     """Keep ``friend_recommend`` current, withdrawing pairs that move apart or begin to write."""
 
     def fold(update: TableUpdate, batch: DataFrame) -> None:
-        moved = _fold_last_messages(update, batch, cities)
-        latest = messages.as_latest_location(update.read(LAST_MESSAGES))
-        fold_recommendations(update, with_actor(flatten_events(batch)), latest, moved, radius_km)
+        moved = messages.as_latest_location(_fold_last_messages(update, batch, cities))
+        fold_recommendations(update, with_actor(flatten_events(batch)), moved, radius_km)
 
     return stream.start(stream.events(), fold)

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from geomarts.schemas import CORE_EVENT_SCHEMA
+from geomarts.sources.files import Location
 from geomarts.sources.versioned import TableUpdate, VersionedTables
 
 Fold = Callable[[TableUpdate, DataFrame], object]
@@ -42,6 +43,10 @@ class Stream:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.inbox)
 
+    def query_id(self) -> str:
+        """The id that Spark gave the job at its first start, which lasts with its checkpoint."""
+        return (Location(self.spark, self.root) / "_checkpoint" / "metadata").read_json()["id"]
+
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         """A writer with this job's checkpoint and trigger."""
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
@@ -52,7 +57,8 @@ class Stream:
         """Fold each batch of ``rows`` into the tables once, even if Spark hands it over twice."""
 
         def on_batch(batch: DataFrame, number: int) -> None:
-            if not self.tables.apply(f"batch-{number}", lambda update: fold(update, batch)):
+            label = f"batch-{number}"
+            if not self.tables.apply(label, lambda update: fold(update, batch), in_order=True):
                 # Spark's own state for a batch is only saved if the batch is computed.
                 batch.write.format("noop").save(mode="append")
 

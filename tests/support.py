@@ -26,6 +26,8 @@ TABLES = (
     "city_lines",
     "zone_anchors",
     "zone_borders",
+    "unverified_events",
+    "account_reviews",
 )
 CITY_SCHEMA = "city string, city_lat double, city_lon double, timezone string"
 CENTRES = {"A": (-33.0, 151.0), "B": (-35.0, 138.0), "C": (-32.0, 116.0)}
@@ -135,6 +137,23 @@ def physical_plan(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def rows_made(rows: DataFrame, operator: str) -> list[int]:
+    """Compute the rows, and tell how many came out of each step with this in its name."""
+
+    def steps(node) -> Iterable:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return steps(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return steps(node.plan())
+        children = [node.children().apply(n) for n in range(node.children().size())]
+        return [node, *(step for child in children for step in steps(child))]
+
+    rows.collect()
+    plan = steps(rows._jdf.queryExecution().executedPlan())
+    named = [step for step in plan if operator in step.nodeName()]
+    return [step.metrics().apply("numOutputRows").value() for step in named]
+
+
 def data_files(folder: Path | str) -> dict[str, int]:
     """The Parquet files under a folder, with the times at which they were written."""
     files = Path(folder).rglob("*.parquet")

@@ -4,6 +4,7 @@ import collections
 import itertools
 import random
 
+import numpy as np
 import pytest
 
 from geomarts.operators import channels, similarity, sketches, skew
@@ -55,7 +56,29 @@ def test_audience_overlap_is_exact_despite_avid_followers(subscriptions, audienc
     assert_rows(channels.audience_overlap(subscriptions), expected)
 
 
-def test_similar_subscribers_equal_brute_force(subscriptions, followed):
+def test_unlike_avid_accounts_make_few_pairs(monkeypatch):
+    def counted(*arguments):
+        made.append((found := over_the_bar(*arguments)).count())
+        return found
+
+    made, over_the_bar = [], channels._over_the_bar
+    monkeypatch.setattr(channels, "_over_the_bar", counted)
+    follows = np.random.default_rng(15).random((1000, 20)) < 0.5
+    common = follows.astype(int) @ follows.T
+    jaccard = common / (common.diagonal() + common.diagonal()[:, None] - common) - 2 * np.eye(1000)
+    expected = [
+        (channel, rank, other, int(common[channel, other]), float(jaccard[channel, other]))
+        for channel in range(1000)
+        for rank, other in enumerate(np.argsort(-jaccard[channel], kind="stable")[:10].tolist(), 1)
+    ]
+    rows = [(channel, str(user)) for channel, user in np.argwhere(follows).tolist()]
+    assert_rows(channels.audience_overlap(frame("channel_id long, user_id string", rows)), expected)
+    assert made[0] < 10 * len(expected)
+
+
+@pytest.mark.parametrize("part_size", [similarity.CHANNELS_PER_PART, 2])
+def test_similar_subscribers_equal_brute_force(subscriptions, followed, monkeypatch, part_size):
+    monkeypatch.setattr(similarity, "CHANNELS_PER_PART", part_size)
     expected = []
     for a, b in itertools.combinations(sorted(followed), 2):
         shared, either = len(followed[a] & followed[b]), len(followed[a] | followed[b])

@@ -50,12 +50,22 @@ def test_the_zone_mart_takes_in_days_and_late_rows_together(spark, root):
     events(message(3, 1)).write.parquet(f"{root}/later")
     run(f"refresh-zones --root {root} --tables {root}/zones --end 2022-05-01 --late {root}/later")
     run(f"export-table --tables {root}/zones --table geo_zones --to {root}/weeks")
-    assert rows_of(spark.read.parquet(f"{root}/weeks")) == [
+    weeks = rows_of(spark.read.parquet(f"{root}/weeks"))
+    assert weeks == rows_of(spark.read.parquet(f"{root}/analytics/geo_zones"))
+    assert weeks == [
         ("A", 2022, 5, 17, 2, 0, 1, 2, 2, 0, 1, 2),
         (None, 2022, 5, 17, 0, 0, 1, 1, 0, 0, 1, 1),
     ]
 
 
+def test_one_command_publishes_the_weekly_zone_mart_beside_the_daily_ones(spark, root, tmp_path):
+    lake = f"--root {tmp_path} --events {root}/events --cities {root}/cities"
+    run(f"compact-lake {lake}")
+    run(f"publish-marts {lake} --day 2022-05-02 --zone-days 7")
+    published = spark.read.parquet(f"{tmp_path}/analytics/geo_zones")
+    assert rows_of(published, "week", "week_message") == [(17, 1), (18, 2)]
+
+
 def test_a_plan_runs_by_name(spark, samples, tmp_path):
     run(f"plan channel_subscriptions --data {samples}/sf0.001 --output {tmp_path}")
     assert spark.read.parquet(str(tmp_path)).columns == ["channel_id", "user_id", "first_date"]

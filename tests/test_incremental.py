@@ -1,14 +1,22 @@
 """After every delivery, an incremental table equals a full rebuild; a repeat changes nothing."""
 
+import random
+
 import pytest
 
 from geomarts.history import History
-from geomarts.incremental import messages, recommendations, users, zones
+from geomarts.incremental import deliveries, messages, recommendations, users, zones
 from geomarts.operators.events import attach_user_city
+from geomarts.operators.messages import latest_location, locate_messages
+from geomarts.operators.recommendations import friend_recommend
 from geomarts.operators.users import user_activity
 from geomarts.operators.zones import geo_zones
 from geomarts.plans.snapshot import scratch_lake
+from geomarts.sources.events import append_to_days
+from geomarts.sources.scratch import materialize
 from geomarts.sources.versioned import VersionedTables
+from geomarts.streaming.marts import start_friend_recommend, start_geo_zones
+from geomarts.streaming.runtime import Stream
 from tests.support import (
     assert_rows,
     cities,
@@ -19,6 +27,7 @@ from tests.support import (
     frame,
     message,
     rows_of,
+    subscription,
 )
 
 NEAR_A, NEAR_B = (-33.1, 151.0), (-35.1, 138.0)
@@ -77,8 +86,74 @@ def test_the_rolled_mart_equals_a_rebuild_after_each_day_in_any_order(spark, tab
 
     assert not users.add_day(tables, lake, day(4), streak_days=3)
     assert not users.add_day(tables, lake, day(1), streak_days=3)
-    with pytest.raises(ValueError, match="already added"):
-        users.add_days(tables, lake, day(5), day(6), streak_days=3)
+    assert not users.add_days(tables, lake, day(5), day(6), streak_days=3)
+
+
+def test_a_day_that_lands_late_is_taken_in_and_overlaps_count_once(spark, tables):
+    lake = scratch_lake(spark, events(message(1, 1)), cities())
+    assert users.add_day(tables, lake, day(1)) and not users.add_day(tables, lake, day(2))
+    append_to_days(events(message(2, 2, "B")), lake.events_path)
+    assert users.add_days(tables, lake, day(1), day(2))
+    assert rows_of(tables.read(users.MART), "user_id", "act_city") == [(1, "A"), (2, "B")]
+    assert tables.read(messages.LOCATED).count() == 2
+
+
+def test_an_open_range_and_its_late_rows_count_once_when_the_lake_has_grown(spark, tables):
+    def refresh():
+        late = events(message(1, 9))
+        return deliveries.take_in(tables, lake, zones.fold_zone_mart, start=day(9), late=late)
+
+    lake = scratch_lake(spark, events(message(1, 9), message(1, 10)), cities())
+    assert refresh()
+    append_to_days(events(message(1, 11)), lake.events_path)
+    assert refresh() and not refresh()
+    assert rows_of(tables.read(zones.MART), "week_message") == [(4,)]
+
+
+def random_deliveries():
+    """Senders are mostly not the actors, and user 50 is placed a delivery before they first act."""
+    chance = random.Random(14)
+
+    def any_event():
+        user, on = str(chance.randrange(9)), chance.randrange(25, 40)
+        payload = {"message_id": chance.choice([None, *range(9)]), "message_to": chance.randrange(30)}
+        place = chance.choice(["A", "A", "B", NEAR_A])
+        written = message(chance.randrange(9), on, place, user=chance.choice([user, None]), **payload)
+        others = [subscription(user, on % 2, on), event("reaction", on, reaction_from="0" + user)]
+        return chance.choice([written, written, *others])
+
+    first, second, third = ([any_event() for _ in range(25)] for _ in range(3))
+    first.append(message(50, 10, "C", user="9", message_id=100))
+    second.append(event("reaction", 11, reaction_from="50"))
+    return first, second, third
+
+
+def test_the_refreshed_zones_equal_a_rebuild_after_every_delivery(tables):
+    so_far = []
+    for delivery in random_deliveries():
+        zones.refresh_zone_mart(tables, events(*delivery), cities())
+        so_far += delivery
+        rebuilt = geo_zones(History(events(*so_far), cities()).zoned)
+        assert_rows(tables.read(zones.MART), rows_of(rebuilt))
+    assert ("C", 2022, 5, 19, 0, 1, 0, 1, 0, 1, 0, 1) in rows_of(tables.read(zones.MART))
+
+
+def test_streamed_zones_and_pairs_equal_a_rebuild_after_every_batch(spark, tmp_path):
+    counts, pairs = (Stream(spark, f"{tmp_path}/inbox", f"{tmp_path}/{job}") for job in "ab")
+    so_far = []
+    for number, delivery in enumerate(random_deliveries()):
+        events(*delivery).write.parquet(f"{tmp_path}/inbox/{number}")
+        for query in (start_geo_zones(counts, cities()), start_friend_recommend(pairs, cities())):
+            query.awaitTermination()
+        so_far += delivery
+        whole = History(events(*so_far), cities())
+        latest = materialize(latest_location(locate_messages(whole.events, cities())))
+        rebuilt = geo_zones(attach_user_city(whole.acted, latest))
+        assert_rows(counts.tables.read(zones.MART), rows_of(rebuilt))
+        expected = [row[:3] for row in rows_of(friend_recommend(whole.acted, latest))]
+        assert_rows(pairs.tables.read(recommendations.PAIRS), expected)
+    assert ("C", 2022, 5, 19, 0, 1, 0, 1, 0, 1, 0, 1) in rows_of(counts.tables.read(zones.MART))
+    assert expected
 
 
 def test_a_move_takes_past_counts_along_and_empties_the_old_city(tables):

@@ -1,6 +1,6 @@
 """The models on held-out events, against simple baselines, and without a look at the future.
 
-Accuracy is only checked where an export has enough cases for the figure to mean something.
+Accuracy is checked on the largest sample, and each check asserts that it has enough cases.
 """
 
 import collections
@@ -14,8 +14,17 @@ import pytest
 
 from geomarts.functions.geo import unit_vectors
 from geomarts.history import History
-from geomarts.models import churn, embeddings, forecast, friend_links, logistic, suspicion
+from geomarts.models import (
+    churn,
+    embeddings,
+    forecast,
+    friend_links,
+    logistic,
+    next_city,
+    suspicion,
+)
 from geomarts.plans import models
+from geomarts.plans.snapshot import read_history
 from tests.support import (
     assert_rows,
     at,
@@ -31,6 +40,12 @@ from tests.support import (
 )
 
 
+@pytest.fixture(params=["chosen", "largest"])
+def judged(request, export, samples) -> tuple[str, bool]:
+    """An export, and whether it is the one that must have enough cases to judge accuracy."""
+    return (str(samples / "sf0.1"), True) if request.param == "largest" else (export, False)
+
+
 def area_under_curve(scores, outcomes) -> float:
     ranks, outcomes = pd.Series(scores).rank().to_numpy(), np.asarray(outcomes)
     positives = outcomes.sum()
@@ -76,12 +91,14 @@ def test_churn_scores_ignore_the_days_after_the_cutoff(tmp_path):
     assert dict(scores(90)) == pytest.approx(dict(scores(150)))
 
 
-def test_friend_link_plan(spark, export):
+def test_friend_link_plan(spark, judged):
+    export, large = judged
     scored = models.friend_link_model(spark, export).toArrow().to_pandas()
     backtest = defined(export, "recommendation_backtest").to_pandas()
     assert len(scored) == backtest.recommended.sum()
     assert scored.wrote_later.sum() == backtest.recommended_converted.sum()
     assert scored.score.between(0, 1).all()
+    assert not large or fewest_cases(scored.wrote_later) >= 50
     if fewest_cases(scored.wrote_later) >= 50:
         assert area_under_curve(scored.score, scored.wrote_later) >= 0.6
 
@@ -103,7 +120,8 @@ def test_friend_links_learn_from_the_past_that_reactions_lead_to_messages(tmp_pa
     assert scores["22", "23"] == pytest.approx(scores["26", "27"]) == scores["24", "25"]
 
 
-def test_channel_plan_beats_popularity(spark, export):
+def test_channel_plan_beats_popularity(spark, judged):
+    export, large = judged
     last_known, rows = cutoff(export, 28), rows_of(defined(export, "channel_subscriptions"))
     known = {(user, channel) for channel, user, date in rows if date <= last_known}
     later = {(user, channel) for channel, user, date in rows if date > last_known}
@@ -120,10 +138,12 @@ def test_channel_plan_beats_popularity(spark, export):
         assert listed.score.is_monotonic_decreasing
         assert list(listed.subscribed_later) == [(user, c) in later for c in listed.channel_id]
         popular_hits += sum((user, channel) in later for channel in open_channels[:10])
+    assert not large or len(later) >= 100 and found.subscribed_later.sum() > 1.5 * popular_hits
     assert len(later) < 100 or found.subscribed_later.sum() >= popular_hits
 
 
-def test_next_city_plan_beats_the_most_common_move(spark, export):
+def test_next_city_plan_beats_the_most_common_move(spark, judged):
+    export, large = judged
     routes = dict(rows_of(defined(export, "travel_history"), "user_id", "travel_array"))
     moves = collections.Counter(
         move for r in routes.values() for move in itertools.pairwise(r[:-1] if len(r) >= 3 else r)
@@ -135,10 +155,12 @@ def test_next_city_plan_beats_the_most_common_move(spark, export):
     }
     assert all(predicted not in (None, now) for _, now, predicted, _ in found)
     hits = sum(predicted == actual for _, _, predicted, actual in found)
+    assert not large or len(found) >= 50
     assert len(found) < 50 or hits >= sum(usual.get(now) == actual for _, now, _, actual in found)
 
 
-def test_forecast_plan_beats_repeating_the_last_week(spark, export):
+def test_forecast_plan_beats_repeating_the_last_week(spark, judged):
+    export, large = judged
     last_known = cutoff(export, 14)
     series = collections.Counter(rows_of(defined(export, "events_closest_city"), "city", "date"))
     dates = [last_known + dt.timedelta(days=ahead) for ahead in range(-6, 15)]
@@ -153,6 +175,7 @@ def test_forecast_plan_beats_repeating_the_last_week(spark, export):
     )
     days = found.to_pandas()
     assert days.forecast.between(0, 1e9).all()
+    assert not large or days.actual.sum() >= 1000
     if days.actual.sum() >= 1000:
         assert (days.forecast - days.actual).abs().sum() < (days.naive - days.actual).abs().sum()
 
@@ -169,6 +192,26 @@ def test_forecast_keeps_the_weekly_rhythm_and_ignores_a_festival_and_the_future(
     assert dict(rows_of(ahead, "date", "forecast")) == pytest.approx(expected, rel=0.08)
 
 
+def test_even_the_oldest_days_bear_on_the_forecast():
+    def forecast_after(first_day):
+        series = [("A", day(n), 100 if n else first_day) for n in range(200)]
+        daily = frame("city string, date date, messages long", series)
+        return rows_of(forecast.forecast_messages(daily, day(199)))
+
+    assert forecast_after(100) != forecast_after(900)
+
+
+def test_an_unvisited_city_that_is_not_the_usual_next_can_be_predicted(spark, tmp_path):
+    # Most moves from A lead to B, but at the end of a history they always lead to the rarer C.
+    routes = {user: "DAC" for user in range(20)} | {50: "AB" * 30 + "ACD", 60: "DA"}
+    stays = frame(
+        "user_id long, stay_no long, city string, previous_city string, messages long",
+        [(u, n + 1, r[n], r[n - 1] if n else None, 1) for u, r in routes.items() for n in range(len(r))],
+    )
+    next_city.train_next_city(stays, str(tmp_path))
+    assert (60, "A", "C") in rows_of(next_city.predict_next_city(stays, str(tmp_path)))
+
+
 def squared_distances(points, centres):
     return ((points[:, None] - centres[None]) ** 2).sum(axis=2)
 
@@ -242,6 +285,20 @@ def test_embedding_plan_puts_friends_closer_than_strangers(spark, export):
     assert not friends or area_under_curve(likeness, np.arange(len(pairs)) < len(friends)) > 0.8
 
 
+def test_embeddings_foresee_contacts_that_are_made_after_the_cutoff(spark, samples):
+    history = read_history(spark, str(samples / "sf0.1"))
+    past = history.until(history.days_before_end(28))
+    traits = embeddings.user_traits(past.subscriptions, past.links, past.located)
+    vectors = {user: np.array(vector) for user, vector in rows_of(embeddings.embed_users(traits))}
+    new = history.links.where("two_way").join(past.links, ["user_a", "user_b"], "left_anti")
+    ends = [(str(a), str(b)) for a, b in rows_of(new, "user_a", "user_b")]
+    contacts, chance = [pair for pair in ends if set(pair) <= vectors.keys()], random.Random(12)
+    pairs = contacts + [(a, chance.choice(contacts)[1]) for a, _ in contacts]
+    likeness = [vectors[a] @ vectors[b] for a, b in pairs]
+    assert len(contacts) >= 50
+    assert area_under_curve(likeness, np.arange(len(pairs)) < len(contacts)) > 0.7
+
+
 def test_a_bot_and_a_position_faker_stand_out(tmp_path):
     # The accounts and their behaviour are made up for the test.
     chance, bot, faker = random.Random(13), 1001, 1002

@@ -4,13 +4,14 @@ import dataclasses
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
-from geomarts.jobs import marts, refresh
+from geomarts.jobs import loading, marts, refresh
 from geomarts.jobs.refresh import JOB_TABLES, MARTS, DailyRun, refresh_marts
 from geomarts.plans.snapshot import scratch_lake
-from geomarts.schemas import MissingFieldsError
-from geomarts.sources.events import write_days
-from tests.support import cities, data_files, events, message, rows_of, subscription
+from geomarts.schemas import RAW_EVENT_SCHEMA, MissingFieldsError
+from geomarts.sources.events import append_to_days, read_events, replace_days, write_days
+from tests.support import cities, data_files, day, events, frame, message, rows_of, subscription
 
 RUN = DailyRun(dt.datetime(2022, 6, 22, 3))
 NEXT_RUN = DailyRun(dt.datetime(2022, 6, 23, 3))
@@ -57,7 +58,8 @@ def test_a_later_run_leaves_nothing_of_an_earlier_one_and_keeps_the_schemas(lake
 def test_bad_input_stops_the_run_before_anything_is_replaced(lake, failing):
     refresh_marts(lake, RUN)
     before = data_files(f"{lake.root}/analytics")
-    write_days(events(message(1, 1)).drop("lat"), lake.events_path)
+    append_to_days(events(message(1, 3)), lake.events_path)
+    replace_days(events(message(2, 2)).drop("lat"), lake.events_path)
     with pytest.raises(MissingFieldsError):
         refresh_marts(lake, NEXT_RUN)
     assert before and data_files(f"{lake.root}/analytics") == before
@@ -83,3 +85,41 @@ def test_other_arguments_or_another_run_in_between_redo_every_job(lake, failing)
     assert refresh_marts(lake, NEXT_RUN) == ALL_JOBS
     assert refresh_marts(lake, RUN) == ALL_JOBS
     assert refresh_marts(lake, dataclasses.replace(RUN, streak_days=27)) == ALL_JOBS
+
+
+def test_the_zone_mart_waits_its_interval_and_stays_due_after_a_failure(lake, monkeypatch):
+    def failing_counts(zoned):
+        return zoned.select(F.raise_error("no zones").cast("int"))
+
+    refresh.publish_marts(lake, day(1), zone_interval_days=2)
+    zone_files = data_files(lake.mart_path("geo_zones"))
+    monkeypatch.setattr(marts.zones, "geo_zones", failing_counts)
+    refresh.publish_marts(lake, day(2), zone_interval_days=2)
+    assert [lake.published_for(name).day for name in MARTS] == [2, 2, 2, 2, 1, 2]
+    assert rows_of(lake.read("friend_recommend"), "processed_dttm") == [(dt.datetime(2022, 5, 3, 3),)]
+
+    with pytest.raises(Exception, match="no zones"):
+        refresh.publish_marts(lake, day(3), zone_interval_days=2)
+    assert data_files(lake.mart_path("geo_zones")) == zone_files
+    assert lake.published_for("geo_zones") == day(1)
+
+
+def test_a_raw_day_replaces_its_day_in_both_stores_even_with_nothing(spark, tmp_path, failing):
+    def stored(path, *columns):
+        return rows_of(read_events(spark, path).select("date", "event.message_from", *columns))
+
+    lake = scratch_lake(spark, cities=cities())
+    history = events(*(message(sender, on) for on in (1, 2, 3) for sender in (1, None)))
+    loading.stage_clean_events(lake, history)
+    untouched = data_files(f"{lake.events_path}/date={day(1)}")
+    raw = [message(2, 2, client="9.1"), message(3, 3, (95.0, 0.0))]
+    frame(RAW_EVENT_SCHEMA, raw).write.parquet(f"{tmp_path}/raw")
+    for _ in range(2):
+        refresh.raw_to_marts(lake, f"{tmp_path}/raw", RUN)
+        assert stored(lake.events_path, "event.client") == [(day(1), 1, None), (day(2), 2, "9.1")]
+        assert stored(lake.quarantine_path, "verdict") == [
+            (day(1), None, "no_sender"),
+            (day(3), 3, "bad_position"),
+        ]
+    assert data_files(f"{lake.events_path}/date={day(1)}") == untouched
+    assert set(rows_of(refresh.run_report(lake, RUN), "attempt")) == {(2,)}

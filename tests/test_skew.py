@@ -45,6 +45,23 @@ def test_a_hot_key_is_spread_over_tasks(facts, fans_out):
     assert max(per_task) < sum(per_task) / 3
 
 
+def test_a_burst_on_the_other_side_of_a_pair_join_is_spread_too(facts, monkeypatch):
+    monkeypatch.setattr(skew, "LOOKUP_SLICE_ROWS", 10)
+    monkeypatch.setattr(skew, "PAIR_SLICE_ROWS", 10)
+    crowd = frame("key long, place long", [(7, 0), *((8, n) for n in range(50))])
+    joined = skew.pair_join(crowd, facts, ["key"], lopsided=True)
+    assert_rows(joined, rows_of(crowd.join(facts, "key")))
+    assert max(rows_per_task(joined)) < 401 / 3
+
+
+def test_a_hub_is_spread_when_its_dimension_is_too_large_to_broadcast(facts, monkeypatch):
+    monkeypatch.setattr(skew, "LOOKUP_SLICE_ROWS", 10)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    hub = frame("key struct<id: long>", [({"id": 7},)])
+    keyed = facts.withColumn("key", F.struct(F.zeroifnull("key").alias("id")))
+    assert max(rows_per_task(skew.dimension_join(keyed, hub, ["key"]))) < 401 / 3
+
+
 def test_equal_rows_are_spread_too(spark):
     copies = spark.range(0, 640, numPartitions=64).select((F.col("id") % 1).alias("key"))
     joined = skew.SaltedRows(copies, ["key"], slice_rows=10).join(frame("key long", [(0,)]))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from geomarts.schemas import MissingFieldsError
 from geomarts.sources.cities import ingest_raw_cities, read_cities, write_cities
-from geomarts.sources.events import read_core_events, read_events, write_days
+from geomarts.sources.events import append_to_days, read_core_events, read_events, write_days
 from geomarts.sources.files import Location
 from geomarts.sources.marts import IncompleteTableError, read_mart, write_mart
 from geomarts.sources.scratch import materialize, scratch_path
@@ -37,6 +37,22 @@ def test_missing_fields_are_named(spark, tmp_path, read):
         read(spark, str(tmp_path))
 
 
+@READERS
+def test_a_field_missing_from_one_delivery_of_a_middle_day_is_named(spark, tmp_path, read):
+    write_days(events(*(message(1, on) for on in (1, 2, 3))), str(tmp_path))
+    append_to_days(events(message(2, 2)).drop("lat"), str(tmp_path))
+    with pytest.raises(MissingFieldsError, match=f"date={day(2)}.*: lat"):
+        read(spark, str(tmp_path))
+    assert read(spark, str(tmp_path), start=day(3)).count() == 1
+
+
+def test_a_failed_write_leaves_the_previous_mart(spark, tmp_path):
+    write_mart(spark.range(2), str(tmp_path))
+    with pytest.raises(Exception, match="stop"):
+        write_mart(spark.range(9).selectExpr("if(id = 5, raise_error('stop'), id) id"), str(tmp_path))
+    assert_rows(read_mart(spark, str(tmp_path)), [(0,), (1,)])
+
+
 def test_a_wrong_path_does_not_pass_for_an_empty_lake(spark, tmp_path):
     (tmp_path / "something else").mkdir()
     for path in (tmp_path, tmp_path / "absent"):

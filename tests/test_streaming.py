@@ -8,12 +8,24 @@ from pyspark.errors import StreamingQueryException
 
 from geomarts.incremental.messages import LATEST, LOCATED
 from geomarts.incremental.recommendations import PAIRS
+from geomarts.jobs.loading import merge_late_events
 from geomarts.schemas import EVENT_SCHEMA, LATE_EVENT_SCHEMA, RAW_EVENT_SCHEMA
-from geomarts.sources.events import read_events
+from geomarts.sources import layout
+from geomarts.sources.events import append_to_days, read_events, write_days
 from geomarts.sources.files import Location
 from geomarts.streaming import conversations, intake, marts
 from geomarts.streaming.runtime import Stream
-from tests.support import assert_rows, at, cities, day, frame, message, rows_of, subscription
+from tests.support import (
+    assert_rows,
+    at,
+    cities,
+    day,
+    events,
+    frame,
+    message,
+    rows_of,
+    subscription,
+)
 
 
 @pytest.fixture
@@ -38,18 +50,42 @@ def lose_commit(stream, batch):
         file.unlink()
 
 
-def test_staging_stores_each_row_once_across_a_crash(spark, stream, deliver, tmp_path):
-    lake_path, row = tmp_path / "events", message(1, 1, message_ts="2022-05-01 12:00:00")
-    deliver(row, row, schema=RAW_EVENT_SCHEMA)
-    intake.start_staging(stream, str(lake_path)).awaitTermination()
+def test_staging_stores_each_row_once_across_crashes(spark, stream, deliver, tmp_path, monkeypatch):
+    def dying_on_the_second_day(file, target):
+        if f"date={day(2)}" in target.path:
+            raise InterruptedError
+        move(file, target)
+
+    lake_path, row = str(tmp_path / "events"), message(1, 1, message_ts="2022-05-01 12:00:00")
+    deliver(row, row, message(4, 2), schema=RAW_EVENT_SCHEMA)
+    move = Location.move_to
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Location, "move_to", dying_on_the_second_day)
+        intake.start_staging(stream, lake_path).awaitTermination()
+    intake.start_staging(stream, lake_path).awaitTermination()
     lose_commit(stream, 0)
-    # A made-up leftover of a task that died: a whole file that no batch has logged.
-    written = next(lake_path.glob("date=*/*.parquet"))
-    written.with_name("part-orphan.parquet").write_bytes(written.read_bytes())
     deliver(message(2, 1), message(3, 2), schema=RAW_EVENT_SCHEMA)
-    intake.start_staging(stream, str(lake_path)).awaitTermination()
-    stored = read_events(spark, str(lake_path), day(1), day(1)).select("event.*")
-    assert_rows(stored.select("message_from", "message_ts"), [(1, at(1)), (1, at(1)), (2, None)])
+    intake.start_staging(stream, lake_path).awaitTermination()
+    stored = read_events(spark, lake_path).select("event.message_from", "event.message_ts")
+    assert_rows(stored, [(1, at(1)), (1, at(1)), (2, None), (3, None), (4, None)])
+
+
+def test_a_stream_and_batch_jobs_share_a_lake(spark, stream, deliver, tmp_path):
+    lake_path = str(tmp_path / "events")
+    write_days(events(message(1, 1), message(2, 2)), lake_path)
+    deliver(message(3, 2), schema=RAW_EVENT_SCHEMA)
+    intake.start_staging(stream, lake_path).awaitTermination()
+    for _ in range(2):
+        merge_late_events(events(message(4, 2)), lake_path)
+    assert_rows(spark.read.parquet(lake_path).select("event.message_from"), zip(range(1, 5)))
+
+
+def test_no_job_writes_where_a_file_sink_would_hide_it(stream, tmp_path):
+    (tmp_path / "events" / "_spark_metadata").mkdir(parents=True)
+    with pytest.raises(FileExistsError):
+        intake.start_staging(stream, str(tmp_path / "events"))
+    with pytest.raises(FileExistsError):
+        append_to_days(events(message(1, 1)), str(tmp_path / "events"))
 
 
 def test_a_batch_counts_once_whether_the_job_dies_before_or_after_recording_it(
@@ -99,11 +135,11 @@ def test_pairs_are_withdrawn_when_users_move_or_write(stream, deliver):
     assert_rows(stream.tables.read(PAIRS), [("1", "4", "A"), ("2", "4", "A")])
 
 
-@pytest.mark.parametrize("max_listed_days", [conversations.MAX_LISTED_DAYS, 1])
+@pytest.mark.parametrize("max_listed_days", [layout.MAX_LISTED_PLACES, 1])
 def test_a_wrong_clock_closes_no_window_and_senders_count_once(
     stream, deliver, monkeypatch, max_listed_days
 ):
-    monkeypatch.setattr(conversations, "MAX_LISTED_DAYS", max_listed_days)
+    monkeypatch.setattr(layout, "MAX_LISTED_PLACES", max_listed_days)
     deliver(message(1, 1, message_ts=at(1, 6)), message(2, 1, message_ts=at(400, 6)))
     deliver(message(1, 1, message_ts=at(1, 7)), message(3, 1, message_ts=at(1, 11)))
     conversations.start_city_windows(stream, cities()).awaitTermination()

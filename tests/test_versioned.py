@@ -1,14 +1,17 @@
 """Tables that take upserts behave like a dictionary, through stops and merges."""
 
 import random
+import re
 import shutil
 
 import pytest
 
-from geomarts.sources import versioned
+from geomarts.sources import layout, versioned
+from geomarts.sources.files import Location
 from geomarts.sources.marts import IncompleteTableError
+from geomarts.sources.scratch import materialize
 from geomarts.sources.versioned import VersionedTables
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, physical_plan, rows_made
 
 ROWS = "key long, value long"
 
@@ -20,7 +23,7 @@ def tables(spark, tmp_path):
 
 def upsert(tables, label, rows, deletes=(), key="key"):
     gone = frame("key long", [(value,) for value in deletes])
-    return tables.apply(label, lambda update: update.upsert("t", frame(ROWS, rows), key, gone))
+    return tables.apply(label, lambda update: update.upsert("t", frame(ROWS, rows), key, gone, "key"))
 
 
 @pytest.mark.parametrize("first_size", [3, 30_000])
@@ -54,7 +57,44 @@ def test_a_null_key_replaces_nothing_unless_it_is_in_a_struct(spark, tmp_path):
 def test_reading_by_value_does_not_bring_back_replaced_rows(tables):
     upsert(tables, "a", [(1, 5), (2, 5), (3, 5)])
     upsert(tables, "b", [(1, 6)], deletes=[2])
-    assert_rows(tables.current().read("t", among=frame("value long", [(5,)])), [(3, 5)])
+    assert_rows(tables.read("t").where("value = 5"), [(3, 5)])
+
+
+@pytest.mark.parametrize("max_listed", [layout.MAX_LISTED_PLACES, 3])
+def test_a_lookup_finds_its_rows_however_coarse_the_filter(tables, monkeypatch, max_listed):
+    monkeypatch.setattr(layout, "MAX_LISTED_PLACES", max_listed)
+    keys = [-(2**63), *range(0, 3000, 7), 2**63 - 1]
+    upsert(tables, "a", [(key, 1) for key in keys])
+    wanted = [(key,) for key in (*keys[::3], keys[-1], 5)]
+    found = tables.current().lookup("t", frame("key long", wanted))
+    assert_rows(found, {(key, 1) for (key,) in wanted[:-1]})
+
+
+def test_a_small_lookup_reads_no_more_of_a_ten_times_longer_history(spark, tmp_path):
+    def rows_read(size):
+        tables = VersionedTables(spark, str(tmp_path / str(size)))
+        rows = spark.range(size).selectExpr("id AS key", "id AS value")
+        tables.apply("history", lambda update: update.upsert("t", rows, "key", layout="key"))
+        found = tables.current().lookup("t", frame("key long", [(5,), (70_000,), (199_999,)]))
+        assert re.search(r"PartitionFilters: .*_bucket", physical_plan(found))
+        return sum(rows_made(found, "Scan parquet"))
+
+    short, long = rows_read(200_000), rows_read(2_000_000)
+    assert 0 < long <= 1.5 * short < 0.15 * 200_000
+
+
+def test_records_are_found_across_folders_and_scratch_is_released(tables, monkeypatch):
+    def change(update):
+        update.notes["runs"] = update.notes.get("runs", 0) + 1
+        scratch.extend(materialize(frame(ROWS, [(1, 1)])).inputFiles())
+
+    monkeypatch.setattr(versioned, "RECORDS_PER_FOLDER", 2)
+    scratch = []
+    for label in "edcba":
+        assert tables.apply(label, change, in_order=True)
+    assert not tables.apply("a", change, in_order=True) and not tables.apply("e", change)
+    assert (tables.labels(), tables.current().notes) == (list("edcba"), {"runs": 5})
+    assert scratch and not any(Location(tables.root.spark, file).exists() for file in scratch)
 
 
 def test_bookkeeping_columns_are_hidden_from_readers(tables):
