@@ -20,12 +20,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from geomarts.llm.documents import document_key, whole_text
-from geomarts.llm.tasks import Batches, binary_array, bytes_and_offsets, map_batches, whole_groups
+from geomarts.llm.tasks import (
+    Batches,
+    binary_array,
+    bytes_and_offsets,
+    map_batches,
+    stretches,
+    whole_groups,
+)
 from geomarts.llm.tokenizer import load_tokenizer, split_words, word_tokenizer
 from geomarts.sources.scratch import materialize
 
 FREQUENT_WORD_BYTES = 24 * 2**20
 _ROW_OVERHEAD_BYTES = 32
+# Items are joined this many to a row, since a row costs far more than a probe of the table.
+_STRIDE = 16
+_RECODED_BYTES = 2**20
 
 
 def _encode_words(batches: Batches, tokenizer: Broadcast[str]) -> Batches:
@@ -57,9 +67,10 @@ def _recode_texts(batches: Batches, compress: bool) -> Batches:
     squeezer, expander = zstandard.ZstdCompressor(level=1), zstandard.ZstdDecompressor()
     recode = squeezer.compress if compress else expander.decompress
     for batch in batches:
-        texts = [recode(text) for text in batch["text"].to_numpy(zero_copy_only=False)]
         place = batch.schema.get_field_index("text")
-        yield batch.set_column(place, "text", pa.array(texts, pa.binary()))
+        for part in stretches(pc.binary_length(batch["text"]).to_numpy(), _RECODED_BYTES):
+            texts = [recode(text) for text in batch["text"][part].to_numpy(zero_copy_only=False)]
+            yield batch[part].set_column(place, "text", pa.array(texts, pa.binary()))
 
 
 def _with_rare_ids(texts: DataFrame, frequent: DataFrame, rare: DataFrame) -> DataFrame:
@@ -77,30 +88,43 @@ def _with_rare_ids(texts: DataFrame, frequent: DataFrame, rare: DataFrame) -> Da
     return whole.withColumn("text", F.col("text").cast("string"))
 
 
-def _looked_up(rows: DataFrame, items: Column, table: DataFrame) -> DataFrame:
-    """One row per item, with its ``place`` and the ``value`` that a small table has for it.
+def _looked_up(rows: DataFrame, items: Column, table: DataFrame, missing: bytes) -> DataFrame:
+    """Join each row's items to a small table of values; an item that it lacks gives ``missing``.
 
-    A broadcast join leaves the items of a row together and in order, so that they can be joined up
-    again without a shuffle. Only the first carries the column ``row``. A row without items gets
-    one empty value.
+    Returns one row per stride of items, with its ``place`` and their values joined as ``value``.
+    Broadcast joins leave the strides of a row together and in order, so they can be put back
+    without a shuffle. Only the first, which even an empty row has, carries the column ``row``.
     """
-    exploded = rows.select("row", F.posexplode_outer(items).alias("place", "item"))
-    joined = exploded.join(F.broadcast(table.toDF("item", "value")), "item", "left")
-    place = F.zeroifnull("place")
-    value = F.when(F.col("place").isNull(), F.lit(b"")).otherwise(F.col("value"))
-    return joined.select(
-        F.when(place == 0, F.col("row")).alias("row"), place.alias("place"), value.alias("value")
-    )
+    place, last = F.col("place"), F.size("items") - 1
+    starts = F.posexplode(F.sequence(F.lit(0), F.greatest(last, F.lit(0)), F.lit(_STRIDE)))
+    strides = rows.select("row", items.alias("items")).select("*", starts.alias("place", "start"))
+    # Spark concatenates strings without first copying each, and doesn't mind what bytes they hold.
+    table = table.toDF("key", "value").withColumn("value", F.col("value").cast("string"))
+    values = []
+    for step in range(_STRIDE):
+        key, value, at = f"key_{step}", f"value_{step}", F.col("start") + step
+        matches = F.get("items", at) == F.col(key)
+        strides = strides.join(F.broadcast(table.toDF(key, value)), matches, "left")
+        stand_in = F.when(at <= last, F.lit(missing).cast("string"))
+        values.append(F.coalesce(value, stand_in) if missing else value)
+    joined = F.concat_ws("", *values).cast("binary").alias("value")
+    return strides.select(F.when(place == 0, F.col("row")).alias("row"), place, joined)
 
 
 def _join_ids(batches: Batches, id_type: np.dtype) -> Batches:
+    """Put strides back together, and the rare words' ids in place of the gap marks."""
     for batch, bounds in whole_groups(batches, "place"):
-        rows, values = batch["row"].take(bounds[:-1]), batch["value"]
-        filled = pc.replace_with_mask(values, values.is_null(), rows.field("rare").flatten())
-        data, offsets = bytes_and_offsets(filled)
-        ends = (offsets[bounds] // id_type.itemsize).astype(np.int32)
-        ids = pa.ListArray.from_arrays(ends, data.view(id_type).astype(np.int32))
-        yield pa.record_batch({"doc_id": rows.field("doc_id"), "ids": ids})
+        rows = batch["row"].take(bounds[:-1])
+        data, offsets = bytes_and_offsets(batch["value"])
+        rare_data, rare_offsets = bytes_and_offsets(rows.field("rare").flatten())
+        marked, gap = data.view(id_type), np.iinfo(id_type).max
+        widths = np.ones(len(marked), np.intp)
+        widths[marked == gap] = np.diff(rare_offsets) // id_type.itemsize
+        ids = np.repeat(marked, widths)
+        ids[ids == gap] = rare_data.view(id_type)
+        ends = np.concatenate([[0], np.cumsum(widths)])[offsets[bounds] // id_type.itemsize]
+        lists = pa.ListArray.from_arrays(ends.astype(np.int32), ids.astype(np.int32))
+        yield pa.record_batch({"doc_id": rows.field("doc_id"), "ids": lists})
 
 
 def encode(
@@ -123,21 +147,22 @@ def encode(
     else:
         texts = _with_rare_ids(texts, frequent, rare)
     rows = texts.withColumn("row", F.struct(F.col("doc.id").alias("doc_id"), "rare"))
-    joiner = functools.partial(_join_ids, id_type=word_tokenizer(tokenizer.value).id_type)
-    words = _looked_up(rows, split_words(F.col("text")), frequent)
+    id_type = word_tokenizer(tokenizer.value).id_type
+    words = _looked_up(rows, split_words(F.col("text")), frequent, b"\xff" * id_type.itemsize)
+    joiner = functools.partial(_join_ids, id_type=id_type)
     return map_batches(words, joiner, "doc_id long, ids array<int>")
 
 
 def piece_table(spark: SparkSession, tokenizer_path: str | None = None) -> DataFrame:
-    """The vocabulary as ``id`` and ``piece``, the bytes that the id stands for."""
+    """The vocabulary, stored as ``id`` and ``piece``, the bytes that the id stands for."""
     pieces = word_tokenizer(load_tokenizer(spark, tokenizer_path).value).pieces
     numbers = np.arange(len(pieces), dtype=np.int32)
-    return spark.createDataFrame(pa.table({"id": numbers, "piece": pieces}))
+    return materialize(spark.createDataFrame(pa.table({"id": numbers, "piece": pieces})), "pieces")
 
 
 def _join_pieces(batches: Batches) -> Batches:
     for batch, bounds in whole_groups(batches, "place"):
-        data, offsets = bytes_and_offsets(batch["value"].fill_null(b""))
+        data, offsets = bytes_and_offsets(batch["value"])
         joined = binary_array(data, offsets[bounds]).to_numpy(zero_copy_only=False)
         texts = pa.array([text.decode(errors="replace") for text in joined], pa.string())
         yield pa.record_batch({"row": batch["row"].take(bounds[:-1]), "text": texts})
@@ -153,7 +178,7 @@ def decode(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     others = encoded.drop("ids", "text").columns
     carried = [F.col("`" + name.replace("`", "``") + "`") for name in others] or [F.lit(0)]
     rows = encoded.select(F.struct(*carried).alias("row"), "ids")
-    pieces = _looked_up(rows, F.col("ids"), piece_table(encoded.sparkSession, tokenizer_path))
+    pieces = _looked_up(rows, F.col("ids"), piece_table(encoded.sparkSession, tokenizer_path), b"")
     schema = StructType([pieces.schema["row"]]).add("text", StringType())
     texts = map_batches(pieces, _join_pieces, schema)
     return texts.select("row.*", "text") if others else texts.select("text")

@@ -39,7 +39,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids, and of the text that they decode to."""
     encoded = bpe.encode(read_table(spark, data_dir, "documents"))
-    decimal_ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    decimal_ids = F.btrim(F.to_json("ids"), F.lit("[]"))
     digests = {"n_tokens": F.size("ids").cast("long"), "ids_sha256": F.sha2(decimal_ids, 256)}
     decoded = bpe.decode(encoded.withColumns(digests))
     return decoded.select("doc_id", *digests, F.sha2("text", 256).alias("decoded_sha256"))

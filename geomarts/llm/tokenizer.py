@@ -87,7 +87,8 @@ class WordTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.pieces = self._pieces()
-        self.id_type = np.dtype("<u2" if len(self.pieces) <= 2**16 else "<u4")
+        # The type's largest value is never an id.
+        self.id_type = np.dtype("<u2" if len(self.pieces) < 2**16 else "<u4")
         self._piece_bytes = np.array([len(piece) for piece in self.pieces])
         self._words = pa.array([], pa.binary())
         self._ids = pa.array([], pa.binary())
