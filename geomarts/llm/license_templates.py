@@ -6,12 +6,17 @@ import functools
 import re
 from dataclasses import dataclass
 
-# Words are made of digits, the letters a to z, and anything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# What parts words just as a space does: all of ASCII but letters and digits.
+SEPARATOR = r"[\x00-\x1F\x21-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 GRAM_SIZES = (4, 2, 1)
 NOTICE_EDIT_SHARE = 0.15
 
 
+def license_words(text: str) -> list[str]:
+    """The words of a text, with A to Z in lower case."""
+    return list(filter(None, re.sub(SEPARATOR, " ", text).encode().lower().decode().split(" ")))
+
+
 @dataclass(frozen=True)
 class Template:
     """A wording that earns ``label``, if at most ``max_edit_share`` of its words are edited."""
@@ -26,8 +31,8 @@ class Template:
 
     @functools.cached_property
     def words(self) -> list[str]:
-        """Its words, with A to Z in lower case."""
-        return re.findall(WORD, self.text.encode().lower().decode())
+        """Its words, as they are compared."""
+        return license_words(self.text)
 
     @property
     def max_edits(self) -> int:

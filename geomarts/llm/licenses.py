@@ -11,7 +11,6 @@ misses nothing that the alignment would accept.
 from __future__ import annotations
 
 import functools
-import string
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -24,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from geomarts.llm import tasks
 from geomarts.llm.documents import attach, document_key, whole_text
-from geomarts.llm.license_templates import TEMPLATES, WORD, Template
+from geomarts.llm.license_templates import SEPARATOR, TEMPLATES, Template, license_words
 from geomarts.sources.scratch import materialize
 
 _MATCHES = pa.list_(
@@ -40,23 +39,32 @@ _MATCHES = pa.list_(
 )
 
 
-def _words(text: Column) -> Column:
-    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(WORD), 0)
+def _spaced() -> Column:
+    return F.regexp_replace("text", SEPARATOR, " ")
 
 
-def _grams(rows: DataFrame, key: str, sizes: Sequence[int]) -> DataFrame:
-    """``key``, ``place``, ``size`` and ``gram``, a hash, for each window that rolls over ``words``."""
-    places = rows.select(key, "words", F.posexplode("words").alias("place", "word"))
+def _words(spaced: Column) -> Column:
+    return F.array_remove(F.split(spaced, " "), "")
+
+
+def _grams(texts: DataFrame, key: str, sizes: Sequence[int]) -> DataFrame:
+    """``key``, ``place``, ``size`` and ``gram``, a hash, for each window that rolls over a text.
+
+    All letters are lowered here, which is faster than only A to Z and can only add votes.
+    """
+    worded = texts.select(key, _words(F.lower(_spaced())).alias("words"))
+    places = worded.select(key, "words", F.posexplode("words").alias("place", "word"))
     place = F.col("place")
     window = [F.col("word"), *(F.get("words", place + step) for step in range(1, max(sizes)))]
     by_size = [part for size in sizes for part in (F.lit(size), F.xxhash64(*window[:size]))]
-    room = (F.size("words") - place).alias("room")
-    grams = places.select(key, place, room, F.stack(F.lit(len(sizes)), *by_size).alias("size", "gram"))
+    each_size = F.stack(F.lit(len(sizes)), *by_size).alias("size", "gram")
+    grams = places.select(key, place, (F.size("words") - place).alias("room"), each_size)
     return grams.where(F.col("size") <= F.col("room")).drop("room")
 
 
-def _template_grams(spark: SparkSession, templates: Sequence[Template], sizes: list[int]) -> DataFrame:
+def _template_grams(
+    spark: SparkSession, templates: Sequence[Template], sizes: Sequence[int]
+) -> DataFrame:
     rows = [
         {
             "template": {
@@ -66,7 +74,7 @@ def _template_grams(spark: SparkSession, templates: Sequence[Template], sizes: l
                 "max_edits": template.max_edits,
                 "min_votes": template.sure_votes(template.gram_size),
             },
-            "words": template.words,
+            "text": template.text,
         }
         for number, template in enumerate(templates)
     ]
@@ -78,8 +86,8 @@ def _template_grams(spark: SparkSession, templates: Sequence[Template], sizes: l
 def _candidate_spans(texts: DataFrame, templates: Sequence[Template]) -> DataFrame:
     """``doc`` and its ``spans``: the stretches of words where a template got enough votes."""
     sizes = sorted({template.gram_size for template in templates})
-    grams = _grams(texts.select("doc", _words(F.col("text")).alias("words")), "doc", sizes)
-    hits = attach(grams, _template_grams(texts.sparkSession, templates, sizes), "gram", hot_keys=True)
+    known = _template_grams(texts.sparkSession, templates, sizes)
+    hits = attach(_grams(texts, "doc", sizes), known, "gram", hot_keys=True)
     diagonal, slack = F.col("diagonal"), F.col("template.max_edits")
     votes = hits.groupBy("doc", "template", (F.col("place") - F.col("offset")).alias("diagonal"))
 
@@ -118,7 +126,7 @@ def _alignments(template: Template, words: list[str]) -> Iterator[tuple[int, int
         yield *divmod(int(row[stop]), edit), stop
 
 
-def _verified(words: list[str], spans: list[dict], templates: Sequence[Template]) -> list[dict]:
+def _verified(words: list[str], spans: list[dict], templates: Sequence[Template]) -> list[tuple]:
     """The matches in a document's spans. Of overlapping loose ones, only the closest stays."""
     found = set()
     for span in spans:
@@ -137,8 +145,10 @@ def _verified(words: list[str], spans: list[dict], templates: Sequence[Template]
 
 def _verify(batches: tasks.Batches, templates: Broadcast) -> tasks.Batches:
     for batch in batches:
-        rows = tasks.each_row([batch.select(["words", "spans"])])
-        matches = [_verified(row["words"].split(" "), row["spans"], templates.value) for row in rows]
+        matches = [
+            _verified(license_words(row["text"]), row["spans"], templates.value)
+            for row in tasks.each_row([batch])
+        ]
         yield pa.record_batch({"doc": batch["doc"], "matches": pa.array(matches, _MATCHES)})
 
 
@@ -158,13 +168,12 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     texts = docs.select(document_key(), whole_text().alias("text"))
     spans = materialize(_candidate_spans(texts, templates), "spans")
     suspects = attach(texts, spans, "doc").dropDuplicates(["doc"])
-    suspects = suspects.select("doc", "spans", F.concat_ws(" ", _words(F.col("text"))).alias("words"))
 
     shared = docs.sparkSession.sparkContext.broadcast(tuple(templates))
     schema = StructType([suspects.schema["doc"]]).add("matches", from_arrow_type(_MATCHES))
     verified = tasks.map_batches(suspects, functools.partial(_verify, templates=shared), schema)
 
-    counted = texts.select("doc", F.size(_words(F.col("text"))).cast("long").alias("n_words"))
+    counted = texts.select("doc", F.size(_words(_spaced())).cast("long").alias("n_words"))
     matches = F.coalesce("matches", F.array().cast(schema["matches"].dataType)).alias("matches")
     joined = attach(counted, materialize(verified, "matches"), "doc", "left")
     return joined.select(F.col("doc.id").alias("doc_id"), "n_words", matches)
