@@ -16,7 +16,7 @@ from geomarts.functions.clock import each_day
 from geomarts.operators.zones import fill_quiet_days
 
 HORIZON_DAYS = 14
-PROFILE_HALF_LIFE_DAYS = 84
+PROFILE_HALF_LIFE_DAYS = 364
 LEVEL_HALF_LIFE_DAYS = 14
 # The common profile weighs as much as this many of a city's own messages on each weekday.
 _PRIOR_MESSAGES = 100

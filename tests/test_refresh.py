@@ -118,7 +118,7 @@ def test_a_raw_day_replaces_its_day_in_both_stores_even_with_nothing(spark, tmp_
         refresh.raw_to_marts(lake, f"{tmp_path}/raw", RUN)
         assert stored(lake.events_path, "event.client") == [(day(1), 1, None), (day(2), 2, "9.1")]
         assert stored(lake.quarantine_path, "verdict") == [
-            (day(1), None, "no_sender"),
+            (day(1), None, "no_actor"),
             (day(3), 3, "bad_position"),
         ]
     assert data_files(f"{lake.events_path}/date={day(1)}") == untouched
