@@ -105,7 +105,8 @@ def fold_recommendations(
     changes = materialize(changes, "pair-changes")
 
     standing = F.col("change").isin("added", "relocated")
-    added, withdrawn = changes.where(standing).drop("change"), changes.where(~standing).select(*PAIR)
+    added = changes.where(standing).drop("change")
+    withdrawn = changes.where(~standing).select(*PAIR)
     update.upsert(PAIRS, added, _PAIR_KEY, withdrawn)
     sides = both_ways(added, *PAIR), both_ways(withdrawn, *PAIR)
     update.upsert(PARTNERS, sides[0], "struct(user_id, other_id)", sides[1], _BY_USER)

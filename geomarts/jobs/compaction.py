@@ -57,5 +57,6 @@ def compact_days(
         F.broadcast(spark.createDataFrame(one_per_day)), "date"
     )
     file = (F.col("_first") + F.pmod("_turn", "_n")).cast("int")
-    replace_days(dealt.repartitionById(n_files, file).select(*events.columns), base, rebalance=False)
+    by_file = dealt.repartitionById(n_files, file).select(*events.columns)
+    replace_days(by_file, base, rebalance=False)
     return list(allowed)

@@ -27,7 +27,8 @@ def _steps(known: DataFrame) -> DataFrame:
     # Within a day the order is unknown, so each user gets an arbitrary one of their own.
     ordered = known.withColumn("lot", F.xxhash64("user_id", "channel_id"))
     block, order = ["first_date", F.shiftright("lot", 56)], ["first_date", "lot"]
-    moves = with_previous(ordered, "user_id", block, order, ["channel_id"]).dropna(subset="previous")
+    following = with_previous(ordered, "user_id", block, order, ["channel_id"])
+    moves = following.dropna(subset="previous")
     ends = moves.select("channel_id", F.col("previous.channel_id").alias("other_channel_id"))
     counted = materialize(ends.groupBy(*ends.columns).count(), "steps")
     both = counted.union(counted.select("other_channel_id", "channel_id", "count"))

@@ -30,7 +30,8 @@ def _members(subscriptions: DataFrame, latest: DataFrame) -> DataFrame:
     alike = F.struct("zone_id", "lat", "lon", "set")
     users = users.withColumns({"user_id": F.col("user_id").cast("bigint"), "alike": alike})
     users = materialize(users, "users")
-    parties = users.groupBy("alike").agg(F.min("user_id").alias("party"), F.count("*").alias("size"))
+    leader, size = F.min("user_id").alias("party"), F.count("*").alias("size")
+    parties = users.groupBy("alike").agg(leader, size)
     members = lookup_join(users, parties, ["alike"]).drop("alike", "set", "timezone")
     return materialize(members, "members")
 
@@ -77,7 +78,9 @@ def ranked_suggestions(
     barred = contacts.union(seats.select("user_id", F.col("user_id").alias("other_user_id")))
     bars = _at_both_ends(barred, seats).groupBy("user_id", "other_party")
     options = lookup_join(
-        seats.select("user_id", "party"), pairs.select(*_PARTIES, "shared_channels", metres), ["party"]
+        seats.select("user_id", "party"),
+        pairs.select(*_PARTIES, "shared_channels", metres),
+        ["party"],
     ).join(bars.agg(F.count("*").alias("barred")), ["user_id", "other_party"], "left")
     order = [F.desc("shared_channels"), "distance_m"]
     apart = options.withColumn("queue", F.when(F.col("barred") > 0, F.col("other_party")))

@@ -20,17 +20,19 @@ def message_engagement(located: DataFrame, acted: DataFrame, latest: DataFrame)
     """
     named = F.col("message_id").isNotNull()
     reactions = acted.where((F.col("event_type") == "reaction") & named & F.col(ACTOR).isNotNull())
-    reactions = attach_user_city(reactions.select("message_id", ACTOR, "date", "lat", "lon"), latest)
+    reactions = reactions.select("message_id", ACTOR, "date", "lat", "lon")
+    reactions = attach_user_city(reactions, latest)
     posts = located.where(named)
     matched = lookup_join(as_other(reactions, ["message_id"]), posts, ["message_id"])
 
     reactor = F.col(f"other_{ACTOR}")
     local_reactor = F.when(F.col("other_city") == F.col("city"), reactor)
+    delay = F.datediff("other_date", "date")
     received = (
         with_distance_km(matched, "event_lat", "event_lon", "other_lat", "other_lon")
         .where(reactor != F.col("user_id").cast("string"))
         .groupBy("message_id", reactor, local_reactor.alias("local_reactor"))
-        .agg(F.min(F.datediff("other_date", "date")).alias("days"), F.max("distance_km").alias("km"))
+        .agg(F.min(delay).alias("days"), F.max("distance_km").alias("km"))
         .groupBy("message_id")
         .agg(
             F.count("*").alias("reactors"),
@@ -39,5 +41,6 @@ def message_engagement(located: DataFrame, acted: DataFrame, latest: DataFrame)
             F.max("km").alias("reach_km"),
         )
     )
-    joined = posts.select("message_id", "user_id", "city", "date").join(received, "message_id", "left")
+    described = posts.select("message_id", "user_id", "city", "date")
+    joined = described.join(received, "message_id", "left")
     return joined.fillna(0, ["reactors", "local_reactors"])

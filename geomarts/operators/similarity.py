@@ -1,6 +1,6 @@
 """Users anywhere who follow largely the same channels, found exactly at any size of set.
 
-A set is dealt into parts of a few dozen channels by their hash; most sets have just one part. If two
+A set is dealt by hash into parts of a few dozen channels; most sets have just one part. If two
 sets are alike, then so are their parts of at least one number, since a ratio of sums can't exceed
 all the single ratios. Parts meet by prefix filtering (Bayardo, Ma and Srikant, 2007): with channels
 ordered from rare to popular, two similar parts must share two of their first channels. The popular
@@ -75,7 +75,8 @@ def _parts(follows: DataFrame, users: DataFrame, min_jaccard: float) -> DataFram
     halvings = F.sequence(_halvings(size * min_jaccard - 1e-9), _halvings(size))
     rarest_first = F.sort_array(F.collect_list(F.struct("audience", "channel_id")))["channel_id"]
     return (
-        rows.withColumn("parts", F.explode(F.transform(halvings, lambda n: F.pow(2, n).cast("int"))))
+        rows.withColumn("halvings", F.explode(halvings))
+        .withColumn("parts", F.pow(2, "halvings").cast("int"))
         .groupBy("set", size, "parts", F.pmod(F.hash("channel_id"), "parts").alias("part"))
         .agg(rarest_first.alias("listed"))
     )

@@ -82,7 +82,7 @@ class SaltedRows:
     def _sliced(
         self, rows: DataFrame, other: DataFrame, name: str
     ) -> tuple[DataFrame, DataFrame, list[str]]:
-        """Deal ``rows`` to their key's slices, and repeat ``other`` for each; also the added key."""
+        """Deal ``rows`` to their key's slices and repeat ``other`` for each; name the new key."""
         if self._slices is None:
             return rows, other, []
         # The input partition parts equal rows. Unlike a random salt, it is the same on a retry.

@@ -116,9 +116,9 @@ def random_deliveries():
 
     def any_event():
         user, on = str(chance.randrange(9)), chance.randrange(25, 40)
-        payload = {"message_id": chance.choice([None, *range(9)]), "message_to": chance.randrange(30)}
+        ids = {"message_id": chance.choice([None, *range(9)]), "message_to": chance.randrange(30)}
         place = chance.choice(["A", "A", "B", NEAR_A])
-        written = message(chance.randrange(9), on, place, user=chance.choice([user, None]), **payload)
+        written = message(chance.randrange(9), on, place, user=chance.choice([user, None]), **ids)
         others = [subscription(user, on % 2, on), event("reaction", on, reaction_from="0" + user)]
         return chance.choice([written, written, *others])
 

@@ -206,7 +206,11 @@ def test_an_unvisited_city_that_is_not_the_usual_next_can_be_predicted(spark, tm
     routes = {user: "DAC" for user in range(20)} | {50: "AB" * 30 + "ACD", 60: "DA"}
     stays = frame(
         "user_id long, stay_no long, city string, previous_city string, messages long",
-        [(u, n + 1, r[n], r[n - 1] if n else None, 1) for u, r in routes.items() for n in range(len(r))],
+        [
+            (user, number, city, before, 1)
+            for user, route in routes.items()
+            for number, (before, city) in enumerate(itertools.pairwise([None, *route]), 1)
+        ],
     )
     next_city.train_next_city(stays, str(tmp_path))
     assert (60, "A", "C") in rows_of(next_city.predict_next_city(stays, str(tmp_path)))

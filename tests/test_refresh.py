@@ -96,7 +96,8 @@ def test_the_zone_mart_waits_its_interval_and_stays_due_after_a_failure(lake, mo
     monkeypatch.setattr(marts.zones, "geo_zones", failing_counts)
     refresh.publish_marts(lake, day(2), zone_interval_days=2)
     assert [lake.published_for(name).day for name in MARTS] == [2, 2, 2, 2, 1, 2]
-    assert rows_of(lake.read("friend_recommend"), "processed_dttm") == [(dt.datetime(2022, 5, 3, 3),)]
+    stamps = rows_of(lake.read("friend_recommend"), "processed_dttm")
+    assert stamps == [(dt.datetime(2022, 5, 3, 3),)]
 
     with pytest.raises(Exception, match="no zones"):
         refresh.publish_marts(lake, day(3), zone_interval_days=2)

@@ -77,7 +77,8 @@ def test_same_city_pairs(report):
 
 
 def test_monthly_zone_counts(report):
-    found = report("monthly_zone_counts", *stay(1, "A", 30, 32), subscription(1, 5), reaction(2, 32))
+    rows = [*stay(1, "A", 30, 32), subscription(1, 5), reaction(2, 32)]
+    found = report("monthly_zone_counts", *rows)
     assert_rows(
         found, [("A", 2022, 5, 2, 0, 1, 1), ("A", 2022, 6, 1, 0, 0, 0), (None, 2022, 6, 0, 1, 0, 1)]
     )
@@ -161,7 +162,8 @@ def test_impossible_travel(report):
 def test_local_hour_activity(report):
     # B is nine and a half hours ahead of UTC.
     sent = [(1, 14.25), (1, 14.5), (1, 14.75), (2, 15)]
-    found = report("local_hour_activity", *(message(u, 1, "B", message_ts=at(1, h)) for u, h in sent))
+    rows = [message(user, 1, "B", message_ts=at(1, hour)) for user, hour in sent]
+    found = report("local_hour_activity", *rows)
     assert_rows(found, [("B", 7, 23, 1, 1, 0.25), ("B", 1, 0, 3, 2, 0.75)])
 
 
@@ -181,7 +183,7 @@ def test_registration_cohorts(report):
 
 def test_resident_visitor_mix(report):
     assert_rows(
-        report("resident_visitor_mix", *stay(1, "A", 1, 10), *stay(1, "B", 11, 13), message(2, 1, "B")),
+        report("resident_visitor_mix", *route(1, 10 * "A" + "BBB"), message(2, 1, "B")),
         [("A", MAY, 1, 0, 0, 0, None), ("B", MAY, 0, 1, 1, 3, "A")],
     )
 
@@ -198,14 +200,21 @@ def test_user_mobility_profile(report):
     half_chord = 6371 * math.sin(A_TO_B / 6371 / 2)
     assert_rows(
         report("user_mobility_profile", *route(1, "ABBA"), message(2, 1)),
-        [(1, 4, 4, 2, 2 * A_TO_B, A_TO_B, half_chord, math.log(2)), (2, 1, 1, 1, 0.0, 0.0, 0.0, 0.0)],
+        [
+            (1, 4, 4, 2, 2 * A_TO_B, A_TO_B, half_chord, math.log(2)),
+            (2, 1, 1, 1, 0.0, 0.0, 0.0, 0.0),
+        ],
     )
 
 
 def test_zone_active_users(report):
     assert_rows(
         report("zone_active_users", message(1, 1), message(1, 1), message(2, 8)),
-        [("A", day(1), 1, 1, 1), *(("A", day(n), 0, 1, 1) for n in range(2, 8)), ("A", day(8), 1, 1, 2)],
+        [
+            ("A", day(1), 1, 1, 1),
+            *(("A", day(quiet), 0, 1, 1) for quiet in range(2, 8)),
+            ("A", day(8), 1, 1, 2),
+        ],
     )
 
 
@@ -235,7 +244,7 @@ def test_friend_recommend_ranked(report):
 
 def test_geo_zones_by_event_position(report):
     assert_rows(
-        report("geo_zones_by_event_position", reaction(1, 1), message(1, 1, "B"), message(1, 2, "B")),
+        report("geo_zones_by_event_position", reaction(1, 1), *route(1, "BB")),
         [
             (None, 2022, 5, 17, 0, 1, 0, 0, 0, 1, 0, 0),
             ("B", 2022, 5, 17, 1, 0, 0, 1, 2, 0, 0, 1),

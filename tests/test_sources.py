@@ -49,7 +49,7 @@ def test_a_field_missing_from_one_delivery_of_a_middle_day_is_named(spark, tmp_p
 def test_a_failed_write_leaves_the_previous_mart(spark, tmp_path):
     write_mart(spark.range(2), str(tmp_path))
     with pytest.raises(Exception, match="stop"):
-        write_mart(spark.range(9).selectExpr("if(id = 5, raise_error('stop'), id) id"), str(tmp_path))
+        write_mart(spark.range(9).selectExpr("if(id = 5, raise_error('stop'), id)"), str(tmp_path))
     assert_rows(read_mart(spark, str(tmp_path)), [(0,), (1,)])
 
 

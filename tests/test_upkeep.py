@@ -7,7 +7,18 @@ from geomarts.jobs import compaction, erasure
 from geomarts.plans import loading
 from geomarts.plans.snapshot import read_table, scratch_lake
 from geomarts.sources.events import append_to_days, read_events, write_days
-from tests.support import assert_rows, at, cities, data_files, day, event, events, frame, message, rows_of
+from tests.support import (
+    assert_rows,
+    at,
+    cities,
+    data_files,
+    day,
+    event,
+    events,
+    frame,
+    message,
+    rows_of,
+)
 
 
 def test_crowded_days_are_rewritten_within_their_allowance(spark, tmp_path):
@@ -50,12 +61,14 @@ def test_the_compaction_plan_keeps_every_row_in_one_file_a_day(spark, export):
 def test_the_latest_clear_review_decides():
     reviews = [(1, 1, "bot", at(2)), (2, 1, "genuine", at(1)), (3, 1, "unclear", at(3))]
     reviews += [(4, 2, "fake_position", at(1)), (5, 2, "genuine", at(1)), (6, 3, "Bot", at(1))]
-    table = frame("review_id long, user_id long, verdict string, reviewed_at timestamp_ntz", reviews)
+    schema = "review_id long, user_id long, verdict string, reviewed_at timestamp_ntz"
+    table = frame(schema, reviews)
     assert_rows(erasure.closed_accounts(table), [(1,)])
 
 
 def test_erasure_removes_and_blanks_exact_ids_and_leaves_other_days_alone(spark):
-    stays = [message(1, 1), event("reaction", 2, reaction_from="012"), {**event(None, 2), "event": None}]
+    no_payload = {**event(None, 2), "event": None}
+    stays = [message(1, 1), event("reaction", 2, reaction_from="012"), no_payload]
     goes = [message(12, 2, user="1"), event("invite", 2, subscription_user="12"), message(12, 3)]
     lake = scratch_lake(spark, events(*stays, *goes, *[message(2, 2, message_to=12)] * 2), cities())
     write_days(events(message(12, 1), message(5, 1)), lake.quarantine_path)

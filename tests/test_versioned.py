@@ -23,7 +23,8 @@ def tables(spark, tmp_path):
 
 def upsert(tables, label, rows, deletes=(), key="key"):
     gone = frame("key long", [(value,) for value in deletes])
-    return tables.apply(label, lambda update: update.upsert("t", frame(ROWS, rows), key, gone, "key"))
+    changed = frame(ROWS, rows)
+    return tables.apply(label, lambda update: update.upsert("t", changed, key, gone, layout="key"))
 
 
 @pytest.mark.parametrize("first_size", [3, 30_000])
