@@ -67,21 +67,23 @@ def _sign(batches: tasks.Batches, width: int) -> tasks.Batches:
         lengths = batch["hashes"].value_lengths().to_numpy().astype(np.int64)
         for stretch in tasks.stretches(lengths, _WORDS_PER_PASS):
             part = batch[stretch]
-            values = minhash.signatures(part["hashes"].flatten().to_numpy(), lengths[stretch], width)
+            hashes = part["hashes"].flatten().to_numpy()
+            values = minhash.signatures(hashes, lengths[stretch], width)
             signatures = pa.array(map(bytes, values), pa.binary())
             sized = part.drop_columns("hashes").append_column("n_words", lengths[stretch])
             yield sized.append_column("signature", signatures)
 
 
 def _signed(docs: DataFrame, width: int) -> DataFrame:
-    """Per row, stored: ``doc``, ``print`` (a digest of its words), ``n_words`` and ``signature``."""
+    """Per row, stored: ``doc``, ``print`` (a digest of its words), ``n_words``, ``signature``."""
 
     def padded(hashes: Column) -> Column:
         return F.concat(hashes, F.array_repeat(F.lit(0).cast("long"), width - F.size(hashes)))
 
     hashes = let(F.transform(F.split("text", " "), lambda word: F.xxhash64(word)), padded)
     digest = F.unhex(F.sha2("text", 256)).alias("print")
-    rows = docs.select(document_key(), _spaced_words()).select("doc", digest, hashes.alias("hashes"))
+    texts = docs.select(document_key(), _spaced_words())
+    rows = texts.select("doc", digest, hashes.alias("hashes"))
     schema = rows.drop("hashes").schema.add("n_words", "long").add("signature", "binary")
     signer = functools.partial(_sign, width=width)
     return materialize(tasks.map_batches(rows, signer, schema), "signatures")
@@ -143,7 +145,8 @@ def _survivors(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Dat
         band_values=similarity.band_values,
         needed=minhash.agreements_needed(similarity.threshold, similarity.tolerance),
     )
-    pruned = tasks.map_batches(_tiles(nodes, similarity.band_values), pruner, jaccard_tiles.SURVIVORS)
+    tiles = _tiles(nodes, similarity.band_values)
+    pruned = tasks.map_batches(tiles, pruner, jaccard_tiles.SURVIVORS)
     survivors = materialize(pruned.join(nodes.select("node", "doc", "copies"), "node"), "survivors")
     wanted = materialize(survivors.select("doc").distinct(), "wanted")
     texts = attach(docs.select(document_key(), "text"), wanted, "doc", "left_semi")
@@ -169,7 +172,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
 
 
 def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per document: ``doc``, ``repeats``, ``original`` (of its text), ``keeper`` and ``n_links``."""
+    """Per document: ``doc``, ``repeats``, its text's ``original``, ``keeper`` and ``n_links``."""
     signed = _signed(docs, similarity.shingle_words)
     nodes = _nodes(signed)
     verifier = functools.partial(
@@ -177,7 +180,8 @@ def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
         width=similarity.shingle_words,
         threshold=similarity.threshold,
     )
-    tallies = tasks.map_batches(_survivors(docs, nodes, similarity), verifier, jaccard_tiles.TALLIES)
+    survivors = _survivors(docs, nodes, similarity)
+    tallies = tasks.map_batches(survivors, verifier, jaccard_tiles.TALLIES)
     tallies = materialize(tallies, "tallies")
     links = tallies.groupBy("node").agg(F.sum("links").alias("links"))
     linked = links.join(connected_components(tallies.select("node", "root")), "node")

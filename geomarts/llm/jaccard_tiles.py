@@ -100,7 +100,8 @@ class ShingleSets:
         own = self._of_text[one]
         counts = self._n_owners[own]
         places = np.repeat(self._owners_end[own] - np.cumsum(counts), counts)
-        shared = np.bincount(self._owners[places + np.arange(len(places))], minlength=len(self._sizes))
+        fellow_owners = self._owners[places + np.arange(len(places))]
+        shared = np.bincount(fellow_owners, minlength=len(self._sizes))
         apart = self._differences[one] + self._differences[others] - 2 * shared[others]
         together = self._sizes[one] + self._sizes[others]
         return (together - apart) / (together + apart)

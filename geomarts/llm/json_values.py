@@ -119,7 +119,8 @@ def violations(value: Any, schema: dict | bool, path: str = "$") -> Iterator[str
         for number, item in enumerate(value):
             yield from violations(item, schema.get("items", True), f"{path}[{number}]")
     if isinstance(value, dict):
-        yield from (f"{path}.{key}: required" for key in schema.get("required", []) if key not in value)
+        absent = (key for key in schema.get("required", []) if key not in value)
+        yield from (f"{path}.{key}: required" for key in absent)
         others = schema.get("additionalProperties", True)
         for key in sorted(value):
             own = schema.get("properties", {}).get(key, others)

@@ -61,7 +61,8 @@ def agreements_needed(threshold: float, tolerance: float) -> list[int]:
     """For each step, the fewest agreements so far with which a pair stays in."""
 
     def needed(compared: int) -> int:
-        hopeful = (m for m in range(compared) if chance_of_reaching(threshold, m, compared) >= tolerance)
+        chances = (chance_of_reaching(threshold, agreed, compared) for agreed in range(compared))
+        hopeful = (agreed for agreed, chance in enumerate(chances) if chance >= tolerance)
         return next(hopeful, compared)
 
     return [needed(compared) for compared in range(VALUES_PER_STEP, N_VALUES + 1, VALUES_PER_STEP)]

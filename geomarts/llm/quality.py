@@ -109,7 +109,8 @@ def _line_hashes(docs: DataFrame, host: str) -> DataFrame:
 
     # Lowered line by line, since the cost of some letters grows with the length of the string.
     lines = F.split(F.regexp_replace("text", "[0-9]+", "0"), "\n")
-    rows = docs.select(document_key(host), F.xxhash64(host).alias("host"), whole_text().alias("text"))
+    host_hash = F.xxhash64(host).alias("host")
+    rows = docs.select(document_key(host), host_hash, whole_text().alias("text"))
     hashes = F.transform(lines, lambda line: hashed(F.lower(line)))
     stored = materialize(rows.select("doc", "host", hashes.alias("lines")), "lines")
     return stored.withColumn("content", F.xxhash64("lines"))

@@ -95,7 +95,8 @@ def _message_entries(message: dict, schemas: Mapping[str, dict]) -> Iterator[dic
 def _take_apart(batches: tasks.Batches, schemas: Mapping[str, dict]) -> tasks.Batches:
     for batch in batches:
         entries = [list(_message_entries(message, schemas)) for message in tasks.each_row([batch])]
-        yield batch.select(["chat", "message"]).append_column("entries", pa.array(entries, _ENTRIES))
+        keys = batch.select(["chat", "message"])
+        yield keys.append_column("entries", pa.array(entries, _ENTRIES))
 
 
 def _entries(messages: DataFrame, schemas: Mapping[str, dict]) -> DataFrame:
@@ -112,7 +113,8 @@ def _entries(messages: DataFrame, schemas: Mapping[str, dict]) -> DataFrame:
     schema = rows.select("chat", "message").schema.add("entries", from_arrow_type(_ENTRIES))
     parts = tasks.map_batches(rows, functools.partial(_take_apart, schemas=schemas), schema)
     steps = parts.select("chat", "message", F.posexplode("entries").alias("step", "part"))
-    return materialize(steps.select(F.struct("chat", "message", "step").alias("entry"), "part.*"), "entries")
+    entry = F.struct("chat", "message", "step").alias("entry")
+    return materialize(steps.select(entry, "part.*"), "entries")
 
 
 def _linked(entries: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ SAMPLE_BYTES = 2 * 2**20
 # Of a longer record, the dictionary learns from the start, where headers and page furniture are.
 SAMPLE_RECORD_BYTES = 32 * 2**10
 _READ_BATCH_BYTES = 8 * 2**20
+_INDEX_BATCH_ROWS = 10_000
 
 _INDEX = pa.schema(
     {"page_id": pa.int64(), "file": pa.string(), "offset": pa.int64(), "length": pa.int64()}
@@ -74,19 +75,24 @@ def _up_to(records: Iterator[tuple], n_bytes: int) -> Iterator[tuple]:
 
 def _write_files(
     batches: tasks.Batches, folder: str, date: str, level: int, file_bytes: int
-) -> tasks.Batches:
+) -> Iterator[tuple]:
     """Names and contents depend only on the partition's rows, so a retry replaces like by like."""
     records = _records(batches, date)
     for number in itertools.count():
         in_file = _up_to(records, file_bytes)
         if not (sample := list(_up_to(in_file, SAMPLE_BYTES))):
             return
-        name, index = f"pages-{TaskContext.get().partitionId():06}-{number:04}.warc.zst", []
+        name = f"pages-{TaskContext.get().partitionId():06}-{number:04}.warc.zst"
         with tasks.new_file(f"{folder}/{name}") as file:
             starts = [record[:SAMPLE_RECORD_BYTES] for _, record in sample]
             compressor = warc_format.start_file(file, starts, level)
             for page_id, record in itertools.chain(sample, in_file):
-                index.append((page_id, name, file.tell(), file.write(compressor.compress(record))))
+                yield page_id, name, file.tell(), file.write(compressor.compress(record))
+
+
+def _write_partition(batches: tasks.Batches, **settings) -> tasks.Batches:
+    entries = _write_files(batches, **settings)
+    while index := list(itertools.islice(entries, _INDEX_BATCH_ROWS)):
         yield pa.record_batch(list(zip(*index)), schema=_INDEX)
 
 
@@ -132,7 +138,7 @@ def write_warc(
     if captured_at.tzinfo:
         captured_at = captured_at.astimezone(dt.timezone.utc)
     writer = functools.partial(
-        _write_files,
+        _write_partition,
         folder=tasks.new_folder(pages.sparkSession, folder),
         date=f"{captured_at:%Y-%m-%dT%H:%M:%SZ}",
         level=level,

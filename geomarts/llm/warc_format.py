@@ -36,7 +36,7 @@ def target_uri(url: str | None) -> str:
 
 
 def format_record(fields: dict[str, object], payload: bytes) -> bytes:
-    """A response or revisit record. A revisit keeps the payload's HTTP headers, but not its body."""
+    """A response or revisit record. A revisit keeps the HTTP headers, but not the payload."""
     block = (
         b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
         % len(payload)

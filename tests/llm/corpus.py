@@ -32,7 +32,7 @@ ODD_ROWS = [
     (900, None, "a"),
     (901, "", None),
     (902, " \t\r\n\x0b\x0c ", "a"),
-    (903, "no break wide \x00 😀 İß 漢字。\x85 <|endoftext|>'s", ""),
+    (903, "no\u00a0break\u2003wide \x00 😀 İß 漢字。\x85 <|endoftext|>'s", ""),
     (904, prose(904, 30_000), "b"),
     *[(905, prose(905, 30), "b")] * 3,
     (906, prose(906, 25), "a"),

@@ -17,7 +17,7 @@ ROWS = [
     *[(n, "hot  text" if n % 2 else "hot\r\ntext", "a") for n in range(10, 70)],
     (1, " hot text", "a"),
     (2, "Hot text", "a"),
-    (3, "hot text", "a"),
+    (3, "hot\u00a0text", "a"),
     (None, "hot text", "b"),
     *ODD_ROWS,
 ]

@@ -73,7 +73,8 @@ def test_odd_rows_and_a_group_that_spans_many_blocks(shuffled_joins, monkeypatch
 def test_every_link_between_different_texts_comes_once(similarity, monkeypatch):
     monkeypatch.setattr(jaccard_join, "BLOCK_WORDS", 2000)
     rows = sorted(ROWS[: -len(ODD_ROWS)], reverse=True)
-    texts = {tuple(words(text)): (n, shingles(text, similarity.shingle_words)) for n, text, _ in rows}
+    width = similarity.shingle_words
+    texts = {tuple(words(text)): (n, shingles(text, width)) for n, text, _ in rows}
     pairs = itertools.combinations(sorted(texts.values()), 2)
     expected = [(a, b, jaccard(one, other)) for (a, one), (b, other) in pairs]
     found = jaccard_join.similar_pairs(documents(rows), similarity)

@@ -54,7 +54,7 @@ def test_odd_rows_in_a_deep_tree_are_mixed_as_planned_in_any_layout(shuffled_joi
 
     mixed = mixing.mix(documents(reversed(rows)).repartition(5), weights, 1.5)
     assert mixed.columns == docs.columns
-    found = collections.Counter((n, len(words(text))) for n, text in rows_of(mixed, "doc_id", "text"))
+    found = collections.Counter((row.doc_id, len(words(row.text))) for row in mixed.collect())
     assert found == collections.Counter((r.doc_id, r.size) for r in plan for _ in range(r.copies))
 
 

@@ -20,7 +20,8 @@ def test_each_decision_takes_effect_on_odd_rows(spark):
         (102, prose(1, 120).replace(" ", "\t"), "c"),
         (103, prose(2, 123), "a"),
     ]
-    docs = documents(clean + planted + ODD_ROWS).withColumn("n_chars", F.length("text").cast("long"))
+    docs = documents(clean + planted + ODD_ROWS)
+    docs = docs.withColumn("n_chars", F.length("text").cast("long"))
     results = [docs]
     for name, stage in corpus_pipeline.STAGES:
         results.append(materialize(stage(spark, results[-1], ""), name))

@@ -60,7 +60,8 @@ def test_odd_rows_in_many_shards_with_wide_symbols(spark, tmp_path):
 
     stored = sorted(read_tokens(spark, str(folder)).collect(), key=lambda row: row.start)
     expected = list(zip((row[0] for row in rows), packed_ids((row[1] for row in rows), end_id)))
-    assert collections.Counter((r.doc_id, bytes(r.ids)) for r in stored) == collections.Counter(expected)
+    read_back = collections.Counter((row.doc_id, bytes(row.ids)) for row in stored)
+    assert read_back == collections.Counter(expected)
     assert [row.doc_id for row in stored] == sorted((row[0] for row in rows), key=id_order)
     assert [r.start for r in stored] == [0, *itertools.accumulate(r.n_tokens for r in stored[:-1])]
     for doc_id in (17, 905, 2**63 - 1, 555):

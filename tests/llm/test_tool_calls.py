@@ -33,14 +33,17 @@ def answer(conv_id, turn, call_id, text="done"):
 
 def outline(rows):
     linked = link_tool_calls(documents(rows, MESSAGES), SCHEMAS).sort("conv_id", "position")
-    return [(row.conv_id, row.position, row.kind, row.call_id, row.status) for row in linked.collect()]
+    brief = linked.select("conv_id", "position", "kind", "call_id", "status")
+    return [tuple(row) for row in brief.collect()]
 
 
 def test_a_conversation_becomes_canonical_json_in_dependency_order():
+    first = call("first", '{ "b":"\\u00e9", "a":2.0 }')
+    second = call("second", '{"a":{"$ref":"first"}}')
     rows = [
         answer(1, 2, "second", "3"),
         (1, 4, "assistant", "It is 3.", None, None),
-        asks(1, 1, call("second", '{"a":{"$ref":"first"}}'), call("first", '{ "b":"\\u00e9", "a":2.0 }')),
+        asks(1, 1, second, first),
         (1, 0, "user", 'Say "é"\n', [], None),
         answer(1, 3, "first", "2"),
     ]
@@ -118,12 +121,16 @@ def test_in_a_huge_conversation_every_call_follows_the_results_it_needs(shuffled
 def test_conversations_without_tools_come_back_as_they_were(spark, sample):
     turns = stored_rows(sample, "conversations", "conv_id", "turn", "role", "text")
     linked = link_tool_calls(spark.read.parquet(f"{sample}/conversations.parquet"), {})
-    parsed = sorted((n, json.loads(text)) for n, text in rows_of(transcripts(linked), "conv_id", "json"))
+    parsed = sorted((row.conv_id, json.loads(row.json)) for row in transcripts(linked).collect())
     found = [(n, entry["role"], entry["content"]) for n, entries in parsed for entry in entries]
     assert found == [(n, role, text) for n, _, role, text in sorted(turns)]
 
 
-@pytest.mark.parametrize("text", ["NaN", "1e999", '{"a":1,"a":2}', '"\\ud800"', "[" * 5000 + "]" * 5000])
+@pytest.mark.parametrize(
+    "text",
+    ["NaN", "1e999", '{"a":1,"a":2}', '"\\ud800"', "[" * 5000 + "]" * 5000],
+    ids=["nan", "infinite", "repeated key", "surrogate", "deep"],
+)
 def test_json_without_one_canonical_form_is_refused(text):
     with pytest.raises(ValueError):
         json_values.parse(text)

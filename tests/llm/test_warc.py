@@ -88,4 +88,5 @@ def test_a_file_starts_with_a_dictionary_that_each_record_needs(spark, sample, t
 
 def test_no_rows(spark, tmp_path):
     assert warc.write_warc(documents([], PAGES), str(tmp_path), NOON).count() == 0
-    assert warc.resolve_revisits(warc.read_warc(spark, str(tmp_path)), F.col("payload")).count() == 0
+    records = warc.read_warc(spark, str(tmp_path))
+    assert warc.resolve_revisits(records, F.col("payload")).count() == 0
