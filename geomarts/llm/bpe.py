@@ -1,9 +1,10 @@
 """BPE encoding through a table of distinct words, and decoding through a table of pieces.
 
 Spark splits the texts into words and counts them, and the tokenizer sees each distinct word once.
-The ids return to the words' positions by two joins. The most frequent words, as many as fit a
-fixed number of bytes, are broadcast, so the hot keys and most occurrences never enter a shuffle.
-The long tail, which has no bound, is joined by shuffle and gathered per document.
+The most frequent words, as many as fit a fixed number of bytes, are broadcast with a short code
+each, so the hot keys never enter a shuffle and a text travels as about a third of its size. The
+long tail, which has no bound, is joined by shuffle and gathered by position. Last, codes and gaps
+give way to their ids.
 """
 
 from __future__ import annotations
@@ -13,13 +14,13 @@ import functools
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from geomarts.llm.documents import document_key, whole_text
+from geomarts.llm import varints
+from geomarts.llm.documents import whole_text
 from geomarts.llm.tasks import (
     Batches,
     binary_array,
@@ -33,9 +34,11 @@ from geomarts.sources.scratch import materialize
 
 FREQUENT_WORD_BYTES = 24 * 2**20
 _ROW_OVERHEAD_BYTES = 32
+_SPELLED_BYTES = 2**18
 # Items are joined this many to a row, since a row costs far more than a probe of the table.
 _STRIDE = 16
-_RECODED_BYTES = 2**20
+# Stands for a word that isn't frequent. The frequent ones are numbered from 1.
+_GAP = b"\0"
 
 
 def _encode_words(batches: Batches, tokenizer: Broadcast[str]) -> Batches:
@@ -52,44 +55,33 @@ def word_table(docs: DataFrame, tokenizer: Broadcast[str]) -> DataFrame:
     return materialize(map_batches(counts, encoder, "word string, uses long, ids binary"), "words")
 
 
-def _is_frequent(table: DataFrame, max_bytes: int) -> Column:
-    """A test for the most used words that fit into ``max_bytes``, found from at most 512 tiers."""
-    tier = F.floor(8 * F.log2("uses"))
-    size = F.octet_length("word").cast("long") + F.octet_length("ids") + _ROW_OVERHEAD_BYTES
-    for number, needed in sorted(table.groupBy(tier).agg(F.sum(size)).collect(), reverse=True):
-        max_bytes -= needed
-        if max_bytes < 0:
-            return tier > number
-    return F.lit(True)
-
-
-def _recode_texts(batches: Batches, compress: bool) -> Batches:
-    squeezer, expander = zstandard.ZstdCompressor(level=1), zstandard.ZstdDecompressor()
-    recode = squeezer.compress if compress else expander.decompress
+def _add_codes(batches: Batches) -> Batches:
+    first = 1
     for batch in batches:
-        place = batch.schema.get_field_index("text")
-        for part in stretches(pc.binary_length(batch["text"]).to_numpy(), _RECODED_BYTES):
-            texts = [recode(text) for text in batch["text"][part].to_numpy(zero_copy_only=False)]
-            yield batch[part].set_column(place, "text", pa.array(texts, pa.binary()))
+        codes = varints.pack(np.arange(first, first + len(batch)))
+        yield batch.append_column("code", binary_array(*codes))
+        first += len(batch)
 
 
-def _with_rare_ids(texts: DataFrame, frequent: DataFrame, rare: DataFrame) -> DataFrame:
-    """Add ``rare``: the ids of each word that isn't frequent, in the order of the text."""
-    words = texts.select("doc", F.posexplode(split_words(F.col("text"))).alias("place", "word"))
-    found = words.join(F.broadcast(frequent.select("word")), "word", "left_anti").join(rare, "word")
-    in_order = F.sort_array(F.collect_set(F.struct("place", "ids")))["ids"]
-    gathered = materialize(found.groupBy("doc").agg(in_order.alias("rare")), "rare-ids")
+def _frequent_words(table: DataFrame, max_bytes: int) -> DataFrame:
+    """The most used words that fit into ``max_bytes``, with the shortest ``code`` for the first.
 
-    # This is the one shuffle of whole texts. Zstandard makes it far smaller than Spark's own codec.
-    raw = texts.withColumn("text", F.col("text").cast("binary"))
-    small = map_batches(raw, functools.partial(_recode_texts, compress=True), raw.schema)
-    joined = small.join(gathered, "doc", "left")
-    whole = map_batches(joined, functools.partial(_recode_texts, compress=False), joined.schema)
-    return whole.withColumn("text", F.col("text").cast("string"))
+    The cut is found from at most 512 tiers of use.
+    """
+    tier, chosen = F.floor(8 * F.log2("uses")), table
+    size = F.octet_length("word").cast("long") + F.octet_length("ids") + _ROW_OVERHEAD_BYTES
+    for number, needed in sorted(table.groupBy(tier).agg(F.sum(size)).collect(), reverse=True):
+        max_bytes -= needed
+        if max_bytes < 0:
+            chosen = table.where(tier > number)
+            break
+    ranked = chosen.repartition(1).sortWithinPartitions(F.desc("uses")).drop("uses")
+    coded = map_batches(ranked, _add_codes, "word string, ids binary, code binary")
+    return materialize(coded, "frequent-words")
 
 
-def _looked_up(rows: DataFrame, items: Column, table: DataFrame, missing: bytes) -> DataFrame:
-    """Join each row's items to a small table of values; an item that it lacks gives ``missing``.
+def _looked_up(rows: DataFrame, table: DataFrame, missing: bytes) -> DataFrame:
+    """Join each row's ``items`` to a small table of values; one that it lacks gives ``missing``.
 
     Returns one row per stride of items, with its ``place`` and their values joined as ``value``.
     Broadcast joins leave the strides of a row together and in order, so they can be put back
@@ -97,7 +89,7 @@ def _looked_up(rows: DataFrame, items: Column, table: DataFrame, missing: bytes)
     """
     place, last = F.col("place"), F.size("items") - 1
     starts = F.posexplode(F.sequence(F.lit(0), F.greatest(last, F.lit(0)), F.lit(_STRIDE)))
-    strides = rows.select("row", items.alias("items")).select("*", starts.alias("place", "start"))
+    strides = rows.select("row", "items", starts.alias("place", "start"))
     # Spark concatenates strings without first copying each, and doesn't mind what bytes they hold.
     table = table.toDF("key", "value").withColumn("value", F.col("value").cast("string"))
     values = []
@@ -111,20 +103,51 @@ def _looked_up(rows: DataFrame, items: Column, table: DataFrame, missing: bytes)
     return strides.select(F.when(place == 0, F.col("row")).alias("row"), place, joined)
 
 
-def _join_ids(batches: Batches, id_type: np.dtype) -> Batches:
-    """Put strides back together, and the rare words' ids in place of the gap marks."""
+def _join_codes(batches: Batches) -> Batches:
     for batch, bounds in whole_groups(batches, "place"):
         rows = batch["row"].take(bounds[:-1])
         data, offsets = bytes_and_offsets(batch["value"])
-        rare_data, rare_offsets = bytes_and_offsets(rows.field("rare").flatten())
-        marked, gap = data.view(id_type), np.iinfo(id_type).max
-        widths = np.ones(len(marked), np.intp)
-        widths[marked == gap] = np.diff(rare_offsets) // id_type.itemsize
-        ids = np.repeat(marked, widths)
-        ids[ids == gap] = rare_data.view(id_type)
-        ends = np.concatenate([[0], np.cumsum(widths)])[offsets[bounds] // id_type.itemsize]
-        lists = pa.ListArray.from_arrays(ends.astype(np.int32), ids.astype(np.int32))
-        yield pa.record_batch({"doc_id": rows.field("doc_id"), "ids": lists})
+        numbers, lasts = varints.unpack(data)
+        gaps = np.flatnonzero(numbers == 0)
+        gap_bounds = np.searchsorted(lasts[gaps], offsets[bounds]).astype(np.int32)
+        rare = pa.ListArray.from_arrays(gap_bounds, rows.field("items").flatten().take(gaps))
+        codes = binary_array(data, offsets[bounds])
+        yield pa.record_batch({"doc_id": rows.field("doc_id"), "codes": codes, "rare": rare})
+
+
+def _coded_texts(docs: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Per row, stored: a ``number``, its words' ``codes``, and the ``rare`` words of its gaps."""
+    words = docs.select(F.col("doc_id").cast("long"), split_words(whole_text()).alias("items"))
+    rows = words.withColumn("row", F.struct("doc_id", "items"))
+    strides = _looked_up(rows, frequent.select("word", "code"), _GAP)
+    coded = map_batches(strides, _join_codes, "doc_id long, codes binary, rare array<string>")
+    # Each partition is stored by exactly one attempt, so the numbers are unique despite retries.
+    return materialize(coded.withColumn("number", F.monotonically_increasing_id()), "coded-texts")
+
+
+def _rare_ids(coded: DataFrame, table: DataFrame) -> DataFrame:
+    """``number`` and ``rare_ids``: the ids for each gap of a row, in order."""
+    words = coded.select("number", F.posexplode("rare").alias("place", "word"))
+    found = words.join(table, "word").select("number", "place", "ids").repartition("number")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "ids")))["ids"]
+    return materialize(found.groupBy("number").agg(in_order.alias("rare_ids")), "rare-ids")
+
+
+def _spell_ids(batches: Batches, ids_by_code: Broadcast[pa.Array], id_type: np.dtype) -> Batches:
+    for whole in batches:
+        by_number = pa.concat_arrays([ids_by_code.value, whole["rare_ids"].flatten()])
+        next_rare = len(ids_by_code.value) + 1
+        for stretch in stretches(pc.binary_length(whole["codes"]).to_numpy(), _SPELLED_BYTES):
+            batch = whole[stretch]
+            data, bounds = bytes_and_offsets(batch["codes"])
+            numbers, lasts = varints.unpack(data)
+            gaps = np.flatnonzero(numbers == 0)
+            numbers[gaps] = next_rare + np.arange(len(gaps))
+            next_rare += len(gaps)
+            ids, id_bounds = bytes_and_offsets(by_number.take(numbers - 1))
+            ends = (id_bounds[np.searchsorted(lasts, bounds)] // id_type.itemsize).astype(np.int32)
+            lists = pa.ListArray.from_arrays(ends, ids.view(id_type).astype(np.int32))
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": lists})
 
 
 def encode(
@@ -138,19 +161,17 @@ def encode(
     """
     tokenizer = load_tokenizer(docs.sparkSession, tokenizer_path)
     table = word_table(docs, tokenizer)
-    is_frequent = _is_frequent(table, frequent_bytes)
-    frequent, rare = table.where(is_frequent).drop("uses"), table.where(~is_frequent).drop("uses")
+    frequent = _frequent_words(table, frequent_bytes)
+    coded = _coded_texts(docs, frequent)
+    joined = coded.drop("rare").join(_rare_ids(coded, table), "number", "left")
 
-    texts = docs.select(document_key(), whole_text().alias("text"))
-    if rare.isEmpty():
-        texts = texts.withColumn("rare", F.lit(None).cast("array<binary>"))
-    else:
-        texts = _with_rare_ids(texts, frequent, rare)
-    rows = texts.withColumn("row", F.struct(F.col("doc.id").alias("doc_id"), "rare"))
-    id_type = word_tokenizer(tokenizer.value).id_type
-    words = _looked_up(rows, split_words(F.col("text")), frequent, b"\xff" * id_type.itemsize)
-    joiner = functools.partial(_join_ids, id_type=id_type)
-    return map_batches(words, joiner, "doc_id long, ids array<int>")
+    ids_by_code = frequent.sort(F.length("code"), "code").select("ids").toArrow()["ids"]
+    speller = functools.partial(
+        _spell_ids,
+        ids_by_code=docs.sparkSession.sparkContext.broadcast(ids_by_code.combine_chunks()),
+        id_type=word_tokenizer(tokenizer.value).id_type,
+    )
+    return map_batches(joined, speller, "doc_id long, ids array<int>")
 
 
 def piece_table(spark: SparkSession, tokenizer_path: str | None = None) -> DataFrame:
@@ -163,8 +184,11 @@ def piece_table(spark: SparkSession, tokenizer_path: str | None = None) -> DataF
 def _join_pieces(batches: Batches) -> Batches:
     for batch, bounds in whole_groups(batches, "place"):
         data, offsets = bytes_and_offsets(batch["value"])
-        joined = binary_array(data, offsets[bounds]).to_numpy(zero_copy_only=False)
-        texts = pa.array([text.decode(errors="replace") for text in joined], pa.string())
+        joined = binary_array(data, offsets[bounds])
+        try:
+            texts = joined.cast(pa.string())
+        except pa.ArrowInvalid:
+            texts = pa.array([text.decode(errors="replace") for text in joined.to_pylist()])
         yield pa.record_batch({"row": batch["row"].take(bounds[:-1]), "text": texts})
 
 
@@ -177,8 +201,8 @@ def decode(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """
     others = encoded.drop("ids", "text").columns
     carried = [F.col("`" + name.replace("`", "``") + "`") for name in others] or [F.lit(0)]
-    rows = encoded.select(F.struct(*carried).alias("row"), "ids")
-    pieces = _looked_up(rows, F.col("ids"), piece_table(encoded.sparkSession, tokenizer_path), b"")
+    rows = encoded.select(F.struct(*carried).alias("row"), F.col("ids").alias("items"))
+    pieces = _looked_up(rows, piece_table(encoded.sparkSession, tokenizer_path), b"")
     schema = StructType([pieces.schema["row"]]).add("text", StringType())
     texts = map_batches(pieces, _join_pieces, schema)
     return texts.select("row.*", "text") if others else texts.select("text")

@@ -31,7 +31,10 @@ from geomarts.sources.files import Location
 DEFAULT_FILE = "byte_bpe_50k.json"
 REMEMBERED_WORDS = 2**19
 _BYTES_PER_CALL = 2**14
-_WORD = r"(?U) ?\p{L}++(?![^\s!-/:-@])|\n(?=\S)|\s*+\S++|\s++"
+# Java tests listed Latin-1 letters much faster than a Unicode class, so they are tried first.
+_LATIN = "".join(filter(str.isalpha, map(chr, range(256))))
+_COMMON_WORD = f"[ {_LATIN}][{_LATIN}]+(?=[ .,])|[.,](?= )"
+_WORD = _COMMON_WORD + r"|(?U: ?\p{L}++(?![^\s!-/:-@])|\n(?=\S)|\s*+\S++|\s++)"
 
 
 def split_words(text: Column) -> Column:
@@ -87,8 +90,7 @@ class WordTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.pieces = self._pieces()
-        # The type's largest value is never an id.
-        self.id_type = np.dtype("<u2" if len(self.pieces) < 2**16 else "<u4")
+        self.id_type = np.dtype("<u2" if len(self.pieces) <= 2**16 else "<u4")
         self._piece_bytes = np.array([len(piece) for piece in self.pieces])
         self._words = pa.array([], pa.binary())
         self._ids = pa.array([], pa.binary())

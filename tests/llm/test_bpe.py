@@ -5,17 +5,18 @@ import os
 import random
 import sys
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from geomarts.llm import bpe, plans, tokenizer
+from geomarts.llm import bpe, plans, tokenizer, varints
 from tests.llm.corpus import ODD_ROWS, documents, library_tokenizer, stored_rows
 from tests.support import assert_rows, frame
 
 # Pieces between which a careless cut would change the ids.
 TRICKY = [
-    *" \n\t\r\x0b\x1c\x85\xa0 ᠎ ​ 　﻿",
-    *"aZé×÷ж漢😀́\U0001e4d0\U00031350²7.,'!<|>",
+    *" \n\t\r\x0b\x1c\x85\xa0\u1680\u180e\u2003\u200b\u2028\u3000\ufeff",
+    *"aZé×÷ж漢😀\u0301\U0001e4d0\U00031350²7.,'!<|>",
     *[" ", " ", "\n", "  ", "\n\n", "'s", "'ll", "the", "...", "<|endoftext|>"],
 ]
 
@@ -60,6 +61,13 @@ def test_encoding_inside_a_task_matches_the_library_while_it_forgets(spark, monk
         assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == library_ids(texts)
 
 
+def test_codes_of_every_length_come_back():
+    numbers = [0, 1, 127, 128, 2**14 - 1, 2**14, 0, 2**21, 2**35 - 1]
+    data, bounds = varints.pack(np.array(numbers))
+    assert np.diff(bounds).tolist() == [1, 1, 1, 2, 2, 3, 1, 4, 5]
+    assert varints.unpack(data)[0].tolist() == numbers
+
+
 def test_any_ids_decode_as_in_the_library():
     chance = random.Random(4)
     lists = [[chance.randrange(400) for _ in range(12)] for _ in range(300)]
