@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from geomarts.operators import messages
 from geomarts.operators.messages import LOCATED_COLUMNS
 from geomarts.operators.quality import event_fingerprint
+from geomarts.operators.travel import waypoints
 from geomarts.sources.scratch import materialize
 from geomarts.sources.versioned import TableUpdate, VersionedTables
 
 LOCATED = "events_closest_city"
 LATEST = "user_last_city"
-# The located messages once more, narrower and laid out by sender instead of by id.
-HISTORIES = "user_messages"
+# The located messages once more, narrower and laid out by day and sender instead of by id.
+DAY_MESSAGES = "day_messages"
+# Each user's waypoints, which stand in for all their messages.
+HISTORIES = "waypoints"
 
 # The columns of the latest locations, and what they are called in a message. With the id kept, a
 # new message can be weighed against the stored one without a look at the user's history.
@@ -29,6 +32,7 @@ _LATEST_COLUMNS = {
     "_message_id": "message_id",
 }
 HISTORY_COLUMNS = tuple(_LATEST_COLUMNS.values())
+_BY_DAY_AND_USER = "shiftleft(bigint(unix_date(date)), 40) + hash(user_id)"
 
 
 def delivery_label(events: DataFrame) -> str:
@@ -55,20 +59,26 @@ def fold_messages(update: TableUpdate, events: DataFrame, cities: DataFrame) ->
 
 
 def _losses(changes: DataFrame) -> DataFrame:
-    return changes.select("replaces.user_id", "replaces.message_id").dropna()
+    return changes.select("replaces.user_id", "replaces.date", "replaces.message_id").dropna()
 
 
 def fold_histories(update: TableUpdate, changes: DataFrame) -> None:
-    """Apply the result of ``fold_messages`` to the users' own histories."""
-    key = "CASE WHEN message_id IS NOT NULL THEN struct(user_id, message_id) END"
-    update.upsert(HISTORIES, changes.select(*HISTORY_COLUMNS), key, _losses(changes), "user_id")
+    """Apply the result of ``fold_messages`` to the waypoints, rereading only the changed days."""
+    key = "CASE WHEN message_id IS NOT NULL THEN struct(user_id, date, message_id) END"
+    has_past, lost = DAY_MESSAGES in update.tables, _losses(changes)
+    gained = changes.select(*HISTORY_COLUMNS)
+    sent = update.upsert(DAY_MESSAGES, gained, key, lost, _BY_DAY_AND_USER)
+    days = sent.select("user_id", "date").union(lost.select("user_id", "date")).distinct()
+    if has_past:
+        sent = materialize(update.lookup(DAY_MESSAGES, days, hot_keys=True), "changed-days")
+    update.upsert(HISTORIES, waypoints(sent), "struct(user_id, date)", days, layout="user_id")
 
 
 def fold_latest(update: TableUpdate, changes: DataFrame) -> DataFrame:
     """Bring latest locations up to date with the result of ``fold_messages``.
 
-    Only a user whose last message was displaced has their history read, and is removed if nothing
-    is left of it. Return the ``user_id`` of all touched users.
+    Only a user whose last message was displaced has their waypoints read, and is removed if none
+    are left. Return the ``user_id`` of all touched users.
     """
     fold_histories(update, changes)
     touched = changes.select(F.explode(F.array("user_id", "replaces.user_id")).alias("user_id"))

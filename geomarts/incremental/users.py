@@ -1,8 +1,8 @@
 """Rolling the user mart forward.
 
 Beside the mart, only the streaks that reach a user's last day are kept. With those, new messages
-extend a user's row without a look at their history. History is read only for the few users whose
-past a delivery changes, which a re-sent message or a day added out of order can do.
+extend a user's row without a look at their history. A re-sent message or a day added out of order
+can change a user's past. Their row is then rebuilt from their waypoints, a few rows for each day.
 """
 
 from __future__ import annotations

@@ -68,7 +68,8 @@ def erase_accounts(lake: Lake, accounts: DataFrame, run: DailyRun | None = None)
 
     Ids in text match only in their exact decimal form. Returns ``rows_before``, ``rows_removed``
     and ``rows_blanked`` for each ``date`` of the events. An erasure that stopped can be run again.
-    The tables of incremental jobs lie outside the lake, and must be started afresh.
+    It doesn't reach the tables of incremental jobs, which must be started afresh, nor the hidden
+    folders that a killed write may have left.
     """
     load_cities(lake)
     names = accounts.select(F.col("user_id").cast("string").alias("_name")).dropna().distinct()

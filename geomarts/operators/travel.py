@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from geomarts.functions.clock import hours_between
 from geomarts.functions.geo import distance_km, space_coordinates
-from geomarts.operators.messages import MESSAGE_BLOCK, MESSAGE_ORDER, in_blocks
+from geomarts.operators.messages import MESSAGE_BLOCK, MESSAGE_ORDER, in_blocks, last_messages
 from geomarts.operators.sequences import with_previous, with_running_total
 from geomarts.operators.skew import SaltedRows, lookup_join
 from geomarts.sources.scratch import materialize
@@ -32,17 +32,27 @@ def _arrivals(messages: DataFrame, *block: str) -> DataFrame:
     return compared.where(~F.col("city").eqNullSafe(F.col("previous_city")))
 
 
-def city_changes(located: DataFrame) -> DataFrame:
+def city_changes(located: DataFrame, *within: str) -> DataFrame:
     """A user's first message, and each one sent from another city than ``previous_city``.
 
-    Messages are shuffled once. Those of a busy user are first cut down to the changes within each
-    block. ``located`` is read several times.
+    With ``"date"`` as ``within``, each day starts afresh. Messages are shuffled once. Those of a
+    busy user are first cut down to the changes within each block. ``located`` is read several
+    times.
     """
     users = SaltedRows(located, ["user_id"])
     if users.has_hot_keys:
         thinned = _arrivals(in_blocks(located.where(users.is_hot)), *MESSAGE_BLOCK)
         located = located.where(~users.is_hot).union(thinned.select(*located.columns))
-    return _arrivals(located)
+    return _arrivals(located, *within)
+
+
+def waypoints(located: DataFrame) -> DataFrame:
+    """Of each user's day, the first and the last message and those that change the city.
+
+    They give the same cities per day, travel history and latest location as all messages do.
+    """
+    arrivals = city_changes(located, "date").drop("previous_city")
+    return arrivals.unionByName(last_messages(located, "date")).distinct()
 
 
 def _runs_in_blocks(located: DataFrame) -> DataFrame:

@@ -89,6 +89,16 @@ def test_the_rolled_mart_equals_a_rebuild_after_each_day_in_any_order(spark, tab
     assert not users.add_days(tables, lake, day(5), day(6), streak_days=3)
 
 
+def test_a_busy_users_past_is_rebuilt_from_a_few_rows_a_day(spark, tables):
+    rows = [message(1, n // 100, NEAR_B if n == 150 else "A", message_id=n) for n in range(300)]
+    lake = scratch_lake(spark, events(*rows, message(1, 3, "C", message_id=150)), cities())
+    users.add_days(tables, lake, None, day(2))
+    assert rows_of(tables.read(users.MART), "travel_array") == [(["A", "B", "A"],)]
+    users.add_day(tables, lake, day(3))
+    assert rows_of(tables.read(users.MART), "travel_array") == [(["A", "C"],)]
+    assert tables.read(messages.HISTORIES).count() == 3 * 2 + 1
+
+
 def test_a_day_that_lands_late_is_taken_in_and_overlaps_count_once(spark, tables):
     lake = scratch_lake(spark, events(message(1, 1)), cities())
     assert users.add_day(tables, lake, day(1)) and not users.add_day(tables, lake, day(2))
