@@ -23,6 +23,7 @@ def local_session(cores: int | str = "*", settings: dict[str, str] | None = None
     defaults = {
         "spark.driver.memory": "8g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -49,21 +49,32 @@ def _scan(
     return reader.option("basePath", base).parquet(*(f"{base}/date={day}" for day in days))
 
 
-def _checked_files(events: DataFrame) -> list[str]:
-    """One file of each schema under a scan. Raises, naming the day, if one lacks a field."""
-    files = file_per_schema(events)
+def _check_files(spark: SparkSession, files: list[str]) -> None:
+    """Raise, naming the file and so its day, if one of these lacks a required field."""
     for file in files:
-        schema, day = events.sparkSession.read.parquet(file).schema, _DAY_FOLDER.search(file)
+        schema, day = spark.read.parquet(file).schema, _DAY_FOLDER.search(file)
         require_event_fields(StructType([*schema]).add("date", "date") if day else schema, file)
-    return files
+
+
+def _merged_schema(spark: SparkSession, files: list[str]) -> StructType:
+    return spark.read.parquet(*files, mergeSchema=True).withColumn("date", F.current_date()).schema
 
 
 def _read_all_fields(spark: SparkSession, base: str, days: list[dt.date]) -> DataFrame:
-    files = days and _checked_files(_scan(spark, CORE_EVENT_SCHEMA, base, days))
+    """Scan under the last day's schema. The days are listed again only if others differ from it."""
+    if not days:
+        return empty_table(spark, EVENT_SCHEMA)
+    newest = file_per_schema(_scan(spark, CORE_EVENT_SCHEMA, base, days[-1:]))
+    schema = _merged_schema(spark, newest) if newest else EVENT_SCHEMA
+    events = _scan(spark, schema, base, days)
+    files = file_per_schema(events)
     if not files:
         return empty_table(spark, EVENT_SCHEMA)
-    merged = spark.read.parquet(*files, mergeSchema=True).withColumn("date", F.current_date())
-    return _scan(spark, merged.schema, base, days)
+    if newest and len(files) == 1:
+        require_event_fields(schema, files[0])
+        return events
+    _check_files(spark, files)
+    return _scan(spark, _merged_schema(spark, files), base, days)
 
 
 def read_events(
@@ -84,7 +95,7 @@ def read_raw_events(
     if any(map(_DAY_FOLDER.fullmatch, Location(spark, path).names())):
         return read_events(spark, path, start, end)
     raw, date = spark.read.parquet(path, mergeSchema=True), F.col("date")
-    _checked_files(raw)
+    _check_files(spark, file_per_schema(raw))
     if start is not None:
         raw = raw.where(date >= start)
     return raw if end is None else raw.where(date <= end)
@@ -105,7 +116,7 @@ def read_core_events(
     if not days:
         return empty_table(spark, CORE_EVENT_SCHEMA)
     events = _scan(spark, CORE_EVENT_SCHEMA, base, days)
-    _checked_files(events)
+    _check_files(spark, file_per_schema(events))
     return events
 
 

@@ -46,6 +46,17 @@ def test_a_field_missing_from_one_delivery_of_a_middle_day_is_named(spark, tmp_p
     assert read(spark, str(tmp_path), start=day(3)).count() == 1
 
 
+@pytest.mark.parametrize("on", [1, 2])
+def test_a_field_of_any_one_day_is_kept(spark, tmp_path, on):
+    write_days(events(message(1, 3 - on)), str(tmp_path))
+    with_client = F.col("event").withField("client", F.lit("app"))
+    append_to_days(events(message(2, on)).withColumn("event", with_client), str(tmp_path))
+    (tmp_path / f"date={day(3)}").mkdir()
+    for end in (2, 3):
+        found = read_events(spark, str(tmp_path), end=day(end)).select("date", "event.client")
+        assert_rows(found, [(day(on), "app"), (day(3 - on), None)])
+
+
 def test_a_failed_write_leaves_the_previous_mart(spark, tmp_path):
     write_mart(spark.range(2), str(tmp_path))
     with pytest.raises(Exception, match="stop"):
