@@ -1,6 +1,6 @@
-"""Token ids in binary shard files, each compressed by a Re-Pair grammar of its own.
+"""Token ids in binary shards, each compressed by a Re-Pair grammar of its own.
 
-A file holds whole documents in id order. It starts with ``HEADER`` and goes on, little-endian:
+A shard holds whole documents in id order. It starts with ``HEADER`` and goes on, little-endian:
 
     doc ids        int64 per document, then one byte each that is 1 for a null id
     bounds         int64 per document and one more: where its ids lie in the shard
@@ -10,14 +10,16 @@ A file holds whole documents in id order. It starts with ``HEADER`` and goes on,
 
 Symbols are stored as their low 16 bits, followed by one bitmap per higher bit that is needed.
 
-The Parquet table ``index`` beside the files lists them with their place in the corpus. It is
-written last and names only the files of tasks that succeeded, so lost executors leave no trace in
-what readers see.
+Shards are small, so that a grammar is cheap to build and to load, and a file holds many end to end.
+The Parquet table ``index`` beside the files gives each shard's place in its file and in the corpus.
+It is written last and names only the files of tasks that succeeded, so lost executors leave no
+trace in what readers see.
 """
 
 from __future__ import annotations
 
 import functools
+import itertools
 import struct
 import uuid
 from collections.abc import Iterator
@@ -43,8 +45,11 @@ MAGIC = b"REPAIR01"
 # The magic, then the numbers of documents, terminals, rules and symbols in the sequence.
 HEADER = struct.Struct("<8s4Q")
 SHARD_TEXT_BYTES = 8 * 2**20
+FILE_BYTES = 512 * 2**20
 
-_WRITTEN = "part long, number long, file string, first_id long, last_id long, n_tokens long"
+_WRITTEN = (
+    "part long, number long, file string, offset long, first_id long, last_id long, n_tokens long"
+)
 
 
 def _high_bits(n_symbols: int) -> range:
@@ -53,7 +58,7 @@ def _high_bits(n_symbols: int) -> range:
 
 @dataclass(frozen=True)
 class TokenShard:
-    """The content of one file."""
+    """Consecutive documents under one grammar."""
 
     doc_ids: pa.Array
     bounds: np.ndarray
@@ -84,12 +89,13 @@ class TokenShard:
         return HEADER.pack(MAGIC, *counts) + b"".join(section.tobytes() for section in sections)
 
     @classmethod
-    def read(cls, uri: str) -> TokenShard:
-        """Load a shard file, leaving its ids compressed."""
+    def read(cls, uri: str, offset: int = 0) -> TokenShard:
+        """Load the shard that starts at ``offset`` in a file, leaving its ids compressed."""
         with tasks.open_file(uri) as file:
+            file.seek(offset)
             magic, n_docs, n_terminals, n_rules, n_symbols = HEADER.unpack(file.read(HEADER.size))
             if magic != MAGIC:
-                raise ValueError(f"{uri} is not a token shard")
+                raise ValueError(f"{uri} at {offset} is not a token shard")
 
             def section(kind: str, count: int) -> np.ndarray:
                 return np.frombuffer(file.read(count * np.dtype(kind).itemsize), kind, count)
@@ -117,22 +123,28 @@ def _shards(
             yield TokenShard(batch["id"][stretch], bounds + np.arange(len(bounds)), grammar)
 
 
-def _write_shards(batches: tasks.Batches, folder: str, **settings) -> tasks.Batches:
+def _write_shards(
+    batches: tasks.Batches, folder: str, file_bytes: int, **settings
+) -> tasks.Batches:
     part, attempt = TaskContext.get().partitionId(), uuid.uuid4().hex[:12]
-    for number, shard in enumerate(_shards(batches, **settings)):
-        name = f"shard-{part:06}-{number:05}-{attempt}.repair"
+    shards = enumerate(_shards(batches, **settings))
+    for first in shards:
+        name = f"shard-{part:06}-{first[0]:05}-{attempt}.repair"
         with tasks.new_file(f"{folder}/{name}") as file:
-            file.write(shard.to_bytes())
-        yield pa.record_batch(
-            {
-                "part": [part],
-                "number": [number],
-                "file": [name],
-                "first_id": shard.doc_ids[:1],
-                "last_id": shard.doc_ids[-1:],
-                "n_tokens": shard.bounds[-1:],
-            }
-        )
+            for number, shard in itertools.chain([first], shards):
+                entry = {
+                    "part": [part],
+                    "number": [number],
+                    "file": [name],
+                    "offset": [file.tell()],
+                    "first_id": shard.doc_ids[:1],
+                    "last_id": shard.doc_ids[-1:],
+                    "n_tokens": shard.bounds[-1:],
+                }
+                file.write(shard.to_bytes())
+                yield pa.record_batch(entry)
+                if file.tell() >= file_bytes:
+                    break
 
 
 def write_tokens(
@@ -141,12 +153,15 @@ def write_tokens(
     end_id: int,
     tokenizer_path: str | None = None,
     shard_text_bytes: int = SHARD_TEXT_BYTES,
+    file_bytes: int = FILE_BYTES,
 ) -> None:
     """Tokenize every text, append ``end_id``, and write the ids in id order into a new folder.
 
     A shard holds about ``shard_text_bytes`` of text at most, or one longer document, which bounds
-    a task's memory. A null or empty text is just its end id. Repeated rows are each written, and
-    null ids come last. Other columns are ignored, and no rows give an empty index.
+    a task's memory. A file ends with the shard that brings it to ``file_bytes``.
+
+    A null or empty text is just its end id. Repeated rows are each written, and null ids come
+    last. Other columns are ignored, and no rows give an empty index.
     """
     spark = docs.sparkSession
     # The input partition lets a mass of equal rows span several ranges.
@@ -161,6 +176,7 @@ def write_tokens(
         folder=tasks.new_folder(spark, folder),
         end_id=end_id,
         text_bytes=shard_text_bytes,
+        file_bytes=file_bytes,
     )
     written = materialize(tasks.map_batches(ordered, writer, _WRITTEN), "shard-files")
     index = with_prefix_sums(written, ["part", "number"], {"start": F.col("n_tokens")})
@@ -169,7 +185,7 @@ def write_tokens(
 
 def _read_shards(batches: tasks.Batches, folder: str, doc_id: int | None) -> tasks.Batches:
     for entry in tasks.each_row(batches):
-        shard = TokenShard.read(f"{folder}/{entry['file']}")
+        shard = TokenShard.read(f"{folder}/{entry['file']}", entry["offset"])
         first, last = 0, len(shard.doc_ids)
         if doc_id is not None:
             named = shard.doc_ids.drop_null().to_numpy()
@@ -197,6 +213,6 @@ def read_tokens(spark: SparkSession, folder: str, doc_id: int | None = None) ->
         index = index.where(F.col("first_id") <= doc_id).where(
             F.col("last_id").isNull() | (F.col("last_id") >= doc_id)
         )
-    files = index.select("file", "start").repartitionByRange(parallelism(spark), "start")
+    shards = index.select("file", "offset", "start").repartitionByRange(parallelism(spark), "start")
     reader = functools.partial(_read_shards, folder=Location(spark, folder).uri(), doc_id=doc_id)
-    return tasks.map_batches(files, reader, "doc_id long, start long, n_tokens long, ids binary")
+    return tasks.map_batches(shards, reader, "doc_id long, start long, n_tokens long, ids binary")

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from geomarts.llm import plans
 from geomarts.llm.re_pair import build_grammar
 from geomarts.llm.token_files import TokenShard, read_tokens, write_tokens
+from geomarts.operators.skew import parallelism
 from tests.llm.corpus import ODD_ROWS, documents, id_order, library_tokenizer, prose, stored_rows
 from tests.support import assert_rows, rows_of
 
@@ -54,7 +55,7 @@ def test_the_plan_matches_the_library(spark, sample):
 def test_odd_rows_in_many_shards_with_wide_symbols(spark, tmp_path):
     rows = ODD_ROWS + [(n, prose(n % 4, 60), "a") for n in range(200)]
     folder, end_id = tmp_path / "two words", 200_000
-    write_tokens(documents(rows), str(folder), end_id, shard_text_bytes=5000)
+    write_tokens(documents(rows), str(folder), end_id, shard_text_bytes=5000, file_bytes=4000)
     # Made up: the remains of an attempt that was lost, which no reader may pick up.
     (folder / "shard-000000-00000-lost.repair").write_bytes(b"junk" * 20)
 
@@ -68,7 +69,9 @@ def test_odd_rows_in_many_shards_with_wide_symbols(spark, tmp_path):
         found = rows_of(read_tokens(spark, str(folder), doc_id), "doc_id", "ids")
         assert found == [row for row in expected if row[0] == doc_id]
 
-    shard = TokenShard.read(str(max(folder.glob("*.repair"), key=lambda file: file.stat().st_size)))
+    index = spark.read.parquet(f"{folder}/index")
+    _, file, offset = max(rows_of(index, "n_tokens", "file", "offset"))
+    shard = TokenShard.read(str(folder / file), offset)
     assert (shard.doc_ids[0].as_py(), shard.document(0).tobytes()) in expected
     assert len(shard.to_bytes()) < 2 * len(shard.grammar)
     with pytest.raises(ValueError, match="not a token shard"):
@@ -77,6 +80,17 @@ def test_odd_rows_in_many_shards_with_wide_symbols(spark, tmp_path):
         write_tokens(documents(rows), str(folder), end_id)
 
 
+@pytest.mark.parametrize("file_bytes", [1, 2**20])
+def test_shards_share_a_file_until_it_is_full(spark, tmp_path, file_bytes):
+    texts = [prose(n, 30) for n in range(100)]
+    docs = documents((n, text, "a") for n, text in enumerate(texts))
+    write_tokens(docs, str(tmp_path), 2, shard_text_bytes=100, file_bytes=file_bytes)
+    n_files = len(list(tmp_path.glob("*.repair")))
+    assert n_files == 100 if file_bytes == 1 else n_files <= parallelism(spark)
+    stored = read_tokens(spark, str(tmp_path))
+    assert_rows(stored.select("doc_id", "ids"), enumerate(packed_ids(texts, 2)))
+
+
 def test_no_rows(spark, tmp_path):
     write_tokens(documents([]), str(tmp_path), 2)
     assert read_tokens(spark, str(tmp_path)).count() == 0
