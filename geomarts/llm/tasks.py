@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 import posixpath
+import re
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -134,16 +135,21 @@ def new_folder(spark: SparkSession, path: str) -> str:
     return folder.uri()
 
 
+def arrow_uri(uri: str) -> str:
+    """Spark's address of a file as Arrow spells it, which knows S3 by only one scheme."""
+    return re.sub("^s3[an]://", "s3://", uri)
+
+
 def open_file(uri: str) -> pa.NativeFile:
     """Open a file on shared storage for reading at any offset."""
-    system, path = fs.FileSystem.from_uri(uri)
+    system, path = fs.FileSystem.from_uri(arrow_uri(uri))
     return system.open_input_file(path)
 
 
 @contextlib.contextmanager
 def new_file(uri: str) -> Iterator[pa.NativeFile]:
     """Write a file that appears only when it is whole; a lost task leaves just a hidden draft."""
-    system, path = fs.FileSystem.from_uri(uri)
+    system, path = fs.FileSystem.from_uri(arrow_uri(uri))
     draft = posixpath.join(posixpath.dirname(path), f"_{uuid.uuid4().hex}.draft")
     with system.open_output_stream(draft, compression=None) as stream:
         yield stream
