@@ -102,11 +102,15 @@ def _nodes(signed: DataFrame) -> DataFrame:
 
 
 def _tiles(nodes: DataFrame, band_values: int) -> DataFrame:
-    """``tile``, ``band``, and its blocks ``left`` and ``right``; a block against itself is left."""
+    """``tile``, ``band``, and its blocks ``left`` and ``right``; a block against itself is left.
+
+    Most nodes are alone in all their buckets. Signatures are fetched only for the others, so that
+    they don't pass through a shuffle once per band.
+    """
     band_bytes = band_values * minhash.VALUE.itemsize
     starts = range(1, minhash.N_VALUES * minhash.VALUE.itemsize, band_bytes)
     bands = F.array(*(F.xxhash64(F.substring("signature", at, band_bytes)) for at in starts))
-    members = nodes.select("node", "signature", "n_words", F.posexplode(bands).alias("band", "key"))
+    members = nodes.select("node", "n_words", F.posexplode(bands).alias("band", "key"))
     members = members.withColumn("bucket", F.struct("band", "key"))
 
     size, words = F.count("*"), F.sum("n_words")
@@ -118,7 +122,9 @@ def _tiles(nodes: DataFrame, band_values: int) -> DataFrame:
     # Of buckets with the same members, only the first can have a pair that hasn't met before.
     first = F.min(F.struct("band", "key")).alias("bucket")
     buckets = buckets.where("size > 1").groupBy("roll", "blocks").agg(first).drop("roll")
-    members = attach(members, materialize(buckets, "buckets"), "bucket", hot_keys=True)
+    buckets = materialize(buckets, "buckets")
+    in_company = attach(members.select("node", "bucket"), buckets, "bucket", hot_keys=True)
+    members = in_company.join(nodes.select("node", "signature"), "node")
 
     block, other = F.col("block"), F.col("other")
     dealt = members.groupBy("bucket", "blocks", F.pmod(F.hash("node"), "blocks").alias("block"))

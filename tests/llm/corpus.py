@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tests.support import frame
+from tests.support import frame, physical_plan
 
 DOCUMENTS = "doc_id long, text string, source string"
 # Names that the operators use for columns of their own.
@@ -63,6 +63,12 @@ def by_sql(export: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def shuffled_columns(rows: DataFrame) -> list[set[str]]:
+    """For each shuffle in the plan, the names of the columns that go through it."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", physical_plan(rows))
+    return [set(re.findall(r"(?:_extract_)?(\w+)#", columns)) for columns in inputs]
+
+
 def words(text: str | None) -> list[str]:
     """The runs between ASCII white space."""
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")

@@ -12,7 +12,15 @@ from hypothesis import strategies as st
 from geomarts.llm import jaccard_join, minhash, plans
 from geomarts.llm.jaccard_join import Similarity
 from geomarts.llm.jaccard_tiles import ShingleSets
-from tests.llm.corpus import ODD_ROWS, documents, id_order, prose, stored_rows, words
+from tests.llm.corpus import (
+    ODD_ROWS,
+    documents,
+    id_order,
+    prose,
+    shuffled_columns,
+    stored_rows,
+    words,
+)
 from tests.support import assert_rows
 
 
@@ -69,6 +77,12 @@ def test_odd_rows_and_a_group_that_spans_many_blocks(shuffled_joins, monkeypatch
     assert_rows(found.select("doc_id", "class_id", "n_links"), plain_classes(ROWS))
 
 
+def test_signatures_are_not_shuffled_once_per_band(shuffled_joins):
+    nodes = jaccard_join._nodes(jaccard_join._signed(documents(CHAIN), 5))
+    shuffles = shuffled_columns(jaccard_join._tiles(nodes, 4))
+    assert [names for names in shuffles if "signature" in names] == [{"node", "signature"}]
+
+
 @pytest.mark.parametrize("similarity", [Similarity(), Similarity(0.5, 3)])
 def test_every_link_between_different_texts_comes_once(similarity, monkeypatch):
     monkeypatch.setattr(jaccard_join, "BLOCK_WORDS", 2000)
