@@ -100,58 +100,71 @@ def _measures(text: Column) -> Column:
     return F.inline(F.transform(F.array(words(text)), of))
 
 
-def _line_hashes(docs: DataFrame, host: str) -> DataFrame:
-    """Per row, the hashes of its normalised ``lines`` (null if blank) and one of their sequence."""
+def _lines(docs: DataFrame, host: str) -> DataFrame:
+    """Per row, stored: its ``lines``, each null if blank or else its ``hash`` and ``words``."""
 
-    def hashed(line: Column) -> Column:
-        normal = F.trim(single_spaced(line))
-        return let(normal, lambda text: F.when(text != "", F.xxhash64("host", text)))
+    def described(normal: Column) -> Column:
+        gaps = F.octet_length(normal) - F.octet_length(F.replace(normal, F.lit(" ")))
+        line = F.struct(F.xxhash64("host", normal).alias("hash"), (gaps + 1).alias("words"))
+        return F.when(normal != "", line)
 
     # Lowered line by line, since the cost of some letters grows with the length of the string.
-    lines = F.split(F.regexp_replace("text", "[0-9]+", "0"), "\n")
+    lines = F.transform(
+        F.split(F.regexp_replace("text", "[0-9]+", "0"), "\n"),
+        lambda line: let(F.trim(single_spaced(F.lower(line))), described),
+    )
     host_hash = F.xxhash64(host).alias("host")
     rows = docs.select(document_key(host), host_hash, whole_text().alias("text"))
-    hashes = F.transform(lines, lambda line: hashed(F.lower(line)))
-    stored = materialize(rows.select("doc", "host", hashes.alias("lines")), "lines")
-    return stored.withColumn("content", F.xxhash64("lines"))
+    return materialize(rows.select("doc", "host", lines.alias("lines")), "lines")
 
 
-def _boilerplate(docs: DataFrame, host: str, rules: QualityRules) -> DataFrame:
-    """``doc`` and ``removed_lines``, the numbers of its frequent lines, where it has any."""
-    hashed = _line_hashes(docs, host)
+def _frequent_lines(lines: DataFrame, rules: QualityRules) -> DataFrame:
+    """The ``hash`` of each line that passes both limits in its host."""
+    hashes = lines.select("host", F.col("lines.hash").alias("hashes"))
     # Copies have equal lines, so that any one of them stands for all.
-    texts = materialize(hashed.drop("doc").dropDuplicates(["host", "content"]), "texts")
+    texts = hashes.withColumn("content", F.xxhash64("hashes")).dropDuplicates(["host", "content"])
+    texts = materialize(texts.drop("content"), "texts")
     hosts = materialize(texts.groupBy("host").agg(F.count("*").alias("host_texts")), "hosts")
-    uses = texts.select("host", F.explode(F.array_distinct(F.array_compact("lines"))).alias("line"))
-    counts = uses.groupBy("host", "line").count().where(F.col("count") > rules.max_line_documents)
-    shares = attach(materialize(counts, "line-counts"), hosts, "host", hot_keys=True)
-    frequent = shares.where(F.col("count") > rules.max_line_share * F.col("host_texts"))
+    each_once = F.explode(F.array_distinct(F.array_compact("hashes"))).alias("hash")
+    counts = texts.select("host", each_once).groupBy("host", "hash").count()
+    counts = materialize(counts.where(F.col("count") > rules.max_line_documents), "line-counts")
+    shares = attach(counts, hosts, "host", hot_keys=True)
+    return shares.where(F.col("count") > rules.max_line_share * F.col("host_texts")).select("hash")
 
-    lines = hashed.select("doc", F.posexplode("lines").alias("number", "line")).dropna()
-    found = attach(lines, frequent.select("line"), "line", "left_semi", hot_keys=True)
-    numbers = F.sort_array(F.collect_set("number")).alias("removed_lines")
-    return materialize(found.groupBy("doc").agg(numbers), "boilerplate")
+
+def _boilerplate(docs: DataFrame, host: str, rules: QualityRules) -> DataFrame:
+    """Per ``doc`` with frequent lines: their numbers, ``removed_lines``, and ``removed_words``."""
+    lines = _lines(docs, host)
+    numbered = lines.select("doc", F.posexplode("lines").alias("number", "line"))
+    worded = numbered.where(F.col("line").isNotNull()).select("doc", "number", "line.*")
+    found = attach(worded, _frequent_lines(lines, rules), "hash", "left_semi", hot_keys=True)
+    in_order = F.sort_array(F.collect_set(F.struct("number", "words")))
+    n_words = F.aggregate(in_order["words"], F.lit(0), lambda total, more: total + more)
+    removed = in_order["number"].alias("removed_lines"), n_words.alias("removed_words")
+    return materialize(found.groupBy("doc").agg(*removed), "boilerplate")
 
 
 def _assessed(docs: DataFrame, host: str, rules: QualityRules) -> DataFrame:
+    """Texts are measured as they are read, and enter the join only if ``clean_text`` is wanted."""
     rows = docs.select(document_key(host), F.struct("*").alias("row"))
     text = F.coalesce(F.col("row.text").cast("string"), F.lit(""))
-    joined = attach(rows, _boilerplate(docs, host, rules), "doc", "left")
+    measured = rows.select("*", _measures(text))
+    joined = attach(measured, _boilerplate(docs, host, rules), "doc", "left")
 
     def remaining(lines: Column) -> Column:
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed_lines")
         return F.concat_ws("\n", F.transform(numbers, lambda number: lines[number]))
 
-    touched, n_words = F.col("removed_lines").isNotNull(), F.col("n_words")
-    clean_text = F.when(touched, let(F.split(text, "\n"), remaining)).otherwise(text)
-    cleaned = joined.select("*", _measures(text)).withColumn("clean_text", clean_text)
-    words_left = F.when(touched, word_count(F.col("clean_text"))).otherwise(n_words)
+    touched, n_words = F.col("removed_words").isNotNull(), F.col("n_words")
+    words_left = n_words - F.zeroifnull("removed_words")
     needed = F.greatest(F.lit(rules.min_words), rules.min_share_left * n_words)
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
-    judged = cleaned.withColumn("n_words_left", words_left).withColumns(
+    judged = joined.withColumns(
         {
+            "clean_text": F.when(touched, let(F.split(text, "\n"), remaining)).otherwise(text),
+            "n_words_left": words_left,
             "base_failed": (n_words < rules.min_words) | repetitive,
-            "depleted": touched & (F.col("n_words_left") < needed),
+            "depleted": touched & (words_left < needed),
             "removed_lines": F.coalesce("removed_lines", F.array().cast("array<int>")),
         }
     )

@@ -6,7 +6,8 @@ import re
 
 from geomarts.llm import plans
 from geomarts.llm.quality import QualityRules, assess_quality, keep_quality
-from tests.llm.corpus import ODD_ROWS, documents, prose, stored_rows, words
+from geomarts.sources.scratch import materialize
+from tests.llm.corpus import ODD_ROWS, documents, prose, shuffled_columns, stored_rows, words
 from tests.support import assert_rows, physical_plan, rows_of
 
 
@@ -83,5 +84,12 @@ def test_a_line_must_pass_both_limits():
     assert rows_of(lenient, "removed_lines") == [([],)] * 20
 
 
+def test_verdicts_shuffle_no_text_even_without_broadcasts(shuffled_joins):
+    docs = materialize(documents((n, prose(n, 12) + "\nmenu", "h") for n in range(8)))
+    assessed = assess_quality(docs)
+    assert {"text", "row"} & set().union(*shuffled_columns(assessed))
+    assert not {"text", "row"} & set().union(*shuffled_columns(assessed.drop("clean_text")))
+
+
 def test_no_rows():
     assert keep_quality(documents([])).count() == 0
