@@ -2,9 +2,10 @@
 
 1. Documents with the same words become one node, so copies are never paired.
 2. Nodes that agree in a band of MinHash values share a bucket and are candidates.
-3. Large buckets are cut into blocks, and each pair of blocks is a tile for a task of its own.
-4. In a tile, candidates compare their values step by step and are pruned by their posterior.
-5. The texts of the survivors are fetched, and their similarity is computed exactly.
+3. In large buckets, the texts that lie close to one centre are a clique: surely all linked.
+4. Buckets are cut into blocks, and each pair of blocks is a tile, unless both are of one clique.
+5. In a tile, candidates compare their values step by step and are pruned by their posterior.
+6. The texts of the survivors are fetched, and their similarity is computed exactly.
 
 Candidate pairs never become rows. No link is false. With the defaults, a pair at exactly the
 threshold is missed with a probability below one in a million, and closer pairs far less often.
@@ -21,11 +22,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geomarts.functions.columns import let
-from geomarts.llm import jaccard_tiles, minhash, tasks
+from geomarts.llm import jaccard_cliques, jaccard_tiles, minhash, tasks
 from geomarts.llm.documents import attach, document_key, keep_documents, single_spaced, whole_text
 from geomarts.operators.components import connected_components
 from geomarts.operators.skew import parallelism
-from geomarts.sources.scratch import materialize
+from geomarts.sources.scratch import empty_table, materialize
 
 # The texts and words of a block, on average at most. They bound a task's memory, not the result.
 BLOCK_TEXTS = 1024
@@ -101,35 +102,92 @@ def _nodes(signed: DataFrame) -> DataFrame:
     return materialize(texts.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
 
-def _tiles(nodes: DataFrame, band_values: int) -> DataFrame:
-    """``tile``, ``band``, and its blocks ``left`` and ``right``; a block against itself is left.
+def _blocks(size: Column, words: Column) -> Column:
+    return F.least(size, F.ceil(F.greatest(size / BLOCK_TEXTS, words / BLOCK_WORDS))).cast("int")
 
-    Most nodes are alone in all their buckets. Signatures are fetched only for the others, so that
-    they don't pass through a shuffle once per band.
-    """
+
+def _members(nodes: DataFrame, band_values: int) -> DataFrame:
+    """Stored: each ``node`` with every ``bucket`` that it shares, its ``size`` and ``is_large``."""
     band_bytes = band_values * minhash.VALUE.itemsize
     starts = range(1, minhash.N_VALUES * minhash.VALUE.itemsize, band_bytes)
     bands = F.array(*(F.xxhash64(F.substring("signature", at, band_bytes)) for at in starts))
     members = nodes.select("node", "n_words", F.posexplode(bands).alias("band", "key"))
-    members = members.withColumn("bucket", F.struct("band", "key"))
 
-    size, words = F.count("*"), F.sum("n_words")
-    blocks = F.least(size, F.ceil(F.greatest(size / BLOCK_TEXTS, words / BLOCK_WORDS)))
-    roll = F.struct(size, F.min("node"), F.bit_xor(F.xxhash64("node")))
+    size = F.count("*")
+    is_large = _blocks(size, F.sum("n_words")) > 1
+    roll = F.struct(F.min("node"), F.bit_xor(F.xxhash64("node")))
     buckets = members.groupBy("band", "key").agg(
-        size.alias("size"), roll.alias("roll"), blocks.cast("int").alias("blocks")
+        size.alias("size"), roll.alias("roll"), is_large.alias("is_large")
     )
     # Of buckets with the same members, only the first can have a pair that hasn't met before.
-    first = F.min(F.struct("band", "key")).alias("bucket")
-    buckets = buckets.where("size > 1").groupBy("roll", "blocks").agg(first).drop("roll")
-    buckets = materialize(buckets, "buckets")
-    in_company = attach(members.select("node", "bucket"), buckets, "bucket", hot_keys=True)
-    members = in_company.join(nodes.select("node", "signature"), "node")
+    bucket = F.struct("band", "key")
+    alike = buckets.where("size > 1").groupBy("roll", "size", "is_large")
+    buckets = materialize(alike.agg(F.min(bucket).alias("bucket")).drop("roll"), "buckets")
+    members = members.select("node", "n_words", bucket.alias("bucket"))
+    return materialize(attach(members, buckets, "bucket", hot_keys=True), "members")
+
+
+def _with_texts(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add to stored rows the single-spaced ``text`` of their ``doc``."""
+    wanted = materialize(rows.select("doc").distinct(), "wanted")
+    texts = attach(docs.select(document_key(), "text"), wanted, "doc", "left_semi")
+    return rows.join(texts.select("doc", _spaced_words()).dropDuplicates(["doc"]), "doc")
+
+
+def _cliques(
+    docs: DataFrame, nodes: DataFrame, members: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The cliques among the members of large buckets."""
+    crowded = members.where("is_large")
+    if crowded.isEmpty():
+        return empty_table(docs.sparkSession, jaccard_cliques.CLIQUES)
+    in_crowds = nodes.select("node", "doc", "copies").join(crowded, "node", "left_semi")
+    texts = materialize(_with_texts(materialize(in_crowds, "crowds"), docs), "crowd-texts")
+    width, threshold = similarity.shingle_words, similarity.threshold
+    return jaccard_cliques.find_cliques(crowded, texts, width, threshold)
+
+
+def _dealt(members: DataFrame, cliques: DataFrame) -> DataFrame:
+    """Each member's ``clique`` and ``block``; that meets the bucket's first ``partners`` blocks.
 
+    A bucket's largest clique is its core. The blocks of the core come last and don't meet each
+    other, so a bucket that has no other members is left out.
+    """
+    members = members.join(cliques.select("node", "clique"), "node", "left")
+    parts = members.groupBy("bucket", "clique").agg(
+        F.count("*").alias("size"), F.sum("n_words").alias("words")
+    )
+    core = F.max(F.when(F.col("clique").isNotNull(), F.struct("size", "words", "clique")))
+    size, words = F.zeroifnull(core["size"]), F.zeroifnull(core["words"])
+    layouts = parts.groupBy("bucket").agg(
+        core["clique"].alias("core"),
+        _blocks(size, words).alias("inner"),
+        _blocks(F.sum("size") - size, F.sum("words") - words).alias("outer"),
+    )
+    inner, outer, lot = F.col("inner"), F.col("outer"), F.hash("node")
+    layouts = materialize(layouts.where(outer > 0), "layouts")
+
+    in_core = F.col("clique") == F.col("core")
+    return attach(members, layouts, "bucket", hot_keys=True).select(
+        "node",
+        "bucket",
+        F.coalesce("clique", "node").alias("clique"),
+        F.when(in_core, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer)).alias("block"),
+        F.when(in_core, outer).otherwise(outer + inner).alias("partners"),
+    )
+
+
+def _tiles(nodes: DataFrame, dealt: DataFrame) -> DataFrame:
+    """``tile``, ``band``, and its blocks ``left`` and ``right``; a block against itself is left.
+
+    Most nodes are alone in all their buckets. Signatures are fetched only for the others, so that
+    they don't pass through a shuffle once per band.
+    """
     block, other = F.col("block"), F.col("other")
-    dealt = members.groupBy("bucket", "blocks", F.pmod(F.hash("node"), "blocks").alias("block"))
-    filled = dealt.agg(F.collect_list(F.struct("node", "signature")).alias("members"))
-    offered = filled.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    members = dealt.join(nodes.select("node", "signature"), "node")
+    listed = F.collect_list(F.struct("node", "clique", "signature")).alias("members")
+    filled = members.groupBy("bucket", "block", "partners").agg(listed)
+    offered = filled.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
     name = ("bucket.band", "bucket.key", F.least(block, other), F.greatest(block, other))
     tiles = (
         offered.withColumn("tile", F.concat_ws("/", *name))
@@ -144,22 +202,20 @@ def _tiles(nodes: DataFrame, band_values: int) -> DataFrame:
     return tiles.where("complete").drop("complete")
 
 
-def _survivors(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+def _survivors(
+    docs: DataFrame, nodes: DataFrame, dealt: DataFrame, similarity: Similarity
+) -> DataFrame:
     """The nodes that pruning leaves in each tile, with their texts, in order of tile and slot."""
     pruner = functools.partial(
         jaccard_tiles.prune,
         band_values=similarity.band_values,
         needed=minhash.agreements_needed(similarity.threshold, similarity.tolerance),
     )
-    tiles = _tiles(nodes, similarity.band_values)
-    pruned = tasks.map_batches(tiles, pruner, jaccard_tiles.SURVIVORS)
+    pruned = tasks.map_batches(_tiles(nodes, dealt), pruner, jaccard_tiles.SURVIVORS)
     survivors = materialize(pruned.join(nodes.select("node", "doc", "copies"), "node"), "survivors")
-    wanted = materialize(survivors.select("doc").distinct(), "wanted")
-    texts = attach(docs.select(document_key(), "text"), wanted, "doc", "left_semi")
-    texts = texts.select("doc", _spaced_words()).dropDuplicates(["doc"])
-    rows = survivors.join(texts, "doc").select("*", "doc.id").drop("doc")
-    dealt = rows.repartition(parallelism(docs.sparkSession), "tile")
-    return dealt.sortWithinPartitions("tile", "slot")
+    rows = _with_texts(survivors, docs).select("*", "doc.id").drop("doc")
+    by_tile = rows.repartition(parallelism(docs.sparkSession), "tile")
+    return by_tile.sortWithinPartitions("tile", "slot")
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -172,7 +228,10 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     verifier = functools.partial(
         jaccard_tiles.verified_pairs, width=similarity.shingle_words, threshold=similarity.threshold
     )
-    pairs = tasks.map_batches(_survivors(docs, nodes, similarity), verifier, jaccard_tiles.PAIRS)
+    no_cliques = empty_table(docs.sparkSession, jaccard_cliques.CLIQUES)
+    dealt = _dealt(_members(nodes, similarity.band_values), no_cliques)
+    survivors = _survivors(docs, nodes, dealt, similarity)
+    pairs = tasks.map_batches(survivors, verifier, jaccard_tiles.PAIRS)
     ends = F.array_sort(F.array("id_a", "id_b"))
     return pairs.select(ends[0].alias("id_a"), ends[1].alias("id_b"), "similarity")
 
@@ -186,9 +245,11 @@ def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
         width=similarity.shingle_words,
         threshold=similarity.threshold,
     )
-    survivors = _survivors(docs, nodes, similarity)
-    tallies = tasks.map_batches(survivors, verifier, jaccard_tiles.TALLIES)
-    tallies = materialize(tallies, "tallies")
+    members = _members(nodes, similarity.band_values)
+    cliques = _cliques(docs, nodes, members, similarity)
+    survivors = _survivors(docs, nodes, _dealt(members, cliques), similarity)
+    tallies = materialize(tasks.map_batches(survivors, verifier, jaccard_tiles.TALLIES), "tallies")
+    tallies = tallies.unionByName(cliques.withColumnRenamed("clique", "root"))
     links = tallies.groupBy("node").agg(F.sum("links").alias("links"))
     linked = links.join(connected_components(tallies.select("node", "root")), "node")
 

@@ -22,24 +22,26 @@ TALLIES = pa.schema({"node": pa.int64(), "root": pa.int64(), "links": pa.int64()
 
 
 def _surviving_pairs(
-    values: np.ndarray, n_left: int, band: int, band_values: int, needed: list[int]
+    values: np.ndarray, n_left: int, settled_by: np.ndarray, needed: list[int]
 ) -> np.ndarray:
     """A matrix of the tile's pairs that pruning leaves; the first ``n_left`` rows are one block.
 
-    A pair that shares several buckets is judged only in the first.
+    A pair is judged elsewhere if it agrees in a row of ``settled_by``.
     """
-    earlier = np.ascontiguousarray(values.view(f"u{values.itemsize * band_values}")[:, :band].T)
     pairs = np.zeros((len(values), len(values)), bool)
     for one in range(min(n_left, len(values) - 1)):
         first = n_left if n_left < len(values) else one + 1
-        met_before = (earlier[:, first:] == earlier[:, one, None]).any(axis=0)
-        others = first + np.flatnonzero(~met_before)
+        settled = (settled_by[:, first:] == settled_by[:, one, None]).any(axis=0)
+        others = first + np.flatnonzero(~settled)
         pairs[one, minhash.survivors(values, one, others, needed)] = True
     return pairs
 
 
 def prune(batches: tasks.Batches, band_values: int, needed: list[int]) -> tasks.Batches:
-    """Turn tiles of signatures into ``SURVIVORS``: one row per text that still has a partner."""
+    """Turn tiles of signatures into ``SURVIVORS``: one row per text that still has a partner.
+
+    A pair that shares several buckets is judged only in the first, and one within a clique in none.
+    """
 
     def parts() -> Iterator[tuple]:
         for batch in batches:
@@ -47,7 +49,10 @@ def prune(batches: tasks.Batches, band_values: int, needed: list[int]) -> tasks.
                 members = pa.concat_arrays([side.values for side in (left, right) if side.is_valid])
                 data, _ = tasks.bytes_and_offsets(members.field("signature"))
                 values = data.view(minhash.VALUE).reshape(-1, minhash.N_VALUES)
-                pairs = _surviving_pairs(values, len(left), band.as_py(), band_values, needed)
+                earlier = values.view(f"u{values.itemsize * band_values}")[:, : band.as_py()]
+                cliques = members.field("clique").to_numpy().view(np.uint64)
+                settled_by = np.ascontiguousarray(np.vstack([cliques, earlier.T]))
+                pairs = _surviving_pairs(values, len(left), settled_by, needed)
                 involved = np.flatnonzero(pairs.any(axis=0) | pairs.any(axis=1))
                 if len(involved):
                     bitmaps = np.packbits(pairs[np.ix_(involved, involved)], axis=1)

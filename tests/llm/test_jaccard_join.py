@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from geomarts.llm import jaccard_join, minhash, plans
+from geomarts.llm import jaccard_cliques, jaccard_join, minhash, plans
 from geomarts.llm.jaccard_join import Similarity
 from geomarts.llm.jaccard_tiles import ShingleSets
 from tests.llm.corpus import (
@@ -21,7 +21,7 @@ from tests.llm.corpus import (
     stored_rows,
     words,
 )
-from tests.support import assert_rows
+from tests.support import assert_rows, frame, rows_of
 
 
 def shingles(text, width=5):
@@ -59,6 +59,22 @@ def variants(seed, count, first_id):
         yield doc_id, chance.choice([" ", "\n", "  "]).join(tokens), "a"
 
 
+def crowd(seed, count, first_id):
+    """Copies of one text, each with one word of its own, so that all are linked."""
+    for doc_id in range(first_id, first_id + count):
+        tokens = prose(seed, 110).split()
+        tokens[doc_id % 110] = str(doc_id)
+        yield doc_id, " ".join(tokens), "a"
+
+
+def tiles_of(rows):
+    docs = documents(rows)
+    nodes = jaccard_join._nodes(jaccard_join._signed(docs, 5))
+    members = jaccard_join._members(nodes, 4)
+    cliques = jaccard_join._cliques(docs, nodes, members, Similarity())
+    return jaccard_join._tiles(nodes, jaccard_join._dealt(members, cliques))
+
+
 # Each text of the chain is linked only to its neighbours. Ids 2 and 3 are at exactly 0.8.
 CHAIN = [(800 - n, " ".join(prose(3, 400).split()[8 * n : 8 * n + 100]), "a") for n in range(20)]
 EDGE = [(1, prose(4, 83), "a"), (2, prose(4, 84), "a"), (3, prose(4, 104), "a"), (4, " one\n", "a")]
@@ -77,9 +93,33 @@ def test_odd_rows_and_a_group_that_spans_many_blocks(shuffled_joins, monkeypatch
     assert_rows(found.select("doc_id", "class_id", "n_links"), plain_classes(ROWS))
 
 
+def test_links_within_between_and_around_cliques_count_once(monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_TEXTS", 10)
+    longer = [(n + 1000, f"{text} {prose(6, 15)}", "a") for n, text, _ in crowd(1, 70, 2000)]
+    copies = [(n + 4000, text, "b") for n, text, _ in crowd(1, 9, 1000)]
+    rows = [*crowd(1, 80, 1000), *longer, *copies, *variants(1, 30, 100), *crowd(5, 40, 6000)]
+    found = jaccard_join.similarity_classes(documents(rows))
+    assert_rows(found.select("doc_id", "class_id", "n_links"), plain_classes(rows))
+
+
+def test_a_crowd_meets_its_outsiders_but_not_itself(monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_TEXTS", 50)
+    tiles = rows_of(tiles_of([*crowd(1, 2000, 0), (-1, prose(1, 130), "a")]), "left", "right")
+    assert 0 < sum(len(left) * len(right or left) for left, right in tiles) <= 32 * 2001
+
+
+def test_a_clique_ends_exactly_where_two_members_could_miss_the_threshold():
+    # The centre has 80 shingles. Two texts with ten more each are exactly 0.8 similar.
+    added = [0, 10, 10, 11, 11]
+    rows = [(n, f"{prose(1, 84)} {prose(n + 2, added[n])}".strip(), n + 1) for n in range(5)]
+    texts = frame("node long, text string, copies long", rows)
+    members = frame("node long, bucket long, size long", [(n, 7, 5) for n in range(5)])
+    cliques = jaccard_cliques.find_cliques(members, texts, 5, 0.8)
+    assert_rows(cliques, [(0, 0, 5), (1, 0, 4), (2, 0, 3)])
+
+
 def test_signatures_are_not_shuffled_once_per_band(shuffled_joins):
-    nodes = jaccard_join._nodes(jaccard_join._signed(documents(CHAIN), 5))
-    shuffles = shuffled_columns(jaccard_join._tiles(nodes, 4))
+    shuffles = shuffled_columns(tiles_of(CHAIN))
     assert [names for names in shuffles if "signature" in names] == [{"node", "signature"}]
 
 
