@@ -5,11 +5,16 @@ Take any set of ``c`` shingles as a centre. Two texts that lack ``r`` and ``s``
 between ``(c - 2r) / (c + 2a)`` and ``(c - 2s) / (c + 2b)``, each of which depends on one text only.
 So all texts whose own fraction reaches the threshold are linked with each other.
 
+Where links need not be counted, a star serves as well as a clique, and reaches twice as far: its
+texts are all surely linked with one hub, the text that is nearest to the centre.
+
 The proof holds for every centre. A poor one only leaves more texts to be compared in pairs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +23,8 @@ from geomarts.llm.documents import attach
 from geomarts.operators.sequences import top_rows
 from geomarts.sources.scratch import materialize
 
+Finder = Callable[[DataFrame, DataFrame, int, float], DataFrame]
+
 CLIQUES = "node long, clique long, links long"
 # The members of a bucket that elect its centre. Their number has no bearing on the result.
 VOTERS = 31
@@ -51,27 +58,51 @@ def _centres(members: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     return materialize(centres.withColumn("digest", digest), "centres")
 
 
-def _sure_similarity(shingles: Column) -> Column:
-    """The least similarity of a text to any other that is at least as near to the ``centre``."""
-    own, centre = F.size(shingles).cast("long"), F.size("centre").cast("long")
-    overlap = F.size(F.array_intersect(shingles, "centre")).cast("long")
-    return let(overlap, lambda shared: (2 * shared - centre) / (centre + 2 * (own - shared)))
+def _deviations(members: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """Per node, stored: the ``digest`` of its largest bucket's centre, and its ``own`` fraction."""
 
+    def fraction(shingles: Column) -> Column:
+        size, centre = F.size(shingles).cast("long"), F.size("centre").cast("long")
 
-def find_cliques(members: DataFrame, texts: DataFrame, width: int, threshold: float) -> DataFrame:
-    """Compare each text with one centre, that of its largest bucket, and store the ``CLIQUES``.
+        def parts(shared: Column) -> Column:
+            below = centre + 2 * (size - shared)
+            return F.struct((2 * shared - centre).alias("above"), below.alias("below"))
+
+        return let(F.size(F.array_intersect(shingles, "centre")).cast("long"), parts)
 
-    ``members`` has ``node``, ``bucket`` and the bucket's ``size``; ``texts`` has ``node``, ``text``
-    and ``copies``. A ``clique`` goes by its smallest node, and ``links`` counts the documents of
-    its other nodes. A node that is in no clique has no row.
-    """
     largest = F.max(F.struct("size", "bucket"))["bucket"].alias("bucket")
     placed = texts.join(members.groupBy("node").agg(largest), "node")
     compared = attach(placed, _centres(members, texts, width), "bucket", hot_keys=True)
-    near = compared.where(let(_shingles(width), _sure_similarity) >= threshold)
-    near = materialize(near.select("node", "copies", "digest"), "near-centres")
+    own = let(_shingles(width), fraction).alias("own")
+    return materialize(compared.select("node", "copies", "digest", own), "deviations")
+
+
+def _least_similarity(one: Column, other: Column) -> Column:
+    return (one["above"] + other["above"]) / (one["below"] + other["below"])
 
+
+def _grouped(near: DataFrame) -> DataFrame:
     totals = near.groupBy("digest").agg(F.min("node").alias("clique"), F.sum("copies").alias("all"))
     links = (F.col("all") - F.col("copies")).alias("links")
     cliques = attach(near, totals, "digest", hot_keys=True).select("node", "clique", links)
     return materialize(cliques.where("links > 0"), "cliques")
+
+
+def find_cliques(members: DataFrame, texts: DataFrame, width: int, threshold: float) -> DataFrame:
+    """Compare each text with one centre, that of its largest bucket, and store the ``CLIQUES``.
+
+    ``members`` has ``node``, ``bucket`` and the bucket's ``size``; ``texts`` has ``node``, ``text``
+    and ``copies``. A ``clique`` goes by its smallest node, and ``links`` counts the documents of
+    its other nodes. A node that is in no clique has no row.
+    """
+    own, deviations = F.col("own"), _deviations(members, texts, width)
+    return _grouped(deviations.where(_least_similarity(own, own) >= threshold))
+
+
+def find_stars(members: DataFrame, texts: DataFrame, width: int, threshold: float) -> DataFrame:
+    """As ``find_cliques``, but with stars, so that ``links`` counts those through the hub too."""
+    own, deviations = F.col("own"), _deviations(members, texts, width)
+    nearest = F.max(F.struct(_least_similarity(own, own), own))["own"]
+    hubs = materialize(deviations.groupBy("digest").agg(nearest.alias("hub")), "hubs")
+    around = attach(deviations, hubs, "digest", hot_keys=True)
+    return _grouped(around.where(_least_similarity(own, F.col("hub")) >= threshold))

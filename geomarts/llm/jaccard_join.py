@@ -22,8 +22,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geomarts.functions.columns import let
-from geomarts.llm import jaccard_cliques, jaccard_tiles, minhash, tasks
+from geomarts.llm import jaccard_tiles, minhash, tasks
 from geomarts.llm.documents import attach, document_key, keep_documents, single_spaced, whole_text
+from geomarts.llm.jaccard_cliques import CLIQUES, Finder, find_cliques, find_stars
 from geomarts.operators.components import connected_components
 from geomarts.operators.skew import parallelism
 from geomarts.sources.scratch import empty_table, materialize
@@ -135,16 +136,15 @@ def _with_texts(rows: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _cliques(
-    docs: DataFrame, nodes: DataFrame, members: DataFrame, similarity: Similarity
+    docs: DataFrame, nodes: DataFrame, members: DataFrame, similarity: Similarity, find: Finder
 ) -> DataFrame:
-    """The cliques among the members of large buckets."""
+    """The cliques or stars among the members of large buckets."""
     crowded = members.where("is_large")
     if crowded.isEmpty():
-        return empty_table(docs.sparkSession, jaccard_cliques.CLIQUES)
+        return empty_table(docs.sparkSession, CLIQUES)
     in_crowds = nodes.select("node", "doc", "copies").join(crowded, "node", "left_semi")
     texts = materialize(_with_texts(materialize(in_crowds, "crowds"), docs), "crowd-texts")
-    width, threshold = similarity.shingle_words, similarity.threshold
-    return jaccard_cliques.find_cliques(crowded, texts, width, threshold)
+    return find(crowded, texts, similarity.shingle_words, similarity.threshold)
 
 
 def _dealt(members: DataFrame, cliques: DataFrame) -> DataFrame:
@@ -228,7 +228,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     verifier = functools.partial(
         jaccard_tiles.verified_pairs, width=similarity.shingle_words, threshold=similarity.threshold
     )
-    no_cliques = empty_table(docs.sparkSession, jaccard_cliques.CLIQUES)
+    no_cliques = empty_table(docs.sparkSession, CLIQUES)
     dealt = _dealt(_members(nodes, similarity.band_values), no_cliques)
     survivors = _survivors(docs, nodes, dealt, similarity)
     pairs = tasks.map_batches(survivors, verifier, jaccard_tiles.PAIRS)
@@ -236,7 +236,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     return pairs.select(ends[0].alias("id_a"), ends[1].alias("id_b"), "similarity")
 
 
-def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _classified(docs: DataFrame, similarity: Similarity, find: Finder) -> DataFrame:
     """Per document: ``doc``, ``repeats``, its text's ``original``, ``keeper`` and ``n_links``."""
     signed = _signed(docs, similarity.shingle_words)
     nodes = _nodes(signed)
@@ -246,7 +246,7 @@ def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
         threshold=similarity.threshold,
     )
     members = _members(nodes, similarity.band_values)
-    cliques = _cliques(docs, nodes, members, similarity)
+    cliques = _cliques(docs, nodes, members, similarity, find)
     survivors = _survivors(docs, nodes, _dealt(members, cliques), similarity)
     tallies = materialize(tasks.map_batches(survivors, verifier, jaccard_tiles.TALLIES), "tallies")
     tallies = tallies.unionByName(cliques.withColumnRenamed("clique", "root"))
@@ -281,7 +281,7 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     back once and count as its copies. A null id stands for a class only if that has no other. Long
     texts are compared whole, other columns are ignored, and no rows give no rows.
     """
-    return _classified(docs, similarity).select(
+    return _classified(docs, similarity, find_cliques).select(
         F.col("doc.id").alias("doc_id"),
         F.col("keeper.id").alias("class_id"),
         "n_links",
@@ -291,6 +291,9 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Exactly one row, unchanged, of each of the ``similarity_classes``."""
-    verdicts = _classified(docs, similarity).select("doc", "kept", "repeats")
+    """Exactly one row, unchanged, of each of the ``similarity_classes``.
+
+    No links are counted, so texts that are surely linked with one hub are not compared further.
+    """
+    verdicts = _classified(docs, similarity, find_stars).select("doc", "kept", "repeats")
     return keep_documents(docs, materialize(verdicts, "verdicts"))

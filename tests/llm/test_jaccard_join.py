@@ -9,7 +9,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from geomarts.llm import jaccard_cliques, jaccard_join, minhash, plans
+from geomarts.llm import jaccard_join, minhash, plans
+from geomarts.llm.jaccard_cliques import find_cliques, find_stars
 from geomarts.llm.jaccard_join import Similarity
 from geomarts.llm.jaccard_tiles import ShingleSets
 from tests.llm.corpus import (
@@ -59,19 +60,20 @@ def variants(seed, count, first_id):
         yield doc_id, chance.choice([" ", "\n", "  "]).join(tokens), "a"
 
 
-def crowd(seed, count, first_id):
-    """Copies of one text, each with one word of its own, so that all are linked."""
+def crowd(seed, count, first_id, own_words=1):
+    """Copies of one text. With one word of its own each, all are linked; with two, few are."""
     for doc_id in range(first_id, first_id + count):
         tokens = prose(seed, 110).split()
-        tokens[doc_id % 110] = str(doc_id)
+        for place in random.Random(doc_id).sample(range(110), own_words):
+            tokens[place] = str(doc_id)
         yield doc_id, " ".join(tokens), "a"
 
 
-def tiles_of(rows):
+def tiles_of(rows, find=find_cliques):
     docs = documents(rows)
     nodes = jaccard_join._nodes(jaccard_join._signed(docs, 5))
     members = jaccard_join._members(nodes, 4)
-    cliques = jaccard_join._cliques(docs, nodes, members, Similarity())
+    cliques = jaccard_join._cliques(docs, nodes, members, Similarity(), find)
     return jaccard_join._tiles(nodes, jaccard_join._dealt(members, cliques))
 
 
@@ -102,20 +104,30 @@ def test_links_within_between_and_around_cliques_count_once(monkeypatch):
     assert_rows(found.select("doc_id", "class_id", "n_links"), plain_classes(rows))
 
 
-def test_a_crowd_meets_its_outsiders_but_not_itself(monkeypatch):
+@pytest.mark.parametrize("find, own_words", [(find_cliques, 1), (find_stars, 2)])
+def test_a_crowd_meets_its_outsiders_but_not_itself(monkeypatch, find, own_words):
     monkeypatch.setattr(jaccard_join, "BLOCK_TEXTS", 50)
-    tiles = rows_of(tiles_of([*crowd(1, 2000, 0), (-1, prose(1, 130), "a")]), "left", "right")
-    assert 0 < sum(len(left) * len(right or left) for left, right in tiles) <= 32 * 2001
+    rows = [*crowd(1, 2000, 0, own_words), (-1, prose(1, 110), "a"), (-2, prose(1, 140), "a")]
+    tiles = rows_of(tiles_of(rows, find), "left", "right")
+    assert 0 < sum(len(left) * len(right or left) for left, right in tiles) <= 32 * len(rows)
 
 
-def test_a_clique_ends_exactly_where_two_members_could_miss_the_threshold():
-    # The centre has 80 shingles. Two texts with ten more each are exactly 0.8 similar.
-    added = [0, 10, 10, 11, 11]
+def test_one_row_stays_of_a_star_and_all_that_hangs_on_it(shuffled_joins, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_TEXTS", 10)
+    ever_longer = [(n, prose(1, n), "a") for n in (110, 130, 155, 200)]
+    rows = [*crowd(1, 80, 1000, 2), *ever_longer, *crowd(5, 80, 2000, 3)]
+    kept = jaccard_join.drop_near_copies(documents(rows)).select("doc_id")
+    assert_rows(kept, [(n,) for n, first, _ in plain_classes(rows) if n == first])
+
+
+@pytest.mark.parametrize("find, reach", [(find_cliques, 10), (find_stars, 20)])
+def test_a_proof_ends_exactly_at_the_threshold(find, reach):
+    # Two texts that share the centre's 80 shingles, and have 20 more between them, are at 0.8.
+    added = [0, reach, reach, reach + 1, reach + 1]
     rows = [(n, f"{prose(1, 84)} {prose(n + 2, added[n])}".strip(), n + 1) for n in range(5)]
     texts = frame("node long, text string, copies long", rows)
     members = frame("node long, bucket long, size long", [(n, 7, 5) for n in range(5)])
-    cliques = jaccard_cliques.find_cliques(members, texts, 5, 0.8)
-    assert_rows(cliques, [(0, 0, 5), (1, 0, 4), (2, 0, 3)])
+    assert_rows(find(members, texts, 5, 0.8), [(0, 0, 5), (1, 0, 4), (2, 0, 3)])
 
 
 def test_signatures_are_not_shuffled_once_per_band(shuffled_joins):
