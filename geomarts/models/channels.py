@@ -1,54 +1,90 @@
 """Which channels each user is likely to follow next.
 
 The model is a channel's popularity plus a lift from each channel that the user already follows.
-Lifts are learned from the channels that users take up one after the other, so every subscription
-counts and the work is linear even for an account that follows everything. They are fitted under an
-L1 penalty, which leaves only those that the data supports. The model is stored as two tables.
+Lifts are learned from every pair of channels that a user follows. They are fitted under an L1
+penalty, which leaves only those that the data supports. The model is stored as two tables.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geomarts.operators.channels import AVID_FOLLOWER_CHANNELS, with_channel_count
 from geomarts.operators.proximity import as_other
-from geomarts.operators.sequences import top_rows, with_position, with_previous
-from geomarts.operators.skew import dimension_join, lookup_join
+from geomarts.operators.sequences import top_rows, with_position
+from geomarts.operators.skew import dimension_join, lookup_join, pair_join, parallelism
 from geomarts.sources.marts import read_mart, write_mart
 from geomarts.sources.scratch import materialize
 
 PENALTY = 0.002
-# Added to each channel's steps, so that a handful of subscribers cannot claim a large lift.
+# Added to each channel's pairs, so that a handful of subscribers cannot claim a large lift.
 _SHRINKAGE = 10
 
 
-def _steps(known: DataFrame) -> DataFrame:
-    """How often each two channels were taken up in succession, in either order."""
-    # Within a day the order is unknown, so each user gets an arbitrary one of their own.
-    ordered = known.withColumn("lot", F.xxhash64("user_id", "channel_id"))
-    block, order = ["first_date", F.shiftright("lot", 56)], ["first_date", "lot"]
-    following = with_previous(ordered, "user_id", block, order, ["channel_id"])
-    moves = following.dropna(subset="previous")
-    ends = moves.select("channel_id", F.col("previous.channel_id").alias("other_channel_id"))
-    counted = materialize(ends.groupBy(*ends.columns).count(), "steps")
-    both = counted.union(counted.select("other_channel_id", "channel_id", "count"))
-    return both.groupBy(*ends.columns).agg(F.sum("count").alias("steps"))
+def _is_avid() -> Column:
+    return F.col("channels") > AVID_FOLLOWER_CHANNELS
+
+
+def _totals(follows: DataFrame) -> DataFrame:
+    """Per channel, the ``total`` of its pairs over all followers, and its ``avid`` followers."""
+    account = F.struct("channels", "user_id")
+    least_avid_first = F.sort_array(F.collect_list(F.when(_is_avid(), account)))["user_id"]
+    return follows.groupBy("channel_id").agg(
+        F.sum(F.col("channels") - 1).alias("total"), least_avid_first.alias("avid")
+    )
+
+
+def _candidates(follows: DataFrame, totals: DataFrame, penalty: float) -> DataFrame:
+    """Every ordered pair of channels that may outweigh the penalty, with its ``ordinary`` users.
+
+    Ordinary users pair their channels. To get a lift from avid followers alone, a pair needs more
+    than ``penalty * (total + _SHRINKAGE)`` of them, so one must be among the channel's first few.
+    An account with more than ``1 / penalty`` other channels never is, and need not be paired.
+    """
+    pairs = (
+        follows.where(~_is_avid())
+        .repartition(parallelism(follows.sparkSession), "user_id")
+        .groupBy("user_id")
+        .agg(F.collect_list("channel_id").alias("followed"))
+        .select(F.explode("followed").alias("channel_id"), "followed")
+        .select("channel_id", F.explode("followed").alias("other_channel_id"))
+        .withColumn("ordinary", F.lit(1))
+    )
+    avid = follows.where(_is_avid()).select("user_id", "channel_id")
+    if not avid.isEmpty():
+        needed = F.greatest(F.lit(1), F.ceil(penalty * (F.col("total") + _SHRINKAGE)))
+        first = F.slice("avid", 1, F.greatest(F.lit(0), F.size("avid") - needed + 1).cast("int"))
+        seekers = totals.select("channel_id", F.explode(first).alias("user_id"))
+        met = pair_join(seekers, as_other(avid, ["user_id"]), ["user_id"], lopsided=True)
+        pairs = pairs.union(met.select("channel_id", "other_channel_id", F.lit(0)))
+    return (
+        pairs.where(F.col("channel_id") != F.col("other_channel_id"))
+        .groupBy("channel_id", "other_channel_id")
+        .agg(F.sum("ordinary").alias("ordinary"))
+    )
 
 
 def train_channels(known: DataFrame, path: str, penalty: float = PENALTY) -> None:
-    """Learn from rows of ``channel_subscriptions``, which are read several times."""
+    """Learn from rows of ``channel_subscriptions``, which are read several times.
+
+    Common followers are counted exactly. An avid account, which could pair nearly all channels, is
+    listed in its channels' rows and counted when two of them are compared.
+    """
     users = max(known.select("user_id").distinct().count(), 1)
     audiences = known.groupBy("channel_id").agg(F.count("*").alias("audience"))
     ranked = with_position(audiences, [F.desc("audience"), "channel_id"])
     write_mart(ranked.withColumn("popularity", F.col("audience") / users), f"{path}/channels")
 
-    steps = materialize(_steps(known), "steps")
-    totals = materialize(steps.groupBy("channel_id").agg(F.sum("steps").alias("total")), "totals")
-    all_steps = totals.agg(F.sum("total")).first()[0] or 1
-    paired = dimension_join(steps, totals, ["channel_id"])
+    follows = materialize(with_channel_count(known.select("channel_id", "user_id")), "follows")
+    totals = materialize(_totals(follows), "totals")
+    all_pairs = totals.agg(F.sum("total")).first()[0] or 1
+    pairs = materialize(_candidates(follows, totals, penalty), "pairs")
+    paired = dimension_join(pairs, totals, ["channel_id"])
     paired = dimension_join(paired, as_other(totals, []), ["other_channel_id"])
-    beyond_chance = F.col("steps") - F.col("total") * (F.col("other_total") / all_steps)
-    # A share of a channel's steps, on the scale of popularity: subscriptions per user.
+    common = F.col("ordinary") + F.size(F.array_intersect("avid", "other_avid"))
+    beyond_chance = common - F.col("total") * (F.col("other_total") / all_pairs)
+    # A share of a channel's pairs, on the scale of popularity: subscriptions per user.
     lift = (beyond_chance / (F.col("total") + _SHRINKAGE) - penalty) * (known.count() / users)
     lifts = paired.select("channel_id", "other_channel_id", lift.alias("lift"))
     write_mart(lifts.where(F.col("lift") > 0), f"{path}/lifts")
@@ -70,12 +106,15 @@ def recommend_channels(known: DataFrame, path: str, k: int = 10) -> DataFrame:
     )
     top_positions = F.explode(F.sequence(F.lit(1), F.col("followed") + k)).alias("position")
     popular = lookup_join(users.select("user_id", top_positions), channels, ["position"])
+    offered = lifted.union(popular.select(*pair, F.lit(0.0))).withColumn("is_new", F.lit(True))
     # Summed as decimals, so that the order of addition cannot change who wins a tie.
+    lift = F.sum(F.col("lift").cast("decimal(18, 7)")).cast("double")
     summed = (
-        lifted.union(popular.select(*pair, F.lit(0.0)))
+        offered.union(followed.select(*pair, F.lit(0.0), F.lit(False)))
         .groupBy(*pair)
-        .agg(F.sum(F.col("lift").cast("decimal(18, 7)")).cast("double").alias("lift"))
-        .join(followed, pair, "left_anti")
+        .agg(lift.alias("lift"), F.bool_and("is_new").alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
     )
     options = dimension_join(materialize(summed, "options"), channels, ["channel_id"])
     scored = dimension_join(options, users, ["user_id"]).withColumn(
