@@ -26,7 +26,8 @@ def load_cities(lake: Lake) -> DataFrame:
 
 def store_closest_city(lake: Lake, events: DataFrame, cities: DataFrame) -> DataFrame:
     """Replace ``events_closest_city``: every message once, with its nearest city."""
-    return lake.write("events_closest_city", messages.events_closest_city(events, cities))
+    located = messages.events_closest_city(events, cities, bulk=True)
+    return lake.write("events_closest_city", located)
 
 
 def store_last_city(lake: Lake, located: DataFrame) -> DataFrame:

@@ -10,7 +10,9 @@ from geomarts.functions.geo import valid_position
 from geomarts.operators.events import message_events
 from geomarts.operators.places import nearest_city
 from geomarts.operators.sequences import first_row
+from geomarts.operators.skew import fits_broadcast
 from geomarts.schemas import CITY_FIELDS
+from geomarts.sources.scratch import materialize
 
 LOCATED_COLUMNS = (
     "message_id",
@@ -85,8 +87,26 @@ def one_row_per_message(located: DataFrame) -> DataFrame:
     return kept.unionByName(anonymous)
 
 
-def events_closest_city(events: DataFrame, cities: DataFrame) -> DataFrame:
-    """The table of located messages."""
+def _repeated_ids(events: DataFrame) -> DataFrame:
+    copies = message_events(events).dropna(subset="message_id").groupBy("message_id").count()
+    return copies.where(F.col("count") > 1).select(F.col("message_id").alias("_repeated"))
+
+
+def events_closest_city(events: DataFrame, cities: DataFrame, *, bulk: bool = False) -> DataFrame:
+    """The table of located messages.
+
+    ``bulk`` gives the same rows and suits a whole history: the ids that repeat are found first, so
+    that only their messages are shuffled, unless they are too many to broadcast.
+    """
+    if bulk and fits_broadcast(repeated := materialize(_repeated_ids(events), "repeated-ids")):
+        same_id = F.col("event.message_id") == F.col("_repeated")
+        single, copies = (
+            locate_messages(events.join(F.broadcast(repeated), same_id, how), cities)
+            for how in ("left_anti", "left_semi")
+        )
+        # All copies have an id. Saying so spares the scan for those without one.
+        kept = one_row_per_message(copies).where(F.col("message_id").isNotNull())
+        return single.unionByName(kept)
     return one_row_per_message(locate_messages(events, cities))
 
 

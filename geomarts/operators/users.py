@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from geomarts.functions.clock import with_local_time
 from geomarts.operators.homes import HOME_STREAK_DAYS, city_streaks, home_city
+from geomarts.operators.messages import MESSAGE_ORDER
+from geomarts.operators.skew import fits_broadcast
 from geomarts.operators.travel import travel_history
+from geomarts.sources.scratch import materialize
 
 USER_ACTIVITY_COLUMNS = (
     "user_id",
@@ -33,6 +37,40 @@ def assemble_user_activity(latest: DataFrame, homes: DataFrame, travel: DataFram
     )
 
 
+def _visits(located: DataFrame) -> DataFrame:
+    """One row per user, day and city.
+
+    ``moved`` marks the days with several cities, and ``arrived`` those of the others on which the
+    user may have been somewhere else just before.
+    """
+    by_day, city = Window.partitionBy("user_id").orderBy("date"), F.col("city")
+    that_day = by_day.rangeBetween(Window.currentRow, Window.currentRow)
+    elsewhere = F.lag("moved", 1, True).over(by_day) | ~city.eqNullSafe(F.lag(city).over(by_day))
+    return (
+        located.groupBy("user_id")
+        .agg(F.collect_set(F.struct("date", "city")).alias("visits"))
+        .select("user_id", F.inline("visits"))
+        .withColumn("moved", F.count("*").over(that_day) > 1)
+        .withColumn("arrived", ~F.col("moved") & elsewhere)
+    )
+
+
+def _turning_points(located: DataFrame, visits: DataFrame) -> DataFrame:
+    """A few rows that give the same travel history as all messages.
+
+    The order within a day only matters if the user moved on it. If such days are too many to
+    broadcast, all messages stay.
+    """
+    day = F.struct("user_id", "date")
+    messages = located.select("user_id", "city", *MESSAGE_ORDER)
+    moves = visits.where("moved").select(day.alias("day"))
+    if not fits_broadcast(moves):
+        return messages
+    on_the_move = messages.join(F.broadcast(moves), day == F.col("day"), "left_semi")
+    arrivals = visits.where("arrived").select("user_id", "city", "date")
+    return on_the_move.unionByName(arrivals, allowMissingColumns=True)
+
+
 def user_activity(
     located: DataFrame, latest: DataFrame, streak_days: int = HOME_STREAK_DAYS
 ) -> DataFrame:
@@ -40,5 +78,7 @@ def user_activity(
 
     ``latest`` is ``messages.latest_location`` of ``located``, which is read several times.
     """
-    homes = home_city(city_streaks(located), streak_days)
-    return assemble_user_activity(latest, homes, travel_history(located))
+    visits = materialize(_visits(located), "visits")
+    # Once they are grouped by user, streaks and homes need no further shuffle.
+    homes = home_city(city_streaks(visits.repartition("user_id")), streak_days)
+    return assemble_user_activity(latest, homes, travel_history(_turning_points(located, visits)))

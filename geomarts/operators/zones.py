@@ -47,14 +47,28 @@ def weekly_zone_counts(zoned: DataFrame) -> DataFrame:
     """Messages, reactions, subscriptions and registrations per city and week.
 
     A week that spans two months gives a row in each. Actors register as in
-    ``events.registrations``, which is found from their weeks, so ``zoned`` is read once.
+    ``events.registrations``. ``zoned`` is read once: each event is counted without its actor, and
+    taken once more with them to find their first day.
     """
-    actor = F.col(ACTOR)
-    in_order = Window.partitionBy(actor).orderBy("first_date", F.asc_nulls_last("city"))
-    registers = actor.isNotNull() & (F.row_number().over(in_order) == 1)
-    weeks = actor_weeks(zoned, "city")
-    counted = weeks.withColumn("week_user", F.col("week_user") + registers.cast("int"))
-    return counted.groupBy(*ZONE_WEEK).agg(*(F.sum(name).alias(name) for name in WEEK_COUNTS))
+    actor, date = F.col(ACTOR), F.col("date")
+    counts, nobody = actor.isNull(), F.lit(None)
+    roles = F.when(counts, F.array(actor)).otherwise(F.array(nobody, actor))
+    days = (
+        zoned.select(F.explode(roles).alias(ACTOR), "city", "date", "event_type")
+        .withColumn("event_type", F.when(counts, F.col("event_type")))
+        .groupBy(ACTOR, "city", F.when(counts, date), date.isNull())
+        .agg(F.min(date).alias("date"), *week_counts())
+    )
+    in_order = Window.partitionBy(actor, F.when(counts, date)).orderBy(
+        date, F.asc_nulls_last("city")
+    )
+    counted = (
+        days.withColumn("registers", ~counts & (F.row_number().over(in_order) == 1))
+        .where(counts | F.col("registers"))
+        .withColumn("week_user", F.col("week_user") + F.col("registers").cast("int"))
+    )
+    totals = [F.sum(name).alias(name) for name in WEEK_COUNTS]
+    return with_calendar(counted).groupBy(*ZONE_WEEK).agg(*totals)
 
 
 def monthly_zone_counts(zoned: DataFrame) -> DataFrame:

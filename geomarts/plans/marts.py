@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from geomarts.jobs import loading, marts, refresh
 from geomarts.plans.snapshot import read_history, scratch_lake, table_path
-from geomarts.sources.events import read_core_events
+from geomarts.sources.events import copy_days, read_core_events
 from geomarts.sources.files import Location
 from geomarts.sources.lake import Lake
 from geomarts.sources.scratch import empty_table, materialize
@@ -72,7 +72,8 @@ def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_marts_on_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish eight days back, yesterday and today, with weekly zones, and report after each."""
     history, reports = read_history(spark, data_dir), []
-    lake = scratch_lake(spark, history.events, history.cities)
+    lake = scratch_lake(spark, cities=history.cities)
+    copy_days(history.events, lake.events_path)
     for day in map(history.days_before_end, (8, 1, 0) if history.span[1] else ()):
         refresh.publish_marts(lake, day)
         summaries = [

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 import re
 from collections.abc import Iterable
@@ -13,9 +14,11 @@ from pyspark.sql.types import StructType
 from geomarts.schemas import CORE_EVENT_SCHEMA, EVENT_SCHEMA, require_event_fields
 from geomarts.sources.files import Location
 from geomarts.sources.footers import file_per_schema
-from geomarts.sources.scratch import empty_table
+from geomarts.sources.scratch import empty_table, materialize, session_setting
 
 _DAY_FOLDER = re.compile(r"date=(\d{4}-\d\d-\d\d)")
+# With fewer rows than this, opening a file is a large part of the cost of reading it.
+_SMALL_FILE_ROWS = 10_000
 
 
 def stored_days(
@@ -126,16 +129,39 @@ def require_plain_table(spark: SparkSession, base: str) -> None:
         raise FileExistsError(f"{base} belongs to a streaming file sink; copy it to a new folder")
 
 
+def short_scans(spark: SparkSession) -> contextlib.AbstractContextManager[None]:
+    """Have Spark read files in stretches whose events one task can sort by day in memory."""
+    return session_setting(spark, "spark.sql.files.maxPartitionBytes", "32m")
+
+
 def _by_day(rows: DataFrame, base: str, rebalance: bool = True) -> DataFrameWriter:
     require_plain_table(rows.sparkSession, base)
     restore_days(rows.sparkSession, base)
     # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
-    return (rows.hint("rebalance", "date") if rebalance else rows).write.partitionBy("date")
+    writer = (rows.hint("rebalance", "date") if rebalance else rows).write
+    return writer.partitionBy("date").option("compression", "zstd")
 
 
-def write_days(rows: DataFrame, base: str) -> None:
+def write_days(rows: DataFrame, base: str, rebalance: bool = True) -> None:
     """Replace the whole table at ``base`` with ``rows``, in day folders."""
-    _by_day(rows, base).option("partitionOverwriteMode", "static").parquet(base, mode="overwrite")
+    writer = _by_day(rows, base, rebalance).option("partitionOverwriteMode", "static")
+    writer.parquet(base, mode="overwrite")
+
+
+def copy_days(scan: DataFrame, base: str) -> None:
+    """``write_days`` for rows that come straight from files, which are read several times.
+
+    Where a file holds enough rows of a day to fill a file of their own, those are not shuffled.
+    """
+    piece = ["_file", "date"]
+    rows = scan.withColumn("_file", F.input_file_name())
+    large = rows.groupBy(*piece).count().where(F.col("count") >= _SMALL_FILE_ROWS)
+    large = F.broadcast(materialize(large, "day-pieces"))
+    together, scattered = (
+        rows.join(large, piece, how).select(*scan.columns) for how in ("left_semi", "left_anti")
+    )
+    with short_scans(scan.sparkSession):
+        write_days(together.union(scattered.hint("rebalance", "date")), base, rebalance=False)
 
 
 def replace_days(

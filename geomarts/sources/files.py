@@ -33,6 +33,11 @@ class Location:
         system, path = self._resolve()
         return system.makeQualified(path).toUri().toASCIIString()
 
+    def parent(self) -> Location:
+        """The folder that holds this one."""
+        system, path = self._resolve()
+        return Location(self.spark, system.makeQualified(path).getParent().toString())
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         system, path = self._resolve()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from geomarts.sources.files import Location
-from geomarts.sources.scratch import materialize, scratch_scope
+from geomarts.sources.scratch import empty_table, releasing_shuffles
 
 
 class IncompleteTableError(FileNotFoundError):
@@ -24,21 +24,28 @@ def read_mart(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _overwrite(rows: DataFrame, path: str, *, finished: bool = True) -> None:
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", finished)
+    with releasing_shuffles(rows.sparkSession):
+        writer.parquet(path, mode="overwrite", compression="zstd")
+
+
 def write_mart(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` and return it as read back.
 
-    A finished table is not touched until all of its successor is computed and stored in scratch
-    space, so a job that fails leaves it readable. Only the final copy takes it out of service.
+    A finished table is not touched until all of its successor is stored in a hidden folder beside
+    it, so a job that fails leaves it readable. It is out of service only while the new files are
+    moved in, which writes no row a second time.
     """
     spark = rows.sparkSession
-
-    def overwrite(content: DataFrame) -> None:
-        writer = content.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(path, mode="overwrite")
-
     if completed_at(spark, path) is None:
-        overwrite(rows)
+        _overwrite(rows, path)
     else:
-        with scratch_scope(spark):
-            overwrite(materialize(rows, "next-edition"))
+        table = Location(spark, path)
+        with table.parent().temporary_folder("_next-edition") as edition:
+            _overwrite(rows, edition.path)
+            _overwrite(empty_table(spark, rows.schema), path, finished=False)
+            for name in sorted(edition.names(), key=lambda name: name == "_SUCCESS"):
+                (edition / name).move_to(table / name)
+        spark.catalog.refreshByPath(path)
     return spark.read.schema(rows.schema).parquet(path)

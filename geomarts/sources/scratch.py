@@ -62,22 +62,27 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 @contextlib.contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a query's shuffle files when it ends, not at a later garbage collection."""
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting of the session until the block ends."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        if before != "true":
-            spark.conf.set(_RELEASE_SHUFFLES, before)
+        if before != value:
+            spark.conf.set(name, before)
+
+
+def releasing_shuffles(spark: SparkSession) -> contextlib.AbstractContextManager[None]:
+    """Have Spark drop a query's shuffle files when it ends, not at a later garbage collection."""
+    return session_setting(spark, _RELEASE_SHUFFLES, "true")
 
 
 def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table, with its lineage cut."""
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    with _releasing_shuffles(spark):
+    with releasing_shuffles(spark):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -6,7 +6,8 @@ import contextlib
 import datetime as dt
 import io
 import math
-from collections.abc import Iterable
+import uuid
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
@@ -154,6 +155,22 @@ def rows_made(rows: DataFrame, operator: str) -> list[int]:
     return [step.metrics().apply("numOutputRows").value() for step in named]
 
 
+def rows_moved(job: Callable[[], object]) -> tuple[int, int]:
+    """Run a job, and tell how many rows it shuffled and how many it wrote."""
+    context, group = SparkSession.active().sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    ids = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    stages = [store.lastStageAttempt(stage) for stage in ids]
+    return sum(s.shuffleWriteRecords() for s in stages), sum(s.outputRecords() for s in stages)
+
+
 def data_files(folder: Path | str) -> dict[str, int]:
     """The Parquet files under a folder, with the times at which they were written."""
     files = Path(folder).rglob("*.parquet")
