@@ -7,6 +7,8 @@ penalty, which leaves only those that the data supports. The model is stored as
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,10 @@ from geomarts.sources.scratch import materialize
 PENALTY = 0.002
 # Added to each channel's pairs, so that a handful of subscribers cannot claim a large lift.
 _SHRINKAGE = 10
+# Scoring takes one more task for this many offers of a channel to a user.
+OFFERS_PER_TASK = 500_000
+# Lifts are summed in whole units, so that the order of addition cannot change who wins a tie.
+_LIFT_UNITS = 10**7
 
 
 def _is_avid() -> Column:
@@ -90,35 +96,61 @@ def train_channels(known: DataFrame, path: str, penalty: float = PENALTY) -> Non
     write_mart(lifts.where(F.col("lift") > 0), f"{path}/lifts")
 
 
+def _scoring_tasks(follows: DataFrame, lifts: DataFrame, k: int) -> int:
+    """As many tasks as the offers need, which are counted without making them."""
+    reach = lifts.groupBy("channel_id").agg(F.count("*").alias("lifts"))
+    audiences = follows.groupBy("channel_id").agg(
+        F.count("*").alias("audience"), F.sum(2 + k / F.col("channels")).alias("unlifted")
+    )
+    offers = F.sum(F.col("audience") * F.zeroifnull("lifts") + F.col("unlifted"))
+    total = audiences.join(reach, "channel_id", "left").agg(offers).first()[0] or 0
+    return max(parallelism(follows.sparkSession), math.ceil(total / OFFERS_PER_TASK))
+
+
+def _offers(
+    follows: DataFrame, channels: DataFrame, lifts: DataFrame, k: int, tasks: int
+) -> DataFrame:
+    """One row per reason to offer a channel to a user, and one for each that is their ``own``."""
+    user = ["user_id", "channels"]
+    targets = channels.select(F.col("channel_id").alias("other_channel_id"), "popularity")
+    units = (F.col("lift").cast("decimal(18, 7)") * _LIFT_UNITS).cast("long")
+    lifts = dimension_join(lifts.withColumn("lift", units), targets, ["other_channel_id"])
+    lifted = pair_join(follows, lifts, ["channel_id"], tasks=tasks).select(
+        *user, F.col("other_channel_id").alias("channel_id"), "popularity", "lift"
+    )
+    top_positions = F.explode(F.sequence(F.lit(1), F.col("channels") + k))
+    wanted = follows.select(*user).distinct().withColumn("position", top_positions)
+    popular = dimension_join(wanted, channels.dropna(subset="channel_id"), ["position"])
+    return lifted.unionByName(
+        popular.select(*user, "channel_id", "popularity"), allowMissingColumns=True
+    ).unionByName(follows.withColumn("own", F.lit(True)), allowMissingColumns=True)
+
+
 def recommend_channels(known: DataFrame, path: str, k: int = 10) -> DataFrame:
     """Each user's ``k`` best channels among all that they don't follow, with rank and score.
 
     A channel without any lift scores its popularity alone, so of those only the most popular can
     make a list: ``k`` of them, and one more for each channel that the user follows.
+
+    Offers far outnumber subscriptions, so they are shuffled once, to tasks of a fixed size that
+    both sum and rank them. Those of an avid account are split by channel over several tasks.
     """
-    spark, pair = known.sparkSession, ["user_id", "channel_id"]
+    spark = known.sparkSession
     channels, lifts = read_mart(spark, f"{path}/channels"), read_mart(spark, f"{path}/lifts")
-    followed = known.select(*pair)
-    users = followed.groupBy("user_id").agg(F.count("*").alias("followed"))
-
-    lifted = lookup_join(followed, lifts, ["channel_id"]).select(
-        "user_id", F.col("other_channel_id").alias("channel_id"), "lift"
-    )
-    top_positions = F.explode(F.sequence(F.lit(1), F.col("followed") + k)).alias("position")
-    popular = lookup_join(users.select("user_id", top_positions), channels, ["position"])
-    offered = lifted.union(popular.select(*pair, F.lit(0.0))).withColumn("is_new", F.lit(True))
-    # Summed as decimals, so that the order of addition cannot change who wins a tie.
-    lift = F.sum(F.col("lift").cast("decimal(18, 7)")).cast("double")
-    summed = (
-        offered.union(followed.select(*pair, F.lit(0.0), F.lit(False)))
-        .groupBy(*pair)
-        .agg(lift.alias("lift"), F.bool_and("is_new").alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
-    options = dimension_join(materialize(summed, "options"), channels, ["channel_id"])
-    scored = dimension_join(options, users, ["user_id"]).withColumn(
-        "score", F.col("popularity") + F.col("lift") / F.sqrt("followed")
+    follows = materialize(with_channel_count(known.select("user_id", "channel_id")), "follows")
+    tasks = _scoring_tasks(follows, lifts, k)
+
+    parts = F.ceil(F.col("channels") / AVID_FOLLOWER_CHANNELS)
+    lift = F.zeroifnull(F.sum("lift")) / _LIFT_UNITS
+    score = F.max("popularity") + lift / F.sqrt(F.max("channels"))
+    scored = (
+        _offers(follows, channels, lifts, k, tasks)
+        .withColumn("part", F.pmod(F.xxhash64("channel_id"), parts))
+        .repartition(tasks, "user_id", "part")
+        .groupBy("user_id", "part", "channel_id")
+        .agg(score.alias("score"), F.bool_or("own").alias("own"))
+        .where(F.col("own").isNull())
     )
-    best = top_rows(scored, ["user_id"], [F.desc("score"), "channel_id"], k)
+    order = [F.desc("score"), "channel_id"]
+    best = top_rows(top_rows(scored, ["user_id", "part"], order, k), ["user_id"], order, k)
     return best.select("user_id", "rank", "channel_id", "score")

@@ -48,12 +48,19 @@ class SaltedRows:
 
     Making one counts the keys, in one pass over those columns. A join then repeats the other
     side's row for every slice of its key, so that results are exactly those of a plain join.
+    ``tasks`` is how far to spread the work, if not as far as any other shuffle.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], slice_rows: int | None = None):
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        slice_rows: int | None = None,
+        tasks: int | None = None,
+    ):
         self.rows = rows
         self.keys = list(keys)
-        self._tasks = parallelism(rows.sparkSession)
+        self._tasks = tasks or parallelism(rows.sparkSession)
         # Equal keys only hash alike if they have the same type.
         types = dict(rows.dtypes)
         self._key_hash = F.xxhash64(*(F.col(key).cast(types[key]) for key in keys))
@@ -134,7 +141,12 @@ def dimension_join(
 
 
 def pair_join(
-    crowd: DataFrame, others: DataFrame, keys: Sequence[str], *, lopsided: bool = False
+    crowd: DataFrame,
+    others: DataFrame,
+    keys: Sequence[str],
+    *,
+    lopsided: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join many rows to many, spreading the pairs of a crowded key over many tasks.
 
@@ -142,4 +154,4 @@ def pair_join(
     small in ``crowd``; they are then measured too.
     """
     partner = SaltedRows(others, keys) if lopsided else others
-    return SaltedRows(crowd, keys, PAIR_SLICE_ROWS).join(partner, fans_out=True)
+    return SaltedRows(crowd, keys, PAIR_SLICE_ROWS, tasks).join(partner, fans_out=True)

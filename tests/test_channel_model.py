@@ -2,14 +2,16 @@
 
 import collections
 import itertools
+import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from geomarts.models import channels
 from geomarts.operators import skew
 from geomarts.sources.marts import read_mart
-from tests.support import day, frame, rows_of
+from tests.support import assert_rows, day, frame, rows_of
 
 
 def subscriptions(followed):
@@ -70,3 +72,34 @@ def test_an_account_that_follows_everything_adds_no_pairs_to_compare(spark, tmp_
     lifts = fitted_lifts(spark, followed, tmp_path)
     assert set(lifts) == {(1, 2), (2, 1)} and made == [2]
     assert lifts == pytest.approx(plain_lifts(followed))
+
+
+def plain_lists(followed, lifts, k=10):
+    audiences = collections.Counter(itertools.chain(*followed.values()))
+    for user, own in followed.items():
+        scores = {
+            channel: audience / len(followed)
+            + sum(round(lifts.get((c, channel), 0) * 1e7) for c in own) / 1e7 / math.sqrt(len(own))
+            for channel, audience in audiences.items()
+            if channel not in own
+        }
+        best = sorted((-score, channel) for channel, score in scores.items())[:k]
+        yield from ((user, rank, c, -score) for rank, (score, c) in enumerate(best, 1))
+
+
+def test_more_offers_make_more_tasks_and_not_larger_ones(spark, tmp_path, monkeypatch):
+    def measured(rows, *arguments):
+        sizes.append(rows_of(rows.groupBy(F.spark_partition_id()).count(), "count"))
+        return top_rows(rows, *arguments)
+
+    chance = random.Random(6)
+    followed = {str(n): chance.sample(range(60), chance.randint(1, 4)) for n in range(600)}
+    followed |= {"avid": [*range(30), *range(100, 400)]}
+    lifts = fitted_lifts(spark, followed, tmp_path)
+    sizes, top_rows = [], channels.top_rows
+    monkeypatch.setattr(channels, "top_rows", measured)
+    monkeypatch.setattr(channels, "OFFERS_PER_TASK", 1000, raising=False)
+    lists = channels.recommend_channels(subscriptions(followed), str(tmp_path))
+    assert_rows(lists, plain_lists(followed, lifts))
+    ranked = [size for (size,) in sizes[0]]
+    assert sum(ranked) > 10_000 and max(ranked) < 1000
