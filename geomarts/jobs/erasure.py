@@ -9,8 +9,14 @@ from geomarts.jobs.marts import load_cities
 from geomarts.jobs.refresh import DailyRun, refresh_marts
 from geomarts.operators.events import IDENTITY_FIELDS
 from geomarts.operators.sequences import first_row
-from geomarts.operators.skew import dimension_join
-from geomarts.sources.events import read_event_days, read_events, replace_days, restore_days
+from geomarts.operators.skew import dimension_join, fits_broadcast
+from geomarts.sources.events import (
+    read_event_days,
+    read_events,
+    replace_days,
+    restore_days,
+    short_scans,
+)
 from geomarts.sources.files import Location
 from geomarts.sources.lake import Lake
 from geomarts.sources.scratch import materialize
@@ -59,7 +65,10 @@ def _erase_from(spark: SparkSession, base: str, names: DataFrame) -> DataFrame:
         remaining = _with_fates(events, names).where(~F.col("_removed"))
         remaining = remaining.withColumn("event", F.col("event").withField("message_to", recipient))
         emptied = [day.date for day in days if day.rows_removed == day.rows_before]
-        replace_days(remaining.select(*events.columns), base, emptied)
+        # Joins with broadcast names leave the rows together by day, as they were read.
+        scattered = not fits_broadcast(names)
+        with short_scans(spark):
+            replace_days(remaining.select(*events.columns), base, emptied, rebalance=scattered)
     return report
 
 

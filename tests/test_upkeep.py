@@ -17,6 +17,7 @@ from tests.support import (
     events,
     frame,
     message,
+    rows_moved,
     rows_of,
 )
 
@@ -81,3 +82,13 @@ def test_erasure_removes_and_blanks_exact_ids_and_leaves_other_days_alone(spark)
     assert data_files(Path(lake.events_path) / f"date={day(1)}") == first_day
     assert read_events(spark, lake.quarantine_path).count() == 1
     assert rows_of(lake.read("user_activity"), "user_id") == [(1,), (2,)]
+
+
+def test_erasure_rewrites_days_without_shuffling_their_events(spark, monkeypatch):
+    monkeypatch.setattr(erasure, "refresh_marts", lambda *_, **__: None)
+    stays = [message(sender, on) for sender in range(100, 600) for on in (1, 2)]
+    lake = scratch_lake(spark, events(*stays, message(12, 1), message(12, 2)), cities())
+    shuffled, _ = rows_moved(lambda: erasure.erase_accounts(lake, frame("user_id long", [(12,)])))
+    assert 0 < shuffled < 100
+    assert_rows(read_events(spark, lake.events_path), rows_of(events(*stays)))
+    assert len(data_files(lake.events_path)) == 2
