@@ -47,7 +47,7 @@ def delivery_label(events: DataFrame) -> str:
 
 def fold_messages(update: TableUpdate, events: DataFrame, cities: DataFrame) -> DataFrame:
     """Upsert a delivery's messages by id. Return the rows written, with what each ``replaces``."""
-    arrivals = messages.events_closest_city(events, cities)
+    arrivals = messages.events_closest_city(events, cities, bulk=LOCATED not in update.tables)
     if LOCATED not in update.tables:
         first_load = update.upsert(LOCATED, arrivals, "message_id", layout="message_id")
         return first_load.withColumn("replaces", F.lit(None).cast(first_load.schema))
@@ -62,8 +62,11 @@ def _losses(changes: DataFrame) -> DataFrame:
     return changes.select("replaces.user_id", "replaces.date", "replaces.message_id").dropna()
 
 
-def fold_histories(update: TableUpdate, changes: DataFrame) -> None:
-    """Apply the result of ``fold_messages`` to the waypoints, rereading only the changed days."""
+def fold_histories(update: TableUpdate, changes: DataFrame) -> DataFrame:
+    """Apply the result of ``fold_messages`` to the waypoints, rereading only the changed days.
+
+    Return the waypoints of those days.
+    """
     key = "CASE WHEN message_id IS NOT NULL THEN struct(user_id, date, message_id) END"
     has_past, lost = DAY_MESSAGES in update.tables, _losses(changes)
     gained = changes.select(*HISTORY_COLUMNS)
@@ -71,7 +74,8 @@ def fold_histories(update: TableUpdate, changes: DataFrame) -> None:
     days = sent.select("user_id", "date").union(lost.select("user_id", "date")).distinct()
     if has_past:
         sent = materialize(update.lookup(DAY_MESSAGES, days, hot_keys=True), "changed-days")
-    update.upsert(HISTORIES, waypoints(sent), "struct(user_id, date)", days, layout="user_id")
+    points = waypoints(sent)
+    return update.upsert(HISTORIES, points, "struct(user_id, date)", days, layout="user_id")
 
 
 def fold_latest(update: TableUpdate, changes: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ def _summarise(
     spans = homes.as_day_spans(homes.user_city_days(messages))
     if open_streaks is not None:
         spans = spans.unionByName(open_streaks)
-    streaks = homes.merge_streaks(spans)
+    streaks = materialize(homes.merge_streaks(spans), "streaks")
     rows = assemble_user_activity(
         latest_location(messages),
         homes.home_city(streaks, streak_days),
@@ -79,16 +79,16 @@ def fold_user_activity(
 ) -> None:
     """Fold events into the user mart. ``streak_days`` must stay the same for a set of tables."""
     changes = fold_messages(update, events, cities)
-    fold_histories(update, changes)
+    waypoints = fold_histories(update, changes)
     if MART not in update.tables:
-        rows, open_streaks = _summarise(changes, None, streak_days)
+        rows, open_streaks = _summarise(waypoints, None, streak_days)
         rebuilt = None
     else:
         rebuilt = materialize(_users_to_rebuild(update, changes), "rebuilt-users")
         appended = dimension_join(changes, rebuilt, ["user_id"], "left_anti")
         histories = update.lookup(HISTORIES, rebuilt, hot_keys=True)
         messages = materialize(appended.select(*HISTORY_COLUMNS).unionByName(histories), "messages")
-        extended = appended.select("user_id").distinct()
+        extended = materialize(appended.select("user_id").distinct(), "extended-users")
         recent, open_streaks = _summarise(
             messages, update.lookup(OPEN_STREAKS, extended), streak_days
         )

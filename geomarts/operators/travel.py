@@ -6,12 +6,14 @@ It is worked on in blocks of a minute, and only the ends of the blocks are broug
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geomarts.functions.clock import hours_between
 from geomarts.functions.geo import distance_km, space_coordinates
-from geomarts.operators.messages import MESSAGE_BLOCK, MESSAGE_ORDER, in_blocks, last_messages
+from geomarts.operators.messages import MESSAGE_BLOCK, MESSAGE_ORDER, in_blocks
 from geomarts.operators.sequences import with_previous, with_running_total
 from geomarts.operators.skew import SaltedRows, lookup_join
 from geomarts.sources.scratch import materialize
@@ -32,6 +34,22 @@ def _arrivals(messages: DataFrame, *block: str) -> DataFrame:
     return compared.where(~F.col("city").eqNullSafe(F.col("previous_city")))
 
 
+def _arrivals_and_last(messages: DataFrame, *block: str) -> DataFrame:
+    in_order = Window.partitionBy("user_id", *block).orderBy(*MESSAGE_ORDER)
+    arrives = ~F.col("city").eqNullSafe(F.lag("city").over(in_order))
+    is_last = F.lead(F.lit(1)).over(in_order).isNull()
+    return messages.withColumn("_kept", arrives | is_last).where("_kept").drop("_kept")
+
+
+def _thin_busy_users(located: DataFrame, keep: Callable[..., DataFrame]) -> DataFrame:
+    """Cut each block of a busy user's messages down with ``keep``."""
+    users = SaltedRows(located, ["user_id"])
+    if not users.has_hot_keys:
+        return located
+    thinned = keep(in_blocks(located.where(users.is_hot)), *MESSAGE_BLOCK)
+    return located.where(~users.is_hot).union(thinned.select(*located.columns))
+
+
 def city_changes(located: DataFrame, *within: str) -> DataFrame:
     """A user's first message, and each one sent from another city than ``previous_city``.
 
@@ -39,20 +57,16 @@ def city_changes(located: DataFrame, *within: str) -> DataFrame:
     busy user are first cut down to the changes within each block. ``located`` is read several
     times.
     """
-    users = SaltedRows(located, ["user_id"])
-    if users.has_hot_keys:
-        thinned = _arrivals(in_blocks(located.where(users.is_hot)), *MESSAGE_BLOCK)
-        located = located.where(~users.is_hot).union(thinned.select(*located.columns))
-    return _arrivals(located, *within)
+    return _arrivals(_thin_busy_users(located, _arrivals), *within)
 
 
 def waypoints(located: DataFrame) -> DataFrame:
     """Of each user's day, the first and the last message and those that change the city.
 
     They give the same cities per day, travel history and latest location as all messages do.
+    Messages are shuffled and sorted once, as in ``city_changes``.
     """
-    arrivals = city_changes(located, "date").drop("previous_city")
-    return arrivals.unionByName(last_messages(located, "date")).distinct()
+    return _arrivals_and_last(_thin_busy_users(located, _arrivals_and_last), "date")
 
 
 def _runs_in_blocks(located: DataFrame) -> DataFrame:

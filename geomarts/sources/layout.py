@@ -48,9 +48,9 @@ def near(keys: DataFrame, layout: str, buckets: int) -> Column:
     Keys without a place match nothing.
     """
     place = F.col("place")
-    places = keys.select(_place(layout).alias("place")).dropna().distinct()
-    places = places.withColumn("bucket", _bucket(place, buckets))
-    listed = places.sort(place).limit(MAX_LISTED_PLACES + 1).toArrow()
+    places = keys.select(_place(layout).alias("place")).dropna()
+    each_once = places.distinct().withColumn("bucket", _bucket(place, buckets))
+    listed = each_once.sort(place).limit(MAX_LISTED_PLACES + 1).toArrow()
     if not listed.num_rows:
         return F.lit(False)
     if listed.num_rows <= MAX_LISTED_PLACES:

@@ -6,6 +6,7 @@ import pytest
 
 from geomarts.history import History
 from geomarts.incremental import deliveries, messages, recommendations, users, zones
+from geomarts.operators import skew, travel
 from geomarts.operators.events import attach_user_city
 from geomarts.operators.messages import latest_location, locate_messages
 from geomarts.operators.recommendations import friend_recommend
@@ -19,6 +20,7 @@ from geomarts.streaming.marts import start_friend_recommend, start_geo_zones
 from geomarts.streaming.runtime import Stream
 from tests.support import (
     assert_rows,
+    at,
     cities,
     data_files,
     day,
@@ -26,6 +28,7 @@ from tests.support import (
     events,
     frame,
     message,
+    rows_moved,
     rows_of,
     subscription,
 )
@@ -99,6 +102,24 @@ def test_a_busy_users_past_is_rebuilt_from_a_few_rows_a_day(spark, tables):
     assert tables.read(messages.HISTORIES).count() == 3 * 2 + 1
 
 
+def test_waypoints_take_one_shuffle_and_are_the_same_for_a_busy_user(monkeypatch):
+    rows = [message(n // 9, n % 9, message_id=-n) for n in range(9, 270)]
+    rows += [
+        message(0, 1, "B" if n == 20 else "A", message_id=n, message_ts=at(1, n / 600))
+        for n in range(40)
+    ]
+    located = materialize(locate_messages(events(*rows), cities()).coalesce(1))
+    expected = list(zip([*range(-269, -8), 0, 20, 21, 39]))
+
+    def check():
+        assert sorted(rows_of(travel.waypoints(located), "message_id")) == expected
+
+    shuffled, _ = rows_moved(check)
+    assert 0 < shuffled < 1.5 * len(rows)
+    monkeypatch.setattr(skew, "LOOKUP_SLICE_ROWS", 20)
+    check()
+
+
 def test_a_day_that_lands_late_is_taken_in_and_overlaps_count_once(spark, tables):
     lake = scratch_lake(spark, events(message(1, 1)), cities())
     assert users.add_day(tables, lake, day(1)) and not users.add_day(tables, lake, day(2))
