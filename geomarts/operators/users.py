@@ -55,8 +55,25 @@ def _visits(located: DataFrame) -> DataFrame:
     )
 
 
+def _homes_and_turns(located: DataFrame, streak_days: int) -> tuple[DataFrame, DataFrame]:
+    """Users' homes, and those of their visits that are marked ``moved`` or ``arrived``.
+
+    Both are small beside all visits. They are stored by one write, so that they share one scan of
+    the messages and one shuffle by user.
+    """
+    visits = _visits(located)
+    homes = home_city(city_streaks(visits), streak_days)
+    is_turn = F.col("moved") | F.col("arrived")
+    both = homes.unionByName(visits.where(is_turn), allowMissingColumns=True)
+    both = materialize(both, "homes-and-turns")
+    return (
+        both.where(F.col("streak_days").isNotNull()).select(*homes.columns),
+        both.where(is_turn).select(*visits.columns),
+    )
+
+
 def _turning_points(located: DataFrame, visits: DataFrame) -> DataFrame:
-    """A few rows that give the same travel history as all messages.
+    """A few stored rows that give the same travel history as all messages.
 
     The order within a day only matters if the user moved on it. If such days are too many to
     broadcast, all messages stay.
@@ -68,7 +85,8 @@ def _turning_points(located: DataFrame, visits: DataFrame) -> DataFrame:
         return messages
     on_the_move = messages.join(F.broadcast(moves), day == F.col("day"), "left_semi")
     arrivals = visits.where("arrived").select("user_id", "city", "date")
-    return on_the_move.unionByName(arrivals, allowMissingColumns=True)
+    points = on_the_move.unionByName(arrivals, allowMissingColumns=True)
+    return materialize(points, "turning-points")
 
 
 def user_activity(
@@ -78,7 +96,5 @@ def user_activity(
 
     ``latest`` is ``messages.latest_location`` of ``located``, which is read several times.
     """
-    visits = materialize(_visits(located), "visits")
-    # Once they are grouped by user, streaks and homes need no further shuffle.
-    homes = home_city(city_streaks(visits.repartition("user_id")), streak_days)
-    return assemble_user_activity(latest, homes, travel_history(_turning_points(located, visits)))
+    homes, turns = _homes_and_turns(located, streak_days)
+    return assemble_user_activity(latest, homes, travel_history(_turning_points(located, turns)))

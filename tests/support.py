@@ -155,8 +155,8 @@ def rows_made(rows: DataFrame, operator: str) -> list[int]:
     return [step.metrics().apply("numOutputRows").value() for step in named]
 
 
-def rows_moved(job: Callable[[], object]) -> tuple[int, int]:
-    """Run a job, and tell how many rows it shuffled and how many it wrote."""
+def stages_run(job: Callable[[], object]) -> list:
+    """Run a job, and return Spark's counters for each of its stages."""
     context, group = SparkSession.active().sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -167,10 +167,20 @@ def rows_moved(job: Callable[[], object]) -> tuple[int, int]:
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     ids = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
-    stages = [store.lastStageAttempt(stage) for stage in ids]
+    return [store.lastStageAttempt(stage) for stage in ids]
+
+
+def rows_moved(job: Callable[[], object]) -> tuple[int, int]:
+    """Run a job, and tell how many rows it shuffled and how many it wrote."""
+    stages = stages_run(job)
     return sum(s.shuffleWriteRecords() for s in stages), sum(s.outputRecords() for s in stages)
 
 
+def rows_read(job: Callable[[], object]) -> int:
+    """Run a job, and tell how many rows it read from files."""
+    return sum(stage.inputRecords() for stage in stages_run(job))
+
+
 def data_files(folder: Path | str) -> dict[str, int]:
     """The Parquet files under a folder, with the times at which they were written."""
     files = Path(folder).rglob("*.parquet")

@@ -10,7 +10,18 @@ from geomarts.plans.snapshot import scratch_lake
 from geomarts.sources import events as event_tables
 from geomarts.sources.marts import read_mart, write_mart
 from geomarts.sources.scratch import materialize
-from tests.support import assert_rows, at, cities, day, events, frame, message, rows_moved, rows_of
+from tests.support import (
+    assert_rows,
+    at,
+    cities,
+    day,
+    events,
+    frame,
+    message,
+    rows_moved,
+    rows_of,
+    rows_read,
+)
 
 
 def test_replacing_a_mart_writes_each_row_once_and_leaves_nothing_beside_it(spark, tmp_path):
@@ -64,6 +75,34 @@ def test_only_the_messages_of_days_with_a_move_are_put_in_order(monkeypatch):
     assert_rows(users.user_activity(located, latest, 3), plain)
 
 
+def test_the_user_mart_reads_the_messages_twice_and_stores_no_row_per_user_and_day():
+    rows = [message(user, on, "AB"[on > 60]) for user in range(20) for on in range(1, 101)]
+    located = materialize(messages.locate_messages(events(*rows, message(0, 5, "C")), cities()))
+    latest = materialize(messages.latest_location(located))
+
+    def build():
+        assert rows_of(users.user_activity(located, latest), "home_city") == [("B",)] * 20
+
+    assert 2 * len(rows) <= rows_read(build) < 2.5 * len(rows)
+    _, written = rows_moved(build)
+    assert written < len(rows) / 10
+
+
+@pytest.mark.parametrize("slice_rows", [skew.LOOKUP_SLICE_ROWS, 2])
+def test_the_user_mart_keeps_repeated_rows_and_nulls(monkeypatch, as_on_a_cluster, slice_rows):
+    monkeypatch.setattr(skew, "LOOKUP_SLICE_ROWS", slice_rows)
+    rows = [message(1, on) for on in (1, 2, 3)] * 2
+    rows += [message(1, 3, "B", message_ts=at(3)), message(2, 1, "C"), message(None, 1)]
+    located = materialize(messages.locate_messages(events(*rows), cities()))
+    latest = messages.latest_location(located)
+    mart = users.user_activity(located, latest, 3)
+    assert_rows(
+        mart.select("user_id", "home_city", "home_last_day", "travel_array"),
+        [(1, "A", day(3), ["A", "B"]), (2, None, None, ["C"])],
+    )
+    assert_rows(users.user_activity(located.limit(0), latest.limit(0), 3), [])
+
+
 def test_zone_counts_shuffle_no_row_per_actor_and_week():
     rows = [(str(user), "A", day(7 * n), "message") for user in range(100) for n in range(20)]
     zoned = frame("user_id_unified string, city string, date date, event_type string", rows)
