stream_friend_recommend: compute each lookup's keys once

Symptom: Every batch after the first was scanned ten times, and the users who look for new partners were derived again for each lookup that needed them.
Evidence: On 0.1 GB of events, scans of the batches made up 19.2 of 29.5 million rows read. A lookup with many keys ran their plan three times to build its filter and once more to join, and the links were derived again only to name a reason that is not stored.
Fix: A batch's distinct subscriptions and links and the seekers' positions are stored once and reused, and the reason is not worked out. A lookup by very many hashed keys no longer rereads them in search of gaps, which hashes don't leave.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2034 -> 1545 s, shuffle 2.97 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 8.65 -> 4.22 GB, longest task 19 -> 29 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 7995 -> 6148 s, shuffle 30.61 -> 26.02 GB, spill 0.00 -> 0.00 GB, read 53.14 -> 27.52 GB, longest task 24 -> 28 s, peak JVM execution memory of a task 742 -> 742 MB; with hot keys, at 1 GB of input CPU 2128 -> 1534 s, shuffle 2.97 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 8.65 -> 4.22 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -9,7 +9,7 @@ from geomarts.functions.grid import CELL, with_cell, with_cells_in_reach
 from geomarts.operators import recommendations
 from geomarts.operators.channels import channel_subscriptions
 from geomarts.operators.contacts import both_ways, contact_links
-from geomarts.operators.proximity import cell_size_km, join_within
+from geomarts.operators.proximity import as_other, cell_size_km, join_within
 from geomarts.operators.recommendations import PAIR, RADIUS_KM, as_pair
 from geomarts.operators.skew import dimension_join
 from geomarts.sources.scratch import materialize
@@ -52,8 +52,14 @@ def publish_edition(
 
 
 def _add_to_set(update: TableUpdate, name: str, rows: DataFrame, layout: str) -> DataFrame:
-    """Append the rows that a table lacks, and return them."""
-    return update.append(name, rows.subtract(update.lookup(name, rows, like=rows)), layout)
+    """Append those of the distinct ``rows`` that a table lacks, and return them."""
+    if name in update.tables:
+        rows = materialize(rows, name)
+        known = as_other(update.lookup(name, rows), [])
+        # Nulls match as in the lookup, which lets both joins use one shuffle of the rows.
+        same = [F.col(column).eqNullSafe(F.col(f"other_{column}")) for column in rows.columns]
+        rows = rows.join(known, same, "left_anti")
+    return update.append(name, rows, layout)
 
 
 def _fold_positions(update: TableUpdate, moved: DataFrame, radius_km: float) -> DataFrame:
@@ -64,15 +70,14 @@ def _fold_positions(update: TableUpdate, moved: DataFrame, radius_km: float) ->
     return update.upsert(POSITIONS, placed, "user_id", layout=_BY_USER)
 
 
-def _pairs_of(update: TableUpdate, seekers: DataFrame, radius_km: float) -> DataFrame:
-    """The pairs that these users are in now. Only their surroundings are read."""
-    spots = update.lookup(POSITIONS, seekers)
+def _pairs_of(update: TableUpdate, spots: DataFrame, radius_km: float) -> DataFrame:
+    """The pairs that the users with these positions are in. Only their surroundings are read."""
     cells = with_cells_in_reach(spots, "lat", "lon", cell_size_km(radius_km), radius_km)
     around = materialize(update.lookup(RESIDENTS, cells.select(*CELL).distinct()), "neighbours")
     follows = update.lookup(SUBSCRIPTIONS, around.select("user_id"))
     subscribers = materialize(dimension_join(follows, around.drop(*CELL), ["user_id"]), "placed")
     met = join_within(
-        subscribers.join(seekers, "user_id", "left_semi"),
+        subscribers.join(spots, "user_id", "left_semi"),
         subscribers,
         radius_km,
         ["channel_id", "zone_id"],
@@ -92,16 +97,20 @@ def fold_recommendations(
     """
     followed = channel_subscriptions(acted).select("channel_id", "user_id")
     new_follows = _add_to_set(update, SUBSCRIPTIONS, followed, _BY_USER)
-    wrote = contact_links(acted).select(*as_pair("user_a", "user_b"))
+    links = contact_links(acted)
+    wrote = links.select(*as_pair("user_a", "user_b"))
     new_links = _add_to_set(update, LINKS, wrote, f"xxhash64({', '.join(PAIR)})")
     movers = _fold_positions(update, moved, radius_km)
     seekers = movers.select("user_id").union(new_follows.select("user_id")).distinct()
+    # Positions are never removed, so a user without one is in no pair, new or stored.
+    spots = materialize(update.lookup(POSITIONS, seekers).select("user_id", "lat", "lon"), "spots")
 
-    found = _pairs_of(update, seekers, radius_km)
-    of_seekers = update.lookup(PARTNERS, seekers, like=both_ways(found, *PAIR))
+    found = _pairs_of(update, spots, radius_km)
+    of_seekers = update.lookup(PARTNERS, spots.select("user_id"), like=both_ways(found, *PAIR))
     of_writers = update.lookup(PARTNERS, new_links.toDF("user_id", "other_id"), like=of_seekers)
     stored = of_seekers.union(of_writers).select(*as_pair("user_id", "other_id"), "zone_id")
-    changes = recommendations.recommendation_changes(stored.distinct(), found, contact_links(acted))
+    # Links would only tell why a pair is withdrawn, which is not stored.
+    changes = recommendations.recommendation_changes(stored.distinct(), found, links.limit(0))
     changes = materialize(changes, "pair-changes")
 
     standing = F.col("change").isin("added", "relocated")

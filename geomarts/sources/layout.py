@@ -8,6 +8,8 @@ the pages that lie outside a few ranges.
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 MAX_LISTED_PLACES = 20_000
 MAX_RANGES = 32
 _PAGE_ROWS = 2000
+_BY_HASH = re.compile(r"xxhash64\([^()]*\)")
 
 
 def _place(layout: str) -> Column:
@@ -57,6 +60,9 @@ def near(keys: DataFrame, layout: str, buckets: int) -> Column:
         touched = ", ".join(map(str, listed["bucket"].unique().to_pylist()))
         exact = listed["place"].to_numpy()
         return F.expr(f"_bucket IN ({touched})") & _in_ranges(exact, exact)
+    if _BY_HASH.fullmatch(layout):
+        # So many hashes leave no wide gaps. Looking for some would read the keys twice more.
+        return F.lit(True)
     low, high = places.agg(F.min(place), F.max(place)).first()
     stretch = F.shiftright(place, min(((high - low) // MAX_LISTED_PLACES).bit_length(), 63))
     spans = places.groupBy(stretch).agg(F.min(place).alias("low"), F.max(place).alias("high"))

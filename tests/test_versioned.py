@@ -11,7 +11,7 @@ from geomarts.sources.files import Location
 from geomarts.sources.marts import IncompleteTableError
 from geomarts.sources.scratch import materialize
 from geomarts.sources.versioned import VersionedTables
-from tests.support import assert_rows, frame, physical_plan, rows_made
+from tests.support import assert_rows, frame, physical_plan, rows_made, stages_run
 
 ROWS = "key long, value long"
 
@@ -71,6 +71,17 @@ def test_a_lookup_finds_its_rows_however_coarse_the_filter(tables, monkeypatch,
     assert_rows(found, {(key, 1) for (key,) in wanted[:-1]})
 
 
+def test_many_hashed_keys_are_read_once_to_plan_their_lookup(tables, monkeypatch):
+    monkeypatch.setattr(layout, "MAX_LISTED_PLACES", 3)
+    rows = frame(ROWS, [(key, 1) for key in (*range(100), None)])
+    tables.apply("a", lambda update: update.append("t", rows, "xxhash64(key)"))
+    wanted = [*range(0, 100, 2), None]
+    keys, found = materialize(frame("key long", zip([*wanted, 4, 500]))), []
+    stages = stages_run(lambda: found.append(tables.current().lookup("t", keys)))
+    assert sum(stage.inputRecords() for stage in stages) == keys.count()
+    assert_rows(found[0], [(key, 1) for key in wanted])
+
+
 def test_a_small_lookup_reads_no_more_of_a_ten_times_longer_history(spark, tmp_path):
     def rows_read(size):
         tables = VersionedTables(spark, str(tmp_path / str(size)))
