@@ -55,6 +55,15 @@ def _visits(located: DataFrame) -> DataFrame:
     )
 
 
+def _possible_home_days(visits: DataFrame, streak_days: int) -> DataFrame:
+    """The visits that half a streak leads up to or follows, as with each day of a whole streak."""
+    half = max(streak_days // 2, 0)
+    in_city = Window.partitionBy("user_id", "city").orderBy("date")
+    back = F.datediff("date", F.lag("date", half).over(in_city))
+    ahead = F.datediff(F.lead("date", half).over(in_city), "date")
+    return visits.withColumn("_kept", (back == half) | (ahead == half)).where("_kept").drop("_kept")
+
+
 def _homes_and_turns(located: DataFrame, streak_days: int) -> tuple[DataFrame, DataFrame]:
     """Users' homes, and those of their visits that are marked ``moved`` or ``arrived``.
 
@@ -62,7 +71,7 @@ def _homes_and_turns(located: DataFrame, streak_days: int) -> tuple[DataFrame, D
     the messages and one shuffle by user.
     """
     visits = _visits(located)
-    homes = home_city(city_streaks(visits), streak_days)
+    homes = home_city(city_streaks(_possible_home_days(visits, streak_days)), streak_days)
     is_turn = F.col("moved") | F.col("arrived")
     both = homes.unionByName(visits.where(is_turn), allowMissingColumns=True)
     both = materialize(both, "homes-and-turns")

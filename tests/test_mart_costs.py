@@ -103,6 +103,22 @@ def test_the_user_mart_keeps_repeated_rows_and_nulls(monkeypatch, as_on_a_cluste
     assert_rows(users.user_activity(located.limit(0), latest.limit(0), 3), [])
 
 
+@pytest.mark.parametrize("streak_days, kept", [(1, 21), (4, 17), (5, 17)])
+def test_short_visits_are_left_out_before_streaks_are_built(monkeypatch, streak_days, kept):
+    def counted(days):
+        offered.append(days.count())
+        return homes.city_streaks(days)
+
+    rows, offered = [message(days, on) for days in range(1, 7) for on in range(days)], []
+    located = materialize(messages.locate_messages(events(*rows), cities()))
+    plain = homes.home_city(homes.city_streaks(located), streak_days)
+    monkeypatch.setattr(users, "city_streaks", counted)
+    mart = users.user_activity(located, messages.latest_location(located), streak_days)
+    columns = "user_id", "home_city", "home_last_day"
+    assert_rows(mart.select(*columns).dropna(), rows_of(plain, *columns))
+    assert offered == [kept]
+
+
 def test_zone_counts_shuffle_no_row_per_actor_and_week():
     rows = [(str(user), "A", day(7 * n), "message") for user in range(100) for n in range(20)]
     zoned = frame("user_id_unified string, city string, date date, event_type string", rows)
