@@ -132,10 +132,20 @@ def lookup_join(
 
 
 def dimension_join(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    fits: bool | None = None,
 ) -> DataFrame:
-    """A ``lookup_join`` that leaves the facts unshuffled if ``dimension`` measures small enough."""
-    if fits_broadcast(dimension):
+    """A ``lookup_join`` that leaves the facts unshuffled if ``dimension`` measures small enough.
+
+    ``fits`` is the answer of ``fits_broadcast``, for a caller that joins one table many times.
+    """
+    if fits is None:
+        fits = fits_broadcast(dimension)
+    if fits:
         return facts.join(F.broadcast(dimension), list(keys), how)
     return lookup_join(facts, dimension, keys, how)
 

@@ -3,7 +3,10 @@
 import math
 from pathlib import Path
 
+import pytest
+
 from geomarts.jobs import compaction, erasure
+from geomarts.operators import skew
 from geomarts.plans import loading
 from geomarts.plans.snapshot import read_table, scratch_lake
 from geomarts.sources.events import append_to_days, read_events, write_days
@@ -19,6 +22,7 @@ from tests.support import (
     message,
     rows_moved,
     rows_of,
+    rows_read,
 )
 
 
@@ -92,3 +96,25 @@ def test_erasure_rewrites_days_without_shuffling_their_events(spark, monkeypatch
     assert 0 < shuffled < 100
     assert_rows(read_events(spark, lake.events_path), rows_of(events(*stays)))
     assert len(data_files(lake.events_path)) == 2
+
+
+def test_erasure_reads_the_accounts_once_to_measure_them_and_once_per_pass(spark, monkeypatch):
+    monkeypatch.setattr(erasure, "refresh_marts", lambda *_, **__: None)
+    lake = scratch_lake(spark, events(message(12, 1), message(5000, 1)), cities())
+    accounts = frame("user_id long", zip(range(1000)))
+    assert 3000 <= rows_read(lambda: erasure.erase_accounts(lake, accounts)) < 3100
+    assert_rows(read_events(spark, lake.events_path), rows_of(events(message(5000, 1))))
+
+
+@pytest.mark.parametrize("max_bytes", [skew.MAX_BROADCAST_BYTES, 0])
+def test_erasure_keeps_nulls_and_repeats_with_or_without_a_broadcast(spark, monkeypatch, max_bytes):
+    monkeypatch.setattr(erasure, "refresh_marts", lambda *_, **__: None)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", max_bytes)
+    stays = [message(None, 1), event("reaction", 1, user=""), {**event(None, 1), "event": None}] * 2
+    changes = [message(12, 1, message_to=12), message(1, 1, message_to=12)] * 2
+    lake = scratch_lake(spark, events(*stays, *changes), cities())
+    assert_rows(erasure.erase_accounts(lake, frame("user_id long", [])), [(day(1), 10, 0, 0)])
+    accounts = frame("user_id long", [(12,), (12,), (None,)])
+    assert_rows(erasure.erase_accounts(lake, accounts), [(day(1), 10, 2, 2)])
+    remaining = events(*stays, *[message(1, 1)] * 2)
+    assert_rows(read_events(spark, lake.events_path), rows_of(remaining))
